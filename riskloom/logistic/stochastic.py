@@ -54,7 +54,7 @@ def _train_block(
         return np.zeros(2 + 3 * len(start.weights))
     loss = objective.losses(objective.own_probability(signed @ start.weights)) @ row_weights
 
-    batches = _batches(len(signed), descent.batch_size, np.random.default_rng([descent.seed, epoch, block.number]))
+    batches = shuffled_batches(len(signed), descent.batch_size, np.random.default_rng([descent.seed, epoch, block.number]))
     sizes = np.count_nonzero(batches >= 0, axis=2)
     shares = np.where(batches >= 0, row_weights[batches], 0.0) / np.maximum(sizes, 1)[:, :, None]
     per_shard = (batches.shape[1], 1)
@@ -81,7 +81,7 @@ def _train_block(
     return np.concatenate([[loss, n_steps], n_rows @ weights, n_rows @ velocity, n_rows @ squares])
 
 
-def _batches(n_rows: int, batch_size: int, random: np.random.Generator) -> np.ndarray:
+def shuffled_batches(n_rows: int, batch_size: int, random: np.random.Generator) -> np.ndarray:
     """Shuffled row numbers by step, shard and place in the batch; -1 fills the last step."""
     batch_size = min(batch_size, n_rows)
     n_shards = math.ceil(n_rows / (batch_size * MAX_STEPS_PER_EPOCH))

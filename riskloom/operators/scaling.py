@@ -91,7 +91,7 @@ class ScalerModel(Transformer):
         return sql.with_expressions(df, {name: _map(name, own, target) for name, own in self.origin_and_unit.items()})
 
     def inverse_transform(self, df: DataFrame) -> DataFrame:
-        """Map scaled values back to their original units."""
+        """Map scaled values back to their original units, to about 1e-15 of the column's largest magnitude."""
         target = (self.target_origin, self.target_unit)
         return sql.with_expressions(df, {name: _map(name, target, own) for name, own in self.origin_and_unit.items()})
 
