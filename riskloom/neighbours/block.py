@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 from riskloom.functions.arrays import to_lists, to_matrix
-from riskloom.neighbours.cells import Cells, typical_point
+from riskloom.neighbours.cells import Cells
 from riskloom.neighbours.distances import Minkowski
 
-CELL_SIZE = 512
+CELL_SIZE = 1024
 QUERIES_AT_ONCE = 256
+PAIRS_AT_ONCE = 4096
 # Distances that agree to this many decimals tie, and the lower key comes first.
 TIE_DECIMALS = 12
 
@@ -47,8 +48,7 @@ class Block:
         points, groups = to_matrix(candidates["point"], width), candidates["group"].to_numpy()
         self.distance = distance
         self.cells = Cells.around(points, CELL_SIZE)
-        home = self.cells.locate(points)
-        members = np.split(np.argsort(home, kind="stable"), np.cumsum(np.bincount(home))[:-1])
+        members = _rows_by_cell(self.cells.locate(points))
         # An oversized cell holds copies of one point, of which only each group's first keys can ever be chosen.
         members = [_first_per_group(rows, groups[rows], max_k) if len(rows) > CELL_SIZE else rows for rows in members]
 
@@ -57,8 +57,8 @@ class Block:
         self.keys = candidates["key"].take(self.key_rank).combine_chunks()
         self.values = candidates["value"].to_numpy()[self.key_rank]
         self.points, self.groups = points[self.key_rank], groups[self.key_rank]
-        self.centre = typical_point(self.points)
-        self.operands = distance.operands(self.points, self.centre, as_queries=False)
+        self.frame = distance.frame(self.points)
+        self.operands = distance.operands(self.points, self.frame, as_queries=False)
         cells = np.split(self.points, self.starts[1:-1])
         boxes = [(cell.min(axis=0), cell.max(axis=0), ~np.isnan(cell).all(axis=0)) for cell in cells]
         self.cells.measure(*map(np.array, zip(*boxes)))
@@ -70,77 +70,113 @@ class Block:
         further as the remaining ones are searched.
         """
         with np.errstate(all="ignore"):
-            best = _Shortlist(queries, k, self.distance, slack)
-            operands = self.distance.operands(queries.points, self.centre, as_queries=True)
-            home = self.cells.locate(np.where(np.isnan(queries.points), self.centre, queries.points))
-            for cell in np.unique(home):
-                self._search_cell(cell, np.flatnonzero(home == cell), queries, operands, best)
-            for cell, rows in self.cells.reachable(queries.points, best.budget, self.distance.power, queries.needs):
-                self._search_cell(cell, rows[home[rows] != cell], queries, operands, best)
-
-        rows, ranks = np.nonzero(best.member >= 0)
-        members = best.member[rows, ranks]
+            search = _Search(self, queries, k, slack)
+            home = self.cells.locate(np.where(np.isnan(queries.points), self.frame.centre, queries.points))
+            for cell, rows in enumerate(_rows_by_cell(home)):
+                search.visit(cell, rows)
+            search.settle()
+            for cell, rows in self.cells.reachable(queries.points, search.budget, self.distance.power, queries.needs):
+                search.visit(cell, rows[home[rows] != cell])
+            search.settle()
+
+        rows, ranks = np.nonzero(search.members >= 0)
+        members = search.members[rows, ranks]
         values = self.values[members] if queries.needs is None else self.points[members, queries.needs[rows]]
-        found = [best.distance[rows, ranks], self.keys.take(members), values, self.groups[members]]
+        found = [search.distances[rows, ranks], self.keys.take(members), values, self.groups[members]]
         neighbours = pa.StructArray.from_arrays(found, ["distance", "key", "value", "group"])
-        return to_lists(neighbours, np.count_nonzero(best.member >= 0, axis=1)), best.distance[:, -1]
+        return to_lists(neighbours, np.bincount(rows, minlength=len(home))), search.distances[:, -1]
 
-    def _search_cell(self, cell: int, visitors: np.ndarray, queries: Queries, operands: np.ndarray, best: "_Shortlist"):
-        members = slice(self.starts[cell], self.starts[cell + 1])
-        for first in range(0, len(visitors), QUERIES_AT_ONCE):
-            rows = visitors[first : first + QUERIES_AT_ONCE]
-            floor = self.distance.floor(operands[rows], self.operands[members])
-            hopeful = np.fmin.reduce(floor, axis=1) <= best.limit[rows]
-            if not hopeful.any():
-                continue
-            rows, floor = rows[hopeful], floor[hopeful]
-            if queries.barred_group is not None:
-                floor[queries.barred_group[rows, None] == self.groups[members]] = np.nan
-            if queries.needs is not None:
-                floor[np.isnan(self.points[members]).T[queries.needs[rows]]] = np.nan
 
-            limit = best.limit[rows]
-            unbounded = np.flatnonzero(np.isinf(limit))
-            if len(unbounded) and floor.shape[1] > best.k:
-                # Any k allowed candidates bound the search; those with the lowest floors bound it well.
-                picks = np.argpartition(floor[unbounded], best.k - 1, axis=1)[:, : best.k]
-                reach = self.distance.exact(queries.points[rows[unbounded], None], self.points[members][picks])
-                reach[np.isnan(floor[unbounded[:, None], picks])] = np.inf
-                limit[unbounded] = padded(reach.max(axis=1), self.distance.power)
-
-            at, member = np.divmod(np.flatnonzero(floor <= limit[:, None]), floor.shape[1])
-            if len(at):
-                rows, member = rows[at], member + members.start
-                best.offer(rows, member, self.distance.exact(queries.points[rows], self.points[member]), self.key_rank)
+def _rows_by_cell(cells: np.ndarray) -> list[np.ndarray]:
+    return np.split(np.argsort(cells, kind="stable"), np.cumsum(np.bincount(cells))[:-1])
 
 
 def _first_per_group(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate([rows[groups == group][:count] for group in np.unique(groups)])
 
 
-class _Shortlist:
-    """The k best candidates so far for each query, and how far away a better one or its cell can still be."""
+class _Search:
+    """The k best members of a block so far for each query.
+
+    A better one must have a floor within the query's ``limit``, and lie in a cell within its ``budget``.
+    """
 
-    def __init__(self, queries: Queries, k: int, distance: Minkowski, slack: float):
-        self.k, self.power = k, distance.power
-        self.distance = np.full((len(queries.points), k), np.inf)
-        self.member = np.full((len(queries.points), k), -1)
+    def __init__(self, block: Block, queries: Queries, k: int, slack: float):
+        self.block, self.queries, self.k, self.power = block, queries, k, block.distance.power
+        self.operands = block.distance.operands(queries.points, block.frame, as_queries=True)
+        self.distances = np.full((len(queries.points), k), np.inf)
+        self.members = np.full((len(queries.points), k), -1)
         self.limit = padded(queries.radius, self.power)
-        self._budget_per_limit = distance.n_averaged(queries.points) / slack**self.power
+        self._budget_per_limit = block.distance.n_averaged(queries.points) / slack**self.power
         self.budget = self.limit * self._budget_per_limit
+        self._pending, self._n_pending = [], 0
 
-    def offer(self, rows: np.ndarray, members: np.ndarray, distances: np.ndarray, key_rank: np.ndarray) -> None:
-        """Consider more candidates; ``rows`` is ascending."""
-        touched, first, at, counts = np.unique(rows, return_index=True, return_inverse=True, return_counts=True)
-        distance = np.full((len(touched), self.k + counts.max()), np.inf)
-        member = np.full(distance.shape, -1)
-        distance[:, : self.k], member[:, : self.k] = self.distance[touched], self.member[touched]
-        slot = self.k + np.arange(len(rows)) - first[at]
-        distance[at, slot], member[at, slot] = distances, members
-
-        tie_break = np.where(member < 0, np.iinfo(np.int64).max, key_rank[member])
-        order = np.lexsort((tie_break, np.rint(distance * 10.0**TIE_DECIMALS)), axis=1)[:, : self.k]
-        kept = (np.arange(len(touched))[:, None], order)
-        self.distance[touched], self.member[touched] = distance[kept], member[kept]
-        self.limit[touched] = np.minimum(self.limit[touched], padded(self.distance[touched, -1], self.power))
-        self.budget[touched] = self.limit[touched] * self._budget_per_limit[touched]
+    def visit(self, cell: int, visitors: np.ndarray) -> None:
+        """Note the pairs of these queries and the cell's members that their floors don't rule out."""
+        block, queries = self.block, self.queries
+        members = slice(block.starts[cell], block.starts[cell + 1])
+        for first in range(0, len(visitors), QUERIES_AT_ONCE):
+            rows = visitors[first : first + QUERIES_AT_ONCE]
+            floor = block.distance.floor(self.operands[rows], block.operands[members])
+            hopeful = np.fmin.reduce(floor, axis=1) <= self.limit[rows]
+            if not hopeful.any():
+                continue
+            rows, floor = rows[hopeful], floor[hopeful]
+            if queries.barred_group is not None:
+                np.putmask(floor, queries.barred_group[rows, None] == block.groups[members], np.nan)
+            if queries.needs is not None:
+                np.putmask(floor, np.isnan(block.points[members]).T[queries.needs[rows]], np.nan)
+
+            limit = np.nextafter(self._limits(rows, floor, members.start).astype(floor.dtype), np.inf)
+            at, member = np.divmod(np.flatnonzero(floor <= limit[:, None]), floor.shape[1])
+            self._pending.append(np.array([rows[at], members.start + member]))
+            self._n_pending += len(at)
+            if self._n_pending >= PAIRS_AT_ONCE:
+                self.settle()
+
+    def _limits(self, rows: np.ndarray, floor: np.ndarray, first_member: int) -> np.ndarray:
+        """The rows' limits. For a row without one, the k allowed members with the lowest floors provide it."""
+        limit = self.limit[rows]
+        unbounded = np.flatnonzero(np.isinf(limit))
+        if len(unbounded) and floor.shape[1] > self.k:
+            picks = np.argpartition(floor[unbounded], self.k - 1, axis=1)[:, : self.k]
+            reach = self._exact(rows[unbounded, None], first_member + picks)
+            reach[np.isnan(floor[unbounded[:, None], picks])] = np.inf
+            limit[unbounded] = padded(reach.max(axis=1), self.power)
+        return limit
+
+    def _exact(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return self.block.distance.exact(self.queries.points[rows], self.block.points[members])
+
+    def settle(self) -> None:
+        """Measure the noted pairs exactly, keep each query's k best, and tighten its limit and budget."""
+        pairs = np.hstack(self._pending or [np.empty((2, 0), dtype=np.int64)])
+        self._pending, self._n_pending = [], 0
+        for first in range(0, pairs.shape[1], 2 * PAIRS_AT_ONCE):
+            rows, members = pairs[:, first : first + 2 * PAIRS_AT_ONCE]
+            distances = self._exact(rows, members)
+            near = distances**self.power <= self.limit[rows]
+            touched, n_new = np.unique(rows[near], return_counts=True)
+            rows = np.concatenate([np.repeat(touched, self.k), rows[near]])
+            members = np.concatenate([self.members[touched].ravel(), members[near]])
+            distances = np.concatenate([self.distances[touched].ravel(), distances[near]])
+
+            tie_break = np.where(members < 0, np.iinfo(np.int64).max, self.block.key_rank[members])
+            order = _sorted_order(rows, np.rint(distances * 10.0**TIE_DECIMALS), tie_break)
+            best = order[(np.cumsum(n_new + self.k) - n_new - self.k)[:, None] + np.arange(self.k)]
+            self.distances[touched], self.members[touched] = distances[best], members[best]
+            self.limit[touched] = np.minimum(self.limit[touched], padded(self.distances[touched, -1], self.power))
+            self.budget[touched] = self.limit[touched] * self._budget_per_limit[touched]
+
+
+def _sorted_order(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """The order by three keys. Unlike ``np.lexsort`` it is fast on input that is mostly in order already."""
+
+    def paired(major, minor):
+        # Complex numbers sort by their real and then their imaginary part.
+        return np.column_stack([major, minor]).astype(np.float64).view(np.complex128)[:, 0]
+
+    leading = paired(first, second)
+    order = np.argsort(leading, kind="stable")
+    tied_run = np.cumsum(leading[order] != np.roll(leading[order], 1))
+    return order[np.argsort(paired(tied_run, third[order]), kind="stable")]

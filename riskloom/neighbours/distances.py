@@ -8,6 +8,21 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from riskloom.neighbours.cells import typical_point
+
+SAMPLED_DIRECTIONS = 2048
+# The Euclidean floor keeps the main axes that carry this share of the differences between nearby points.
+KEPT_VARIATION = 0.98
+
+
+@dataclass(frozen=True)
+class Frame:
+    """The coordinates for floors: an origin among the points, which limits cancellation, and perhaps other axes."""
+
+    centre: np.ndarray
+    main_axes: np.ndarray | None = None
+    minor_axes: np.ndarray | None = None
+
 
 @dataclass(frozen=True)
 class Minkowski:
@@ -22,8 +37,12 @@ class Minkowski:
         """The largest number by which each query's sum of powers may get divided."""
         return np.ones(len(queries))
 
-    def operands(self, points: np.ndarray, centre: np.ndarray, as_queries: bool) -> np.ndarray:
-        """Points in the form that ``floor`` takes them. Measuring from a ``centre`` among them limits cancellation."""
+    def frame(self, points: np.ndarray) -> Frame:
+        """A frame that suits these points, of which consecutive ones lie near each other."""
+        return Frame(typical_point(points))
+
+    def operands(self, points: np.ndarray, frame: Frame, as_queries: bool) -> np.ndarray:
+        """Points in the form that ``floor`` takes them."""
         return points
 
     def floor(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -37,13 +56,29 @@ class Minkowski:
 
 @dataclass(frozen=True)
 class Euclidean(Minkowski):
-    """Straight-line distance. The floor is one single-precision matrix product, less its worst rounding error."""
+    """Straight-line distance. The floor is one single-precision matrix product, less its worst rounding error.
+
+    Engineered features repeat each other, so the floor works on the main axes and one length for all the others.
+    Like clipping, that can only bring points closer together.
+    """
 
     power: float = 2
 
-    def operands(self, points, centre, as_queries):
-        # Clipping only brings points closer together, and keeps their squares within single precision.
-        points = np.clip(points - centre, -1e16, 1e16)
+    def exact(self, a, b):
+        differences = a - b
+        return np.sqrt(np.einsum("...i,...i->...", differences, differences))
+
+    def frame(self, points):
+        rows = np.arange(0, len(points) - 1, 1 + len(points) // SAMPLED_DIRECTIONS)
+        steps = np.clip(points[rows + 1] - points[rows], -1e100, 1e100)
+        directions = steps / np.maximum(np.linalg.norm(steps, axis=1, keepdims=True), 1e-100)
+        variation, axes = np.linalg.eigh(directions.T @ directions)
+        n_minor = np.searchsorted(np.cumsum(variation), (1 - KEPT_VARIATION) * variation.sum())
+        return Frame(typical_point(points), axes[:, n_minor:], axes[:, :n_minor])
+
+    def operands(self, points, frame, as_queries):
+        points = np.clip(points - frame.centre, -1e16, 1e16)
+        points = np.column_stack([points @ frame.main_axes, np.linalg.norm(points @ frame.minor_axes, axis=1)])
         norms = np.einsum("ij,ij->i", points, points) * (1 - (points.shape[1] + 4) * 2.0**-22)
         ones = np.ones(len(points))
         return np.column_stack([points, ones, norms] if as_queries else [-2 * points, norms, ones]).astype(np.float32)
@@ -65,9 +100,9 @@ class SharedFeatures(Minkowski):
     def n_averaged(self, queries):
         return np.count_nonzero(~np.isnan(queries), axis=1)
 
-    def operands(self, points, centre, as_queries):
+    def operands(self, points, frame, as_queries):
         has = ~np.isnan(points)
-        values = np.where(has, np.clip(points - centre, -1e150, 1e150), 0.0)
+        values = np.where(has, np.clip(points - frame.centre, -1e150, 1e150), 0.0)
         squares = values**2 * (1 - (points.shape[1] + 4) * 2.0**-49)
         return np.hstack([has, squares, values] if as_queries else [squares, has, -2 * values])
 

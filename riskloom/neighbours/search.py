@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions import sql
 from riskloom.functions.arrays import batch_function, broadcast_object, to_lists, to_matrix
-from riskloom.functions.frames import local_table
+from riskloom.functions.frames import local_table, stack_items
 from riskloom.neighbours.block import TIE_DECIMALS, Block, Queries, padded
 from riskloom.neighbours.cells import Cells, typical_point
 from riskloom.neighbours.distances import Minkowski
@@ -28,7 +28,8 @@ from riskloom.session import cores, limit, task_count
 from riskloom.workspace import materialize
 
 SAMPLE_BYTES = 128 << 20
-SAMPLED_PER_REGION = 64
+SAMPLED_PER_REGION = 512
+REGION_FILL = 0.8
 FEWEST_SAMPLED_PER_REGION = 16
 FEWEST_QUERIES_PER_TASK = 128
 MOST_QUERIES_PER_TASK = 200_000
@@ -127,9 +128,11 @@ class _Regions:
     centre: np.ndarray
     first_shard: np.ndarray
 
-    def shard_of(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        region = self.cells.locate(points)
-        return (self.first_shard[region] + hashes % np.diff(self.first_shard)[region]).astype(np.int32)
+    def shard_of(self, regions: np.ndarray, hashes: np.ndarray) -> pa.Array:
+        return pa.array(self.first_shard[regions] + hashes % np.diff(self.first_shard)[regions], pa.int32())
+
+    def home_shard(self, queries: np.ndarray, hashes: np.ndarray) -> pa.Array:
+        return self.shard_of(self.cells.locate(np.where(np.isnan(queries), self.centre, queries)), hashes)
 
     def other_shards(self, queries: Queries, budget: np.ndarray, power: float, searched: int) -> pa.ListArray:
         """For each query, the shards within its budget that are still to be searched."""
@@ -144,54 +147,58 @@ class _Regions:
 class RegionIndex(NeighbourIndex):
     """Any number of candidates. Every task gets a bounded share of both sides, however they are skewed.
 
-    Copies of a point are thinned to the ``max_k`` lowest keys, which are the only ones that can be chosen. A
-    region that is still too large is dealt into shards, and a shard with too many visitors is copied to several
-    tasks that share them.
+    In a region that is too large for a task, copies of a point are thinned to the ``max_k`` lowest keys, which are
+    the only ones that can be chosen. If it is still too large it is dealt into shards. A shard with too many
+    visitors is copied to several tasks that share them.
     """
 
     def __init__(self, candidates, n_rows, width, distance, max_k):
         super().__init__(candidates, n_rows, width, distance, max_k)
         self.task_rows = max(max_k, limit(self.spark, "neighbourTaskBytes") // _row_bytes(width))
-        copies = candidates.selectExpr("*", f"row_number() {over(['point', 'group'], 'key')} AS copy")
-        candidates = materialize(copies.where(f"copy <= {max_k}").drop("copy"))
-        self.regions = broadcast_object(self.spark, self._map_regions(candidates))
-        self.candidates = candidates.withColumn("_shard", self._shard_function(False)("point", F.xxhash64("key")))
-
-    def _map_regions(self, candidates: DataFrame) -> _Regions:
-        """Draw the borders on a sample of bounded size, then measure the regions on all candidates."""
-        n_rows, width = candidates.count(), self.width
+        # The borders are drawn on a sample of bounded size, which also bounds the number of regions.
         share = min(1.0, SAMPLED_PER_REGION / min(n_rows, self.task_rows), SAMPLE_BYTES / (n_rows * _row_bytes(width)))
         sample = to_matrix(candidates.select("point").sample(share, seed=0).toArrow()["point"], width)
-        cells = Cells.around(sample, max(FEWEST_SAMPLED_PER_REGION, int(0.75 * share * self.task_rows)))
-
+        cells = Cells.around(sample, max(FEWEST_SAMPLED_PER_REGION, int(REGION_FILL * share * self.task_rows)))
         borders = broadcast_object(self.spark, cells)
         locate = batch_function(lambda points: pa.array(borders.value.locate(to_matrix(points, width))), "bigint")
-        items = candidates.withColumn("region", locate("point")).selectExpr("region", "posexplode(point) AS (item, x)")
-        complete = "count(nanvl(x, NULL)) = count(*)"
-        boxes = items.groupBy("region", "item").agg(
-            F.expr(f"IF({complete}, min(x), NULL) AS low"),
-            F.expr(f"IF({complete}, max(x), NULL) AS high"),
-            F.expr("count(nanvl(x, NULL)) > 0 AS has_item"),
+        located = materialize(candidates.withColumn("region", locate("point")))
+
+        located, sizes = self._thin_copies(located, self._measure(located, cells))
+        first_shard = np.cumsum([0, *(math.ceil(size / self.task_rows) for size in sizes)])
+        regions = self.regions = broadcast_object(self.spark, _Regions(cells, typical_point(sample), first_shard))
+        shard_of = batch_function(lambda *columns: regions.value.shard_of(*map(np.asarray, columns)), "int")
+        shard = F.col("region") if first_shard[-1] == cells.count else shard_of("region", F.xxhash64("key"))
+        self.candidates = located.withColumn("_shard", shard)
+
+    def _measure(self, located: DataFrame, cells: Cells) -> np.ndarray:
+        """Give the regions the bounding boxes of all their candidates, and return their sizes."""
+        complete = "count(nanvl(value, NULL)) = count(*)"
+        items = stack_items(located, "point", ["region"]).groupBy("region", "column_no")
+        boxes = items.agg(
+            F.expr(f"IF({complete}, min(value), NULL) AS low"),
+            F.expr(f"IF({complete}, max(value), NULL) AS high"),
+            F.expr("count(nanvl(value, NULL)) > 0 AS has_item"),
             F.expr("count(*) AS size"),
         )
-        boxes = boxes.toArrow().sort_by([("region", "ascending"), ("item", "ascending")])
-        low, high, has_item, size = (
-            boxes[name].to_numpy().reshape(cells.count, width) for name in ("low", "high", "has_item", "size")
+        boxes = boxes.toArrow().sort_by([("region", "ascending"), ("column_no", "ascending")])
+        low, high, has_item, sizes = (
+            boxes[name].to_numpy().reshape(cells.count, self.width) for name in ("low", "high", "has_item", "size")
         )
         cells.measure(low, high, has_item)
-        n_shards = [math.ceil(rows / self.task_rows) for rows in size[:, 0]]
-        return _Regions(cells, typical_point(sample), np.cumsum([0, *n_shards]))
-
-    def _shard_function(self, as_queries: bool):
-        regions, width = self.regions, self.width
-
-        def shard(points, hashes):
-            points = to_matrix(points, width)
-            if as_queries:
-                points = np.where(np.isnan(points), regions.value.centre, points)
-            return pa.array(regions.value.shard_of(points, hashes.to_numpy()))
-
-        return batch_function(shard, "int")
+        return sizes[:, 0].copy()
+
+    def _thin_copies(self, located: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+        crowded = np.flatnonzero(sizes > self.task_rows)
+        if not len(crowded):
+            return located, sizes
+        crowded = F.broadcast(self.spark.createDataFrame(pa.table({"region": crowded})))
+        # The hash comes first so that the sort seldom has to compare whole points.
+        copies = located.join(crowded, "region", "left_semi").selectExpr("*", "xxhash64(point) AS _hash")
+        numbered = copies.selectExpr("*", f"row_number() {over(['_hash', 'point', 'group'], 'key')} AS _copy")
+        thinned = materialize(numbered.where(f"_copy <= {self.max_k}").drop("_hash", "_copy"))
+        for region, size in thinned.groupBy("region").count().collect():
+            sizes[region] = size
+        return located.join(crowded, "region", "left_anti").unionByName(thinned), sizes
 
     def _search(self, df, k, slack):
         regions, width, distance = self.regions, self.width, self.distance
@@ -210,7 +217,10 @@ class RegionIndex(NeighbourIndex):
             neighbours, _ = Block(candidates, width, distance, k).nearest(queries, k, slack)
             return pa.table({"_row": visitors["_row"], "_found": neighbours})
 
-        asked = df.withColumn("_shard", self._shard_function(True)("_query.point", F.xxhash64("_query")))
+        def home_shard(points: pa.Array, hashes: pa.Array) -> pa.Array:
+            return regions.value.home_shard(to_matrix(points, width), hashes.to_numpy())
+
+        asked = df.withColumn("_shard", batch_function(home_shard, "int")("_query.point", F.xxhash64("_query")))
         asked = materialize(asked.withColumn("_row", F.monotonically_increasing_id()))
         added = T.StructType.fromDDL(f"_home {self.neighbours_type}, _radius double, _others array<int>")
         first = materialize(self._visit(asked, at_home, T.StructType([*asked.schema, *added])))

@@ -10,7 +10,7 @@ LIMITS = {
     # A lookup table up to this size is broadcast. A larger one is shuffled, with its hot keys salted.
     "lookupBytes": 32 << 20,
     # Labelled points up to this size are broadcast for neighbour search. More are cut into regions.
-    "neighbourBroadcastBytes": 192 << 20,
+    "neighbourBroadcastBytes": 64 << 20,
     # Points that one task holds, on either side, when it searches a region.
     "neighbourTaskBytes": 32 << 20,
     # Trees with up to this many nodes are broadcast for scoring. Larger ones are joined level by level.

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.neighbours import block
+from riskloom.neighbours import block, search
 from riskloom.neighbours.classifier import NeighbourClassifier
 from riskloom.neighbours.distances import Euclidean, SharedFeatures, distance_named
 from riskloom.neighbours.imputation import NeighbourImputer
@@ -72,6 +72,18 @@ def test_both_plans_find_the_true_neighbours(spark, plan, power):
     assert keys_and_distances(found) == [brute_force.nearest(query, points, keys, 5, power) for query in queries]
 
 
+def test_regions_that_outgrow_their_sample_are_dealt_into_shards(spark, limits, monkeypatch):
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=8_000)
+    monkeypatch.setattr(search, "SAMPLE_BYTES", 2_000)
+    random = np.random.default_rng(0)
+    points, queries = awkward_points(random, 2000), awkward_points(random, 200)
+    index = neighbour_index(points_table(spark, points), Euclidean(), 5)
+    shards = index.candidates.groupBy("_shard", "region").count().toPandas()
+    assert len(shards) > shards.region.nunique() and shards["count"].max() < 1.5 * index.task_rows
+    found = column(index.search(points_table(spark, queries)), "neighbours")
+    assert keys_and_distances(found) == [brute_force.nearest(query, points, np.arange(2000), 5) for query in queries]
+
+
 def test_too_few_candidates_or_no_queries(spark, plan):
     few = points_table(spark, np.array([[3.0], [1.0]]))
     index = neighbour_index(few, Euclidean(), 5)
