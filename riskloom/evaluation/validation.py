@@ -5,7 +5,7 @@ the data and returns them as ``FoldModels``.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.evaluation.metrics import Evaluation
 from riskloom.functions import sql
-from riskloom.functions.frames import tagged
+from riskloom.functions.frames import tagged, union_all
 from riskloom.stages import Estimator, Transformer
 from riskloom.workspace import concurrently, materialize
 
@@ -46,6 +46,36 @@ class Classifier(Estimator):
         """Fit one model for each value of the column ``fold``, without that fold's rows."""
 
 
+@dataclass
+class RefittedFoldModels(FoldModels):
+    """Any estimator, such as a whole ``Chain``, fitted from scratch without each fold.
+
+    It costs a fit per fold, but not even the preparation of a model has then seen the rows that it scores.
+    """
+
+    models: Sequence[Transformer]
+
+    @classmethod
+    def of(cls, estimator: Estimator, df: DataFrame, n_folds: int) -> "RefittedFoldModels":
+        fits = (partial(estimator.fit, df.where(f"fold != {fold}").drop("fold")) for fold in range(n_folds))
+        return cls(concurrently(df.sparkSession, *fits))
+
+    @property
+    def n_folds(self) -> int:
+        return len(self.models)
+
+    def model(self, fold):
+        return self.models[fold]
+
+    def out_of_fold(self, df):
+        scored = (model.transform(df.where(f"fold = {fold}")) for fold, model in enumerate(self.models))
+        return union_all(rows.select(*map(sql.quote, df.columns), "score") for rows in scored)
+
+    def ensemble(self, df, key):
+        scores = union_all(model.transform(df).select(sql.quote(key), "score") for model in self.models)
+        return scores.groupBy(sql.quote(key)).agg(F.avg("score").alias("score"))
+
+
 @dataclass
 class Comparison:
     """Named fold models, and the out-of-fold scores that they gave the labelled rows."""

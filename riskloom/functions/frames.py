@@ -10,13 +10,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.functions import sql
 
+# Spark stops compiling a generator over many more columns than this, and interprets it several times slower.
+STACKED_TOGETHER = 24
+
 
 def stack(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and expression in ``values``: ``keep``, ``column_no`` and ``value``.
 
-    Aggregating this long form takes one scan and one small plan, however many columns there are.
+    Aggregating this long form reads each column once and takes a small plan, however many columns there are.
     """
-    return df.selectExpr(*map(sql.quote, keep), f"posexplode({sql.array(values)}) AS (column_no, value)")
+    keep, parts = [sql.quote(name) for name in keep], []
+    for first in range(0, len(values), STACKED_TOGETHER):
+        part = df.selectExpr(*keep, f"posexplode({sql.array(values[first:][:STACKED_TOGETHER])}) AS (column_no, value)")
+        parts.append(part.selectExpr(*keep, f"column_no + {first} AS column_no", "value") if first else part)
+    return union_all(parts)
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -14,8 +14,12 @@ from riskloom.functions.arrays import to_matrix
 from riskloom.session import cores, task_count
 from riskloom.workspace import cached
 
-BLOCK_ROWS = 16_384
+BLOCK_BYTES = 32 << 20
 FEWEST_BLOCK_ROWS = 1_024
+# Larger random shards take more steps per epoch and so need fewer epochs. Their number follows from the table's
+# size alone, so that the result doesn't depend on the cluster.
+FEWEST_SHARD_ROWS = 16_384
+SHARDS_BEFORE_GROWING = 8
 PARTITION_BYTES = 128 << 20
 # No task, and no collect, adds up more partial sums than this.
 FAN_IN = 64
@@ -98,11 +102,14 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, random_shards: boo
     def pack_batches(batches):
         return (_pack(batch, 0, width) for batch in batches)
 
-    n_partitions = math.ceil(n_rows * 8 * (width + 2) / PARTITION_BYTES)
+    row_bytes = 8 * (width + 2)
+    n_partitions = math.ceil(n_rows * row_bytes / PARTITION_BYTES)
     if random_shards or n_partitions < cores(spark):
-        n_blocks = math.ceil(n_rows / BLOCK_ROWS)
-        if not random_shards:
-            n_blocks = task_count(spark, n_rows, FEWEST_BLOCK_ROWS, BLOCK_ROWS)
+        most_rows = BLOCK_BYTES // row_bytes
+        if random_shards:
+            n_blocks = max(min(SHARDS_BEFORE_GROWING, math.ceil(n_rows / FEWEST_SHARD_ROWS)), math.ceil(n_rows / most_rows))
+        else:
+            n_blocks = task_count(spark, n_rows, FEWEST_BLOCK_ROWS, most_rows)
         n_partitions = min(n_blocks, max(n_partitions, cores(spark)))
         dealt = rows.withColumn("number", F.expr(f"int(pmod(xxhash64(key), {n_blocks}))"))
         table = dealt.repartitionById(n_partitions, "number").groupBy("number").applyInArrow(pack_group, _BLOCK_SCHEMA)

@@ -65,7 +65,7 @@ class Formulas(Estimator):
         ranked = [name for name, statistic in wanted if statistic == "median"]
         averaged = sorted({name for name, statistic in wanted if statistic != "median"})
         medians, found = concurrently(
-            df.sparkSession, lambda: quantiles(df, ranked, [0.5]), lambda: moments(df, averaged) if averaged else {}
+            df.sparkSession, lambda: quantiles(df, ranked, [0.5]), lambda: moments(df, averaged)
         )
         return {
             f"{name}.{statistic}": sql.double(

@@ -1,6 +1,6 @@
 """Joining rows to a lookup table that may grow with the data, on a key that may be heavily skewed."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,24 @@ from riskloom.session import limit, shuffle_width
 from riskloom.workspace import materialize
 
 ROW_OVERHEAD_BYTES = 32
+# Hot keys are found on a sample in which one task's fair share of the rows comes to about this many.
+SAMPLED_PER_TASK = 200
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], n_bytes: int, spread_by: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Mapping[str, str],
+    n_bytes: int,
+    spread_by: str,
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, and return ``rows`` with its other columns added.
 
     ``on`` maps each key column of the lookup to the SQL expression over ``rows`` that it must equal; null
     matches null. A lookup whose measured size ``n_bytes`` is within the session's limit is broadcast. Otherwise
     both sides are shuffled, and the rows of each hot key are dealt over several tasks by the column ``spread_by``.
+    Hot keys are looked for in ``same_keys``, if there is such a cheaper table with the rows' keys.
     """
     types = dict(lookup.dtypes)
     added = [sql.quote(name) for name in lookup.columns if name not in on]
@@ -26,34 +36,37 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], n_byt
     keys = [f"_key_{number}" for number in range(len(on))]
     entries = lookup.selectExpr(*(f"{sql.quote(name)} AS {key}" for name, key in zip(on, keys)), *added)
     matches = " AND ".join(f"{probe} <=> {key}" for probe, key in zip(probes, keys))
-
     if n_bytes <= limit(rows.sparkSession, "lookupBytes"):
-        joined = rows.join(F.broadcast(entries), F.expr(matches), "left")
-    else:
-        hot = F.broadcast(_hot_keys(rows, probes))
-        salted = rows.join(hot, F.expr(f"xxhash64({', '.join(probes)}) = _hot"), "left").selectExpr(
-            *map(sql.quote, rows.columns), f"pmod(xxhash64({sql.quote(spread_by)}), coalesce(_salts, 1)) AS _salt"
-        )
-        copies = entries.join(hot, F.expr(f"xxhash64({', '.join(keys)}) = _hot"), "left").selectExpr(
-            *keys, *added, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _copy"
-        )
-        joined = salted.join(copies.hint("merge"), F.expr(f"{matches} AND _salt = _copy"), "left")
-    return joined.select(*map(sql.quote, rows.columns), *added)
+        return rows.join(F.broadcast(entries), F.expr(matches), "left").drop(*keys)
+
+    hot = F.broadcast(_hot_keys(rows if same_keys is None else same_keys, probes))
+
+    def with_salts(df, hashed, salt):
+        known = df.join(hot, F.expr(f"xxhash64({', '.join(hashed)}) = _hot"), "left")
+        return known.selectExpr("*", salt).drop("_hot", "_salts")
+
+    salted = with_salts(rows, probes, f"pmod(xxhash64({sql.quote(spread_by)}), coalesce(_salts, 1)) AS _salt")
+    copies = with_salts(entries, keys, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _copy")
+    joined = salted.join(copies.hint("merge"), F.expr(f"{matches} AND _salt = _copy"), "left")
+    return joined.drop(*keys, "_salt", "_copy")
 
 
 def _hot_keys(rows: DataFrame, probes: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that exceed half a task's fair share of rows, so at most two per task."""
-    counts = rows.groupBy(F.expr(f"xxhash64({', '.join(probes)}) AS _hot")).count()
-    fair_share = max(1, rows.count() // (2 * shuffle_width(rows.sparkSession)))
-    return materialize(counts.where(f"count > {fair_share}").selectExpr("_hot", f"ceil(count / {fair_share}) AS _salts"))
+    """Hashes of the keys that exceed half a task's fair share of rows, so about two per task at the most."""
+    n_rows, n_tasks = max(1, rows.count()), shuffle_width(rows.sparkSession)
+    share = min(1.0, SAMPLED_PER_TASK * n_tasks / n_rows)
+    half_task = max(1, int(share * n_rows / (2 * n_tasks)))
+    counts = rows.selectExpr(f"xxhash64({', '.join(probes)}) AS _hot").sample(share, seed=0).groupBy("_hot").count()
+    return materialize(counts.where(f"count > {half_task}").selectExpr("_hot", f"ceil(count / {half_task}) AS _salts"))
 
 
 @dataclass
 class ColumnLookups:
-    """One lookup table per column, kept together in long form under ``column_no`` and ``value``."""
+    """One lookup table per column, kept together in long form: ``column_no``, ``value`` and what it maps to."""
 
     columns: Sequence[str]
     table: DataFrame
+    n_entries: Sequence[int]
     n_bytes: Sequence[int]
 
     @classmethod
@@ -62,15 +75,18 @@ class ColumnLookups:
         table = materialize(table)
         text_bytes = "coalesce(octet_length(value), 0)" if dict(table.dtypes)["value"] == "string" else "0"
         row_bytes = f"{ROW_OVERHEAD_BYTES + 8 * len(table.columns)} + {text_bytes}"
-        sizes = dict(table.groupBy("column_no").agg(F.expr(f"sum({row_bytes})")).collect())
-        return cls(list(columns), table, [sizes.get(column_no, 0) for column_no in range(len(columns))])
+        n_entries, n_bytes = [0] * len(columns), [0] * len(columns)
+        for column_no, *sizes in table.groupBy("column_no").agg(F.count("*"), F.expr(f"sum({row_bytes})")).collect():
+            n_entries[column_no], n_bytes[column_no] = sizes
+        return cls(list(columns), table, n_entries, n_bytes)
 
     def attach(
-        self, rows: DataFrame, column: str, on: Mapping[str, str], outputs: Mapping[str, str], spread_by: str
+        self, rows: DataFrame, on: Callable[[str], Mapping[str, str]], measure: str, spread_by: str
     ) -> DataFrame:
-        """Add ``outputs`` (new name to the lookup's column) from one column's lookup; null without a match."""
-        column_no = self.columns.index(column)
-        lookup = self.table.where(f"column_no = {column_no}").selectExpr(
-            *on, *(f"{source} AS {sql.quote(name)}" for name, source in outputs.items())
-        )
-        return join_lookup(rows, lookup, on, self.n_bytes[column_no], spread_by)
+        """Add ``<column>_<measure>`` for every column; null without a match. ``on`` gives a column's join keys."""
+        joined = rows
+        for column_no, name in enumerate(self.columns):
+            lookup = self.table.where(f"column_no = {column_no}")
+            lookup = lookup.selectExpr(*on(name), f"{measure} AS {sql.quote(f'{name}_{measure}')}")
+            joined = join_lookup(joined, lookup, on(name), self.n_bytes[column_no], spread_by, same_keys=rows)
+        return joined

@@ -10,14 +10,13 @@ from dataclasses import dataclass, field
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.frames import collect_bounded, local_table, stack_levels, stack_numbers
 
-BUCKETS_PER_OCTAVE = 32
+BUCKETS_PER_E_FOLD = 48
 BUCKETS_PER_RANGE = 4096
 MAX_BUCKETS = 8_000_000
 MAX_LEVELS = 100_000
@@ -61,8 +60,14 @@ MOMENT_AGGREGATES = (
 
 def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """Count, mean, population variance and range of each column, from one scan."""
-    rows = stack_numbers(df, columns).groupBy("column_no").agg(*map(F.expr, MOMENT_AGGREGATES)).collect()
-    return dict.fromkeys(columns, Moments()) | {columns[column_no]: Moments(*rest) for column_no, *rest in rows}
+    return dict(zip(columns, stacked_moments(stack_numbers(df, columns), len(columns))))
+
+
+def stacked_moments(cells: DataFrame, n_columns: int) -> list[Moments]:
+    """The moments of each column of a long form."""
+    rows = cells.groupBy("column_no").agg(*map(F.expr, MOMENT_AGGREGATES)).collect() if n_columns else []
+    found = {column_no: Moments(*rest) for column_no, *rest in rows}
+    return [found.get(column_no, Moments()) for column_no in range(n_columns)]
 
 
 @dataclass
@@ -92,8 +97,13 @@ def quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float | Fraction]
 ) -> dict[str, list[float | None]]:
     """The exact interpolated quantiles of each column's present values; None where it has none."""
-    found = grouped_quantiles(stack_numbers(df, columns), ["column_no"], shares) if columns else {}
-    return {name: found.get((column_no,), [None] * len(shares)) for column_no, name in enumerate(columns)}
+    return dict(zip(columns, stacked_quantiles(stack_numbers(df, columns), len(columns), shares)))
+
+
+def stacked_quantiles(cells: DataFrame, n_columns: int, shares: Sequence[float | Fraction]) -> list[list[float | None]]:
+    """The quantiles of each column of a long form."""
+    found = grouped_quantiles(cells, ["column_no"], shares) if n_columns else {}
+    return [found.get((column_no,), [None] * len(shares)) for column_no in range(n_columns)]
 
 
 def grouped_quantiles(
@@ -130,33 +140,30 @@ def order_statistics(
     buckets. Each further pass cuts the buckets that hold a wanted position into 4,096, so 100,000 rows take
     two passes and a trillion about four. The groups must be few, such as columns or classes.
     """
-    first_pass = cells.groupBy(
-        F.struct(*map(sql.quote, by)).alias("group"),
-        F.expr("value > 0"),
-        F.expr(f"rint(log2(abs(CAST(value AS DOUBLE))) * {BUCKETS_PER_OCTAVE})"),
-    )
+    # The logarithm of a finite double lies within 745 of 0, so the buckets of the two signs stay apart.
+    logarithmic = f"int((least(ln(abs(double(value))), 1000) + 1000) * {BUCKETS_PER_E_FOLD} * sign(value))"
     found: dict[tuple, Ordered] = {}
     pending: list[_Range] = []
-    for group, buckets in _histograms(first_pass):
+    for group, buckets in _histograms(cells, by, logarithmic):
         series = found[group] = Ordered(int(buckets["count"].sum()))
         wanted = [position for position in positions(series.count) if position < series.count]
         pending += _locate(series, _Range(group, -math.inf, math.inf, 0, series.count, wanted), buckets)
     while pending:
         ranges, pending = pending, []
-        for (range_no,), buckets in _histograms(_subdivide(cells, by, ranges)):
+        finer = f"IF(_few, value, floor((value - _low) / (_high - _low) * {BUCKETS_PER_RANGE}))"
+        for (range_no,), buckets in _histograms(_inside(cells, by, ranges), ["_range"], finer):
             pending += _locate(found[ranges[range_no].group], ranges[range_no], buckets)
     return found
 
 
-def _histograms(grouped) -> Iterable[tuple[tuple, dict[str, np.ndarray]]]:
-    """Each group's buckets in ascending order, as arrays of their counts and extremes."""
-    measured = grouped.agg(F.expr("count(*) AS count"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
-    table = collect_bounded(measured.select("count", "low", "high", "group.*"), MAX_BUCKETS, "histogram buckets")
-    keys = [f"key_{number}" for number in range(table.num_columns - 3)]
-    table = table.rename_columns(["count", "low", "high", *keys]).sort_by("low")
-    lists = pa.TableGroupBy(table, keys, use_threads=False).aggregate(
-        [(name, "list") for name in ("count", "low", "high")]
-    )
+def _histograms(cells: DataFrame, by: Sequence[str], bucket: str) -> Iterable[tuple[tuple, dict[str, np.ndarray]]]:
+    """Each group's buckets in ascending order, as arrays of their counts and extremes. ``bucket`` rises with value."""
+    keys = [f"key_{number}" for number in range(len(by))]
+    grouped = cells.groupBy(*map(sql.quote, by), F.expr(bucket))
+    measured = grouped.agg(F.expr("count(*)"), F.expr("min(value)"), F.expr("max(value)"))
+    table = collect_bounded(measured, MAX_BUCKETS, "histogram buckets")
+    table = table.rename_columns([*keys, "bucket", "count", "low", "high"]).sort_by("low")
+    lists = table.group_by(keys, use_threads=False).aggregate([(name, "list") for name in ("count", "low", "high")])
     for row in range(lists.num_rows):
         buckets = {name: lists[f"{name}_list"][row].values.to_numpy() for name in ("count", "low", "high")}
         yield tuple(lists[key][row].as_py() for key in keys), buckets
@@ -177,8 +184,8 @@ def _locate(series: Ordered, parent: _Range, buckets: dict[str, np.ndarray]) ->
     return list(unresolved.values())
 
 
-def _subdivide(cells: DataFrame, by: Sequence[str], ranges: list[_Range]):
-    """Group the values inside the ranges into equal-width buckets, or one by one where a range holds few."""
+def _inside(cells: DataFrame, by: Sequence[str], ranges: list[_Range]) -> DataFrame:
+    """The cells inside the ranges, with their range's number and bounds and whether it has few enough to list."""
     types = dict(cells.dtypes)
     keys = "".join(f", _key_{number} {types[name]}" for number, name in enumerate(by))
     bounds = local_table(
@@ -186,12 +193,10 @@ def _subdivide(cells: DataFrame, by: Sequence[str], ranges: list[_Range]):
         [(no, r.low, r.high, r.count <= BUCKETS_PER_RANGE, *r.group) for no, r in enumerate(ranges)],
         f"_range int, _low {types['value']}, _high {types['value']}, _few boolean{keys}",
     )
-    same_group = "".join(f"{sql.quote(name)} <=> _key_{number} AND " for number, name in enumerate(by))
-    inside = cells.join(F.broadcast(bounds), F.expr(f"{same_group}value >= _low AND value <= _high"))
-    return inside.groupBy(
-        F.struct("_range").alias("group"),
-        F.expr(f"IF(_few, value, floor((value - _low) / (_high - _low) * {BUCKETS_PER_RANGE}))"),
-    )
+    # Null-safe equality makes the lookup several times slower, so it is used only if a group needs it.
+    equals = "<=>" if any(None in r.group for r in ranges) else "="
+    same_group = "".join(f"{sql.quote(name)} {equals} _key_{number} AND " for number, name in enumerate(by))
+    return cells.join(F.broadcast(bounds), F.expr(f"{same_group}value >= _low AND value <= _high"))
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:

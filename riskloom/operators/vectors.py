@@ -6,18 +6,26 @@ The three estimators differ in what they measure. All give a ``VectorModel``, wh
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass, fields
+from dataclasses import astuple, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.frames import collect_bounded, local_table, stack_items
+from riskloom.functions.frames import collect_bounded, local_table, per_column, stack, stack_items
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.imputation import DEFAULT_NUMBER, Imputer
 from riskloom.operators.indicators import indicator_name
-from riskloom.operators.scaling import Winsorizer
-from riskloom.operators.statistics import MAX_LEVELS, exact_share, level_counts, moments, quantiles, sorted_levels
+from riskloom.operators.statistics import (
+    MAX_LEVELS,
+    exact_share,
+    level_counts,
+    moments,
+    quantiles,
+    sorted_levels,
+    stacked_moments,
+    stacked_quantiles,
+)
 from riskloom.stages import Estimator, Transformer
 from riskloom.workspace import concurrently
 
@@ -86,7 +94,7 @@ class VectorModel(Transformer):
     def _transform(self, df):
         text_columns = set(feature_columns(df)[1])
         items = [spec.expression(spec.source_column in text_columns) for spec in self.specs]
-        return sql.with_expressions(df, {self.output: sql.array(items)})
+        return sql.with_expressions(df, {self.output: f"CAST({sql.array(items)} AS ARRAY<DOUBLE>)"})
 
 
 @dataclass
@@ -161,16 +169,20 @@ class ClippedVectorizer(Estimator):
         return VectorModel(specs)
 
     def _number_specs(self, df: DataFrame, numeric: Sequence[str]) -> list[FeatureSpec]:
-        imputer, filled = Imputer(numeric, strategy=self.fill).fit_transform(df)
-        bounds = Winsorizer(numeric, self.lower_share, self.upper_share).fit(filled).bounds
-        scaling = {}
-        if self.standardize:
-            clipped = sql.with_expressions(filled, {name: sql.clip(sql.quote(name), *bounds[name]) for name in numeric})
-            scaling = {name: (m.mean, m.scale) for name, m in moments(clipped, numeric).items() if m.count}
-        return [
-            FeatureSpec(name, name, None, imputer.numbers[name], *bounds[name], *scaling.get(name, ()))
-            for name in numeric
-        ]
+        """Filling and clipping are done on the long form, where they take one expression for all columns."""
+        fills = list(Imputer(numeric, strategy=self.fill).fit(df).numbers.values())
+        if not fills:
+            return []
+        cells = stack(df, [sql.number(name) for name in numeric])
+        filled = cells.selectExpr("column_no", f"coalesce(value, {per_column(map(sql.double, fills))}) AS value")
+        bounds = stacked_quantiles(filled, len(numeric), [self.lower_share, self.upper_share])
+        specs = [FeatureSpec(name, name, None, fill, *clip) for name, fill, clip in zip(numeric, fills, bounds)]
+        if not self.standardize:
+            return specs
+        low, high = (per_column(map(sql.double, side)) for side in zip(*bounds))
+        clipped = filled.selectExpr("column_no", f"least(greatest(value, {low}), {high}) AS value")
+        found = stacked_moments(clipped, len(numeric))
+        return [replace(spec, mean=m.mean, std=m.scale) if m.count else spec for spec, m in zip(specs, found)]
 
     def _indicator_specs(self, column: str, counts: dict[str | None, int]) -> list[FeatureSpec]:
         levels = sorted_levels(counts)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.evaluation.metrics import Evaluation, best_thresholds, with_fold_summary
+from riskloom.evaluation.metrics import DEFAULT_THRESHOLD, Evaluation, best_thresholds, with_fold_summary
 from riskloom.evaluation.scores import ScoreDistribution, flag_counts
 from riskloom.functions.frames import tagged
 from riskloom.logistic.classifier import LogisticFoldModels, LogisticRegression, fit_together
@@ -39,7 +39,8 @@ def train_and_submit(
 
     def tune():
         thresholds = materialize(best_thresholds(holdout, LABEL))
-        chosen = thresholds.first().chosen_threshold
+        best = thresholds.first()
+        chosen = best.chosen_threshold if best else DEFAULT_THRESHOLD
         output.reports(thresholds=thresholds, metrics=Evaluation(trial_scores, LABEL, ["split_name"]).at(chosen))
         output.model("model", replace(refit, threshold=chosen))
         return chosen

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,8 +40,11 @@ def _neighbour_filling(train: DataFrame, k: int) -> list:
     return [SideBySide([NeighbourImputer(numeric, k), Imputer(categorical=categorical)]), Checkpoint()]
 
 
-def extended_recipe(train: DataFrame) -> Chain:
-    """Mean and mode filling, every engineered feature, and one-hot and cross-fitted target encoding."""
+def extended_recipe(train: DataFrame, k: int | None = None) -> Chain:
+    """Every engineered feature, and one-hot and cross-fitted target encoding.
+
+    Categories are filled with their mode, and numbers with their mean or, given ``k``, from that many neighbours.
+    """
     numeric, categorical = feature_columns(train, NOT_FEATURES)
     ranked = [name for name in features.RANKED_COLUMNS if name in numeric]
     counted = [name for name in features.FREQUENCY_COLUMNS if name in categorical]
@@ -59,9 +63,10 @@ def extended_recipe(train: DataFrame) -> Chain:
     ]
     return Chain(
         [
-            Imputer(numeric, categorical),
-            SideBySide([*(encoder for encoder in encoders if encoder.columns), Formulas(formulas)]),
+            *(_neighbour_filling(train, k) if k else [Imputer(numeric, categorical)]),
+            SideBySide([encoder for encoder in encoders if encoder.columns]),
             Checkpoint(),
+            Formulas(formulas),
             ClippedVectorizer([*NOT_FEATURES, *(f"{name}_count" for name in counted)], "constant"),
         ]
     )
@@ -86,7 +91,7 @@ class Prepared:
 
     model: ChainModel
     train: DataFrame
-    test: DataFrame | None
+    test: DataFrame | None = None
 
     @property
     def vectors(self) -> VectorModel:
@@ -98,10 +103,8 @@ class Prepared:
 
     def materialized(self) -> "Prepared":
         """The same with the vectors computed once, for jobs that read them several times."""
-        train, test = concurrently(
-            self.train.sparkSession, lambda: materialize(self.train), lambda: self.test and materialize(self.test)
-        )
-        return Prepared(self.model, train, test)
+        tables = (partial(materialize, df) for df in (self.train, self.test) if df is not None)
+        return Prepared(self.model, *concurrently(self.train.sparkSession, *tables))
 
     def save(self, output: Output) -> None:
         """Save the fitted recipe, and list each feature's name, fill value, bounds, mean and deviation in order."""
@@ -112,7 +115,8 @@ class Prepared:
 def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None) -> Prepared:
     """Fit a recipe on labelled transactions and apply it to them and to new ones."""
     model, vectors = recipe.fit_transform(spread(select_features(train, NOT_FEATURES, keep=[KEY, LABEL])))
-    return Prepared(model, vectors.select(KEY, "features", LABEL), test and model.transform(test).select(KEY, "features"))
+    new_vectors = None if test is None else model.transform(test).select(KEY, "features")
+    return Prepared(model, vectors.select(KEY, "features", LABEL), new_vectors)
 
 
 def prepare_and_write(recipe: Chain, train: DataFrame, test: DataFrame, output: Output) -> DataFrame:

@@ -51,10 +51,9 @@ def impute_mean_mode(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 _MODE = "(SELECT level FROM levels WHERE feature = '{c}' GROUP BY level ORDER BY count(*) DESC, level LIMIT 1)"
+_MODE_FILLED = each("coalesce({c}, " + _MODE + ", 'unknown') AS {c}", CATEGORICAL)
 MEAN_MODE_FILL_SQL = f"""{WITH_TABLES}
-SELECT source, id, {each("coalesce({c}, " + _MODE + ", 'unknown') AS {c}", CATEGORICAL)},
-       {each("coalesce({c}, (SELECT avg({c}) FROM train), 0) AS {c}")}
-FROM both_tables"""
+SELECT source, id, {_MODE_FILLED}, {each("coalesce({c}, (SELECT avg({c}) FROM train), 0) AS {c}")} FROM both_tables"""
 
 
 def impute_median(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,6 +67,15 @@ def impute_median(spark: SparkSession, data_dir: str, output: str | None = None)
 MEDIAN_FILL_SQL = _fitted_sql("median({c}) AS {c}_median", "coalesce({c}, {c}_median, 0)")
 
 
+def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both tables with each missing number set to 0, for features where no value means that nothing happened."""
+    train, both = read_train_and_both(spark, data_dir)
+    return Imputer(NUMERIC, CATEGORICAL, "constant").fit(train).transform(both).select("source", KEY, *FEATURES)
+
+
+ZERO_FILL_SQL = f"{WITH_TABLES} SELECT source, id, {_MODE_FILLED}, {each('coalesce({c}, 0) AS {c}')} FROM both_tables"
+
+
 def winsorize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Both tables with each number clipped to its exact 1st and 99th percentiles."""
     train, both = read_train_and_both(spark, data_dir)

@@ -6,14 +6,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.evaluation.metrics import METRICS, OUTCOMES, Evaluation, with_fold_summary
-from riskloom.evaluation.validation import Comparison
+from riskloom.evaluation.validation import Comparison, RefittedFoldModels
+from riskloom.functions import sql
 from riskloom.functions.frames import tagged
 from riskloom.logistic.classifier import LogisticModel, LogisticRegression, fit_folds_together, fit_together
 from riskloom.logistic.descent import SCHEDULES, Descent
 from riskloom.operators.splits import split
-from riskloom.operators.vectors import StandardVectorizer
+from riskloom.operators.vectors import ClippedVectorizer, StandardVectorizer
 from riskloom.plans import settings
 from riskloom.plans.comparison_jobs import scores_side_by_side
+from riskloom.plans.preparation import NOT_FEATURES
 from riskloom.queries._tables import read_test, read_train
 from riskloom.schema import KEY, LABEL, NUMERIC
 from riskloom.sources.outputs import Output
@@ -49,6 +51,13 @@ def logreg_batch(
     return _terms(spark, data_dir, estimator, Output(spark, output)).drop("objective")
 
 
+def logreg_history(spark: SparkSession, data_dir: str, learning_rate: float = 0.1, patience: int = 10) -> DataFrame:
+    """The rate and loss of each iteration until early stopping, with the one whose weights were kept marked."""
+    estimator = LogisticRegression(LABEL, "batch", descent=Descent(learning_rate, patience=patience))
+    (model,) = _fitted(spark, data_dir, {"batch": estimator}).values()
+    return model.history(spark).selectExpr("*", f"loss = {sql.double(model.objective)} AS is_kept")
+
+
 def logreg_momentum(spark: SparkSession, data_dir: str, momentum: float = 0.9) -> DataFrame:
     """The weights from descent with classic and with Nesterov momentum, and how soon each could stop."""
     variants = {
@@ -131,6 +140,13 @@ def logreg_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_fold_summary(sized)
 
 
+def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled row's score on all 27 features, with filling, clipping and scaling refitted without its fold."""
+    rows = settings.with_validation_folds(read_train(spark, data_dir))
+    estimator = Chain([ClippedVectorizer(NOT_FEATURES), settings.MAIN_MODEL])
+    return RefittedFoldModels.of(estimator, rows, settings.N_FOLDS).out_of_fold(rows).select(KEY, "fold", LABEL, "score")
+
+
 def compare_penalties(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Out-of-fold scores of ridge, lasso and elastic-net models, and their fold ensembles for the new transactions."""
     folded = settings.with_validation_folds(read_train(spark, data_dir))

@@ -6,15 +6,17 @@ A fitted stage saves all its fields: small state as JSON, state that grows with
 
 import dataclasses
 import importlib
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark import ml
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
-from riskloom.workspace import concurrently, materialize
+from riskloom.functions.frames import local_table
+from riskloom.workspace import concurrently, store
 
 
 class NotFittedError(ValueError):
@@ -88,7 +90,7 @@ class Chain(Estimator):
         models, transforms = [], []
         for stage in self.stages:
             if isinstance(stage, Checkpoint):
-                df = materialize(df)
+                df = store(df)
                 continue
             model, transform = stage.fit_for_training(df) if isinstance(stage, Estimator) else (stage, stage.transform)
             models.append(model)
@@ -108,8 +110,8 @@ class SideBySide(Estimator):
 
     def fit_for_training(self, df):
         fits = (partial(stage.fit_for_training, df) for stage in self.stages)
-        models, transforms = zip(*concurrently(df.sparkSession, *fits))
-        return ChainModel(list(models)), partial(_in_turn, transforms)
+        fitted = concurrently(df.sparkSession, *fits)
+        return ChainModel([model for model, _ in fitted]), partial(_in_turn, [transform for _, transform in fitted])
 
 
 @dataclass
@@ -138,7 +140,9 @@ class _Writer(MLWriter):
         state = self._encode(self.stage)
         for number, table in enumerate(self.tables):
             table.write.parquet(f"{path}/tables/{number}")
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, {"state": state, "language": "Python"})
+        # The metadata comes last, so a folder that has it is complete. pyspark.ml finds the reader by "class".
+        metadata = {"class": f"{type(self.stage).__module__}.{type(self.stage).__name__}", "state": state}
+        local_table(self.sparkSession, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
 
     def _encode(self, value):
         if isinstance(value, DataFrame):

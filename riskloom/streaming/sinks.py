@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,17 @@ class AppendedTable:
         return self.current()
 
     def current(self) -> DataFrame:
-        return self.stream.sparkSession.read.schema(self.stream.schema).parquet(self._rows)
+        """The table as it stands; it is empty until something has arrived."""
+        return self._read(self.stream.schema.toDDL())
+
+    def _read(self, schema: str) -> DataFrame:
+        spark = self.stream.sparkSession
+        try:
+            return spark.read.schema(schema).parquet(self._rows)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return local_table(spark, [], schema)
 
     @property
     def _rows(self) -> str:
@@ -56,8 +67,7 @@ class SnapshotTable(AppendedTable):
     keys: Sequence[str]
 
     def current(self):
-        schema = T.StructType([*self.stream.schema, T.StructField("batch_id", T.LongType())])
-        snapshots = self.stream.sparkSession.read.schema(schema).parquet(self._rows)
+        snapshots = self._read(f"{self.stream.schema.toDDL()}, batch_id bigint")
         latest = snapshots.agg(F.max("batch_id")).first()[0]
         # A batch that is run again after a crash leaves its snapshot twice.
         return snapshots.where(F.col("batch_id") == latest).drop("batch_id").dropDuplicates(list(self.keys))
@@ -68,6 +78,4 @@ class SnapshotTable(AppendedTable):
         def add_snapshot(result: DataFrame, batch_id: int) -> None:
             result.repartition(1).write.mode("append").parquet(f"{rows}/batch_id={batch_id}")
 
-        # An empty first snapshot makes the table readable before anything has arrived.
-        add_snapshot(self.stream.sparkSession.createDataFrame([], self.stream.schema).limit(0), -1)
         return self.stream.writeStream.outputMode("complete").foreachBatch(add_snapshot)

@@ -36,6 +36,7 @@ DEFINED = [
     (cleaning.drop_duplicates, cleaning.DISTINCT_ROWS_SQL),
     (cleaning.impute_mean_mode, cleaning.MEAN_MODE_FILL_SQL),
     (cleaning.impute_median, cleaning.MEDIAN_FILL_SQL),
+    (cleaning.impute_constant, cleaning.ZERO_FILL_SQL),
     (cleaning.winsorize, cleaning.CLIPPED_SQL),
     (cleaning.standard_scale, cleaning.STANDARDISED_SQL),
     (cleaning.minmax_scale, cleaning.UNIT_RANGE_SQL),

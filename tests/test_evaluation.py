@@ -3,7 +3,9 @@ import pytest
 
 from riskloom.evaluation.metrics import Evaluation, best_thresholds, classification_report, confusion
 from riskloom.evaluation.scores import ScoreDistribution
-from tests.frames import table
+from riskloom.evaluation.validation import RefittedFoldModels
+from riskloom.operators.formulas import Formula, Formulas
+from tests.frames import column, table
 
 
 def test_tied_scores_count_half(spark):
@@ -40,3 +42,10 @@ def test_ties_can_push_the_flagged_share_above_the_rate(spark):
     distribution = ScoreDistribution(table(spark, "score double", *scores))
     assert tuple(distribution.threshold_for_rate(0.14).first()) == (10, 0.5, 7)
     assert tuple(distribution.summary().first()) == pytest.approx((10, 0, 0.9, 0.42, 0.5, np.std(scores)))
+
+
+def test_refitted_fold_models_never_see_their_own_fold(spark):
+    rows = table(spark, "x int, fold int", (1, 0), (3, 0), (10, 1))
+    models = RefittedFoldModels.of(Formulas([Formula("score", "{x.mean}")]), rows, n_folds=2)
+    assert column(models.out_of_fold(rows), "score") == [10, 10, 2]
+    assert column(models.ensemble(rows, "id"), "score") == [6, 6, 6]

@@ -151,7 +151,7 @@ def test_epochs_with_one_batch_are_full_table_steps(toy):
 
 def test_averaged_shards_converge_and_do_not_depend_on_the_layout(toy, monkeypatch):
     x, y, df = toy
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(blocks, "FEWEST_SHARD_ROWS", 100)
     estimator = LogisticRegression("y", "sgd", descent=Descent(learning_rate=0.05, max_iterations=8))
     model = estimator.fit(df)
     assert model.objective <= 1.03 * brute_force.objective(brute_force.minimiser(x, y), x, y)
@@ -255,3 +255,16 @@ def test_validation_comes_close_to_the_fit_on_all_rows(spark, medium_dir, fraud)
     asked = brute_force.standardised(read(medium_dir, "txn_train"), read(medium_dir, "txn_test"))
     found = by_id(logistic.logreg_score(spark, medium_dir))
     np.testing.assert_allclose(found.score, brute_force.probabilities(weights, asked), atol=1e-3)
+
+
+def test_the_history_marks_the_iteration_that_early_stopping_kept(spark, small_dir):
+    train, history = read(small_dir, "txn_train"), logistic.logreg_history(spark, small_dir).toPandas()
+    _, losses = brute_force.descend(brute_force.standardised(train), train.is_fraud.to_numpy(), Descent(0.1))
+    np.testing.assert_allclose(history.sort_values("iteration").loss, losses, rtol=0, atol=1e-9)
+    assert list(history.iteration[history.is_kept]) == [len(losses) - 11]
+
+
+def test_scores_with_the_preparation_refitted_per_fold_hold_up(spark, medium_dir, fraud):
+    found = by_id(logistic.out_of_fold_scores(spark, medium_dir))
+    on_all_rows = brute_force.probabilities(brute_force.minimiser(*fraud, **MAIN), fraud[0])
+    assert brute_force.roc_auc(found.is_fraud, found.score) >= brute_force.roc_auc(fraud[1], on_all_rows) - 0.02
