@@ -149,7 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}

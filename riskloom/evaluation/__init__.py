@@ -1 +1 @@
-"""Judging scores and predictions. Every measure takes grouping columns, so one pass serves all models and folds."""
+"""Measuring scores and predictions. All take grouping columns, so one pass serves every model and fold."""

@@ -107,7 +107,8 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, random_shards: boo
     if random_shards or n_partitions < cores(spark):
         most_rows = BLOCK_BYTES // row_bytes
         if random_shards:
-            n_blocks = max(min(SHARDS_BEFORE_GROWING, math.ceil(n_rows / FEWEST_SHARD_ROWS)), math.ceil(n_rows / most_rows))
+            shard_rows = min(most_rows, max(FEWEST_SHARD_ROWS, math.ceil(n_rows / SHARDS_BEFORE_GROWING)))
+            n_blocks = math.ceil(n_rows / shard_rows)
         else:
             n_blocks = task_count(spark, n_rows, FEWEST_BLOCK_ROWS, most_rows)
         n_partitions = min(n_blocks, max(n_partitions, cores(spark)))

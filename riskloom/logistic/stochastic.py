@@ -54,7 +54,8 @@ def _train_block(
         return np.zeros(2 + 3 * len(start.weights))
     loss = objective.losses(objective.own_probability(signed @ start.weights)) @ row_weights
 
-    batches = shuffled_batches(len(signed), descent.batch_size, np.random.default_rng([descent.seed, epoch, block.number]))
+    random = np.random.default_rng([descent.seed, epoch, block.number])
+    batches = shuffled_batches(len(signed), descent.batch_size, random)
     sizes = np.count_nonzero(batches >= 0, axis=2)
     shares = np.where(batches >= 0, row_weights[batches], 0.0) / np.maximum(sizes, 1)[:, :, None]
     per_shard = (batches.shape[1], 1)

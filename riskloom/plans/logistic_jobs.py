@@ -10,7 +10,7 @@ from riskloom.evaluation.scores import ScoreDistribution, flag_counts
 from riskloom.functions.frames import tagged
 from riskloom.logistic.classifier import LogisticFoldModels, LogisticRegression, fit_together
 from riskloom.operators.splits import with_split
-from riskloom.operators.vectors import require_centred
+from riskloom.operators.vectors import require_complete_and_centred
 from riskloom.plans import settings
 from riskloom.plans.preparation import base_recipe, extended_recipe, prepare
 from riskloom.plans.reports import input_sizes
@@ -74,7 +74,9 @@ def cross_validate_and_submit(
     """
     prepared = prepare(extended_recipe(train), train, test).materialized()
     rows, _ = concurrently(
-        output.spark, lambda: settings.with_validation_folds(prepared.train), lambda: require_centred(prepared.train)
+        output.spark,
+        lambda: settings.with_validation_folds(prepared.train),
+        lambda: require_complete_and_centred(prepared.train),
     )
     held_out = [*range(settings.N_FOLDS), None]
     *fold_models, refit = fit_together([estimator] * len(held_out), rows, held_out)

@@ -119,6 +119,12 @@ def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None) -> P
     return Prepared(model, vectors.select(KEY, "features", LABEL), new_vectors)
 
 
+def require_all_numeric(train: DataFrame, prepared: Prepared) -> None:
+    """Raise if a feature did not come out of ``coded_recipe`` as a number, as a date or an array would not."""
+    if left_out := [name for name in train.columns if name not in (*NOT_FEATURES, *prepared.names)]:
+        raise ValueError(f"Neither numbers nor text, so not usable as features: {', '.join(left_out)}.")
+
+
 def prepare_and_write(recipe: Chain, train: DataFrame, test: DataFrame, output: Output) -> DataFrame:
     """The preparation job: write both tables' vectors and the fitted state. Returns all vectors by source."""
     prepared = prepare(recipe, train, test)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.plans import table_jobs
-from riskloom.queries._tables import each
 from riskloom.schema import LABELLED_TRANSACTIONS, NUMERIC
 from riskloom.sources.deliveries import infer_schemas
 from riskloom.sources.outputs import Output

@@ -56,7 +56,10 @@ def align_columns(spark: SparkSession, data_dir: str, output: str | None = None)
         spark, lambda: encode(read_train(spark, data_dir)), lambda: encode(read_test(spark, data_dir))
     )
     aligned = align({"train": train, "test": test})
-    names = [(no, name, name not in train.names, name not in test.names) for no, name in enumerate(aligned["train"].names)]
+    names = [
+        (position, name, name not in train.names, name not in test.names)
+        for position, name in enumerate(aligned["train"].names)
+    ]
     report = local_table(spark, names, "position int, name string, added_to_train boolean, added_to_test boolean")
     Output(spark, output).reports(aligned_columns=report)
     return tagged({source: table.rows for source, table in aligned.items()})

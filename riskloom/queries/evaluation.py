@@ -1,4 +1,4 @@
-"""Judging the scoring models of a trial by their log. A repeated log row counts once."""
+"""Measuring the scoring models of a trial by their log. A repeated log row counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 

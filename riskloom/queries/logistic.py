@@ -29,7 +29,9 @@ def _fitted(spark: SparkSession, data_dir: str, variants: Mapping[str, LogisticR
     return dict(zip(variants, fit_together(list(variants.values()), rows)))
 
 
-def _terms(spark: SparkSession, data_dir: str, estimator: LogisticRegression, output: Output | None = None) -> DataFrame:
+def _terms(
+    spark: SparkSession, data_dir: str, estimator: LogisticRegression, output: Output | None = None
+) -> DataFrame:
     """The fitted weights. With an output, the model is also saved with its preparation, settings and histories."""
     model = Chain([StandardVectorizer(NUMERIC), estimator]).fit(read_train(spark, data_dir))
     if output:
@@ -144,7 +146,8 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's score on all 27 features, with filling, clipping and scaling refitted without its fold."""
     rows = settings.with_validation_folds(read_train(spark, data_dir))
     estimator = Chain([ClippedVectorizer(NOT_FEATURES), settings.MAIN_MODEL])
-    return RefittedFoldModels.of(estimator, rows, settings.N_FOLDS).out_of_fold(rows).select(KEY, "fold", LABEL, "score")
+    models = RefittedFoldModels.of(estimator, rows, settings.N_FOLDS)
+    return models.out_of_fold(rows).select(KEY, "fold", LABEL, "score")
 
 
 def compare_penalties(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

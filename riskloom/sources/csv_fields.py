@@ -48,7 +48,7 @@ def narrowest_type(value: str, is_record: str = "true") -> str:
 
 
 def inferred_types(raw: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The narrowest type of each text column, judged by all its values."""
+    """The narrowest type that fits all values of each text column."""
     if not columns:
         return {}
     cells = stack(raw, [unless_missing(sql.quote(name)) for name in columns])

@@ -76,8 +76,8 @@ def _with_header(lines: DataFrame, **facts: str) -> DataFrame:
     """Add ``n_fields`` and the given expressions over the header's ``line_text`` and ``fields`` to every line."""
     headers = lines.where("line_no = 1").selectExpr("*", f"{split_fields('line_text')} AS fields")
     size = f"{ROW_OVERHEAD_BYTES + 8 * len(LABELLED_TRANSACTIONS)} + octet_length(file_name) + octet_length(line_text)"
-    described = (f"{expression} AS {name}" for name, expression in facts.items())
-    headers = materialize(headers.selectExpr("file_name", "array_size(fields) AS n_fields", f"{size} AS size", *described))
+    facts |= {"n_fields": "array_size(fields)", "size": size}
+    headers = materialize(sql.with_expressions(headers, facts).select("file_name", *facts))
     n_bytes = headers.selectExpr("coalesce(sum(size), 0)").first()[0]
     return join_lookup(lines, headers.drop("size"), {"file_name": "file_name"}, n_bytes, spread_by="line_no")
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD, Evaluation
 from riskloom.functions import sql
@@ -63,15 +62,18 @@ class SavedLinearModels:
         names = self.preparation.names
         scores = sql.array(f"struct({sql.literal(model.model_name)}, {model.score(names)})" for model in self.models)
         typed = f"CAST({scores} AS ARRAY<STRUCT<model_name: STRING, score: DOUBLE>>) AS _scores"
+        # The outer form, because for the plain one the optimiser adds a size filter that computes the scores again.
         rows = self.preparation.transform(df).selectExpr(*keep, typed).selectExpr(*keep, "inline_outer(_scores)")
         prediction = sql.flag(f"score >= {sql.double(threshold)}")
-        return rows.where(F.lit(bool(self.models))).selectExpr("model_name", *keep, "score", f"{prediction} AS prediction")
+        scored = rows.selectExpr("model_name", *keep, "score", f"{prediction} AS prediction")
+        return scored.where("model_name IS NOT NULL")
 
     def evaluate(self, df: DataFrame, label: str) -> DataFrame:
         """Each model's confusion counts and metrics, and the penalised loss that it was trained to lower."""
 
         def per_model(values):
-            pairs = (f"{sql.literal(model.model_name)}, {sql.double(value)}" for model, value in zip(self.models, values))
+            names = (sql.literal(model.model_name) for model in self.models)
+            pairs = (f"{name}, {sql.double(value)}" for name, value in zip(names, values))
             return f"CAST(map({', '.join(pairs)}) AS MAP<STRING, DOUBLE>)[model_name]"
 
         gamma = per_model(model.focal_gamma if model.use_focal_loss else 0.0 for model in self.models)
@@ -100,4 +102,5 @@ def score_with_saved_trees(df: DataFrame, nodes: DataFrame, numeric: Sequence[st
     names = f"CAST({sql.array(map(sql.literal, roots['model_name'].to_pylist()))} AS ARRAY<STRING>)"
     vector = sql.array([sql.double(None), *map(sql.number, numeric)])
     rows = df.selectExpr(sql.quote(key), f"{vector} AS features", f"explode({names}) AS model_name")
-    return Router(routed_nodes, len(numeric) + 1).route(rows, "model_name").select("model_name", sql.quote(key), "leaf.*")
+    routed = Router(routed_nodes, len(numeric) + 1).route(rows, "model_name")
+    return routed.select("model_name", sql.quote(key), "leaf.*")

@@ -44,7 +44,7 @@ def write_awkward_tables(source: Path, folder: Path) -> str:
         "embeddings": _embeddings,
         "saved_tree_nodes": _nodes,
         "saved_features": lambda rows: rows[::-1],
-        "saved_linear_models": lambda rows: [*rows, rows[0] | {"model_name": "bias/only", "feature_names": [], "weights": []}],
+        "saved_linear_models": _linear_models,
     }
     for name, change in changes.items():
         table = pq.read_table(source / f"{name}.parquet")
@@ -95,12 +95,17 @@ def _log(rows):
 def _embeddings(rows):
     rows = rows[:120]
     vector = rows[0]["embedding"]
-    for row, embedding in zip(rows[1:], [None, [], vector[:-1], [None, *vector[1:]], [NAN, *vector[1:]], *[vector] * 8]):
+    unusable = [None, [], vector[:-1], [None, *vector[1:]], [NAN, *vector[1:]]]
+    for row, embedding in zip(rows[1:], unusable + [vector] * 8):
         row["embedding"] = embedding
     rows[-1]["label"] = None
     return rows
 
 
+def _linear_models(rows):
+    return [*rows, rows[0] | {"model_name": "bias/only", "feature_names": [], "weights": []}]
+
+
 def _nodes(rows):
     deep_splits = [row for row in rows if row["feature"] and row["node_depth"] > 1]
     faults = [{"feature": "unknown"}, {"feature": None}, {"threshold": None}, {"left_id": None}, {"right_id": None}]

@@ -75,7 +75,8 @@ def tree_nodes(points, labels, rules, ccp_alpha=0.0, merge_twins=False) -> dict[
         (left, left_cost), (right, right_cost) = grow(rows[goes_left], depth + 1), grow(rows[~goes_left], depth + 1)
         if ccp_alpha and leaf[1] <= left_cost + right_cost:
             return leaf
-        return left if merge_twins and str(left) == str(right) else (feature, threshold, left, right), left_cost + right_cost
+        twins = merge_twins and str(left) == str(right)
+        return left if twins else (feature, threshold, left, right), left_cost + right_cost
 
     def describe(node, rows, path):
         if not isinstance(node, tuple):

@@ -21,7 +21,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same names, types and rows in any order. Doubles may differ by 1e-9, but null is not NaN."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type) and not field.type.num_fields]
+    exact = [field.name for field in actual.schema if field.type != pa.float64() and not field.type.num_fields]
     if exact:
         actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:

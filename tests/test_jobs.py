@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 
 from riskloom import cli
-from riskloom.plans import settings
+from riskloom.plans import settings, tree_jobs
 from riskloom.queries import jobs, neighbours, saved_models
 from riskloom.schema import CATEGORICAL, NUMERIC
+from riskloom.sources.outputs import Output
 from tests import brute_force
 from tests.frames import by_id, read, written_csv
 
@@ -158,7 +159,8 @@ def test_the_neighbour_job_matches_brute_force(spark, small_dir, tmp_path):
 
 def test_the_comparison_names_the_model_with_the_best_auc(spark, medium_dir, tmp_path):
     found, train = by_id(jobs.compare_models(spark, medium_dir, str(tmp_path))), read(medium_dir, "txn_train")
-    areas = {name: brute_force.roc_auc(train.is_fraud, by_id(found, "train")[f"{name}_score"]) for name in settings.CONTENDERS}
+    known = by_id(found, "train")
+    areas = {name: brute_force.roc_auc(train.is_fraud, known[f"{name}_score"]) for name in settings.CONTENDERS}
     best_feature = max(brute_force.roc_auc(train.is_fraud, values) for values in brute_force.standardised(train).T)
     assert set(found.best_model) == {max(areas, key=areas.get)}
     assert areas["knn"] > 0.55 and min(areas["tree"], areas["logreg"]) > best_feature
@@ -181,6 +183,12 @@ def test_the_tree_job_runs_on_csv_with_other_columns_and_no_test_input(spark, sm
     assert not (tmp_path / "out/submission").exists()
 
 
+def test_the_tree_job_refuses_a_feature_that_it_cannot_code(spark):
+    train = spark.range(10).selectExpr("id", "id AS amount", "current_date() AS opened", "int(id % 2) AS is_fraud")
+    with pytest.raises(ValueError, match="opened"):
+        tree_jobs.holdout_and_submit(train, None, Output(spark))
+
+
 def test_the_profile_command_writes_every_report(spark, awkward_dir, tmp_path):
     cli.main(["profile", f"--train={awkward_dir}/txn_train.parquet", f"--output={tmp_path}"])
     sizes = {folder.name: len(written_csv(folder)) for folder in (tmp_path / "reports").iterdir()}

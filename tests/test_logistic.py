@@ -145,7 +145,8 @@ def test_epochs_with_one_batch_are_full_table_steps(toy):
         slope = brute_force.gradient(weights, x, y, brute_force.balancing_weights(y))
         slope[:-1] += 0.0003 * (np.sign(weights[:-1]) + weights[:-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-        weights = weights - descent.rate(step - 1) * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
+        weights = weights - descent.rate(step - 1) * mean / (1 - 0.9**step) / spread
     np.testing.assert_allclose(vector(adam), weights, atol=1e-10)
 
 
@@ -190,7 +191,8 @@ def test_every_schedule_matches_brute_force(spark, awkward_dir, tmp_path):
         weights, losses = brute_force.descend(brute_force.standardised(train), train.is_fraud.to_numpy(), descent)
         np.testing.assert_allclose(found[found.schedule == schedule].rate, 0.01 * factor, rtol=1e-9)
         np.testing.assert_allclose(found[found.schedule == schedule].loss, losses, rtol=0, atol=1e-10)
-        np.testing.assert_allclose(weights_of(history[(history.schedule == schedule) & history.is_final]), weights, atol=1e-9)
+        final = history[(history.schedule == schedule) & history.is_final]
+        np.testing.assert_allclose(weights_of(final), weights, atol=1e-9)
 
 
 @pytest.mark.parametrize(
@@ -216,8 +218,9 @@ def test_converged_baselines_reach_their_minimum(spark, small_dir):
     found = logistic.logreg_converged(spark, small_dir).toPandas()
     for name, l1_ratio in {"ridge": 0, "lasso": 1, "elastic": 0.5}.items():
         terms, penalty = found[found.penalty == name], (1 / len(y), l1_ratio)
-        np.testing.assert_allclose(terms.objective, brute_force.objective(weights_of(terms), x, y, *penalty), rtol=1e-10)
-        assert terms.objective.max() <= (1 + 1e-8) * brute_force.objective(brute_force.minimiser(x, y, *penalty), x, y, *penalty)
+        reached = brute_force.objective(weights_of(terms), x, y, *penalty)
+        np.testing.assert_allclose(terms.objective, reached, rtol=1e-10)
+        assert reached <= (1 + 1e-8) * brute_force.objective(brute_force.minimiser(x, y, *penalty), x, y, *penalty)
 
 
 def test_the_focal_model_is_at_a_minimum(spark, medium_dir, fraud):

@@ -117,7 +117,8 @@ def test_both_plans_fill_gaps_like_brute_force(spark, plan):
 
 
 def test_plain_and_weighted_votes(spark):
-    train, query = points_table(spark, np.array([[0.0], [2.0], [3.0]]), y=[1, 0, 0]), points_table(spark, np.array([[0.5]]))
+    train = points_table(spark, np.array([[0.0], [2.0], [3.0]]), y=[1, 0, 0])
+    query = points_table(spark, np.array([[0.5]]))
     plain, weighted = (NeighbourClassifier("y", 3, flag).fit(train).transform(query).first() for flag in (False, True))
     assert (plain.prediction, plain.score) == (0, pytest.approx(1 / 3))
     assert (weighted.prediction, weighted.score) == (1, pytest.approx(0.652174))

@@ -13,13 +13,15 @@ from tests.frames import column, table
 @pytest.mark.parametrize("edges", [[], [-99.0, 0.0, 0.5, 7.0, 99.0], None])
 def test_running_totals_do_not_depend_on_the_cuts(spark, edges):
     random = np.random.default_rng(0)
-    rows = [(group, float(x), int(random.integers(9))) for group in ("a", "b", None) for x in random.permutation(20)[:15]]
+    rows = [(g, float(x), int(random.integers(9))) for g in ("a", "b", None) for x in random.permutation(20)[:15]]
     counts = table(spark, "g string, x double, n bigint", *rows).drop("id")
     found = running_totals(counts, ["g"], "x", ["n"], range_edges(counts, "x") if edges is None else edges)
 
     expected = pd.DataFrame(rows, columns=["g", "x", "n"]).sort_values(["g", "x"], ignore_index=True)
     groups = expected.groupby("g", dropna=False)
-    expected = expected.assign(x_next=groups.x.shift(-1), n_through=groups.n.cumsum(), n_total=groups.n.transform("sum"))
+    expected = expected.assign(
+        x_next=groups.x.shift(-1), n_through=groups.n.cumsum(), n_total=groups.n.transform("sum")
+    )
     pd.testing.assert_frame_equal(found.toPandas().sort_values(["g", "x"], ignore_index=True), expected)
 
 

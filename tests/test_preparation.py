@@ -10,7 +10,7 @@ from riskloom.operators.imputation import Imputer, require_complete
 from riskloom.operators.indicators import NamedVectors, OneHotEncoder
 from riskloom.operators.ranks import PercentileRanker
 from riskloom.operators.scaling import Binner, MinMaxScaler, StandardScaler, Winsorizer
-from riskloom.operators.vectors import StandardVectorizer, require_centred
+from riskloom.operators.vectors import StandardVectorizer, require_complete_and_centred
 from riskloom.plans import features
 from riskloom.queries import encoding
 from riskloom.queries.features import log_features
@@ -44,7 +44,7 @@ def test_the_checks_name_what_is_wrong(spark):
     with pytest.raises(ValueError, match="missing in x"):
         require_complete(table(spark, "x double, c string", (NAN, "a")), ["x", "c"])
     with pytest.raises(ValueError, match=r"positions \[1, 2\]"):
-        require_centred(table(spark, "features array<double>", [1.0, 1.0, None], [-1.0, 0.0, 0.0]))
+        require_complete_and_centred(table(spark, "features array<double>", [1.0, 1.0, None], [-1.0, 0.0, 0.0]))
 
 
 def test_clipping_keeps_gaps(spark):

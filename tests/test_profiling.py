@@ -14,7 +14,12 @@ def test_class_weights_even_out_the_classes(spark):
 
 def test_correlation_uses_just_the_rows_that_have_both(spark):
     offset = 1e12
-    rows = [(offset + 1, 2.0, 7.0, None), (offset + 2, 4.0, 7.0, None), (offset + 3, 5.0, None, 2.0), (None, None, 9.0, None)]
+    rows = [
+        (offset + 1, 2.0, 7.0, None),
+        (offset + 2, 4.0, 7.0, None),
+        (offset + 3, 5.0, None, 2.0),
+        (None, None, 9.0, None),
+    ]
     found = Profile(table(spark, "a double, b double, c double, d double", *rows), ["id"]).correlations().collect()
     assert {row.feature_a + row.feature_b: (row.n_pairs, row.correlation, row.low_rank) for row in found} == {
         "ab": (3, pytest.approx(np.corrcoef([1, 2, 3], [2, 4, 5])[0, 1], abs=1e-12), 1),
