@@ -147,6 +147,7 @@ COMMANDS: Sequence[Callable] = (
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         purpose = command.__doc__
@@ -160,4 +161,5 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    options.pop("command")(build_session(), **options)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
+    options.pop("command")(spark, **options)

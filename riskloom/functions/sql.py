@@ -26,7 +26,7 @@ def literal(value) -> str:
         return "NULL"
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
-    if isinstance(value, numbers.Integral):
+    if isinstance(value, bool | numbers.Integral):
         return f"({value})"
     return double(value)
 

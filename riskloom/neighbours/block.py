@@ -9,6 +9,7 @@ from riskloom.functions.arrays import to_lists, to_matrix
 from riskloom.neighbours.cells import Cells
 from riskloom.neighbours.distances import Minkowski
 
+QUERY_COLUMNS = ("features", "_barred_group", "_needs", "_radius")
 CELL_SIZE = 1024
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 4096
@@ -26,13 +27,13 @@ class Queries:
     radius: np.ndarray
 
     @classmethod
-    def read(cls, column: pa.Array | pa.ChunkedArray, width: int) -> "Queries":
-        """From a struct column with the field ``point`` and optionally ``barred_group``, ``needs`` and ``radius``."""
-        fields = dict(zip((field.name for field in column.type), column.flatten()))
-        points = to_matrix(fields.pop("point"), width)
-        optional = {name: values.to_numpy() for name, values in fields.items()}
-        radius = optional.get("radius", np.full(len(points), np.inf))
-        return cls(points, optional.get("barred_group"), optional.get("needs"), radius)
+    def read(cls, table: pa.Table, width: int) -> "Queries":
+        """From a table with ``features`` and any of the other ``QUERY_COLUMNS``."""
+        barred_group, needs, radius = (
+            table[name].to_numpy() if name in table.column_names else None for name in QUERY_COLUMNS[1:]
+        )
+        radius = np.full(len(table), np.inf) if radius is None else radius
+        return cls(to_matrix(table["features"], width), barred_group, needs, radius)
 
 
 def padded(radius: np.ndarray, power: float) -> np.ndarray:

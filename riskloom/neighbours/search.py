@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from riskloom.functions import sql
 from riskloom.functions.arrays import batch_function, broadcast_object, to_lists, to_matrix
 from riskloom.functions.frames import local_table, stack_items
-from riskloom.neighbours.block import TIE_DECIMALS, Block, Queries, padded
+from riskloom.neighbours.block import QUERY_COLUMNS, TIE_DECIMALS, Block, Queries, padded
 from riskloom.neighbours.cells import Cells, typical_point
 from riskloom.neighbours.distances import Minkowski
 from riskloom.operators.lookups import join_lookup
@@ -57,7 +57,12 @@ def neighbour_index(
 
 
 def _row_bytes(width: int) -> int:
-    return 8 * (width + 3)
+    """The working memory for a point: its items, and the operands and shortlists that go with it."""
+    return 8 * width + 512
+
+
+def _query_columns(df: DataFrame) -> list[str]:
+    return [name for name in QUERY_COLUMNS if name in df.columns]
 
 
 class NeighbourIndex(ABC):
@@ -91,15 +96,13 @@ class NeighbourIndex(ABC):
             raise ValueError(f"k must lie between 1 and {self.max_k}, and the slack must be at least 1.")
         if not self.n_rows:
             return df.withColumn("neighbours", F.array().cast(self.neighbours_type))
-        fields = ["features AS point"]
-        fields += [f"int({barred_group}) AS barred_group"] if barred_group else []
-        fields += [f"int({needs}) AS needs"] if needs else []
-        found = self._search(df.selectExpr("*", f"struct({', '.join(fields)}) AS _query"), k, slack)
-        return found.select(*map(sql.quote, df.columns), "neighbours")
+        restrictions = {"_barred_group": barred_group, "_needs": needs}
+        queries = sql.with_expressions(df, {name: f"int({given})" for name, given in restrictions.items() if given})
+        return self._search(queries, k, slack).select(*map(sql.quote, df.columns), "neighbours")
 
     @abstractmethod
     def _search(self, df: DataFrame, k: int, slack: float) -> DataFrame:
-        """Add ``neighbours`` for the column ``_query``."""
+        """Add ``neighbours`` to rows that have their ``QUERY_COLUMNS``."""
 
 
 class BroadcastIndex(NeighbourIndex):
@@ -112,12 +115,14 @@ class BroadcastIndex(NeighbourIndex):
 
     def _search(self, df, k, slack):
         block, width = self.block, self.width
-        nearest = batch_function(
-            lambda queries: block.value.nearest(Queries.read(queries, width), k, slack)[0], self.neighbours_type
-        )
+
+        def nearest(queries: pa.StructArray) -> pa.ListArray:
+            return block.value.nearest(Queries.read(pa.Table.from_struct_array(queries), width), k, slack)[0]
+
+        neighbours = batch_function(nearest, self.neighbours_type)(F.struct(*_query_columns(df)))
         # A query costs far more to answer than to move, so they are spread evenly first.
         tasks = task_count(self.spark, df.count(), FEWEST_QUERIES_PER_TASK, MOST_QUERIES_PER_TASK)
-        return df.repartition(tasks).withColumn("neighbours", nearest("_query"))
+        return df.repartition(tasks).withColumn("neighbours", neighbours)
 
 
 @dataclass
@@ -156,7 +161,7 @@ class RegionIndex(NeighbourIndex):
         super().__init__(candidates, n_rows, width, distance, max_k)
         self.task_rows = max(max_k, limit(self.spark, "neighbourTaskBytes") // _row_bytes(width))
         # The borders are drawn on a sample of bounded size, which also bounds the number of regions.
-        share = min(1.0, SAMPLED_PER_REGION / min(n_rows, self.task_rows), SAMPLE_BYTES / (n_rows * _row_bytes(width)))
+        share = min(1.0, SAMPLED_PER_REGION / min(n_rows, self.task_rows), SAMPLE_BYTES / (8 * width * n_rows))
         sample = to_matrix(candidates.select("point").sample(share, seed=0).toArrow()["point"], width)
         cells = Cells.around(sample, max(FEWEST_SAMPLED_PER_REGION, int(REGION_FILL * share * self.task_rows)))
         borders = broadcast_object(self.spark, cells)
@@ -204,7 +209,7 @@ class RegionIndex(NeighbourIndex):
         regions, width, distance = self.regions, self.width, self.distance
 
         def at_home(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
-            queries = Queries.read(visitors["_query"], width)
+            queries = Queries.read(visitors, width)
             neighbours, radius = Block(candidates, width, distance, k).nearest(queries, k, slack)
             with np.errstate(all="ignore"):
                 budget = padded(radius / slack, distance.power) * distance.n_averaged(queries.points)
@@ -213,20 +218,18 @@ class RegionIndex(NeighbourIndex):
             return pa.table({name: visitors[name] for name in visitors.column_names if name != "_task"} | found)
 
         def abroad(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
-            queries = Queries.read(visitors["_query"], width)
-            neighbours, _ = Block(candidates, width, distance, k).nearest(queries, k, slack)
+            neighbours, _ = Block(candidates, width, distance, k).nearest(Queries.read(visitors, width), k, slack)
             return pa.table({"_row": visitors["_row"], "_found": neighbours})
 
         def home_shard(points: pa.Array, hashes: pa.Array) -> pa.Array:
             return regions.value.home_shard(to_matrix(points, width), hashes.to_numpy())
 
-        asked = df.withColumn("_shard", batch_function(home_shard, "int")("_query.point", F.xxhash64("_query")))
+        asked = df.withColumn("_shard", batch_function(home_shard, "int")("features", F.xxhash64("features")))
         asked = materialize(asked.withColumn("_row", F.monotonically_increasing_id()))
         added = T.StructType.fromDDL(f"_home {self.neighbours_type}, _radius double, _others array<int>")
         first = materialize(self._visit(asked, at_home, T.StructType([*asked.schema, *added])))
 
-        narrowed = F.col("_query").withField("radius", F.col("_radius"))
-        trips = first.select("_row", narrowed.alias("_query"), F.explode("_others").alias("_shard"))
+        trips = first.select("_row", *_query_columns(first), F.explode("_others").alias("_shard"))
         order = f"rint(found.distance * 1e{TIE_DECIMALS}D), found.key"
         closest = (
             self._visit(trips, abroad, f"_row bigint, _found {self.neighbours_type}")

@@ -18,6 +18,8 @@ from riskloom.functions.frames import collect_bounded, local_table, stack_levels
 
 BUCKETS_PER_E_FOLD = 48
 BUCKETS_PER_RANGE = 4096
+# Up to this many ranges are tested one by one; more are looked up by a broadcast join.
+MAX_TESTED_RANGES = 8
 MAX_BUCKETS = 8_000_000
 MAX_LEVELS = 100_000
 MAX_CLASSES = 10_000
@@ -187,16 +189,27 @@ def _locate(series: Ordered, parent: _Range, buckets: dict[str, np.ndarray]) ->
 def _inside(cells: DataFrame, by: Sequence[str], ranges: list[_Range]) -> DataFrame:
     """The cells inside the ranges, with their range's number and bounds and whether it has few enough to list."""
     types = dict(cells.dtypes)
-    keys = "".join(f", _key_{number} {types[name]}" for number, name in enumerate(by))
-    bounds = local_table(
-        cells.sparkSession,
-        [(no, r.low, r.high, r.count <= BUCKETS_PER_RANGE, *r.group) for no, r in enumerate(ranges)],
-        f"_range int, _low {types['value']}, _high {types['value']}, _few boolean{keys}",
-    )
-    # Null-safe equality makes the lookup several times slower, so it is used only if a group needs it.
+    described = [(number, r.low, r.high, r.count <= BUCKETS_PER_RANGE) for number, r in enumerate(ranges)]
+    schema = f"_range int, _low {types['value']}, _high {types['value']}, _few boolean"
+    # Null-safe equality makes a join several times slower, so it is used only if a group needs it.
     equals = "<=>" if any(None in r.group for r in ranges) else "="
-    same_group = "".join(f"{sql.quote(name)} {equals} _key_{number} AND " for number, name in enumerate(by))
-    return cells.join(F.broadcast(bounds), F.expr(f"{same_group}value >= _low AND value <= _high"))
+
+    def within(group, low, high):
+        same_group = (f"{sql.quote(name)} {equals} {key}" for name, key in zip(by, group))
+        return " AND ".join([*same_group, f"value >= {low}", f"value <= {high}"])
+
+    if len(ranges) <= MAX_TESTED_RANGES or len({r.group for r in ranges}) == 1:
+        cases = " ".join(
+            f"WHEN {within(map(sql.literal, r.group), sql.literal(r.low), sql.literal(r.high))}"
+            f" THEN CAST(struct({', '.join(map(sql.literal, description))}) AS STRUCT<{schema}>)"
+            for r, description in zip(ranges, described)
+        )
+        return cells.selectExpr("value", f"CASE {cases} END AS _in").where("_in IS NOT NULL").select("value", "_in.*")
+
+    keys = [f"_key_{number}" for number in range(len(by))]
+    schema += "".join(f", {key} {types[name]}" for key, name in zip(keys, by))
+    bounds = local_table(cells.sparkSession, [(*row, *r.group) for row, r in zip(described, ranges)], schema)
+    return cells.join(F.broadcast(bounds), F.expr(within(keys, "_low", "_high")))
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:

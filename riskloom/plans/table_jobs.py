@@ -35,26 +35,31 @@ def ingest(lines: DataFrame, output: Output) -> DataFrame:
     return union_all([accepted.withColumn("status", F.lit("ok")), refused]).select(*parsed.drop("line_text").columns)
 
 
-def profile(labelled: DataFrame, output: Output) -> DataFrame:
-    """Write every report on a labelled table's gaps, outliers, distributions and links to fraud.
+def profile(transactions: DataFrame, output: Output) -> DataFrame:
+    """Write every report on a table's gaps, outliers, distributions and, if it has labels, links to fraud.
 
     Returns the report with one row per column.
     """
-    described = Profile(labelled, IDENTIFIERS, LABEL)
-    columns = materialize(described.columns())
+    described = Profile(transactions, IDENTIFIERS, LABEL if LABEL in transactions.columns else None)
+
+    def by_class():
+        if described.label is None:
+            return {}
+        return {"boxes_by_class": described.boxes_by_label(), "class_balance": class_balance(transactions, LABEL)}
+
+    columns, class_reports = concurrently(output.spark, lambda: materialize(described.columns()), by_class)
     output.reports(
         columns=columns,
-        overview=overview(labelled),
-        preview=labelled.orderBy(KEY).limit(PREVIEW_ROWS),
-        missing=gaps_by_source(labelled, None),
+        overview=overview(transactions),
+        preview=transactions.orderBy(KEY).limit(PREVIEW_ROWS),
+        missing=gaps_by_source(transactions, None),
         boxes=described.boxes(),
-        boxes_by_class=described.boxes_by_label(),
         correlations=described.correlations(),
         histograms=described.histograms(),
         densities=described.densities(),
-        class_balance=class_balance(labelled, LABEL),
         top_categories=described.top_categories(),
         skewness=described.skewness(),
+        **class_reports,
     )
     return columns
 

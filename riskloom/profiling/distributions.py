@@ -178,7 +178,7 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Percentiles from one scan, each within ``rank_error`` of its rank; null for a column without values."""
     # Merging the partitions' sketches adds to their error, so each is kept tighter than what is promised.
-    accuracy = math.ceil(4 / rank_error)
+    accuracy = math.ceil(2 / rank_error)
     cells = stack(df, [sql.number(name) for name in columns])
     sketches = cells.groupBy("column_no").agg(
         F.count("value").alias("n_values"),

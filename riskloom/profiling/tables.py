@@ -65,18 +65,17 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return union_all(map(count, columns_by_type.values()))
 
 
-def approximate_distinct_counts(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Each column's exact number of present values and a repeatable estimate of how many differ.
+def approximate_distinct_counts(df: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Each column's exact number of present values and an estimate of how many differ. Only sketches are shuffled.
 
-    Only sketches are shuffled. ``relative_error`` is the estimate's standard deviation.
+    A sketch keeps the ``2 ** sketch_bits`` smallest hashes, so it doesn't depend on the order of the rows. It is
+    exact up to that many values, and beyond has a relative error of about ``2 ** (-sketch_bits / 2)``.
     """
     hashes = [f"IF({sql.present(field)} IS NULL, NULL, xxhash64({sql.quote(field.name)}))" for field in df.schema]
-    columns = stack(df, hashes).groupBy("column_no")
-    estimates = columns.agg(
-        F.count("value").alias("n_present"), F.approx_count_distinct("value", relative_error).alias("n_distinct")
-    )
-    return estimates.selectExpr(
-        f"{column_name(df.columns)} AS column_name", "n_present", "least(n_distinct, n_present) AS n_distinct"
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits))
+    found = stack(df, hashes).groupBy("column_no").agg(F.count("value").alias("n_present"), estimate.alias("estimate"))
+    return found.selectExpr(
+        f"{column_name(df.columns)} AS column_name", "n_present", "least(estimate, n_present) AS n_distinct"
     )
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 LIMITS = {
     # A lookup table up to this size is broadcast. A larger one is shuffled, with its hot keys salted.
     "lookupBytes": 32 << 20,
-    # Labelled points up to this size are broadcast for neighbour search. More are cut into regions.
-    "neighbourBroadcastBytes": 64 << 20,
-    # Points that one task holds, on either side, when it searches a region.
-    "neighbourTaskBytes": 32 << 20,
+    # Labelled points that take up to this much working memory are broadcast. More are cut into regions.
+    "neighbourBroadcastBytes": 256 << 20,
+    # Working memory for the points of either side when one task searches a region.
+    "neighbourTaskBytes": 128 << 20,
     # Trees with up to this many nodes are broadcast for scoring. Larger ones are joined level by level.
     "treeBroadcastNodes": 1_000_000,
     # Cells (rows times features) of a tree node whose whole subtree one task may grow.
@@ -56,7 +56,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "riskloom", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the jobs. The master, memory and ``spark.checkpoint.dir`` normally come from spark-submit."""
+    """A session for the jobs. On a cluster, its own configuration or ``settings`` must name a checkpoint folder."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",

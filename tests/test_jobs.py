@@ -195,6 +195,11 @@ def test_the_profile_command_writes_every_report(spark, awkward_dir, tmp_path):
     assert len(sizes) == 12 and (sizes["columns"], sizes["preview"], sizes["class_balance"]) == (31, 5, 2)
 
 
+def test_a_table_without_labels_can_be_profiled(spark, awkward_dir, tmp_path):
+    cli.main(["profile", f"--train={awkward_dir}/txn_test.parquet", f"--output={tmp_path}"])
+    assert len(written_csv(tmp_path / "reports/columns")) == 30 and not (tmp_path / "reports/class_balance").exists()
+
+
 def test_the_scoring_command_writes_both_files_for_each_model(spark, awkward_dir, tmp_path):
     tables = {"state": "saved_features", "models": "saved_linear_models", "test": "txn_test"}
     options = [f"--{option}={awkward_dir}/{name}.parquet" for option, name in tables.items()]

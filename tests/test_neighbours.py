@@ -19,7 +19,7 @@ from tests.frames import by_id, column, points_table, read, table
 @pytest.fixture(params=[BroadcastIndex, RegionIndex])
 def plan(request, limits):
     if request.param is RegionIndex:
-        limits(neighbourBroadcastBytes=0, neighbourTaskBytes=8_000)
+        limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
     return request.param
 
 
@@ -73,8 +73,8 @@ def test_both_plans_find_the_true_neighbours(spark, plan, power):
 
 
 def test_regions_that_outgrow_their_sample_are_dealt_into_shards(spark, limits, monkeypatch):
-    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=8_000)
-    monkeypatch.setattr(search, "SAMPLE_BYTES", 2_000)
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
+    monkeypatch.setattr(search, "SAMPLE_BYTES", 1_200)
     random = np.random.default_rng(0)
     points, queries = awkward_points(random, 2000), awkward_points(random, 200)
     index = neighbour_index(points_table(spark, points), Euclidean(), 5)
