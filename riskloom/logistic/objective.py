@@ -63,14 +63,17 @@ class Objective:
         return np.reciprocal(odds_against, out=odds_against)
 
     def losses(self, own: np.ndarray) -> np.ndarray:
-        surprise = -np.log(np.maximum(own, SMALLEST_PROBABILITY))
-        return surprise * (1 - own) ** self.focal_gamma if self.focal_gamma else surprise
+        """Each row's loss. The focal loss is flat below the smallest probability that it tells apart."""
+        if not self.focal_gamma:
+            return -np.log(own)
+        return -np.log(np.maximum(own, SMALLEST_PROBABILITY)) * (1 - own) ** self.focal_gamma
 
     def slopes(self, own: np.ndarray) -> np.ndarray:
         """The loss's first derivative by the log-odds."""
         if not self.focal_gamma:
             return own - 1
-        return (1 - own) ** self.focal_gamma * (self.focal_gamma * own * np.log(own) - (1 - own))
+        slopes = (1 - own) ** self.focal_gamma * (self.focal_gamma * own * np.log(own) - (1 - own))
+        return np.where(own > SMALLEST_PROBABILITY, slopes, 0.0)
 
     def curvatures(self, own: np.ndarray) -> np.ndarray:
         """The loss's second derivative by the log-odds. The focal loss's is negative for very wrong rows."""

@@ -24,7 +24,7 @@ from riskloom.neighbours.cells import Cells, typical_point
 from riskloom.neighbours.distances import Minkowski
 from riskloom.operators.lookups import join_lookup
 from riskloom.operators.ordering import over
-from riskloom.session import cores, limit, task_count
+from riskloom.session import cores, limit, partitions_for, task_count
 from riskloom.workspace import materialize
 
 SAMPLE_BYTES = 128 << 20
@@ -257,7 +257,7 @@ class RegionIndex(NeighbourIndex):
         def dealt(rows, task, spread_by):
             planned = join_lookup(rows, tasks, {"shard": "_shard"}, 64 * len(plan), spread_by)
             assigned = planned.selectExpr(*map(sql.quote, rows.columns), f"{task} AS _task")
-            return assigned.repartitionById(max(1, n_tasks), "_task").groupBy("_task")
+            return assigned.repartitionById(partitions_for(self.spark, n_tasks), "_task").groupBy("_task")
 
         queries = dealt(visitors, "int(_first + pmod(xxhash64(_row), _count))", "_row")
         candidates = dealt(self.candidates, "explode(sequence(_first, _first + _count - 1))", "key")

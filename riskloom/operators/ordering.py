@@ -8,6 +8,7 @@ wherever the cuts fall.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from riskloom.session import shuffle_width
 from riskloom.workspace import materialize
 
 RANGES_PER_TASK = 4
+SAMPLED_PER_RANGE = 20
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
@@ -38,10 +40,15 @@ def with_bucket(df: DataFrame, column: str, edges: Sequence[float], output: str)
 
 
 def range_edges(df: DataFrame, column: str) -> list[float]:
-    """Values that cut the column into a few ranges per task, of about equally many rows."""
-    ranges = RANGES_PER_TASK * shuffle_width(df.sparkSession)
-    edges = df.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
-    return sorted({edge + 0.0 for edge in edges if math.isfinite(edge)})
+    """Values that cut the column into a few ranges per task, of about equally many rows.
+
+    They come from a sample whose size follows the number of tasks, not of rows. Quantile sketches fine enough for
+    thousands of ranges would all have to be merged in one task.
+    """
+    n_sampled = SAMPLED_PER_RANGE * RANGES_PER_TASK * shuffle_width(df.sparkSession)
+    sample = df.select(sql.quote(column)).sample(min(1.0, n_sampled / max(1, df.count())), seed=0)
+    edges = np.sort(sample.toArrow().column(0).to_numpy())[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]
+    return np.unique(edges[np.isfinite(edges)] + 0.0).tolist()
 
 
 def running_totals(

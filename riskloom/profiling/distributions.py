@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.frames import column_name, local_table, per_column, stack, stack_numbers
+from riskloom.functions.frames import column_name, local_table, per_column, stack_numbers
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.scaling import even_edges
 from riskloom.operators.statistics import MOMENT_AGGREGATES, Moments, grouped_quantiles, quantiles
 from riskloom.profiling.correlation import correlations
-from riskloom.profiling.tables import distinct_counts, top_categories
+from riskloom.profiling.tables import columns_to_sketch, distinct_counts, top_categories
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
@@ -179,8 +179,7 @@ def approximate_quantiles(
     """Percentiles from one scan, each within ``rank_error`` of its rank; null for a column without values."""
     # Merging the partitions' sketches adds to their error, so each is kept tighter than what is promised.
     accuracy = math.ceil(2 / rank_error)
-    cells = stack(df, [sql.number(name) for name in columns])
-    sketches = cells.groupBy("column_no").agg(
+    sketches = columns_to_sketch(df, [sql.number(name) for name in columns]).agg(
         F.count("value").alias("n_values"),
         F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("estimates"),
     )

@@ -3,13 +3,14 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.frames import collect_bounded, column_name, level_of, per_column, stack, union_all
 from riskloom.operators.ordering import over
 from riskloom.operators.statistics import MAX_CLASSES
+from riskloom.session import shuffle_width
 
 
 def overview(df: DataFrame) -> DataFrame:
@@ -73,12 +74,17 @@ def approximate_distinct_counts(df: DataFrame, sketch_bits: int = 14) -> DataFra
     """
     hashes = [f"IF({sql.present(field)} IS NULL, NULL, xxhash64({sql.quote(field.name)}))" for field in df.schema]
     estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits))
-    found = stack(df, hashes).groupBy("column_no").agg(F.count("value").alias("n_present"), estimate.alias("estimate"))
+    found = columns_to_sketch(df, hashes).agg(F.count("value").alias("n_present"), estimate.alias("estimate"))
     return found.selectExpr(
         f"{column_name(df.columns)} AS column_name", "n_present", "least(estimate, n_present) AS n_distinct"
     )
 
 
+def columns_to_sketch(df: DataFrame, values: Sequence[str]) -> GroupedData:
+    """The long form by column. One task merges a column's sketches, so there is one per task, not per file split."""
+    return stack(df.coalesce(shuffle_width(df.sparkSession)), values).groupBy("column_no")
+
+
 def class_balance(df: DataFrame, label: str) -> DataFrame:
     """Each class's size and share, the weight that evens the classes out, and the largest size over the smallest."""
     sizes = df.groupBy(sql.quote(label)).agg(F.count("*").alias("n_rows"))

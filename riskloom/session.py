@@ -44,6 +44,11 @@ def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: in
     return max(1, min(cores(spark), n_rows // fewest_rows), math.ceil(n_rows / most_rows))
 
 
+def partitions_for(spark: SparkSession, n_groups: int) -> int:
+    """A partition for each of a shuffle's task-sized groups, until there are plenty to keep all cores busy."""
+    return max(1, min(n_groups, 4 * shuffle_width(spark)))
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Keep wide projections fast, unless the session has made its own choice.
 

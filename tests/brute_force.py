@@ -103,7 +103,7 @@ def probabilities(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 def objective(weights, x, y, strength=0.0, l1_ratio=0.0, balanced=False, gamma=0.0) -> float:
     """The penalised mean loss of weights that end with the bias."""
-    own = np.where(y == 1, probabilities(weights, x), probabilities(-weights, x)).clip(1e-15)
+    own = np.where(y == 1, probabilities(weights, x), probabilities(-weights, x)).clip(1e-15 if gamma else 0)
     losses = -((1 - own) ** gamma) * np.log(own)
     mean = np.mean([losses[y == label].mean() for label in (0, 1)]) if balanced else losses.mean()
     w = weights[:-1]

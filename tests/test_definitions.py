@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns what its DuckDB definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -86,11 +88,27 @@ DEFINED = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, running a few at a time, since on tables this small each leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize(("query", "definition"), DEFINED, ids=[query.__name__ for query, _ in DEFINED])
-def test_query_matches_its_definition(spark, request, tables, query, definition):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir).toArrow(), duckdb_over(data_dir).sql(definition).to_arrow_table())
+def test_query_matches_its_definition(results, request, tables, query, definition):
+    expected = duckdb_over(request.getfixturevalue(tables)).sql(definition).to_arrow_table()
+    assert_same_rows(results[query, tables].result(), expected)
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])

@@ -102,6 +102,15 @@ def test_newton_reaches_the_minimum_in_few_shared_passes(toy, passes):
     assert not any(models[-1].weights)
 
 
+def test_newton_converges_in_spite_of_a_hopelessly_wrong_row(spark):
+    random = np.random.default_rng(0)
+    x = np.append(random.normal(size=3000), 100.0)[:, None]
+    y = np.append(random.random(3000) < brute_force.probabilities(np.array([2.0, 0.0]), x[:-1]), 0)
+    model = LogisticRegression("y").fit(points_table(spark, x, y=y))
+    assert model.weights[0] * 100 > 50
+    np.testing.assert_allclose(brute_force.gradient(vector(model), x, y), 0, atol=1e-5)
+
+
 def test_newton_agrees_with_mllib(toy):
     df = toy[2]
     theirs = MLlibLogisticRegression(labelCol="y", regParam=0.01, elasticNetParam=0.3, standardization=False, tol=1e-12)
