@@ -4,6 +4,8 @@ A pass sums the loss, gradient and Hessian; the step then minimises that quadrat
 takes some six passes where quasi-Newton methods take dozens, and suits up to about a thousand features.
 """
 
+from contextlib import suppress
+
 import numpy as np
 
 from riskloom.logistic.blocks import Optimiser
@@ -15,7 +17,7 @@ MAX_STEPS = 100
 RELATIVE_GAIN = 1e-9
 SMALLEST_GAIN = 1e-14
 SUFFICIENT_DECREASE = 1e-4
-SMALLEST_CURVATURE = 1e-10
+DAMPINGS = 10.0 ** np.arange(-10, 10)
 
 
 def newton(objective: Objective, trace: Trace) -> Optimiser:
@@ -42,12 +44,17 @@ def newton(objective: Objective, trace: Trace) -> Optimiser:
 
 
 def _convex(hessian: np.ndarray) -> np.ndarray:
-    """A positive definite stand-in. Copied or constant features make a Hessian singular, the focal loss indefinite."""
+    """The Hessian with its diagonal raised just enough to make it positive definite.
+
+    Copied or constant features make it singular, and the focal loss can make it indefinite.
+    """
     diagonal = np.abs(np.diag(hessian))
-    scale = np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
-    spectrum, axes = np.linalg.eigh(hessian / np.outer(scale, scale))
-    convex = (axes * np.maximum(np.abs(spectrum), SMALLEST_CURVATURE)) @ axes.T * np.outer(scale, scale)
-    return np.where(np.outer(diagonal > 0, diagonal > 0), convex, np.eye(len(scale)))
+    scale = np.diag(np.where(diagonal > 0, diagonal, 1.0))
+    for damping in DAMPINGS:
+        with suppress(np.linalg.LinAlgError):
+            np.linalg.cholesky(hessian + damping * scale)
+            return hessian + 2 * damping * scale
+    raise ArithmeticError("The curvature of the loss is unusable; scale the features.")
 
 
 def _model_minimum(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, objective: Objective) -> np.ndarray:

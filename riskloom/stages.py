@@ -76,27 +76,30 @@ class Chain(Estimator):
     stages: Sequence[Estimator | Transformer | Checkpoint]
 
     def _fit(self, df):
-        return self.fit_transform(df)[0]
+        return self._fit_stages(df)[0]
 
     def fit_transform(self, df):
         model, _, transformed = self._fit_stages(df)
-        return model, transformed
+        return model, transformed()
 
     def fit_for_training(self, df):
         model, transforms, _ = self._fit_stages(df)
         return model, partial(_in_turn, transforms)
 
-    def _fit_stages(self, df: DataFrame):
-        models, transforms = [], []
+    def _fit_stages(self, df: DataFrame) -> tuple["ChainModel", list[Callable], Callable[[], DataFrame]]:
+        """A stage's output is asked for only when it is needed, since transforming may itself run Spark jobs."""
+        models, transforms, output = [], [], lambda: df
         for stage in self.stages:
+            rows = output()
             if isinstance(stage, Checkpoint):
-                df = store(df)
+                output = partial(store, rows)
                 continue
-            model, transform = stage.fit_for_training(df) if isinstance(stage, Estimator) else (stage, stage.transform)
+            needs_fitting = isinstance(stage, Estimator)
+            model, transform = stage.fit_for_training(rows) if needs_fitting else (stage, stage.transform)
             models.append(model)
             transforms.append(transform)
-            df = transform(df)
-        return ChainModel(models), transforms, df
+            output = partial(transform, rows)
+        return ChainModel(models), transforms, output
 
 
 @dataclass
