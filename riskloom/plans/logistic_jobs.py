@@ -26,7 +26,7 @@ def train_and_submit(
 
     Returns the held-out rows, scored by the model that didn't see them, and the new rows, scored by the refit.
     """
-    prepared = prepare(base_recipe(train, settings.MAIN_JOB_DONORS), train, test).materialized()
+    prepared = prepare(base_recipe(train, settings.MAIN_JOB_DONORS), train, test)
     rows = with_split(prepared.train, settings.HOLDOUT_SHARE, stratify=LABEL)
     rows = rows.withColumn("fold", F.expr("int(split_name = 'holdout')"))
     trial, refit = fit_together([estimator] * 2, rows, held_out=[1, None])
@@ -72,7 +72,7 @@ def cross_validate_and_submit(
 
     Returns the training rows with their out-of-fold score and their fold's threshold, and the new rows.
     """
-    prepared = prepare(extended_recipe(train), train, test).materialized()
+    prepared = prepare(extended_recipe(train), train, test)
     rows, _ = concurrently(
         output.spark,
         lambda: settings.with_validation_folds(prepared.train),

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +15,7 @@ from riskloom.operators.ranks import PercentileRanker
 from riskloom.operators.vectors import ClippedVectorizer, FeatureSpec, UnitRangeVectorizer, VectorModel
 from riskloom.plans import features
 from riskloom.schema import IDENTIFIERS, KEY, LABEL
+from riskloom.session import limit
 from riskloom.sources.outputs import Output
 from riskloom.sources.tables import spread
 from riskloom.stages import Chain, ChainModel, Checkpoint, SideBySide
@@ -101,22 +101,31 @@ class Prepared:
     def names(self) -> Sequence[str]:
         return self.vectors.names
 
-    def materialized(self) -> "Prepared":
-        """The same with the vectors computed once, for jobs that read them several times."""
-        tables = (partial(materialize, df) for df in (self.train, self.test) if df is not None)
-        return Prepared(self.model, *concurrently(self.train.sparkSession, *tables))
-
     def save(self, output: Output) -> None:
         """Save the fitted recipe, and list each feature's name, fill value, bounds, mean and deviation in order."""
         output.model("preparation", self.model)
         output.reports(feature_state=self.vectors.state(output.spark))
 
 
-def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None) -> Prepared:
-    """Fit a recipe on labelled transactions and apply it to them and to new ones."""
-    model, vectors = recipe.fit_transform(spread(select_features(train, NOT_FEATURES, keep=[KEY, LABEL])))
-    new_vectors = None if test is None else model.transform(test).select(KEY, "features")
-    return Prepared(model, vectors.select(KEY, "features", LABEL), new_vectors)
+def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None, reused: bool = True) -> Prepared:
+    """Fit a recipe on labelled transactions and apply it to them and to new ones.
+
+    Small vectors that will be ``reused`` are stored, which saves planning their wide projection again. Large ones
+    are not: they take many times the space of the columns they come from, and are cheaper to recompute than to read.
+    """
+    spark = train.sparkSession
+    model, train_rows = recipe.fit_transform(spread(select_features(train, NOT_FEATURES, keep=[KEY, LABEL])))
+    most_rows = limit(spark, "storedVectorBytes") / (8 * len(model.stages[-1].names))
+
+    def stored_if_small(vectors, source):
+        return materialize(vectors) if reused and source.count() <= most_rows else vectors
+
+    tables = concurrently(
+        spark,
+        lambda: stored_if_small(train_rows.select(KEY, "features", LABEL), train),
+        lambda: None if test is None else stored_if_small(model.transform(test).select(KEY, "features"), test),
+    )
+    return Prepared(model, *tables)
 
 
 def require_all_numeric(train: DataFrame, prepared: Prepared) -> None:
@@ -127,7 +136,7 @@ def require_all_numeric(train: DataFrame, prepared: Prepared) -> None:
 
 def prepare_and_write(recipe: Chain, train: DataFrame, test: DataFrame, output: Output) -> DataFrame:
     """The preparation job: write both tables' vectors and the fitted state. Returns all vectors by source."""
-    prepared = prepare(recipe, train, test)
+    prepared = prepare(recipe, train, test, reused=False)
     train_vectors, test_vectors, _ = concurrently(
         output.spark,
         lambda: output.table("train_vectors", prepared.train),

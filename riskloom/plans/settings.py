@@ -36,7 +36,7 @@ FINAL_MODEL = LogisticRegression(
 
 HOLDOUT_TREE = DecisionTree(LABEL, GrowthRules(max_depth=10, min_rows=100, max_values=100), merge_twins=True)
 DEEP_TREE = DecisionTree(LABEL, GrowthRules(max_depth=15, min_rows=50, max_values=100), merge_twins=True)
-SHALLOW_TREE = DecisionTree(LABEL, GrowthRules(max_depth=5, min_rows=200, max_values=100))
+SHALLOW_TREE = DecisionTree(LABEL, GrowthRules(max_depth=5, min_rows=200, max_values=100), single_precision=True)
 FULL_GINI_TREE = DecisionTree(LABEL)
 FULL_ENTROPY_TREE = DecisionTree(LABEL, GrowthRules("entropy"))
 PRUNED_TREE = DecisionTree(LABEL, GrowthRules("entropy"), ccp_alpha=0.001)

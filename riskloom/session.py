@@ -5,7 +5,7 @@ import math
 from pyspark.sql import SparkSession
 
 # Each limit can be overridden with the session setting ``spark.riskloom.<name>``.
-# Crossing one never changes a result; it only selects the plan made for larger data.
+# Crossing one selects the plan made for larger data. Results stay the same, but for the last bits of sums.
 LIMITS = {
     # A lookup table up to this size is broadcast. A larger one is shuffled, with its hot keys salted.
     "lookupBytes": 32 << 20,
@@ -13,6 +13,8 @@ LIMITS = {
     "neighbourBroadcastBytes": 256 << 20,
     # Working memory for the points of either side when one task searches a region.
     "neighbourTaskBytes": 128 << 20,
+    # Feature vectors up to this size are stored for the steps of a job. Larger ones are recomputed by each step.
+    "storedVectorBytes": 2 << 30,
     # Trees with up to this many nodes are broadcast for scoring. Larger ones are joined level by level.
     "treeBroadcastNodes": 1_000_000,
     # Cells (rows times features) of a tree node whose whole subtree one task may grow.

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
@@ -58,8 +58,11 @@ def store(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Lost partitions are recomputed from its lineage."""
-    df.persist()
+    """Cache ``df`` for the length of a block. Partitions that are lost, or don't fit in memory, are recomputed.
+
+    Dense vectors are many times larger than the files they come from, so spilling them would only fill the disks.
+    """
+    df.persist(StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True))
     try:
         yield df
     finally:

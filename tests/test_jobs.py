@@ -10,6 +10,7 @@ from riskloom.queries import jobs, neighbours, saved_models
 from riskloom.schema import CATEGORICAL, NUMERIC
 from riskloom.sources.outputs import Output
 from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.frames import by_id, read, written_csv
 
 
@@ -93,6 +94,12 @@ def test_the_main_job(spark, medium_dir, baseline, tmp_path):
     assert_saved_model_repeats(tmp_path, medium_dir, new, "probabilities", "score")
 
 
+def test_the_main_job_gives_the_same_scores_with_the_plans_for_large_tables(spark, limits, awkward_dir):
+    expected = jobs.logreg_train_and_submit(spark, awkward_dir).toArrow()
+    limits(storedVectorBytes=0, neighbourBroadcastBytes=0, neighbourTaskBytes=60_000)
+    assert_same_rows(jobs.logreg_train_and_submit(spark, awkward_dir).toArrow(), expected)
+
+
 def test_the_final_job(spark, medium_dir, baseline, tmp_path):
     found = by_id(jobs.logreg_cv_train_and_submit(spark, medium_dir, str(tmp_path)))
     known, new, plain = by_id(found, "train"), by_id(found, "test"), baseline[0]

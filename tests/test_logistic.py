@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression as MLlibLogisticRegression
@@ -102,6 +104,13 @@ def test_newton_reaches_the_minimum_in_few_shared_passes(toy, passes):
     assert not any(models[-1].weights)
 
 
+def test_a_start_at_the_minimum_needs_one_pass(toy, passes):
+    estimator = LogisticRegression("y", regularization=0.01, l1_ratio=0.5)
+    solved = list(vector(estimator.fit(toy[2])))
+    passes.clear()
+    assert list(vector(replace(estimator, initial_weights=solved).fit(toy[2]))) == solved and len(passes) == 1
+
+
 def test_newton_converges_in_spite_of_a_hopelessly_wrong_row(spark):
     random = np.random.default_rng(0)
     x = np.append(random.normal(size=3000), 100.0)[:, None]
