@@ -120,12 +120,13 @@ def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None, reus
     def stored_if_small(vectors, source):
         return materialize(vectors) if reused and source.count() <= most_rows else vectors
 
-    tables = concurrently(
-        spark,
-        lambda: stored_if_small(train_rows.select(KEY, "features", LABEL), train),
-        lambda: None if test is None else stored_if_small(model.transform(test).select(KEY, "features"), test),
-    )
-    return Prepared(model, *tables)
+    def train_vectors():
+        return stored_if_small(train_rows.select(KEY, "features", LABEL), train)
+
+    def test_vectors():
+        return None if test is None else stored_if_small(model.transform(spread(test)).select(KEY, "features"), test)
+
+    return Prepared(model, *concurrently(spark, train_vectors, test_vectors))
 
 
 def require_all_numeric(train: DataFrame, prepared: Prepared) -> None:

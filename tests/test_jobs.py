@@ -5,10 +5,12 @@ import pandas as pd
 import pytest
 
 from riskloom import cli
-from riskloom.plans import settings, tree_jobs
+from riskloom.logistic.classifier import LogisticModel
+from riskloom.plans import preparation, settings, tree_jobs
 from riskloom.queries import jobs, neighbours, saved_models
 from riskloom.schema import CATEGORICAL, NUMERIC
 from riskloom.sources.outputs import Output
+from riskloom.sources.tables import read_table
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.frames import by_id, read, written_csv
@@ -216,3 +218,20 @@ def test_the_scoring_command_writes_both_files_for_each_model(spark, awkward_dir
     for name in folders:
         scores, labels = (written_csv(tmp_path / kind / name).sort_values("ID") for kind in ("probabilities", "labels"))
         assert list(labels.is_fraud) == list(scores.is_fraud >= 0.3)
+
+
+def test_the_main_job_can_be_trained_with_adam(spark, medium_dir, baseline, tmp_path):
+    inputs = [f"--{name}={medium_dir}/txn_{name}.parquet" for name in ("train", "test")]
+    cli.main(["train-logistic", *inputs, "--optimizer=adam", f"--output={tmp_path}"])
+    model = LogisticModel.load(str(tmp_path / "model"))
+    assert model.settings.optimizer == "adam" and model.objective == min(model.losses) < model.losses[0]
+    submitted = written_csv(tmp_path / "submission").sort_values("ID", ignore_index=True)
+    assert submitted.is_fraud.rank().corr(baseline[1].rank()) > 0.8
+
+
+def test_the_extended_recipe_adapts_to_a_few_columns_and_can_fill_from_neighbours(spark, small_dir):
+    train = read_table(spark, small_dir, "txn_train").select("id", "transaction_amount", "age", "gender", "is_fraud")
+    prepared = preparation.prepare(preparation.extended_recipe(train, k=3), train)
+    assert {"gender_te", "age_log", "transaction_amount_percentile", "total_outlier_count"} <= set(prepared.names)
+    assert not {"amount_vs_avg_ratio", "combined_risk", "risk_flag_count"} & set(prepared.names)
+    np.testing.assert_allclose(np.stack(by_id(prepared.train).features).mean(axis=0), 0, atol=1e-9)
