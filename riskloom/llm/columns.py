@@ -7,6 +7,7 @@ from riskloom.functions import sql
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 
 LAST_ID = 2**63 - 1
+_ASIDE = "aside_"
 
 
 def text_or_empty() -> Column:
@@ -30,25 +31,30 @@ def window_starts(items: Column, width: int) -> Column:
 
 
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
-    """The working columns, with all of the caller's packed into ``row``, where no name can clash with them."""
-    row = F.struct(*map(sql.quote, docs.columns)).alias("row")
-    return docs.select(row, *(column.alias(name) for name, column in working.items()))
+    """The working columns, beside all of the caller's under coded names that cannot clash with them."""
+    renamed = (F.col(sql.quote(name)).alias(_ASIDE + name.encode().hex()) for name in docs.columns)
+    return docs.select(*renamed, *(column.alias(name) for name, column in working.items()))
+
+
+def aside(df: DataFrame) -> list[str]:
+    """The present names of the columns that were set aside."""
+    return [name for name in df.columns if name.startswith(_ASIDE)]
 
 
 def bring_back(df: DataFrame, *added: str) -> DataFrame:
     """The columns that were set aside, followed by the ``added`` working columns, which replace their namesakes."""
-    kept = [name for name in df.schema["row"].dataType.names if name.lower() not in added]
-    return df.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+    names = {coded: bytes.fromhex(coded.removeprefix(_ASIDE)).decode() for coded in aside(df)}
+    return df.select(*(F.col(coded).alias(name) for coded, name in names.items() if name.lower() not in added), *added)
 
 
-def computed_once(df: DataFrame, *kept: str, **computed: Column) -> DataFrame:
-    """Select ``kept`` and ``computed`` so that no later filter or lambda gets its own copy of the expressions.
+def computed_once(df: DataFrame, **computed: Column) -> DataFrame:
+    """Add columns so that no later filter or lambda gets its own copy of their expressions.
 
     The optimiser inlines an aliased expression into a filter that it pushes down, even inside a lambda, where
     splitting a text again for each of its words takes quadratic time. It never does so through a generator.
     """
     fields = F.struct(*(column.alias(name) for name, column in computed.items()))
-    return df.select(*kept, F.inline_outer(F.array(fields)))
+    return df.select("*", F.inline_outer(F.array(fields)))
 
 
 def join_numbers(rows: DataFrame, lookup: DataFrame, key: str, n_entries: int, spread_by: str) -> DataFrame:

@@ -55,9 +55,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 <
     rows = _identified(docs)
     spans = store(_per_document(_spans(rows.select("id", "variant", "text"), min_bytes, bucket_bytes, fan_out)))
     n_bytes = spans.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES} * (2 + size(removed))), 0)").first()[0]
-    rows = join_lookup(rows.drop("text"), spans, {"id": "id", "variant": "variant"}, n_bytes, spread_by="id")
-    rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
-    return bring_back(rows.withColumn("kept", _without(F.col("row.text"), F.col("removed"))), "removed", "kept")
+    rows = join_lookup(rows.drop("text"), spans, {"id": "id", "variant": "variant"}, n_bytes, spread_by="variant")
+    rows = bring_back(rows.withColumn("removed", F.coalesce("removed", F.array())), "removed")
+    return rows.withColumn("kept", _without(F.col("text"), F.col("removed")))
 
 
 def _spans(texts: DataFrame, depth: int, bucket_bytes: int, fan_out: int) -> DataFrame:
@@ -150,8 +150,9 @@ class _Buckets:
 def _identified(docs: DataFrame) -> DataFrame:
     """The rows with an ``id`` and a ``variant``, which tells the texts of a repeated id apart and is otherwise 0."""
     repeated = store(docs.groupBy(id_or_last().alias("id")).count().where("count > 1"))
-    rows = join_numbers(set_aside(docs, id=id_or_last(), text=text_or_empty()), repeated, "id", repeated.count(), "text")
-    return rows.selectExpr("row", "id", "text", "IF(count IS NULL, 0L, xxhash64(text)) AS variant")
+    rows = set_aside(docs, id=id_or_last(), text=text_or_empty())
+    rows = join_numbers(rows, repeated, "id", repeated.count(), spread_by="text")
+    return rows.withColumn("variant", F.expr("IF(count IS NULL, 0L, xxhash64(text))")).drop("count")
 
 
 def _block(bucket: int, is_settled: bool, table: pa.Table) -> pa.RecordBatch:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import batch_function
-from riskloom.llm.columns import bring_back, id_or_last, join_numbers, set_aside, text_or_empty
+from riskloom.llm.columns import aside, bring_back, id_or_last, join_numbers, set_aside, text_or_empty
 from riskloom.llm.components import component_roots
 from riskloom.llm.pivots import near_links
 from riskloom.workspace import store
@@ -66,9 +66,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     classes, _ = _classes(prints, F.struct(*identity), max_distance)
     chosen = classes.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
     # Each task drops its own repeated rows before the shuffle, which the join then reuses.
-    place = F.row_number().over(Window.partitionBy(*identity).orderBy("tie"))
-    others = F.col("row").withField("text", F.isnull("row.text"))
-    rows = set_aside(docs, **identity).withColumn("tie", F.xxhash64(others.cast("string")))
+    rows = set_aside(docs, **identity)
+    place = F.row_number().over(Window.partitionBy(*identity).orderBy(F.xxhash64(F.struct(aside(rows)).cast("string"))))
     return bring_back(rows.withColumn("place", place).where("place = 1").join(chosen, list(identity), "left_semi"))
 
 

@@ -22,6 +22,7 @@ ODD_TEXTS = [
     "Two  Words",
     "It's  ÉTÉ été, isn't it?\r\n\r\n  ΟΔΟΣ é ́ İ 12 345,6\x1c\x85 end  ",
     "日本語のテキスト 😀😀 \x00 <|endoftext|> 'll 'LL",
+    'A made-up token = "7d1e40b9c2a85f3e6b07d9c41a2e8f5b3c6d0a97" in a text',
     "a" * 3000,
     "ab " * 700,
 ]
