@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import batch_function
 from riskloom.llm.bpe import BytePairEncoding
+from riskloom.llm.language_model import LanguageModel
+from riskloom.llm.licenses import LicenseScanner
+from riskloom.llm.mixing import calibrate, with_tokens_and_topic
+from riskloom.llm.pii import PersonalDataFinder
+from riskloom.llm.pii_spans import BASE_KINDS
+from riskloom.llm.quality import QualityRules
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.simhash import near_duplicate_groups
 from riskloom.llm.token_files import TokenFiles
 from riskloom.llm.tokenizing import TextTokenizer, vocabulary_file
 from riskloom.sources.tables import read_table, spread
-from riskloom.workspace import new_folder
+from riskloom.workspace import new_folder, store
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 1
+MIXED_TOKEN_SHARE = 0.5
+IS_HELD_OUT = "crc32(string(doc_id)) % 7 <=> 2"
 
 
 def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +77,83 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "CAST(size(removed) AS LONG) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and fate in a sample of half the tokens, evened out by source, language and topic."""
+    docs = with_tokens_and_topic(spread(read_table(spark, data_dir, "documents"), "doc_id"))
+    docs = store(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return calibrate(docs, MIXED_TOKEN_SHARE).draw(docs)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures and verdict, against references drawn from the corpus itself."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return QualityRules().judge(docs).drop("text", "lang")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as kind:start:end, with counts and a digest of those of the patterns."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    docs = read_texts(spark, data_dir)
+    found = docs.select("doc_id", PersonalDataFinder.for_corpus(docs).spans("text").alias("found"))
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(found, s -> s.is_base AND s.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('filter(found, s -> s.is_base)')}, 256) AS base_sha256",
+        f"{listed('found')} AS spans",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that have learnt from six sevenths of the documents."""
+    docs = read_texts(spark, data_dir)
+    model = LanguageModel.fit(docs.where(f"NOT ({IS_HELD_OUT})"))
+    return model.score(docs).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the licenses whose notices it holds, comma-joined by name, and the best containment."""
+    docs = read_table(spark, data_dir, "documents")
+    found = LicenseScanner().scan(docs).groupBy(F.col("doc_id").alias("found_in"))
+    found = found.agg(F.sort_array(F.collect_list("license")).alias("names"), F.max("containment").alias("containment"))
+    return docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left").selectExpr(
+        "doc_id", "bigint(coalesce(array_size(names), 0)) AS n_licenses", "concat_ws(',', names) AS licenses", "containment"
+    )
+
+
+# For DuckDB: the columns of ``quality_verdicts`` that need no references.
+BASE_QUALITY_SQL = r"""
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS serial, doc_id, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+        list_filter(string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]'))
+            AS lines
+    FROM documents
+), placed AS (
+    SELECT serial, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT serial, place, list(word) OVER (PARTITION BY serial ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+        AS five
+    FROM placed
+), repeated AS (
+    SELECT serial, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY serial, five) > 1
+), covered AS (
+    SELECT serial, count(DISTINCT place + step) AS n FROM repeated, range(5) AS steps(step) GROUP BY serial
+)
+SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (serial)
+"""
