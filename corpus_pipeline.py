@@ -49,7 +49,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     encoding = BytePairEncoding(spark, vocabulary_file(BYTE_VOCABULARY))
     rows = set_aside(spread(docs, "doc_id"), text=text_or_empty()).withColumn("coded", encoding.round_trip("text"))
     ids = "IF(coded.decoded = binary(text), coded.ids, raise_error('A text did not survive encoding.')) AS ids"
-    return bring_back(rows.selectExpr("row", "bigint(size(coded.ids)) AS n_tokens", ids), "n_tokens", "ids").drop("text")
+    rows = rows.selectExpr("*", "bigint(size(coded.ids)) AS n_tokens", ids)
+    return bring_back(rows, "n_tokens", "ids").drop("text")
 
 
 def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
