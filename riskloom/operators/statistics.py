@@ -5,12 +5,14 @@ shuffles only bucket counts, so the table never moves and a value that fills a t
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
@@ -21,8 +23,8 @@ BUCKETS_PER_RANGE = 4096
 # Up to this many ranges are tested one by one; more are looked up by a broadcast join.
 MAX_TESTED_RANGES = 8
 MAX_BUCKETS = 8_000_000
-MAX_LEVELS = 100_000
 MAX_CLASSES = 10_000
+_DIGIT_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,7 @@ class Moments:
         return math.sqrt(self.variance * self.count / (self.count - 1)) if self.varies else None
 
 
+# For reports and streams, where the last bits may depend on the order of the rows.
 # Rounding must not give a constant column a mean beside its value or a tiny variance.
 MOMENT_AGGREGATES = (
     "count(value) AS count",
@@ -66,10 +69,50 @@ def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
 
 
 def stacked_moments(cells: DataFrame, n_columns: int) -> list[Moments]:
-    """The moments of each column of a long form."""
-    rows = cells.groupBy("column_no").agg(*map(F.expr, MOMENT_AGGREGATES)).collect() if n_columns else []
-    found = {column_no: Moments(*rest) for column_no, *rest in rows}
-    return [found.get(column_no, Moments()) for column_no in range(n_columns)]
+    """The moments of each column of a long form, correctly rounded, so that the order of the rows changes no bit.
+
+    A double is an integer of at most 55 bits over a power of two. For each such power, Spark adds up those integers and
+    their squares exactly, in digits so short that a trillion rows cannot overflow a sum.
+    """
+    finite = "value != 0 AND abs(value) < double('inf')"
+    scaled = cells.selectExpr("column_no", "value", f"IF({finite}, 53 - int(floor(log2(abs(value)))), 0) AS shift")
+    any_power = "abs(value) * pow(2, shift DIV 2) * pow(2, shift - shift DIV 2)"
+    whole = f"IF({finite}, bigint(IF(shift BETWEEN 0 AND 62, abs(value) * shiftleft(1L, shift), {any_power})), 0L)"
+    a, b, c = _low_digit("whole"), _low_digit(_carry("whole")), _carry(_carry("whole"))
+    products = [f"{a} * {a}", f"2 * {a} * {b}", f"2 * {a} * {c} + {b} * {b}", f"2 * {b} * {c}", f"{c} * {c}"]
+    squares = (f"sum({_low_digit(own)} + {_carry(lower)})" for lower, own in pairwise(["0L", *products, "0L"]))
+    aggregates = [
+        "count(value) AS n",
+        "min(value) AS low",
+        "max(value) AS high",
+        f"{sql.array(f'sum(IF(value < 0, -{digit}, {digit}))' for digit in (a, b, c))} AS digits",
+        f"{sql.array(squares)} AS squares",
+    ]
+    groups = scaled.where("value IS NOT NULL").selectExpr("*", f"{whole} AS whole").groupBy("column_no", "shift")
+    parts = [[] for _ in range(n_columns)]
+    for part in groups.agg(*map(F.expr, aggregates)).collect() if n_columns else []:
+        parts[part.column_no].append(part)
+    return [_exact_moments(own) if own else Moments() for own in parts]
+
+
+def _low_digit(number: str) -> str:
+    return f"(({number}) & {2**_DIGIT_BITS - 1})"
+
+
+def _carry(number: str) -> str:
+    return f"shiftright({number}, {_DIGIT_BITS})"
+
+
+def _exact_moments(parts: Sequence[Row]) -> Moments:
+    def number(digits: Sequence[int], shift: int) -> Fraction:
+        return sum(digit << _DIGIT_BITS * place for place, digit in enumerate(digits)) / Fraction(2) ** shift
+
+    count, low, high = sum(part.n for part in parts), min(part.low for part in parts), max(part.high for part in parts)
+    if math.isinf(low) or math.isinf(high):
+        return Moments(count, low + high, 0.0 if low == high else math.nan, low, high)
+    mean = sum(number(part.digits, part.shift) for part in parts) / count
+    variance = sum(number(part.squares, 2 * part.shift) for part in parts) / count - mean**2
+    return Moments(count, float(mean), float(variance) if variance <= sys.float_info.max else math.inf, low, high)
 
 
 @dataclass
@@ -213,12 +256,15 @@ def _inside(cells: DataFrame, by: Sequence[str], ranges: list[_Range]) -> DataFr
 
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
-    """The number of rows at each level of each column, nulls under None, for levels that become model columns."""
+    """The number of rows at each level of each column, nulls under None.
+
+    This is for levels that become items of every row's vector, so the result is about as large as one such row.
+    Identifiers, whose levels grow with the table, belong in the encoders of ``riskloom.operators.encoding``.
+    """
     counts: dict[str, dict] = {name: {} for name in columns}
     if columns:
         levels = stack_levels(df, columns).groupBy("column_no", "value").count()
-        advice = "levels to turn into columns; use frequency or target encoding for identifiers"
-        for row in collect_bounded(levels, MAX_LEVELS, advice).to_pylist():
+        for row in levels.toArrow().to_pylist():
             counts[columns[row["column_no"]]][row["value"]] = row["count"]
     return counts
 
@@ -258,11 +304,17 @@ class ClassTallies:
         return list(remaining.values())
 
 
-def class_tallies(rows: DataFrame) -> ClassTallies:
-    """Count a table of ``features``, ``label`` and ``fold``, and check that a model can be fitted on it."""
+def class_tallies(rows: DataFrame, read_features: bool = True) -> ClassTallies:
+    """Count a table of ``features``, ``label`` and ``fold``, and check that a model can be fitted on it.
+
+    Without ``read_features``, only one vector is computed, for its length, and the caller must check the others.
+    """
     # array_contains is true for an array with NaN, and null for one with a null item.
-    has_gap = "coalesce(array_contains(features, double('NaN')), true)"
-    groups = rows.groupBy("fold", "label", F.expr("size(features) AS width"), F.expr(f"{has_gap} AS has_gap")).count()
+    shape = ["size(features) AS width", "coalesce(array_contains(features, double('NaN')), true) AS has_gap"]
+    if not read_features:
+        first = rows.selectExpr(*shape).first()
+        shape = [f"int({sql.literal(first and first.width)}) AS width", f"{bool(first and first.has_gap)} AS has_gap"]
+    groups = rows.selectExpr("fold", "label", *shape).groupBy("fold", "label", "width", "has_gap").count()
     found = collect_bounded(groups, MAX_CLASSES, "combinations of fold and class").to_pylist()
     if not found:
         raise ValueError("There are no rows to fit on.")

@@ -1,3 +1,5 @@
+from statistics import mean, pvariance
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,10 +58,27 @@ def test_the_mode_is_the_first_of_the_commonest_levels(spark):
     assert modes(df, ["c", "empty"]) == {"c": "a", "empty": None}
 
 
-def test_too_many_levels_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(statistics, "MAX_LEVELS", 2)
-    with pytest.raises(ValueError, match="frequency or target encoding"):
-        level_counts(table(spark, "c string", "a", "b", "c"), ["c"])
+def test_moments_are_correctly_rounded_in_any_order(spark):
+    random, n = np.random.default_rng(0), 3_000
+    columns = {
+        "cents": random.integers(-500, 100_000, n) / 100,
+        "narrow": 1e9 + random.random(n) * 1e-3,
+        "wide": random.normal(size=n) * 10.0 ** random.integers(-150, 150, n),
+        "powers": np.nextafter(2.0 ** random.integers(-70, 70, n), random.choice([0, np.inf], n)),
+        "tiny": random.choice([-0.0, 0.0, -5e-324, 1.5e-323, 2.0**-1022], n),
+    }
+    exact = {name: statistics.Moments(n, mean(x), pvariance(x), x.min(), x.max()) for name, x in columns.items()}
+    df = spark.createDataFrame(pa.table(columns))
+    assert moments(df, list(columns)) == moments(df.orderBy("wide").repartition(3), list(columns)) == exact
+
+
+def test_moments_beyond_the_range_of_doubles(spark):
+    found = moments(table(spark, "huge double, endless double", (1e308, 1.0), (-1e308, np.inf)), ["huge", "endless"])
+    assert (found["huge"].mean, found["huge"].variance, found["endless"].mean) == (0, np.inf, np.inf)
+
+
+def test_levels_are_counted_however_many_there_are(spark):
+    assert len(level_counts(spark.range(120_000).selectExpr("string(id) AS c"), ["c"])["c"]) == 120_000
 
 
 def test_a_share_outside_the_unit_range_is_refused(spark):
