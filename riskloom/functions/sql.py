@@ -4,6 +4,7 @@ A 170-column projection takes seconds to assemble from ``Column`` objects, one J
 milliseconds as SQL text. Names and values always pass through ``quote`` and ``literal``.
 """
 
+import json
 import math
 import numbers
 import re
@@ -73,6 +74,11 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def constants(values: Sequence, item_type: str) -> str:
+    """An array of finite numbers or of strings as a single constant, so that its length doesn't weigh on the plan."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{item_type}>')"
+
+
 def total(terms: Sequence[str]) -> str:
     """The sum of the terms, nested as a balanced tree so that wide sums stay shallow."""
     if len(terms) <= 1:

@@ -1,7 +1,7 @@
 """One-hot encoding, and reconciling tables that were encoded apart.
 
 Indicators are items of an array, named by a list that the model keeps. Levels such as 'phone' and 'Phone' could
-not both be column names in a case-insensitive session.
+not both be column names in a case-insensitive session. The plans have one size for any number of levels.
 """
 
 from collections.abc import Mapping, Sequence
@@ -50,8 +50,13 @@ class OneHotModel(Transformer):
         return [indicator_name(*item) for item in self.items]
 
     def _transform(self, df):
-        flags = [sql.flag(f"{level_of(df, name)} = {sql.literal(level)}") for name, level in self.items]
-        return sql.with_expressions(df, {self.output: f"CAST({sql.array(flags)} AS ARRAY<INT>)"})
+        parts = ["CAST(array() AS ARRAY<INT>)"]
+        for name, levels in self.levels.items():
+            kept = levels[self.drop_first :]
+            place = f"int(coalesce(array_position({sql.constants(kept, 'string')}, {level_of(df, name)}), 0))"
+            # Without a place, the 1 lands in front of the items and is cut off.
+            parts.append(f"slice(array_insert(array_repeat(0, {len(kept)}), {place} + 1, 1), 2, {len(kept)})")
+        return sql.with_expressions(df, {self.output: f"concat({', '.join(parts)})"})
 
     def state(self, spark: SparkSession) -> DataFrame:
         rows = [(position, indicator_name(*item), *item) for position, item in enumerate(self.items)]
@@ -69,8 +74,10 @@ class NamedVectors:
     def conformed(self, names: Sequence[str]) -> "NamedVectors":
         """The same rows with exactly these items in this order. An item that they lacked is 0."""
         position = {name: number for number, name in enumerate(self.names)}
-        items = [f"{sql.quote(self.column)}[{position[name]}]" if name in position else "0" for name in names]
-        return NamedVectors(sql.with_expressions(self.rows, {self.column: sql.array(items)}), list(names), self.column)
+        places = sql.constants([position.get(name, -1) for name in names], "int")
+        # The outer lambda has the old array computed once, and not for each of the new items.
+        items = f"transform(array({sql.quote(self.column)}), old -> transform({places}, at -> IF(at < 0, 0, old[at])))[0]"
+        return NamedVectors(sql.with_expressions(self.rows, {self.column: items}), list(names), self.column)
 
 
 def align(tables: Mapping[str, NamedVectors]) -> dict[str, NamedVectors]:

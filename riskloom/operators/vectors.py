@@ -7,17 +7,17 @@ The three estimators differ in what they measure. All give a ``VectorModel``, wh
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, fields, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.frames import collect_bounded, local_table, per_column, stack, stack_items
+from riskloom.functions.frames import local_table, per_column, stack, stack_items
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.imputation import DEFAULT_NUMBER, Imputer
 from riskloom.operators.indicators import indicator_name
 from riskloom.operators.statistics import (
-    MAX_LEVELS,
     exact_share,
     level_counts,
     moments,
@@ -29,6 +29,9 @@ from riskloom.operators.statistics import (
 from riskloom.stages import Estimator, Transformer
 from riskloom.workspace import concurrently
 
+# Up to this many indicators of one column are compiled one by one. More are a loop over their levels.
+UNROLLED_LEVELS = 32
+CENTRING_TOLERANCE = 1e-6
 STATE_SCHEMA = (
     "feature string, source_column string, category string, "
     "fill_value double, clip_low double, clip_high double, mean double, std double"
@@ -54,11 +57,16 @@ class FeatureSpec:
     def expression(self, is_text: bool) -> str:
         source = sql.quote(self.source_column)
         if is_text:
-            missing, matching, other = (sql.double(self._finish(value)) for value in (self.fill_value, 1.0, 0.0))
+            missing, matching, other = map(sql.double, self.outcomes)
             return f"IF({source} IS NULL, {missing}, IF({source} = {sql.literal(self.category)}, {matching}, {other}))"
         filled = f"coalesce({sql.number(self.source_column)}, {sql.double(self.fill_value)})"
         return f"({sql.clip(filled, self.clip_low, self.clip_high)} - {sql.double(self.mean)}) / {sql.double(self.std)}"
 
+    @property
+    def outcomes(self) -> list[float]:
+        """An indicator's item for a missing text, for its category, and for any other."""
+        return [self._finish(value) for value in (self.fill_value, 1.0, 0.0)]
+
     def _finish(self, value: float) -> float:
         if self.clip_low is not None:
             value = max(value, self.clip_low)
@@ -81,7 +89,7 @@ class VectorModel(Transformer):
     @classmethod
     def from_state(cls, state: DataFrame) -> "VectorModel":
         """Rebuild the model from a table in the layout of ``state``."""
-        table = collect_bounded(state.select(*(field.name for field in fields(FeatureSpec))), MAX_LEVELS, "features")
+        table = state.select(*(field.name for field in fields(FeatureSpec))).toArrow()
         return cls([FeatureSpec(**row) for row in table.to_pylist()])
 
     @property
@@ -93,8 +101,23 @@ class VectorModel(Transformer):
 
     def _transform(self, df):
         text_columns = set(feature_columns(df)[1])
-        items = [spec.expression(spec.source_column in text_columns) for spec in self.specs]
-        return sql.with_expressions(df, {self.output: f"CAST({sql.array(items)} AS ARRAY<DOUBLE>)"})
+        parts, items = [], []
+        for source, neighbours in groupby(self.specs, lambda spec: spec.source_column):
+            specs = list(neighbours)
+            if source in text_columns and len(specs) > UNROLLED_LEVELS:
+                parts += [sql.array(items), _looped_indicators(source, specs)]
+                items = []
+            else:
+                items += [spec.expression(source in text_columns) for spec in specs]
+        vector = " || ".join([*parts, sql.array(items)])
+        return sql.with_expressions(df, {self.output: f"CAST({vector} AS ARRAY<DOUBLE>)"})
+
+
+def _looped_indicators(column: str, specs: Sequence[FeatureSpec]) -> str:
+    source, levels = sql.quote(column), sql.constants([spec.category for spec in specs], "string")
+    missing, matching, other = (sql.constants(items, "double") for items in zip(*(spec.outcomes for spec in specs)))
+    present = f"transform({levels}, (_level, _at) -> IF({source} = _level, {matching}[_at], {other}[_at]))"
+    return f"IF({source} IS NULL, {missing}, {present})"
 
 
 @dataclass
@@ -157,7 +180,6 @@ class ClippedVectorizer(Estimator):
     fill: str = "mean"
     lower_share: float = 0.01
     upper_share: float = 0.99
-    standardize: bool = True
 
     def _fit(self, df):
         numeric, categorical = feature_columns(df, self.exclude)
@@ -177,8 +199,6 @@ class ClippedVectorizer(Estimator):
         filled = cells.selectExpr("column_no", f"coalesce(value, {per_column(map(sql.double, fills))}) AS value")
         bounds = stacked_quantiles(filled, len(numeric), [self.lower_share, self.upper_share])
         specs = [FeatureSpec(name, name, None, fill, *clip) for name, fill, clip in zip(numeric, fills, bounds)]
-        if not self.standardize:
-            return specs
         low, high = (per_column(map(sql.double, side)) for side in zip(*bounds))
         clipped = filled.selectExpr("column_no", f"least(greatest(value, {low}), {high}) AS value")
         found = stacked_moments(clipped, len(numeric))
@@ -196,7 +216,7 @@ class ClippedVectorizer(Estimator):
             rate = ones / n_rows
             scaling = (low + (high - low) * rate, (high - low) * math.sqrt(rate * (1 - rate)) or 1.0)
             name, fill = indicator_name(column, level), float(level == commonest)
-            specs.append(FeatureSpec(name, column, level, fill, low, high, *(scaling if self.standardize else ())))
+            specs.append(FeatureSpec(name, column, level, fill, low, high, *scaling))
         return specs
 
 
@@ -206,7 +226,7 @@ def _indicator_quantile(ones: int, n_rows: int, share: float) -> float:
     return float(min(max(past_zeros, 0), 1))
 
 
-def require_complete_and_centred(df: DataFrame, column: str = "features", tolerance: float = 1e-6) -> None:
+def require_complete_and_centred(df: DataFrame, column: str = "features", tolerance: float = CENTRING_TOLERANCE) -> None:
     """Raise unless every item of the training vectors is always present and has mean 0."""
     means = stack_items(df, column).groupBy("column_no").agg(F.expr("avg(coalesce(value, double('NaN'))) AS mean"))
     # Spark ranks NaN above every number, so this also finds the items with gaps.

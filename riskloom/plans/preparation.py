@@ -24,9 +24,9 @@ from riskloom.workspace import concurrently, materialize
 NOT_FEATURES = (*IDENTIFIERS, LABEL)
 
 
-def plain_recipe(train: DataFrame, k: int = 5, standardize: bool = True) -> Chain:
+def plain_recipe(train: DataFrame, k: int = 5) -> Chain:
     """Neighbour and mode filling, one-hot encoding, clipping and standardising."""
-    return Chain([*_neighbour_filling(train, k), ClippedVectorizer(NOT_FEATURES, "constant", standardize=standardize)])
+    return Chain([*_neighbour_filling(train, k), ClippedVectorizer(NOT_FEATURES, "constant")])
 
 
 def base_recipe(train: DataFrame, k: int = 5) -> Chain:
