@@ -83,10 +83,34 @@ class ColumnLookups:
     def attach(
         self, rows: DataFrame, on: Callable[[str], Mapping[str, str]], measure: str, spread_by: str
     ) -> DataFrame:
-        """Add ``<column>_<measure>`` for every column; null without a match. ``on`` gives a column's join keys."""
-        joined = rows
+        """Add ``<column>_<measure>`` for every column; null without a match. ``on`` gives a column's join keys.
+
+        Small lookups are broadcast. However many are large, the rows themselves are shuffled once.
+        """
+        outputs = [sql.quote(f"{name}_{measure}") for name in self.columns]
+        large = [number for number, size in enumerate(self.n_bytes) if size > limit(rows.sparkSession, "lookupBytes")]
+        stacked = {number: on(self.columns[number]) for number in large if len(large) > 1}
+        joined = self._attach_stacked(rows, stacked, measure, outputs, spread_by) if stacked else rows
         for column_no, name in enumerate(self.columns):
-            lookup = self.table.where(f"column_no = {column_no}")
-            lookup = lookup.selectExpr(*on(name), f"{measure} AS {sql.quote(f'{name}_{measure}')}")
-            joined = join_lookup(joined, lookup, on(name), self.n_bytes[column_no], spread_by, same_keys=rows)
-        return joined
+            if column_no not in stacked:
+                lookup = self.table.where(f"column_no = {column_no}")
+                lookup = lookup.selectExpr(*on(name), f"{measure} AS {outputs[column_no]}")
+                joined = join_lookup(joined, lookup, on(name), self.n_bytes[column_no], spread_by, same_keys=rows)
+        return joined.select(*map(sql.quote, rows.columns), *outputs)
+
+    def _attach_stacked(
+        self, rows: DataFrame, on: Mapping[int, Mapping[str, str]], measure: str, outputs: Sequence[str], key: str
+    ) -> DataFrame:
+        """Look up the long form of several columns in one join, and join the regrouped answers back.
+
+        A row is known by a 128-bit digest of its key and of all that it asks, so the key need not be unique.
+        """
+        asked = [f"{probe} AS _{number}_{name}" for number, keys in on.items() for name, probe in keys.items()]
+        known = rows.selectExpr("*", f"unhex(md5(to_json(struct({sql.quote(key)}, {', '.join(asked)})))) AS _row")
+        names = ["column_no", *next(iter(on.values()))]
+        cells = (", ".join(f"{probe} AS {name}" for probe, name in zip([n, *on[n].values()], names)) for n in on)
+        cells = known.selectExpr("_row", f"inline({sql.array(f'struct({cell})' for cell in cells)})")
+        lookup = self.table.where(F.col("column_no").isin(*on)).select(*names, measure)
+        found = join_lookup(cells, lookup, dict(zip(names, names)), sum(self.n_bytes[n] for n in on), "_row")
+        answers = (F.expr(f"max(IF(column_no = {number}, {measure}, NULL)) AS {outputs[number]}") for number in on)
+        return known.join(found.groupBy("_row").agg(*answers), "_row", "left")

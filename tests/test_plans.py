@@ -2,11 +2,18 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import statistics
+from riskloom.operators.ranks import PercentileRanker
 from riskloom.operators.splits import with_folds
+from riskloom.operators.vectors import VectorModel
+from riskloom.plans.features import RANKED_COLUMNS
 from riskloom.queries import cleaning, encoding, evaluation, features, neighbours, saved_models, splits
+from riskloom.sources.tables import read_table
+from tests.frames import by_id, read, written_csv
 
 PAIRING_OR_ROW_WISE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -65,3 +72,32 @@ def test_finding_cut_points_neither_sorts_nor_pairs_rows(spark, plan_of, monkeyp
     with_folds(spark.range(50_000).selectExpr("id", "id % 2 AS y"), 20, stratify)
     assert len(plans) == 2
     assert not any(PAIRING_OR_ROW_WISE.search(plan) or "Sort" in plan for plan in plans)
+
+
+def test_large_rank_lookups_take_as_many_shuffles_for_six_columns_as_for_two(spark, small_dir, limits, plan_of):
+    limits(lookupBytes=0)
+    train = read_table(spark, small_dir, "txn_train")
+    few, many = (plan_of(PercentileRanker(RANKED_COLUMNS[:n]).fit_transform(train)[1]) for n in (2, 6))
+    assert few.count(") Exchange") == many.count(") Exchange") == 4
+
+
+def test_twenty_thousand_levels_compile(spark, small_dir, tmp_path):
+    train, test = read(small_dir, "txn_train"), read(small_dir, "txn_test")[:3]
+    train = train.sample(20_000, replace=True, random_state=0).assign(id=range(20_000))
+    train.assign(country=[f"c{number:05}" for number in train.id]).to_parquet(tmp_path / "txn_train.parquet", index=False)
+    test.assign(id=range(3), country=["c19999", "unseen", None]).to_parquet(tmp_path / "txn_test.parquet")
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        hot = by_id(encoding.one_hot(spark, str(tmp_path)).where("source = 'test'"))
+        aligned = by_id(encoding.align_columns(spark, str(tmp_path), str(tmp_path / "out")).where("source = 'test'"))
+        state = saved_models.preprocess_state_roundtrip(spark, str(tmp_path))
+        unclipped = VectorModel.from_state(state.where("source_column = 'country'").withColumn("clip_high", F.lit(1.0)))
+        vectors = by_id(unclipped.transform(read_table(spark, str(tmp_path), "txn_test")))
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert [np.flatnonzero(items[:20_000]).tolist() for items in hot.indicators] == [[19_999], [], []]
+    assert np.flatnonzero(hot.indicators_drop_first[0])[0] == 19_998
+    names = written_csv(tmp_path / "out/reports/aligned_columns").name
+    countries = [list(names[(items == 1) & names.str.match("country_[cu]")]) for items in aligned.features]
+    assert countries == [["country_c19999"], ["country_unseen"], []]
+    assert [np.flatnonzero(items).tolist() for items in vectors.features] == [[19_999], [], [0]]
