@@ -1,6 +1,8 @@
 """Session settings: what the jobs run best with, and the size limits that choose between their plans."""
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +19,14 @@ LIMITS = {
     "storedVectorBytes": 2 << 30,
     # Trees with up to this many nodes are broadcast for scoring. Larger ones are joined level by level.
     "treeBroadcastNodes": 1_000_000,
+    # Up to this many of a growing tree's top nodes are collected and broadcast. Below them, rows carry their node.
+    "treeCrownNodes": 100_000,
     # Cells (rows times features) of a tree node whose whole subtree one task may grow.
     "subtreeCells": 16_000_000,
     # Rows of a tree node whose values of one feature one task may sort. Larger nodes are cut into value ranges.
     "sortedRows": 4_000_000,
 }
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
 
 def limit(spark: SparkSession, name: str) -> int:
     """The value of one of ``LIMITS`` in this session."""
@@ -51,15 +53,17 @@ def partitions_for(spark: SparkSession, n_groups: int) -> int:
     return max(1, min(n_groups, 4 * shuffle_width(spark)))
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Keep wide projections fast, unless the session has made its own choice.
-
-    The JVM never compiles a method of over 8,000 bytes, which whole-stage code for some 60 columns exceeds.
-    With this limit Spark falls back to smaller methods there, and builds feature vectors several times faster.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
-    return spark
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings for which the session has not made its own choice."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def build_session(app_name: str = "riskloom", settings: dict[str, str] | None = None) -> SparkSession:
@@ -69,5 +73,8 @@ def build_session(app_name: str = "riskloom", settings: dict[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The JVM never compiles a method of over 8,000 bytes, which whole-stage code for some 60 columns exceeds. With
+        # this limit Spark falls back to smaller methods there, and builds feature vectors several times faster.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
-    return tune(SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate())
+    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()

@@ -12,7 +12,6 @@ from riskloom.functions import sql
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.operators.ordering import number_runs
 from riskloom.schema import CSV_KEY, KEY, LABEL, LABELLED_TRANSACTIONS
-from riskloom.session import tune
 from riskloom.sources.csv_fields import as_integer, is_decimal, narrowest_type, split_fields, unless_missing
 from riskloom.workspace import materialize
 
@@ -21,7 +20,7 @@ LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all text files under ``path``. Large files are still read in parallel."""
-    splits = tune(spark).read.text(path)
+    splits = spark.read.text(path)
     lines = splits.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start", "value AS line_text")
     numbered = number_runs(lines, "file_name", "file_block_start", "position")
     return numbered.selectExpr("file_name", "position + 1 AS line_no", "line_text")

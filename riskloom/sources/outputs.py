@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schema import CSV_KEY, KEY, LABEL
 from riskloom.stages import Transformer
-from riskloom.workspace import concurrently, new_folder
+from riskloom.workspace import concurrently, new_output_folder
 
 _log = logging.getLogger(__name__)
 
 
 class Output:
-    """Writes under ``folder``, or without one under a new folder inside ``spark.checkpoint.dir``."""
+    """Writes under ``folder``, or without one under a new folder that is kept apart from the scratch data."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = (folder or new_folder(spark, "output")).rstrip("/")
+        self.folder = (folder or new_output_folder(spark)).rstrip("/")
         _log.info("Writing to %s", self.folder)
 
     def path(self, name: str) -> str:

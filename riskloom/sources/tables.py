@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions import sql
 from riskloom.schema import CSV_KEY, KEY, LABEL, LABELLED_TRANSACTIONS
-from riskloom.session import cores, tune
+from riskloom.session import cores
 from riskloom.sources.csv_fields import inferred_types, unless_missing
 
 _CATALOG_NAME = re.compile(r"\w+(\.\w+)*")
@@ -16,7 +16,7 @@ _CATALOG_NAME = re.compile(r"\w+(\.\w+)*")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return tune(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | None = None) -> DataFrame:
@@ -25,7 +25,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | N
     The usual markers for a missing value become null. Columns that ``types`` doesn't name get the type that
     fits all their values. A value that breaks a declared type is an error.
     """
-    raw = tune(spark).read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     declared = {name: data_type.simpleString() for name, data_type in (types or {}).items()}
     declared |= inferred_types(raw, [name for name in raw.columns if name not in declared])
     return sql.with_expressions(
@@ -37,12 +37,12 @@ def read_transactions(spark: SparkSession, location: str) -> DataFrame:
     """Transactions from a catalog table, or from a file or folder of Parquet or headed CSV."""
     is_file = location.endswith((".csv", ".parquet"))
     if not is_file and _CATALOG_NAME.fullmatch(location) and spark.catalog.tableExists(location):
-        df = tune(spark).table(location)
+        df = spark.table(location)
     elif any(".csv" in path.rpartition("/")[2].lower() for path in spark.read.text(location).inputFiles()):
         types = {field.name: field.dataType for field in LABELLED_TRANSACTIONS}
         df = read_csv(spark, location, types | {CSV_KEY: types[KEY]})
     else:
-        df = tune(spark).read.parquet(location)
+        df = spark.read.parquet(location)
     return df.withColumnRenamed(CSV_KEY, KEY)
 
 

@@ -186,7 +186,10 @@ class _Reader(MLReader):
 
 
 def _own_class(module: str, name: str) -> type:
-    """Saved files may only name this package's dataclasses, so loading one cannot run foreign code."""
+    """Saved files may only name this package's dataclasses.
+
+    That keeps foreign Python out. Stages with formulas still run the SQL that was saved, so load only what you trust.
+    """
     found = getattr(importlib.import_module(module), name, None) if module.startswith(f"{__package__}.") else None
     if not dataclasses.is_dataclass(found):
         raise ValueError(f"{module}.{name} is not a stage of this package.")

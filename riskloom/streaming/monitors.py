@@ -28,7 +28,7 @@ def daily_confusion(score_log: DataFrame, labelled: DataFrame, folder: str) -> S
     """Each model's confusion counts, precision, recall and F1 per day of scoring.
 
     A row counts however late it comes and a repeat never does, so there is no watermark: the state holds one key
-    per scored transaction and model. For a large log use the RocksDB state store, and bucket the labels by key.
+    per scored transaction and model. Each batch joins the labels afresh, so bucket a large table of them by key.
     """
     dated = score_log.selectExpr(KEY, "model_name", "score", "to_date(scored_at) AS score_date")
     # Streaming de-duplication has no map-side step, so without this one a flood of copies would all go to one task.

@@ -5,19 +5,26 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.functions.frames import local_table
-from riskloom.session import tune
+from riskloom.session import preferring
+
+# State may outgrow the heap, so it is kept in RocksDB unless the session has made its own choice.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear in a folder, or that match a pattern, as a stream."""
-    reader = tune(spark).readStream.schema(schema)
+    reader = spark.readStream.schema(schema)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
@@ -31,7 +38,8 @@ class AppendedTable:
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Work through the files that have arrived and stop, or with an ``interval`` keep looking for more."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self._writer().option("checkpointLocation", f"{self.folder}/progress").trigger(**trigger).start()
+        with preferring(self.stream.sparkSession, _STATE_STORE_DEFAULTS):
+            return self._writer().option("checkpointLocation", self._progress).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived and return the table."""
@@ -40,12 +48,12 @@ class AppendedTable:
 
     def current(self) -> DataFrame:
         """The table as it stands; it is empty until something has arrived."""
-        return self._read(self.stream.schema.toDDL())
+        return self._read(self._rows, self.stream.schema.toDDL())
 
-    def _read(self, schema: str) -> DataFrame:
+    def _read(self, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
         spark = self.stream.sparkSession
         try:
-            return spark.read.schema(schema).parquet(self._rows)
+            return spark.read.load(path, file_format, schema)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -55,6 +63,10 @@ class AppendedTable:
     def _rows(self) -> str:
         return f"{self.folder}/rows"
 
+    @property
+    def _progress(self) -> str:
+        return f"{self.folder}/progress"
+
     def _writer(self) -> DataStreamWriter:
         return self.stream.writeStream.format("parquet").option("path", self._rows)
 
@@ -70,10 +82,12 @@ class SnapshotTable(AppendedTable):
     keys: Sequence[str]
 
     def current(self):
-        snapshots = self._read(f"{self.stream.schema.toDDL()}, batch_id bigint")
-        latest = snapshots.agg(F.max("batch_id")).first()[0]
+        """The snapshot of the last completed batch. Spark's short log of those names it, so no other is touched."""
+        markers = self._read(f"{self._progress}/commits", "value string", "text").inputFiles()
+        latest = max((int(name) for path in markers if (name := path.rpartition("/")[2]).isdigit()), default=-1)
+        snapshot = self._read(f"{self._rows}/batch_id={latest}", self.stream.schema.toDDL())
         # A batch that is run again after a crash leaves its snapshot twice.
-        return snapshots.where(F.col("batch_id") == latest).drop("batch_id").dropDuplicates(list(self.keys))
+        return snapshot.dropDuplicates(list(self.keys))
 
     def _writer(self):
         rows = self._rows

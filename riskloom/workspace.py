@@ -39,8 +39,19 @@ def _folder_for_local_session(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for intermediate data, under ``scratch/`` in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
+
+
+def new_output_folder(spark: SparkSession) -> str:
+    """An unused path for results, under ``outputs/`` in the shared folder.
+
+    Where that folder is only the temporary one of a local session, results get another, which outlives the session.
+    """
+    folder = shared_folder(spark)
+    if spark.conf.get("spark.checkpoint.dir", None) is None and spark.sparkContext.master.startswith("local"):
+        return tempfile.mkdtemp(prefix="riskloom-output-")
+    return f"{folder.rstrip('/')}/outputs/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -58,11 +69,8 @@ def store(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Partitions that are lost, or don't fit in memory, are recomputed.
-
-    Dense vectors are many times larger than the files they come from, so spilling them would only fill the disks.
-    """
-    df.persist(StorageLevel(useDisk=False, useMemory=True, useOffHeap=False, deserialized=True))
+    """Cache ``df`` for the length of a block. Partitions that don't fit in memory spill, and lost ones are recomputed."""
+    df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield df
     finally:

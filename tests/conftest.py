@@ -27,16 +27,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def standard_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The standard tables with about 1,000 labelled rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return standard_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """The standard tables with about 10,000 labelled rows, enough to measure model quality."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return standard_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -54,3 +54,16 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     for number, part in enumerate(later, start=1):
         pq.write_table(part, arrivals / f"{number}.parquet")
     assert_same_rows(run().toArrow(), duckdb_over(awkward_dir).sql(definition).to_arrow_table())
+
+
+def test_state_is_kept_in_rocksdb_and_only_the_latest_snapshot_is_read(spark, awkward_dir, tmp_path):
+    rows, arrivals = pq.read_table(f"{awkward_dir}/txn_train.parquet"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    for number in range(2):
+        pq.write_table(rows[number::2], arrivals / f"{number}.parquet")
+    table = statistics(spark, awkward_dir, str(arrivals), str(tmp_path / "output"))
+    query = table.start()
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert {path.split("/")[-2] for path in table.current().inputFiles()} == {"batch_id=1"}
