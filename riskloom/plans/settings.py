@@ -17,6 +17,8 @@ HOLDOUT_SHARE = 0.2
 EXPECTED_FRAUD_RATE = 0.14
 NEIGHBOUR_COUNTS = (3, 5, 7, 9, 11)
 MAIN_JOB_DONORS = 8
+# Single-row steps are noisy and cannot be vectorised, so they do best in many short shards that are averaged.
+SINGLE_ROW_DESCENT = Descent(shard_rows=1024)
 
 # Both logistic models are solved to their minimum by default. Their descent settings apply when a job is asked
 # for another optimizer: Adam for the main model, mini-batches for the final one.
@@ -36,7 +38,7 @@ FINAL_MODEL = LogisticRegression(
 
 HOLDOUT_TREE = DecisionTree(LABEL, GrowthRules(max_depth=10, min_rows=100, max_values=100), merge_twins=True)
 DEEP_TREE = DecisionTree(LABEL, GrowthRules(max_depth=15, min_rows=50, max_values=100), merge_twins=True)
-SHALLOW_TREE = DecisionTree(LABEL, GrowthRules(max_depth=5, min_rows=200, max_values=100), single_precision=True)
+SHALLOW_TREE = DecisionTree(LABEL, GrowthRules(max_depth=5, min_rows=200))
 FULL_GINI_TREE = DecisionTree(LABEL)
 FULL_ENTROPY_TREE = DecisionTree(LABEL, GrowthRules("entropy"))
 PRUNED_TREE = DecisionTree(LABEL, GrowthRules("entropy"), ccp_alpha=0.001)

@@ -1,5 +1,6 @@
 """Slow, obvious, single-machine versions of the algorithms, to check the distributed ones against."""
 
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,12 @@ import pandas as pd
 from riskloom.schema import NUMERIC
 
 
+def mean_filled(train: pd.DataFrame, rows: pd.DataFrame | None = None) -> pd.DataFrame:
+    """The numeric features of ``rows``, with the correctly rounded means of ``train`` in their gaps."""
+    means = {name: statistics.mean(list(train[name].dropna()) or [0.0]) for name in NUMERIC}
+    return (train if rows is None else rows)[list(NUMERIC)].fillna(means)
+
+
 def standardised(train: pd.DataFrame, rows: pd.DataFrame | None = None) -> np.ndarray:
     """The numeric features of ``rows``, mean-filled and standardised by ``train``; constant columns become 0."""
     known = train[list(NUMERIC)]
@@ -21,7 +28,9 @@ def nearest(query, candidates, keys, k, power=2.0, shared_only=False) -> list[tu
     powers = np.abs(candidates - query) ** power
     counts = np.count_nonzero(~np.isnan(powers), axis=1)
     distances = (np.nansum(powers, axis=1) / (np.maximum(counts, 1) if shared_only else 1)) ** (1 / power)
-    order = [row for row in np.lexsort((keys, np.round(distances, 12))) if counts[row]]
+    usable = np.flatnonzero(counts)[np.argsort(distances[counts > 0])]
+    tied_runs = np.cumsum(np.diff(distances[usable], prepend=0) > 1e-12)
+    order = usable[np.lexsort((keys[usable], tied_runs))]
     return [(keys[row], distances[row]) for row in order[:k]]
 
 
@@ -97,6 +106,13 @@ def leaf_path(nodes: dict[str, tuple], point: np.ndarray) -> str:
     return path
 
 
+def tree_scores(points, labels, rules, asked, ccp_alpha=0.0) -> list[float]:
+    """For each asked point, the share of class 1 among the training points of its leaf."""
+    nodes = tree_nodes(points, labels, rules, ccp_alpha)
+    leaves = np.array([leaf_path(nodes, point) for point in points])
+    return [labels[leaves == leaf_path(nodes, point)].mean() for point in asked]
+
+
 def probabilities(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -500, 500)))
 
