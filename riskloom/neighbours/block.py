@@ -13,8 +13,8 @@ QUERY_COLUMNS = ("features", "_barred_group", "_needs", "_radius")
 CELL_SIZE = 1024
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 4096
-# Distances that agree to this many decimals tie, and the lower key comes first.
-TIE_DECIMALS = 12
+# A distance ties with the next smaller one if it exceeds that by at most this much. Among ties the lower key comes first.
+TIE_TOLERANCE = 1e-12
 
 
 @dataclass
@@ -38,7 +38,7 @@ class Queries:
 
 def padded(radius: np.ndarray, power: float) -> np.ndarray:
     """The radius raised to the power, widened so that neither a tie nor rounding can hide a neighbour."""
-    return (radius * (1 + 1e-9) + 2 * 10.0**-TIE_DECIMALS) ** power
+    return (radius * (1 + 1e-9) + 2 * TIE_TOLERANCE) ** power
 
 
 class Block:
@@ -76,7 +76,7 @@ class Block:
             for cell, rows in enumerate(_rows_by_cell(home)):
                 search.visit(cell, rows)
             search.settle()
-            for cell, rows in self.cells.reachable(queries.points, search.budget, self.distance.power, queries.needs):
+            for cell, rows, _ in self.cells.reachable(queries.points, search.budget, search.power, queries.needs):
                 search.visit(cell, rows[home[rows] != cell])
             search.settle()
 
@@ -163,21 +163,20 @@ class _Search:
             distances = np.concatenate([self.distances[touched].ravel(), distances[near]])
 
             tie_break = np.where(members < 0, np.iinfo(np.int64).max, self.block.key_rank[members])
-            order = _sorted_order(rows, np.rint(distances * 10.0**TIE_DECIMALS), tie_break)
+            order = _ranking(rows, distances, tie_break)
             best = order[(np.cumsum(n_new + self.k) - n_new - self.k)[:, None] + np.arange(self.k)]
             self.distances[touched], self.members[touched] = distances[best], members[best]
             self.limit[touched] = np.minimum(self.limit[touched], padded(self.distances[touched, -1], self.power))
             self.budget[touched] = self.limit[touched] * self._budget_per_limit[touched]
 
 
-def _sorted_order(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """The order by three keys. Unlike ``np.lexsort`` it is fast on input that is mostly in order already."""
+def _ranking(rows: np.ndarray, distances: np.ndarray, tie_break: np.ndarray) -> np.ndarray:
+    """The order by row, then by distance up to ties. Unlike ``np.lexsort`` it is fast on input that is mostly in order."""
 
     def paired(major, minor):
         # Complex numbers sort by their real and then their imaginary part.
         return np.column_stack([major, minor]).astype(np.float64).view(np.complex128)[:, 0]
 
-    leading = paired(first, second)
-    order = np.argsort(leading, kind="stable")
-    tied_run = np.cumsum(leading[order] != np.roll(leading[order], 1))
-    return order[np.argsort(paired(tied_run, third[order]), kind="stable")]
+    order = np.argsort(paired(rows, distances), kind="stable")
+    after_gap = (np.diff(rows[order], prepend=0) != 0) | (np.diff(distances[order], prepend=0) > TIE_TOLERANCE)
+    return order[np.argsort(paired(np.cumsum(after_gap), tie_break[order]), kind="stable")]

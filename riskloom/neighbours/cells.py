@@ -4,6 +4,7 @@ The search uses it twice: to cut a large table into regions for Spark to shuffle
 inside a task.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,15 @@ class Cells:
     def count(self) -> int:
         return int(np.count_nonzero(self.dimension < 0))
 
+    def to_bytes(self) -> bytes:
+        arrays = {name: value for name, value in vars(self).items() if value is not None}
+        np.savez(buffer := io.BytesIO(), **arrays)
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "Cells":
+        return cls(**np.load(io.BytesIO(stored)))
+
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell that each point belongs to."""
         node = np.zeros(len(points), dtype=np.int64)
@@ -72,10 +82,11 @@ class Cells:
 
     def reachable(
         self, queries: np.ndarray, budget: np.ndarray, power: float, needs: np.ndarray | None
-    ) -> Iterator[tuple[int, np.ndarray]]:
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each cell with the queries whose gaps to it, raised to ``power`` and summed, are within their budget.
 
-        The caller may lower ``budget`` between cells. ``needs`` names an item that a cell must offer each query.
+        Those sums come third. The caller may lower ``budget`` between cells. ``needs`` names an item that a cell must
+        offer each query.
         """
 
         def gap(values, span):
@@ -91,7 +102,7 @@ class Cells:
                 continue
             rows, spent, dimension = rows[near], spent[near], self.dimension[node]
             if dimension < 0:
-                yield self.child[node], rows
+                yield self.child[node], rows, spent
                 continue
             values = queries[rows, dimension]
             counted = gap(values, spans[dimension]) if dimension in spans else 0

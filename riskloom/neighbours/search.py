@@ -1,38 +1,40 @@
-"""The nearest-neighbour join. No plan here pairs every query with every candidate.
+"""The nearest-neighbour join.
 
-Candidates of a checked, small size are broadcast. More candidates are cut into regions of space. Each query is
-then first shuffled to its own region; the k-th distance found there proves which other regions can hold
-something nearer, and only those get a copy of it.
+Candidates of a checked, small size are broadcast. More candidates are cut into regions of space. Each query then first
+visits its own region, and after that the others that could still hold something nearer: the nearest first, in waves,
+with its k-th distance shrinking from one wave to the next.
+
+Among many dense features few regions can be ruled out, and an exact search approaches comparing all pairs. The waves
+then amount to a block-by-block join with a running top-k, in which one shuffle sends a query to at most
+``LARGEST_WAVE`` regions of the first cut.
 """
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import sql
 from riskloom.functions.arrays import batch_function, broadcast_object, to_lists, to_matrix
-from riskloom.functions.frames import local_table, stack_items
-from riskloom.neighbours.block import QUERY_COLUMNS, TIE_DECIMALS, Block, Queries, padded
-from riskloom.neighbours.cells import Cells, typical_point
+from riskloom.functions.frames import union_all
+from riskloom.neighbours.block import QUERY_COLUMNS, TIE_TOLERANCE, Block, Queries, padded
+from riskloom.neighbours.cells import Cells
 from riskloom.neighbours.distances import Minkowski
-from riskloom.operators.lookups import join_lookup
-from riskloom.operators.ordering import over
-from riskloom.session import cores, limit, partitions_for, task_count
+from riskloom.neighbours.regions import FEWEST_ROWS_PER_TASK, Regions
+from riskloom.session import limit, task_count
 from riskloom.workspace import materialize
 
-SAMPLE_BYTES = 128 << 20
-SAMPLED_PER_REGION = 512
-REGION_FILL = 0.8
-FEWEST_SAMPLED_PER_REGION = 16
-FEWEST_QUERIES_PER_TASK = 128
 MOST_QUERIES_PER_TASK = 200_000
+# How many regions a query visits in a wave. Each wave is four times the one before, up to the largest.
+FIRST_WAVE = 8
+LARGEST_WAVE = 64
+# Pairs of a query and a region that a task ranks at a time.
+RANKED_TOGETHER = 1 << 22
 
 
 def neighbour_index(
@@ -121,147 +123,112 @@ class BroadcastIndex(NeighbourIndex):
 
         neighbours = batch_function(nearest, self.neighbours_type)(F.struct(*_query_columns(df)))
         # A query costs far more to answer than to move, so they are spread evenly first.
-        tasks = task_count(self.spark, df.count(), FEWEST_QUERIES_PER_TASK, MOST_QUERIES_PER_TASK)
+        tasks = task_count(self.spark, df.count(), FEWEST_ROWS_PER_TASK, MOST_QUERIES_PER_TASK)
         return df.repartition(tasks).withColumn("neighbours", neighbours)
 
 
-@dataclass
-class _Regions:
-    """Where the candidates lie. Region r is stored in the shards from ``first_shard[r]`` up to the next region's."""
+@dataclass(frozen=True)
+class _Searcher:
+    """What a task does with its share of the queries, given a region's candidates or a cut."""
 
-    cells: Cells
+    width: int
+    distance: Minkowski
+    k: int
+    slack: float
     centre: np.ndarray
-    first_shard: np.ndarray
-
-    def shard_of(self, regions: np.ndarray, hashes: np.ndarray) -> pa.Array:
-        return pa.array(self.first_shard[regions] + hashes % np.diff(self.first_shard)[regions], pa.int32())
 
-    def home_shard(self, queries: np.ndarray, hashes: np.ndarray) -> pa.Array:
-        return self.shard_of(self.cells.locate(np.where(np.isnan(queries), self.centre, queries)), hashes)
-
-    def other_shards(self, queries: Queries, budget: np.ndarray, power: float, searched: int) -> pa.ListArray:
-        """For each query, the shards within its budget that are still to be searched."""
-        visits = [(np.empty(0, np.int64), -1)]
-        for region, rows in self.cells.reachable(queries.points, budget, power, queries.needs):
-            visits += [(rows, shard) for shard in range(*self.first_shard[region : region + 2]) if shard != searched]
-        visitors = np.concatenate([rows for rows, _ in visits])
-        shards = np.concatenate([np.full(len(rows), shard, np.int32) for rows, shard in visits])
-        return to_lists(shards[np.argsort(visitors, kind="stable")], np.bincount(visitors, minlength=len(budget)))
+    def own_cells(self, queries: pa.Table, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        points = to_matrix(queries["features"], self.width)
+        return np.arange(len(points)), cells.locate(np.where(np.isnan(points), self.centre, points))
+
+    def cells_in_reach(
+        self, table: pa.Table, cells: Cells, skipped: int = 0, most: float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each query with the cells within its radius, nearest first. A smaller radius only shortens that list."""
+        pairs, step = [np.empty((2, 0), np.int64)], max(1, RANKED_TOGETHER // cells.count)
+        for first in range(0, len(table), step):
+            queries = Queries.read(table[first : first + step], self.width)
+            with np.errstate(all="ignore"):
+                reach = padded(queries.radius / self.slack, self.distance.power)
+                budget = reach * self.distance.n_averaged(queries.points)
+                found = list(cells.reachable(queries.points, budget, self.distance.power, queries.needs))
+            if found:
+                numbers, rows, gaps = zip(*found)
+                numbers, rows = np.repeat(numbers, list(map(len, rows))), np.concatenate(rows)
+                order = np.lexsort([numbers, np.concatenate(gaps), rows])
+                place = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+                order = order[(place >= skipped) & (place < skipped + most)]
+                pairs.append(np.stack([first + rows[order], numbers[order]]))
+        return tuple(np.hstack(pairs))
+
+    def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        block = Block(candidates, self.width, self.distance, self.k)
+        return queries.append_column("neighbours", block.nearest(Queries.read(queries, self.width), self.k, self.slack)[0])
+
+    def abroad(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        found = self.at_home(queries, candidates).select(["_row", "neighbours"])
+        return found.filter(pc.greater(pc.list_value_length(found["neighbours"]), 0))
 
 
 class RegionIndex(NeighbourIndex):
-    """Any number of candidates. Every task gets a bounded share of both sides, however they are skewed.
-
-    In a region that is too large for a task, copies of a point are thinned to the ``max_k`` lowest keys, which are
-    the only ones that can be chosen. If it is still too large it is dealt into shards. A shard with too many
-    visitors is copied to several tasks that share them.
-    """
+    """Any number of candidates. Every task gets a bounded share of both sides, however they are skewed."""
 
     def __init__(self, candidates, n_rows, width, distance, max_k):
         super().__init__(candidates, n_rows, width, distance, max_k)
-        self.task_rows = max(max_k, limit(self.spark, "neighbourTaskBytes") // _row_bytes(width))
-        # The borders are drawn on a sample of bounded size, which also bounds the number of regions.
-        share = min(1.0, SAMPLED_PER_REGION / min(n_rows, self.task_rows), SAMPLE_BYTES / (8 * width * n_rows))
-        sample = to_matrix(candidates.select("point").sample(share, seed=0).toArrow()["point"], width)
-        cells = Cells.around(sample, max(FEWEST_SAMPLED_PER_REGION, int(REGION_FILL * share * self.task_rows)))
-        borders = broadcast_object(self.spark, cells)
-        locate = batch_function(lambda points: pa.array(borders.value.locate(to_matrix(points, width))), "bigint")
-        located = materialize(candidates.withColumn("region", locate("point")))
-
-        located, sizes = self._thin_copies(located, self._measure(located, cells))
-        first_shard = np.cumsum([0, *(math.ceil(size / self.task_rows) for size in sizes)])
-        regions = self.regions = broadcast_object(self.spark, _Regions(cells, typical_point(sample), first_shard))
-        shard_of = batch_function(lambda *columns: regions.value.shard_of(*map(np.asarray, columns)), "int")
-        shard = F.col("region") if first_shard[-1] == cells.count else shard_of("region", F.xxhash64("key"))
-        self.candidates = located.withColumn("_shard", shard)
-
-    def _measure(self, located: DataFrame, cells: Cells) -> np.ndarray:
-        """Give the regions the bounding boxes of all their candidates, and return their sizes."""
-        complete = "count(nanvl(value, NULL)) = count(*)"
-        items = stack_items(located, "point", ["region"]).groupBy("region", "column_no")
-        boxes = items.agg(
-            F.expr(f"IF({complete}, min(value), NULL) AS low"),
-            F.expr(f"IF({complete}, max(value), NULL) AS high"),
-            F.expr("count(nanvl(value, NULL)) > 0 AS has_item"),
-            F.expr("count(*) AS size"),
-        )
-        boxes = boxes.toArrow().sort_by([("region", "ascending"), ("column_no", "ascending")])
-        low, high, has_item, sizes = (
-            boxes[name].to_numpy().reshape(cells.count, self.width) for name in ("low", "high", "has_item", "size")
-        )
-        cells.measure(low, high, has_item)
-        return sizes[:, 0].copy()
-
-    def _thin_copies(self, located: DataFrame, sizes: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-        crowded = np.flatnonzero(sizes > self.task_rows)
-        if not len(crowded):
-            return located, sizes
-        crowded = F.broadcast(self.spark.createDataFrame(pa.table({"region": crowded})))
-        # The hash comes first so that the sort seldom has to compare whole points.
-        copies = located.join(crowded, "region", "left_semi").selectExpr("*", "xxhash64(point) AS _hash")
-        numbered = copies.selectExpr("*", f"row_number() {over(['_hash', 'point', 'group'], 'key')} AS _copy")
-        thinned = materialize(numbered.where(f"_copy <= {self.max_k}").drop("_hash", "_copy"))
-        for region, size in thinned.groupBy("region").count().collect():
-            sizes[region] = size
-        return located.join(crowded, "region", "left_anti").unionByName(thinned), sizes
+        task_rows = max(max_k, limit(self.spark, "neighbourTaskBytes") // _row_bytes(width))
+        self.regions = Regions(candidates, n_rows, width, max_k, task_rows)
 
     def _search(self, df, k, slack):
-        regions, width, distance = self.regions, self.width, self.distance
-
-        def at_home(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
-            queries = Queries.read(visitors, width)
-            neighbours, radius = Block(candidates, width, distance, k).nearest(queries, k, slack)
-            with np.errstate(all="ignore"):
-                budget = padded(radius / slack, distance.power) * distance.n_averaged(queries.points)
-                others = regions.value.other_shards(queries, budget, distance.power, visitors["_shard"][0].as_py())
-            found = {"_home": neighbours, "_radius": pa.array(radius), "_others": others}
-            return pa.table({name: visitors[name] for name in visitors.column_names if name != "_task"} | found)
-
-        def abroad(visitors: pa.Table, candidates: pa.Table) -> pa.Table:
-            neighbours, _ = Block(candidates, width, distance, k).nearest(Queries.read(visitors, width), k, slack)
-            return pa.table({"_row": visitors["_row"], "_found": neighbours})
-
-        def home_shard(points: pa.Array, hashes: pa.Array) -> pa.Array:
-            return regions.value.home_shard(to_matrix(points, width), hashes.to_numpy())
-
-        asked = df.withColumn("_shard", batch_function(home_shard, "int")("features", F.xxhash64("features")))
-        asked = materialize(asked.withColumn("_row", F.monotonically_increasing_id()))
-        added = T.StructType.fromDDL(f"_home {self.neighbours_type}, _radius double, _others array<int>")
-        first = materialize(self._visit(asked, at_home, T.StructType([*asked.schema, *added])))
-
-        trips = first.select("_row", *_query_columns(first), F.explode("_others").alias("_shard"))
-        order = f"rint(found.distance * 1e{TIE_DECIMALS}D), found.key"
-        closest = (
-            self._visit(trips, abroad, f"_row bigint, _found {self.neighbours_type}")
-            .selectExpr("_row", "explode(_found) AS found")
-            .selectExpr("*", f"row_number() {over(['_row'], order)} AS place")
-            .where(f"place <= {k}")
-            .groupBy("_row")
-            .agg(F.collect_list("found").alias("_abroad"))
-        )
-        keyed = f"transform(concat(_home, coalesce(_abroad, array())), found -> struct({order}, found AS found))"
-        merged = f"slice(sort_array({keyed}), 1, {k}).found"
-        return first.join(closest, "_row", "left").selectExpr("*", f"{merged} AS neighbours")
-
-    def _visit(self, visitors: DataFrame, search: Callable, schema: T.StructType | str) -> DataFrame:
-        """Bring the visitors of each ``_shard`` together with its candidates, in tasks of bounded size."""
-        loads = sorted(visitors.groupBy("_shard").count().collect())
-        even_share = math.ceil(sum(load for _, load in loads) / cores(self.spark))
-        per_task = min(self.task_rows, max(FEWEST_QUERIES_PER_TASK, even_share))
-        plan, n_tasks = [], 0
-        for shard, load in loads:
-            plan.append((shard, n_tasks, math.ceil(load / per_task)))
-            n_tasks += plan[-1][-1]
-        tasks = local_table(self.spark, plan, "shard int, _first int, _count int")
-
-        def dealt(rows, task, spread_by):
-            planned = join_lookup(rows, tasks, {"shard": "_shard"}, 64 * len(plan), spread_by)
-            assigned = planned.selectExpr(*map(sql.quote, rows.columns), f"{task} AS _task")
-            return assigned.repartitionById(partitions_for(self.spark, n_tasks), "_task").groupBy("_task")
-
-        queries = dealt(visitors, "int(_first + pmod(xxhash64(_row), _count))", "_row")
-        candidates = dealt(self.candidates, "explode(sequence(_first, _first + _count - 1))", "key")
-        return queries.cogroup(candidates).applyInArrow(search, schema)
+        regions, first_cut = self.regions, self.regions.first_cut
+        searcher = _Searcher(self.width, self.distance, k, slack, regions.centre)
+
+        def own_region(points: pa.Array) -> pa.Array:
+            return pa.array(searcher.own_cells(pa.table({"features": points}), first_cut.value)[1])
+
+        placed = {"_region": batch_function(own_region, "bigint")("features"), "_row": F.monotonically_increasing_id()}
+        asked = regions.descend(materialize(df.withColumns(placed)), searcher.own_cells)
+        schema = T.StructType([*asked.schema, *T.StructType.fromDDL(f"neighbours {self.neighbours_type}")])
+        pending = regions.visit(asked, regions.candidates, searcher.at_home, schema).withColumnRenamed("_region", "_home")
+
+        finished, n_visited, wave = [], 0, FIRST_WAVE
+        while True:
+            # One region more than the wave takes is listed, which tells whether a query needs another wave.
+            pending = materialize(self._with_next_regions(pending, searcher, n_visited, wave + 1))
+            needs_more = F.size("_next") > wave
+            improved = self._after_wave(pending, searcher, wave)
+            if pending.where(needs_more).isEmpty():
+                return union_all([*finished, improved])
+            improved = materialize(improved)
+            finished.append(materialize(improved.where(~needs_more)))
+            pending, n_visited, wave = improved.where(needs_more), n_visited + wave, min(4 * wave, LARGEST_WAVE)
+
+    def _with_next_regions(self, pending: DataFrame, searcher: _Searcher, skipped: int, most: int) -> DataFrame:
+        first_cut = self.regions.first_cut
+
+        def next_regions(queries: pa.StructArray) -> pa.ListArray:
+            rows, cells = searcher.cells_in_reach(pa.Table.from_struct_array(queries), first_cut.value, skipped, most)
+            return to_lists(cells, np.bincount(rows, minlength=len(queries)))
+
+        radius = f"coalesce(get(neighbours, {searcher.k - 1}).distance, double('inf'))"
+        tightened = sql.with_expressions(pending, {"_radius": radius})
+        listed = batch_function(next_regions, "array<bigint>")(F.struct(*_query_columns(tightened)))
+        return tightened.withColumn("_next", listed)
+
+    def _after_wave(self, pending: DataFrame, searcher: _Searcher, wave: int) -> DataFrame:
+        regions, destinations = self.regions, F.explode(F.slice("_next", 1, wave)).alias("_region")
+        trips = pending.select("_row", "_home", *_query_columns(pending), destinations)
+        trips = regions.descend(trips, searcher.cells_in_reach).where("_region != _home").drop("_home")
+        found = regions.visit(trips, regions.candidates, searcher.abroad, f"_row long, neighbours {self.neighbours_type}")
+        found = found.groupBy("_row").agg(F.flatten(F.collect_list("neighbours")).alias("_found"))
+        known = pending.join(found, "_row", "left")
+        known = known.withColumn("_known", F.expr("sort_array(neighbours || coalesce(_found, array()))"))
+
+        # A neighbour ranks by how many gaps wider than the tolerance lie before it, and then by its key.
+        after_gaps = f"filter(_known, (one, i) -> one.distance - get(_known, i - 1).distance > {TIE_TOLERANCE}D)"
+        rank = "size(filter(after_gaps, first -> first.distance <= one.distance))"
+        ranked = f"after_gaps -> transform(_known, one -> struct({rank} AS rank, one.key AS key, one AS one))"
+        best = f"slice(sort_array(transform(array(slice({after_gaps}, 1, {searcher.k})), {ranked})[0]), 1, {searcher.k})"
+        return sql.with_expressions(known, {"neighbours": f"{best}.one"}).drop("_found", "_known")
 
 
 def one_row_per_neighbour(found: DataFrame, *keep: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.neighbours import block, search
+from riskloom.neighbours import block, regions, search
 from riskloom.neighbours.classifier import NeighbourClassifier
 from riskloom.neighbours.distances import Euclidean, SharedFeatures, distance_named
 from riskloom.neighbours.imputation import NeighbourImputer
@@ -72,18 +72,46 @@ def test_both_plans_find_the_true_neighbours(spark, plan, power):
     assert keys_and_distances(found) == [brute_force.nearest(query, points, keys, 5, power) for query in queries]
 
 
-def test_regions_that_outgrow_their_sample_are_dealt_into_shards(spark, limits, monkeypatch):
+def test_regions_that_outgrow_their_sample_are_cut_again(spark, limits, monkeypatch):
     limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
-    monkeypatch.setattr(search, "SAMPLE_BYTES", 1_200)
+    monkeypatch.setattr(regions, "SAMPLE_BYTES", 2_400)
     random = np.random.default_rng(0)
     points, queries = awkward_points(random, 2000), awkward_points(random, 200)
     index = neighbour_index(points_table(spark, points), Euclidean(), 5)
-    shards = index.candidates.groupBy("_shard", "region").count().toPandas()
-    assert len(shards) > shards.region.nunique() and shards["count"].max() < 1.5 * index.task_rows
+    sizes = index.regions.candidates.groupBy("_region").count().toPandas()["count"]
+    assert len(sizes) > index.regions.first_cut.value.count and sizes.max() <= index.regions.task_rows
     found = column(index.search(points_table(spark, queries)), "neighbours")
     assert keys_and_distances(found) == [brute_force.nearest(query, points, np.arange(2000), 5) for query in queries]
 
 
+def test_dense_vectors_are_searched_in_waves_of_bounded_size(spark, limits, monkeypatch):
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=100_000)
+    monkeypatch.setattr(search, "FIRST_WAVE", 2)
+    monkeypatch.setattr(search, "LARGEST_WAVE", 4)
+    waves, visit = [], regions.Regions.visit
+
+    def note_and_visit(self, visitors, *rest):
+        waves.append(visitors.toPandas())
+        return visit(self, visitors, *rest)
+
+    monkeypatch.setattr(regions.Regions, "visit", note_and_visit)
+    random = np.random.default_rng(0)
+    points, queries = random.normal(size=(640, 32)), random.normal(size=(50, 32))
+    index = neighbour_index(points_table(spark, points), Euclidean(), 5)
+    found = column(index.search(points_table(spark, queries)), "neighbours")
+    assert keys_and_distances(found) == [brute_force.nearest(query, points, np.arange(640), 5) for query in queries]
+    assert len(waves) > 3 and max(map(len, waves)) <= 4 * len(queries)
+    assert waves[1]["_radius"].mean() > waves[2]["_radius"].mean() > waves[3]["_radius"].mean()
+
+
+def test_distances_within_the_tolerance_tie_wherever_they_would_round(spark, plan):
+    # The second row lies across a border from the first and third.
+    near = [-0.5 - 6e-13, 0.5 + 4e-13, -0.5 - 25e-13]
+    points = np.concatenate([near, np.linspace(1, 2, 100), np.linspace(-1, -2, 100)])[:, None]
+    index = neighbour_index(points_table(spark, points, id=[1, 2, 0, *range(3, 203)]), Euclidean(), 3)
+    assert index.search(points_table(spark, np.zeros((1, 1)))).selectExpr("neighbours.key").first()[0] == [1, 2, 0]
+
+
 def test_too_few_candidates_or_no_queries(spark, plan):
     few = points_table(spark, np.array([[3.0], [1.0]]))
     index = neighbour_index(few, Euclidean(), 5)
