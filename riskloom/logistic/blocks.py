@@ -16,15 +16,11 @@ from riskloom.workspace import cached
 
 BLOCK_BYTES = 32 << 20
 FEWEST_BLOCK_ROWS = 1_024
-# Larger random shards take more steps per epoch and so need fewer epochs. Their number follows from the table's
-# size alone, so that the result doesn't depend on the cluster.
-FEWEST_SHARD_ROWS = 16_384
-SHARDS_BEFORE_GROWING = 8
 PARTITION_BYTES = 128 << 20
 # No task, and no collect, adds up more partial sums than this.
 FAN_IN = 64
 
-_BLOCK_SCHEMA = "number int, signed binary, positive binary, fold binary"
+_BLOCK_SCHEMA = "signed binary, positive binary, fold binary, shard binary"
 _SUM_SCHEMA = "request int, total binary"
 
 
@@ -35,10 +31,10 @@ class Block:
     ``signed @ weights`` is therefore the log-odds of each row's own class.
     """
 
-    number: int
     signed: np.ndarray
     positive: np.ndarray
     fold: np.ndarray
+    shard: np.ndarray
 
 
 # An optimiser is a generator: it yields a function of a block, and is sent that function's sum over all blocks.
@@ -88,53 +84,49 @@ class Blocks:
 
 
 @contextmanager
-def training_blocks(rows: DataFrame, n_rows: int, width: int, random_shards: bool) -> Iterator[Blocks]:
-    """Pack and cache rows of ``key``, ``features``, ``label`` and ``fold``.
+def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | None) -> Iterator[Blocks]:
+    """Pack rows of ``key``, ``features``, ``label`` and ``fold`` once, into a cache that spills to disk.
 
-    A large table is packed where it lies. It is dealt out by the hash of the key only if ``random_shards`` asks
-    for blocks that are repeatable random samples, or if it is so small that its partitions would leave cores idle.
+    A large table is packed where it lies. It is dealt out by the hash of the key only if there are to be ``n_shards``,
+    or if it is so small that its partitions would leave cores idle. Blocks hold whole shards, and change no result.
     """
     spark = rows.sparkSession
 
     def pack_group(members: pa.Table) -> pa.Table:
-        return pa.table(_pack(members.sort_by("key"), members["number"][0].as_py(), width))
+        return pa.table(_pack(members.sort_by([("shard", "ascending"), ("key", "ascending")]), width))
 
     def pack_batches(batches):
-        return (_pack(batch, 0, width) for batch in batches)
+        return (_pack(batch, width) for batch in batches)
 
     row_bytes = 8 * (width + 2)
     n_partitions = math.ceil(n_rows * row_bytes / PARTITION_BYTES)
-    if random_shards or n_partitions < cores(spark):
-        most_rows = BLOCK_BYTES // row_bytes
-        if random_shards:
-            shard_rows = min(most_rows, max(FEWEST_SHARD_ROWS, math.ceil(n_rows / SHARDS_BEFORE_GROWING)))
-            n_blocks = math.ceil(n_rows / shard_rows)
-        else:
-            n_blocks = task_count(spark, n_rows, FEWEST_BLOCK_ROWS, most_rows)
+    if n_shards or n_partitions < cores(spark):
+        n_blocks = min(n_shards or math.inf, task_count(spark, n_rows, FEWEST_BLOCK_ROWS, BLOCK_BYTES // row_bytes))
         n_partitions = min(n_blocks, max(n_partitions, cores(spark)))
-        dealt = rows.withColumn("number", F.expr(f"int(pmod(xxhash64(key), {n_blocks}))"))
-        table = dealt.repartitionById(n_partitions, "number").groupBy("number").applyInArrow(pack_group, _BLOCK_SCHEMA)
+        dealt = rows.withColumn("shard", F.expr(f"int(pmod(xxhash64(key), {n_shards or n_blocks}))"))
+        dealt = dealt.withColumn("block", F.col("shard") % n_blocks).repartitionById(n_partitions, "block")
+        table = dealt.groupBy("block").applyInArrow(pack_group, _BLOCK_SCHEMA)
     else:
         n_partitions = rows.rdd.getNumPartitions()
-        table = rows.drop("key").mapInArrow(pack_batches, _BLOCK_SCHEMA)
+        table = rows.drop("key").withColumn("shard", F.lit(0)).mapInArrow(pack_batches, _BLOCK_SCHEMA)
     with cached(table):
         yield Blocks(table, n_partitions)
 
 
-def _pack(rows: pa.Table | pa.RecordBatch, number: int, width: int) -> pa.RecordBatch:
+def _pack(rows: pa.Table | pa.RecordBatch, width: int) -> pa.RecordBatch:
     positive = rows["label"].to_numpy() == 1
     signed = np.column_stack([to_matrix(rows["features"], width), np.ones(len(positive))])
     signed[~positive] *= -1
-    arrays = (signed, positive, rows["fold"].to_numpy().astype(np.int32))
-    packed = [pa.array([number], pa.int32()), *(pa.array([array.tobytes()]) for array in arrays)]
-    return pa.record_batch(packed, ["number", "signed", "positive", "fold"])
+    numbers = {name: rows[name].to_numpy().astype(np.int32) for name in ("fold", "shard")}
+    arrays = {"signed": signed, "positive": positive, **numbers}
+    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-    for number, signed, positive, fold in zip(*batch.columns):
+    for signed, positive, *numbers in zip(*batch.columns):
         positive = np.frombuffer(positive.as_buffer(), bool)
         signed = np.frombuffer(signed.as_buffer()).reshape(len(positive), -1)
-        yield Block(number.as_py(), signed, positive, np.frombuffer(fold.as_buffer(), np.int32))
+        yield Block(signed, positive, *(np.frombuffer(column.as_buffer(), np.int32) for column in numbers))
 
 
 def _partials(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:

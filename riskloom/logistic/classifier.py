@@ -1,5 +1,6 @@
 """Logistic regression as an estimator and a model."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
@@ -9,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD
 from riskloom.evaluation.validation import Classifier, FoldModels
 from riskloom.functions import sql
-from riskloom.functions.frames import local_table
+from riskloom.functions.frames import local_table, per_column
 from riskloom.logistic.batch import gradient_descent
-from riskloom.logistic.blocks import Optimiser, training_blocks
+from riskloom.logistic.blocks import Block, Optimiser, training_blocks
 from riskloom.logistic.descent import Descent, Trace
 from riskloom.logistic.newton import newton
 from riskloom.logistic.objective import MAX_MARGIN, Objective
 from riskloom.logistic.stochastic import averaged_epochs
 from riskloom.operators.statistics import ClassTallies, class_tallies
+from riskloom.operators.vectors import CENTRING_TOLERANCE
 from riskloom.stages import Transformer
 
 STOCHASTIC_OPTIMIZERS = ("mini-batch", "sgd", "adam")
@@ -82,18 +84,25 @@ class LogisticRegression(Classifier):
 
 
 def fit_together(
-    estimators: Sequence[LogisticRegression], df: DataFrame, held_out: Sequence[int | None] | None = None
+    estimators: Sequence[LogisticRegression],
+    df: DataFrame,
+    held_out: Sequence[int | None] | None = None,
+    require_centred: bool = False,
 ) -> list["LogisticModel"]:
-    """Fit several models of one label in shared passes. Each leaves out its ``fold`` in ``held_out``, if it has one."""
-    if len({(estimator.label, estimator.key) for estimator in estimators}) != 1:
-        raise ValueError("Models that are fitted together must share their label and key.")
+    """Fit several models of one label in shared passes. Each leaves out its ``fold`` in ``held_out``, if it has one.
+
+    The feature vectors are computed once. The first pass checks them for gaps and, if asked, for a mean of 0.
+    """
+    shard_sizes = {each.descent.shard_rows for each in estimators if each.optimizer in STOCHASTIC_OPTIMIZERS}
+    if len({(estimator.label, estimator.key) for estimator in estimators}) != 1 or len(shard_sizes) > 1:
+        raise ValueError("Models that are fitted together must share their label, key and shard size.")
     rows = df.selectExpr(
         f"{sql.quote(estimators[0].key)} AS key",
         "features",
         f"int({sql.quote(estimators[0].label)}) AS label",
         "-1 AS fold" if held_out is None else "fold",
     )
-    tallies = class_tallies(rows)
+    tallies = class_tallies(rows, read_features=False)
     if not set(tallies.classes) <= {0, 1}:
         raise ValueError(f"The label must be 0 or 1, but takes the values {tallies.classes}.")
     traces = [Trace(np.array(each.initial_weights or [0.0] * (tallies.width + 1), float)) for each in estimators]
@@ -101,12 +110,25 @@ def fit_together(
         raise ValueError(f"Initial weights need {tallies.width} items for the features and one for the bias.")
 
     runs = zip(estimators, [None] * len(estimators) if held_out is None else held_out, traces, strict=True)
-    stochastic = any(estimator.optimizer in STOCHASTIC_OPTIMIZERS for estimator in estimators)
-    with training_blocks(rows, tallies.n_rows, tallies.width, random_shards=stochastic) as blocks:
-        blocks.run([estimator._optimiser(tallies, fold, trace) for estimator, fold, trace in runs])
+    optimisers = [estimator._optimiser(tallies, fold, trace) for estimator, fold, trace in runs]
+    n_shards = math.ceil(tallies.n_rows / shard_sizes.pop()) if shard_sizes else None
+    with training_blocks(rows, tallies.n_rows, tallies.width, n_shards) as blocks:
+        blocks.run([_check_features(require_centred), *optimisers])
     return [LogisticModel.from_trace(estimator, trace) for estimator, trace in zip(estimators, traces)]
 
 
+def _check_features(require_centred: bool) -> Optimiser:
+    *sums, n_rows = yield _feature_sums
+    if faulty := np.flatnonzero(np.isnan(sums)).tolist():
+        raise ValueError(f"The features at positions {faulty} must not be missing; fill the gaps before fitting.")
+    if require_centred and (faulty := np.flatnonzero(np.abs(sums) > CENTRING_TOLERANCE * n_rows).tolist()):
+        raise ValueError(f"The features at positions {faulty} are not centred.")
+
+
+def _feature_sums(block: Block) -> np.ndarray:
+    return np.where(block.positive, 1.0, -1.0) @ block.signed
+
+
 def fit_folds_together(
     estimators: Sequence[LogisticRegression], df: DataFrame, n_folds: int
 ) -> list["LogisticFoldModels"]:
@@ -176,7 +198,7 @@ def probability(log_odds: str) -> str:
 
 @dataclass
 class LogisticFoldModels(FoldModels):
-    """Scoring with all fold models is a single projection."""
+    """Scoring with all fold models is a single projection, which holds one sum of products however many there are."""
 
     models: Sequence[LogisticModel]
 
@@ -188,9 +210,19 @@ class LogisticFoldModels(FoldModels):
         return self.models[fold]
 
     def out_of_fold(self, df):
-        cases = (f"WHEN {fold} THEN {margin(model.weights, model.bias)}" for fold, model in enumerate(self.models))
-        return sql.with_expressions(df, {"score": probability(f"CASE fold {' '.join(cases)} END")})
+        chosen = sql.with_expressions(df, {"_weights": per_column(self._weight_arrays, "fold")})
+        return sql.with_expressions(chosen, {"score": self._score}).drop("_weights")
 
     def ensemble(self, df, key):
-        scores = [probability(margin(model.weights, model.bias)) for model in self.models]
-        return df.selectExpr(sql.quote(key), f"{sql.total(scores)} / {self.n_folds} AS score")
+        total = f"aggregate({sql.array(self._weight_arrays)}, 0D, (total, _weights) -> total + {self._score})"
+        return df.selectExpr(sql.quote(key), f"{total} / {self.n_folds} AS score")
+
+    @property
+    def _weight_arrays(self) -> list[str]:
+        return [sql.constants([*model.weights, model.bias], "double") for model in self.models]
+
+    @property
+    def _score(self) -> str:
+        width = len(self.models[0].weights)
+        products = [f"features[{position}] * _weights[{position}]" for position in range(width)]
+        return probability(f"(_weights[{width}] + {sql.total(products)})")

@@ -15,6 +15,10 @@ class Descent:
 
     Training stops early after ``patience`` losses in a row that are not over ``tolerance`` below the best, and
     returns to the best weights. A patience of None turns that off.
+
+    The stochastic optimisers deal the table into shards of about ``shard_rows`` rows by a hash of the key. In each epoch
+    the shards train side by side and are averaged, so a table of up to that many rows is trained exactly sequentially.
+    Larger shards need fewer epochs, but each must fit in a task's memory.
     """
 
     learning_rate: float = 0.01
@@ -32,12 +36,13 @@ class Descent:
     beta2: float = 0.999
     epsilon: float = 1e-8
     seed: int = 42
+    shard_rows: int = 16_384
 
     def __post_init__(self):
         if self.schedule not in SCHEDULES:
             raise ValueError(f"Unknown schedule {self.schedule!r}; use one of {', '.join(SCHEDULES)}.")
-        if self.max_iterations < 1 or self.batch_size < 1:
-            raise ValueError("The iteration limit and the batch size must be positive.")
+        if min(self.max_iterations, self.batch_size, self.shard_rows) < 1:
+            raise ValueError("The iteration limit, the batch size and the shard size must be positive.")
 
     def rate(self, iteration: int) -> float:
         """The learning rate of a 0-based iteration."""

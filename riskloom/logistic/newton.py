@@ -41,6 +41,7 @@ def newton(objective: Objective, trace: Trace) -> Optimiser:
             rate /= 2
         trace.weights = start + rate * step
         trace.record(loss, rate, n_updates)
+    raise ArithmeticError(f"No minimum was reached in {MAX_STEPS} Newton steps; scale the features or add a penalty.")
 
 
 def _convex(hessian: np.ndarray) -> np.ndarray:

@@ -49,9 +49,12 @@ class Objective:
         slope[..., -1] = 0
         return slope
 
+    def training_rows(self, block: Block) -> slice | np.ndarray:
+        return slice(None) if self.held_out is None else block.fold != self.held_out
+
     def rows(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The block's training rows and their weights."""
-        kept = slice(None) if self.held_out is None else block.fold != self.held_out
+        kept = self.training_rows(block)
         return block.signed[kept], np.where(block.positive[kept], self.class_weights[1], self.class_weights[0])
 
     @staticmethod

@@ -2,7 +2,7 @@
 
 In an epoch every row is used once. Disjoint random shards of the table each step through their own rows from
 the shared weights, and their results are averaged by row count. An epoch is one Spark job, which also takes the
-whole-table loss of the epoch before. A table that makes a single shard is trained exactly sequentially.
+whole-table loss of the epoch before. The shards of one block step in lockstep, as one matrix.
 """
 
 import math
@@ -15,9 +15,6 @@ from riskloom.logistic.blocks import Block, Optimiser
 from riskloom.logistic.descent import Descent, Trace
 from riskloom.logistic.objective import Objective
 
-# A block with more batches than this is cut into shards that step in lockstep, as one matrix.
-MAX_STEPS_PER_EPOCH = 1024
-
 
 @dataclass
 class _State:
@@ -54,15 +51,14 @@ def _train_block(
         return np.zeros(2 + 3 * len(start.weights))
     loss = objective.losses(objective.own_probability(signed @ start.weights)) @ row_weights
 
-    random = np.random.default_rng([descent.seed, epoch, block.number])
-    batches = shuffled_batches(len(signed), descent.batch_size, random)
+    batches = shuffled_batches(block.shard[objective.training_rows(block)], descent, epoch)
     sizes = np.count_nonzero(batches >= 0, axis=2)
     shares = np.where(batches >= 0, row_weights[batches], 0.0) / np.maximum(sizes, 1)[:, :, None]
     per_shard = (batches.shape[1], 1)
     weights, velocity, squares = (np.tile(part, per_shard) for part in (start.weights, start.velocity, start.squares))
     rate = descent.rate(epoch)
     for step, (batch, share, size) in enumerate(zip(batches, shares, sizes), start=1):
-        # Only the last step can lack rows for some shards, and those are the last shards.
+        # The largest shards come first, so those that have run out of rows are the last.
         live = slice(np.count_nonzero(size))
         rows = signed[batch[live]]
         slopes = objective.slopes(objective.own_probability((rows @ weights[live, :, None])[:, :, 0])) * share[live]
@@ -82,9 +78,11 @@ def _train_block(
     return np.concatenate([[loss, n_steps], n_rows @ weights, n_rows @ velocity, n_rows @ squares])
 
 
-def shuffled_batches(n_rows: int, batch_size: int, random: np.random.Generator) -> np.ndarray:
-    """Shuffled row numbers by step, shard and place in the batch; -1 fills the last step."""
-    batch_size = min(batch_size, n_rows)
-    n_shards = math.ceil(n_rows / (batch_size * MAX_STEPS_PER_EPOCH))
-    shuffled = np.concatenate([random.permutation(n_rows), np.full(-n_rows % (n_shards * batch_size), -1)])
-    return shuffled.reshape(-1, n_shards, batch_size)
+def shuffled_batches(shards: np.ndarray, descent: Descent, epoch: int) -> np.ndarray:
+    """For rows sorted by shard, their shuffled numbers by step, shard and place in the batch; -1 fills the last steps."""
+    numbers, firsts, sizes = np.unique(shards, return_index=True, return_counts=True)
+    batch_size = min(descent.batch_size, sizes.max())
+    shuffled = np.full((len(sizes), math.ceil(sizes.max() / batch_size) * batch_size), -1)
+    for rows, at in zip(shuffled, np.argsort(-sizes, kind="stable")):
+        rows[: sizes[at]] = firsts[at] + np.random.default_rng([descent.seed, epoch, numbers[at]]).permutation(sizes[at])
+    return shuffled.reshape(len(sizes), -1, batch_size).transpose(1, 0, 2).copy()

@@ -9,8 +9,7 @@ from riskloom.evaluation.metrics import DEFAULT_THRESHOLD, Evaluation, best_thre
 from riskloom.evaluation.scores import ScoreDistribution, flag_counts
 from riskloom.functions.frames import tagged
 from riskloom.logistic.classifier import LogisticFoldModels, LogisticRegression, fit_together
-from riskloom.operators.splits import with_split
-from riskloom.operators.vectors import require_complete_and_centred
+from riskloom.operators.splits import fold_number, with_split
 from riskloom.plans import settings
 from riskloom.plans.preparation import base_recipe, extended_recipe, prepare
 from riskloom.plans.reports import input_sizes
@@ -20,13 +19,17 @@ from riskloom.workspace import concurrently, materialize
 
 
 def train_and_submit(
-    train: DataFrame, test: DataFrame, output: Output, estimator: LogisticRegression = settings.MAIN_MODEL
+    train: DataFrame,
+    test: DataFrame,
+    output: Output,
+    estimator: LogisticRegression = settings.MAIN_MODEL,
+    n_donors: int = settings.MAIN_JOB_DONORS,
 ) -> DataFrame:
     """The main job: tune the decision threshold on a hold-out, refit on all rows, and score the new ones.
 
     Returns the held-out rows, scored by the model that didn't see them, and the new rows, scored by the refit.
     """
-    prepared = prepare(base_recipe(train, settings.MAIN_JOB_DONORS), train, test)
+    prepared = prepare(base_recipe(train, n_donors), train, test)
     rows = with_split(prepared.train, settings.HOLDOUT_SHARE, stratify=LABEL)
     rows = rows.withColumn("fold", F.expr("int(split_name = 'holdout')"))
     trial, refit = fit_together([estimator] * 2, rows, held_out=[1, None])
@@ -66,20 +69,25 @@ def train_and_submit(
 
 
 def cross_validate_and_submit(
-    train: DataFrame, test: DataFrame, output: Output, estimator: LogisticRegression = settings.FINAL_MODEL
+    train: DataFrame,
+    test: DataFrame,
+    output: Output,
+    estimator: LogisticRegression = settings.FINAL_MODEL,
+    n_donors: int | None = None,
 ) -> DataFrame:
     """The final job: cross-validate on the extended features with a threshold per fold, refit, and score new rows.
 
     Returns the training rows with their out-of-fold score and their fold's threshold, and the new rows.
+    Numbers are filled with their mean, or from ``n_donors`` neighbours.
     """
-    prepared = prepare(extended_recipe(train), train, test)
-    rows, _ = concurrently(
+    prepared, fold = concurrently(
         output.spark,
-        lambda: settings.with_validation_folds(prepared.train),
-        lambda: require_complete_and_centred(prepared.train),
+        lambda: prepare(extended_recipe(train, n_donors), train, test),
+        lambda: fold_number(train, settings.N_FOLDS, LABEL, settings.FOLD_SEED, KEY),
     )
+    rows = prepared.train.withColumn("fold", F.expr(fold))
     held_out = [*range(settings.N_FOLDS), None]
-    *fold_models, refit = fit_together([estimator] * len(held_out), rows, held_out)
+    *fold_models, refit = fit_together([estimator] * len(held_out), rows, held_out, require_centred=True)
     fold_scores, test_scores = concurrently(
         output.spark,
         lambda: materialize(LogisticFoldModels(fold_models).out_of_fold(rows).select(KEY, "fold", LABEL, "score")),

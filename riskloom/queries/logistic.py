@@ -90,8 +90,8 @@ def logreg_minibatch(spark: SparkSession, data_dir: str, output: str | None = No
 
 def logreg_sgd(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The weights of the best epoch of descent with one row per step."""
-    terms = _terms(spark, data_dir, LogisticRegression(LABEL, "sgd"), Output(spark, output))
-    return terms.toDF("term", "weight", "loss", "n_epochs")
+    estimator = LogisticRegression(LABEL, "sgd", descent=settings.SINGLE_ROW_DESCENT)
+    return _terms(spark, data_dir, estimator, Output(spark, output)).toDF("term", "weight", "loss", "n_epochs")
 
 
 def logreg_adam(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,11 +126,13 @@ def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says at which score to flag transactions, and how well that works on rows the model never saw.
 
-    The scaling is fitted inside the split too, so nothing about the hold-out reaches the model.
+    The scaling is fitted inside the split too, so nothing about the hold-out reaches the model. The threshold is tuned on
+    the hold-out, though, so the measures that depend on it are a little optimistic and are named ``tuned_``.
     """
     fitted, held_out = split(read_train(spark, data_dir), settings.HOLDOUT_SHARE, stratify=LABEL)
     model = Chain([StandardVectorizer(NUMERIC), settings.MAIN_MODEL]).fit(fitted)
-    return Evaluation(model.transform(held_out), LABEL).at_best_threshold()
+    measured = Evaluation(model.transform(held_out), LABEL).at_best_threshold()
+    return measured.withColumnsRenamed({name: f"tuned_{name}" for name in (*OUTCOMES, *METRICS) if name != "roc_auc"})
 
 
 def logreg_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

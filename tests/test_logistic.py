@@ -5,8 +5,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression as MLlibLogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from riskloom.logistic import blocks
-from riskloom.logistic.classifier import LogisticRegression, fit_together
+from riskloom.logistic import blocks, newton
+from riskloom.logistic.classifier import LogisticFoldModels, LogisticModel, LogisticRegression, fit_together
 from riskloom.logistic.descent import SCHEDULES, Descent
 from riskloom.logistic.objective import Objective
 from riskloom.logistic.stochastic import shuffled_batches
@@ -14,7 +14,7 @@ from riskloom.queries import logistic
 from riskloom.schema import NUMERIC
 from riskloom.stages import ChainModel
 from tests import brute_force
-from tests.frames import by_id, points_table, read, written_csv
+from tests.frames import by_id, column, points_table, read, written_csv
 
 MAIN = {"strength": 0.0006, "l1_ratio": 0.5, "balanced": True}
 
@@ -144,10 +144,53 @@ def test_large_tables_are_packed_in_place_and_summed_through_a_tree(toy, monkeyp
     np.testing.assert_allclose(vector(model), vector(expected), atol=1e-10)
 
 
-@pytest.mark.parametrize(("n_rows", "batch_size"), [(1, 32), (100, 32), (5000, 1), (2049, 2)])
-def test_an_epoch_uses_every_row_once(n_rows, batch_size):
-    batches = shuffled_batches(n_rows, batch_size, np.random.default_rng(0))
-    assert sorted(batches[batches >= 0]) == list(range(n_rows))
+@pytest.mark.parametrize(("sizes", "batch_size"), [([1], 32), ([100], 32), ([900, 1100, 3], 1), ([1024, 1025], 2)])
+def test_an_epoch_uses_every_row_once(sizes, batch_size):
+    shards = np.repeat(np.arange(len(sizes)), sizes)
+    batches = shuffled_batches(shards, Descent(batch_size=batch_size), epoch=0)
+    assert sorted(batches[batches >= 0]) == list(range(sum(sizes)))
+    assert all(len(set(shards[rows[rows >= 0]])) == 1 for rows in batches.transpose(1, 0, 2))
+
+
+@pytest.mark.parametrize(("optimizer", "batch_size"), [("sgd", 1), ("mini-batch", 32)])
+def test_one_shard_is_the_sequential_loop(spark, optimizer, batch_size):
+    random = np.random.default_rng(0)
+    x = random.normal(size=(1500, 3))
+    y = (random.random(1500) < brute_force.probabilities(np.array([1, -0.5, 0, -1.5]), x)).astype(int)
+    descent, weights = Descent(max_iterations=3, patience=None, shard_rows=1500), np.zeros(4)
+    for epoch in range(3):
+        order = np.random.default_rng([descent.seed, epoch, 0]).permutation(1500)
+        for rows in np.split(order, range(batch_size, 1500, batch_size)):
+            weights -= descent.learning_rate * brute_force.gradient(weights, x[rows], y[rows])
+    model = LogisticRegression("y", optimizer, descent=descent).fit(points_table(spark, x, y=y))
+    np.testing.assert_allclose(vector(model), weights, atol=1e-12)
+
+
+def test_newton_does_not_stop_short_silently(toy, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="No minimum"):
+        LogisticRegression("y").fit(toy[2])
+
+
+def test_the_first_pass_checks_the_features(spark):
+    with pytest.raises(ValueError, match=r"positions \[1\] must not be missing"):
+        LogisticRegression("y").fit(points_table(spark, np.array([[1.0, 1.0], [-1.0, np.nan]]), y=[0, 1]))
+    with pytest.raises(ValueError, match=r"positions \[1\] are not centred"):
+        df = points_table(spark, np.array([[1.0, 1.0], [-1.0, 0.0]]), y=[0, 1])
+        fit_together([LogisticRegression("y")], df, require_centred=True)
+
+
+def test_wide_fold_models_compile(spark):
+    random, folds = np.random.default_rng(0), np.arange(20) % 5
+    x, weights = random.normal(size=(20, 178)), random.normal(0, 0.1, (5, 179))
+    models = LogisticFoldModels([LogisticModel(LogisticRegression("y"), own[:-1], own[-1]) for own in weights.tolist()])
+    df, scores = points_table(spark, x, fold=folds).repartition(2), [brute_force.probabilities(own, x) for own in weights]
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert column(models.out_of_fold(df), "score") == pytest.approx(np.choose(folds, scores))
+        assert column(models.ensemble(df, "id"), "score") == pytest.approx(np.mean(scores, axis=0))
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
 
 
 def test_epochs_with_one_batch_are_full_table_steps(toy):
@@ -170,11 +213,12 @@ def test_epochs_with_one_batch_are_full_table_steps(toy):
 
 def test_averaged_shards_converge_and_do_not_depend_on_the_layout(toy, monkeypatch):
     x, y, df = toy
-    monkeypatch.setattr(blocks, "FEWEST_SHARD_ROWS", 100)
-    estimator = LogisticRegression("y", "sgd", descent=Descent(learning_rate=0.05, max_iterations=8))
+    estimator = LogisticRegression("y", "sgd", descent=Descent(learning_rate=0.05, max_iterations=8, shard_rows=100))
     model = estimator.fit(df)
     assert model.objective <= 1.03 * brute_force.objective(brute_force.minimiser(x, y), x, y)
     assert estimator.fit(df.orderBy(df.id.desc()).repartition(3)).weights == model.weights
+    monkeypatch.setattr(blocks, "FEWEST_BLOCK_ROWS", 130)
+    np.testing.assert_allclose(estimator.fit(df).weights, model.weights, atol=1e-12)
 
 
 def test_bad_settings_and_labels_are_refused(spark):
