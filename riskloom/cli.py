@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD
 from riskloom.logistic.classifier import OPTIMIZERS
+from riskloom.logistic.descent import SCHEDULES
+from riskloom.operators.cleaning import feature_columns
+from riskloom.operators.scaling import MinMaxScaler, StandardScaler
 from riskloom.plans import comparison_jobs, logistic_jobs, neighbour_jobs, preparation, settings, table_jobs, tree_jobs
 from riskloom.schema import LABELLED_TRANSACTIONS, SCORE_LOG, TRANSACTIONS
 from riskloom.session import build_session
@@ -20,6 +23,7 @@ from riskloom.streaming import monitors
 from riskloom.streaming.sinks import read_arrivals
 
 RECIPES = {"plain": preparation.plain_recipe, "base": preparation.base_recipe, "extended": preparation.extended_recipe}
+SCALERS = {"standard": StandardScaler, "minmax": MinMaxScaler}
 
 # A command's options are the parameters of its function. They are required unless they have a default there.
 OPTIONS = {
@@ -28,14 +32,54 @@ OPTIONS = {
     "output": {"help": "the folder to write to; nothing in it is overwritten"},
     "deliveries": {"help": "a folder of headed CSV files, which may differ in layout"},
     "recipe": {"help": "which features to make", "choices": RECIPES},
-    "optimizer": {"help": "how to train the logistic model", "choices": OPTIMIZERS},
-    "trained": {"help": "the output folder of a job that trained a model"},
+    "donors": {"help": "fill each missing number from this many similar rows", "type": int},
+    "k": {"help": "the numbers of neighbours to choose from", "type": int, "nargs": "+"},
+    "scaler": {"help": "how to scale the numbers", "choices": SCALERS},
+    "scaled": {"help": "a table in scaled units"},
+    "trained": {"help": "the output folder of the job that fitted the model or scaler"},
     "state": {"help": "a Parquet table of preparation state, one row per feature"},
     "models": {"help": "a Parquet table of logistic models, one row each"},
     "threshold": {"help": "the score from which a transaction is flagged", "type": float},
     "arrivals": {"help": "the folder in which Parquet files arrive"},
     "interval": {"help": "keep looking for files this often, e.g. '1 minute', instead of stopping when caught up"},
 }
+# A command with a parameter **logistic, **tree or **neighbours also takes these settings. Each replaces the field of
+# that name in the job's tuned model.
+MODEL_OPTIONS = {
+    "logistic": {
+        "optimizer": {"help": "how to train", "choices": OPTIMIZERS},
+        "regularization": {"help": "the strength of the penalty", "type": float},
+        "l1_ratio": {"help": "the share of the penalty that is L1", "type": float},
+        "balanced": {"help": "give both classes the same weight", "action": argparse.BooleanOptionalAction},
+        "focal_gamma": {"help": "the exponent of the focal loss; 0 is the cross-entropy", "type": float},
+        "learning_rate": {"help": "the step size of the descending optimizers", "type": float},
+        "schedule": {"help": "how the step size changes", "choices": SCHEDULES},
+        "momentum": {"help": "the share of a step that carries over", "type": float},
+        "max_iterations": {"help": "the most steps or epochs", "type": int},
+        "patience": {"help": "stop after this many of them without progress", "type": int},
+        "batch_size": {"help": "the rows per step", "type": int},
+        "shard_rows": {"help": "the rows that train in sequence before averaging", "type": int},
+    },
+    "tree": {
+        "criterion": {"help": "the impurity to lower", "choices": ("gini", "entropy")},
+        "max_depth": {"help": "the most steps from the root", "type": int},
+        "min_rows": {"help": "the smallest node that is split", "type": int},
+        "max_values": {"help": "thin a node's distinct values to this many", "type": int},
+        "ccp_alpha": {"help": "the price of a leaf in pruning", "type": float},
+    },
+    "neighbours": {
+        "metric": {"help": "the distance", "choices": ("euclidean", "manhattan", "minkowski")},
+        "p": {"help": "the power of the Minkowski distance", "type": float},
+        "slack": {"help": "accept neighbours up to this many times too far", "type": float},
+    },
+}
+
+
+def _adjusted(tuned, changes: dict):
+    """A copy of an estimator with the named fields replaced, be they its own or those of one of its parts."""
+    values = {field.name: getattr(tuned, field.name) for field in fields(tuned)}
+    parts = {name: _adjusted(value, changes) for name, value in values.items() if is_dataclass(value)}
+    return replace(tuned, **parts, **{name: value for name, value in changes.items() if name in values})
 
 
 def _job_inputs(spark: SparkSession, train: str, test: str | None, output: str) -> tuple:
@@ -59,37 +103,51 @@ def profile(spark, train, output):
     table_jobs.profile(read_transactions(spark, train), Output(spark, output))
 
 
-def prepare(spark, train, test, output, recipe="base"):
+def prepare(spark, train, test, output, recipe="base", donors=None):
     """Write both tables as feature vectors, with the fitted preparation."""
     labelled, new, out = _job_inputs(spark, train, test, output)
-    preparation.prepare_and_write(RECIPES[recipe](labelled), labelled, new, out)
+    filling = {} if donors is None else {"k": donors}
+    preparation.prepare_and_write(RECIPES[recipe](labelled, **filling), labelled, new, out)
+
+
+def scale(spark, train, output, scaler="standard"):
+    """Write a table with its numbers scaled, and the scaler."""
+    rows = read_transactions(spark, train)
+    numeric, _ = feature_columns(rows, preparation.NOT_FEATURES)
+    table_jobs.scale(SCALERS[scaler](numeric).fit(rows), rows, Output(spark, output))
+
+
+def unscale(spark, trained, scaled, output):
+    """Map a table back to its original units with a saved scaler."""
+    Output(spark, output).table("unscaled", table_jobs.unscale(trained, read_transactions(spark, scaled)))
 
 
-def train_logistic(spark, train, test, output, optimizer="newton"):
+def train_logistic(spark, train, test, output, donors=settings.MAIN_JOB_DONORS, **logistic):
     """Train the main logistic model, tune its threshold on a hold-out, refit and score."""
-    estimator = replace(settings.MAIN_MODEL, optimizer=optimizer)
-    logistic_jobs.train_and_submit(*_job_inputs(spark, train, test, output), estimator)
+    estimator = _adjusted(settings.MAIN_MODEL, logistic)
+    logistic_jobs.train_and_submit(*_job_inputs(spark, train, test, output), estimator, donors)
 
 
-def cross_validate_logistic(spark, train, test, output, optimizer="newton"):
+def cross_validate_logistic(spark, train, test, output, donors=None, **logistic):
     """Cross-validate the final logistic model on the extended features, refit and score."""
-    estimator = replace(settings.FINAL_MODEL, optimizer=optimizer)
-    logistic_jobs.cross_validate_and_submit(*_job_inputs(spark, train, test, output), estimator)
+    estimator = _adjusted(settings.FINAL_MODEL, logistic)
+    logistic_jobs.cross_validate_and_submit(*_job_inputs(spark, train, test, output), estimator, donors)
 
 
-def validate_tree(spark, train, output, test=None):
-    """Grow a tree of depth 10 on four fifths of the rows, measure it on the rest and label."""
-    tree_jobs.holdout_and_submit(*_job_inputs(spark, train, test, output))
+def validate_tree(spark, train, output, test=None, **tree):
+    """Grow a tree, by default of depth 10, on four fifths of the rows, measure it on the rest and label."""
+    tree_jobs.holdout_and_submit(*_job_inputs(spark, train, test, output), _adjusted(settings.HOLDOUT_TREE, tree))
 
 
-def train_tree(spark, train, test, output):
-    """Grow a tree of depth 15 on all rows and label."""
-    tree_jobs.train_and_submit(*_job_inputs(spark, train, test, output))
+def train_tree(spark, train, test, output, **tree):
+    """Grow a tree, by default of depth 15, on all rows and label."""
+    tree_jobs.train_and_submit(*_job_inputs(spark, train, test, output), _adjusted(settings.DEEP_TREE, tree))
 
 
-def tune_neighbours(spark, train, test, output):
+def tune_neighbours(spark, train, test, output, k=settings.NEIGHBOUR_COUNTS, **neighbours):
     """Choose the number of neighbours on a hold-out and label by weighted votes."""
-    neighbour_jobs.tune_and_submit(*_job_inputs(spark, train, test, output))
+    estimator = _adjusted(settings.WEIGHTED_NEIGHBOURS, neighbours)
+    neighbour_jobs.tune_and_submit(*_job_inputs(spark, train, test, output), k, estimator)
 
 
 def compare(spark, train, test, output):
@@ -131,6 +189,8 @@ COMMANDS: Sequence[Callable] = (
     ingest,
     profile,
     prepare,
+    scale,
+    unscale,
     train_logistic,
     cross_validate_logistic,
     validate_tree,
@@ -154,6 +214,10 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
+            if parameter.kind is parameter.VAR_KEYWORD:
+                for setting, details in MODEL_OPTIONS[name].items():
+                    options.add_argument(f"--{setting.replace('_', '-')}", **details, default=argparse.SUPPRESS)
+                continue
             presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
             options.add_argument(f"--{name}", **OPTIONS[name], **presence)
     return parser

@@ -1,6 +1,7 @@
 """The job that labels new transactions by the votes of their nearest labelled ones."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,10 @@ from riskloom.workspace import concurrently, materialize
 
 
 def weighted_votes(
-    train: DataFrame, test: DataFrame | None = None, counts: Sequence[int] = settings.NEIGHBOUR_COUNTS
+    train: DataFrame,
+    test: DataFrame | None = None,
+    counts: Sequence[int] = settings.NEIGHBOUR_COUNTS,
+    estimator: NeighbourClassifier = settings.WEIGHTED_NEIGHBOURS,
 ) -> DataFrame:
     """The ``prediction`` at every ``k`` for a random hold-out and for the new rows, from all the other rows.
 
@@ -26,7 +30,7 @@ def weighted_votes(
     prepared = prepare(unit_range_recipe(train), train, test)
     candidates, held_out = split(prepared.train, settings.HOLDOUT_SHARE)
     queries = tagged({"holdout": held_out} if test is None else {"holdout": held_out, "test": prepared.test})
-    found = NeighbourClassifier(LABEL, max(counts)).fit(candidates).with_neighbours(queries)
+    found = replace(estimator, k=max(counts)).fit(candidates).with_neighbours(queries)
     votes = sql.array(
         f"struct({k} AS k, {winning_label(f'slice(neighbours, 1, {k})', weighted=True)} AS prediction)" for k in counts
     )
@@ -40,10 +44,14 @@ def rank_neighbour_counts(votes: DataFrame) -> DataFrame:
 
 
 def tune_and_submit(
-    train: DataFrame, test: DataFrame, output: Output, counts: Sequence[int] = settings.NEIGHBOUR_COUNTS
+    train: DataFrame,
+    test: DataFrame,
+    output: Output,
+    counts: Sequence[int] = settings.NEIGHBOUR_COUNTS,
+    estimator: NeighbourClassifier = settings.WEIGHTED_NEIGHBOURS,
 ) -> DataFrame:
     """Choose k on the hold-out and label the new rows with it. Returns both sets' labels at that k."""
-    votes = materialize(weighted_votes(train, test, counts))
+    votes = materialize(weighted_votes(train, test, counts, estimator))
     ranking = materialize(rank_neighbour_counts(votes))
     best = ranking.where("k_rank = 1").first()
     chosen = votes.where(f"k = {best.k if best else min(counts)}").drop(LABEL)

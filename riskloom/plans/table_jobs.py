@@ -1,4 +1,4 @@
-"""The jobs that take in, describe and score tables without training anything."""
+"""The jobs that take in, describe, rescale and score tables without training anything."""
 
 from functools import partial
 from urllib.parse import quote
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD
 from riskloom.functions.frames import union_all
+from riskloom.operators.scaling import ScalerModel
 from riskloom.plans.reports import gaps_by_source
 from riskloom.profiling.distributions import Profile
 from riskloom.profiling.tables import class_balance, overview
@@ -64,6 +65,17 @@ def profile(transactions: DataFrame, output: Output) -> DataFrame:
     return columns
 
 
+def scale(scaler: ScalerModel, rows: DataFrame, output: Output) -> DataFrame:
+    """Write the rows in scaled units as ``scaled``, and the ``scaler`` that can map them back."""
+    output.model("scaler", scaler)
+    return output.table("scaled", scaler.transform(rows))
+
+
+def unscale(job_folder: str, scaled: DataFrame) -> DataFrame:
+    """A table in scaled units, mapped back to the original ones by the scaler that ``scale`` saved."""
+    return ScalerModel.load(f"{job_folder}/scaler").inverse_transform(scaled)
+
+
 def score_with_linear_models(
     saved: SavedLinearModels, transactions: DataFrame, output: Output, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import cleaning
 from riskloom.operators.imputation import Imputer, require_complete
 from riskloom.operators.scaling import Binner, MinMaxScaler, ScalerModel, StandardScaler, Winsorizer
+from riskloom.plans import table_jobs
 from riskloom.queries._tables import WITH_TABLES, each, quantile, read_train, read_train_and_both
 from riskloom.schema import CATEGORICAL, FEATURES, IDENTIFIERS, KEY, LABEL, NUMERIC
 from riskloom.sources.outputs import Output
@@ -114,19 +115,20 @@ UNIT_RANGE_SQL = _fitted_sql(
 
 
 def standard_unscale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardised numbers mapped back to their original units, as a report on model inputs needs them."""
+    """A stored table of standardised numbers, mapped back to their original units by the saved scaler."""
     return _there_and_back(StandardScaler(NUMERIC), spark, data_dir)
 
 
 def minmax_unscale(spark: SparkSession, data_dir: str, low: float = -1.0, high: float = 1.0) -> DataFrame:
-    """Numbers that were scaled to ``[low, high]`` mapped back to their original units."""
+    """A stored table of numbers scaled to ``[low, high]``, mapped back to their original units by the saved scaler."""
     return _there_and_back(MinMaxScaler(NUMERIC, low, high), spark, data_dir)
 
 
 def _there_and_back(scaler: StandardScaler | MinMaxScaler, spark: SparkSession, data_dir: str) -> DataFrame:
     train, both = read_train_and_both(spark, data_dir)
-    model = scaler.fit(train)
-    return model.inverse_transform(model.transform(both)).select("source", KEY, *NUMERIC)
+    output = Output(spark)
+    stored = table_jobs.scale(scaler.fit(train), both.select("source", KEY, *NUMERIC), output)
+    return table_jobs.unscale(output.folder, stored)
 
 
 ORIGINAL_UNITS_SQL = _fitted_sql("count({c}) AS {c}_count", "IF({c}_count > 0, {c}, NULL)")
