@@ -6,18 +6,21 @@ import pytest
 
 from riskloom import cli
 from riskloom.logistic.classifier import LogisticModel
+from riskloom.neighbours import classifier
+from riskloom.operators.splits import with_folds
 from riskloom.plans import preparation, settings, tree_jobs
 from riskloom.queries import jobs, neighbours, saved_models
 from riskloom.schema import CATEGORICAL, NUMERIC
 from riskloom.sources.outputs import Output
 from riskloom.sources.tables import read_table
-from tests import brute_force
+from riskloom.stages import ChainModel
+from riskloom.trees.classifier import TreeModel
+from riskloom.trees.rules import GrowthRules
+from riskloom.workspace import new_folder
+from tests import brute_force, plain_features
 from tests.comparison import assert_same_rows
 from tests.frames import by_id, read, written_csv
-
-
-def mode_filled(train: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-    return rows[list(CATEGORICAL)].fillna(train[list(CATEGORICAL)].mode().iloc[0])
+from tests.plain_features import mode_filled
 
 
 def indicators(train: pd.DataFrame, rows: pd.DataFrame, skip: int = 0) -> pd.DataFrame:
@@ -82,6 +85,26 @@ def test_engineered_features_are_finite_and_standardised(spark, awkward_dir, tmp
     assert set(known.std(axis=0).round(9)) == {0, 1}
 
 
+@pytest.mark.parametrize("recipe", ["base", "extended"])
+def test_engineered_features_match_pandas_value_by_value(spark, small_dir, tmp_path, recipe):
+    train, test = read(small_dir, "txn_train"), read(small_dir, "txn_test")
+    if recipe == "base":
+        found, numbers = jobs.prepare_base_features(spark, small_dir, str(tmp_path)), plain_features.base(train, test)
+    else:
+        folds = by_id(with_folds(read_table(spark, small_dir, "txn_train"), 5, "is_fraud", seed=42)).fold
+        numbers = plain_features.extended(train, test, folds)
+        found = jobs.prepare_extended_features(spark, small_dir, str(tmp_path))
+    known, new = (
+        part.astype(float).fillna(0).join(indicators(train, mode_filled(train, rows))).sort_index(axis=1)
+        for part, rows in zip(numbers, (train, test))
+    )
+    known, new = (rows.clip(known.quantile(0.01), known.quantile(0.99), axis=1) for rows in (known, new))
+    assert list(written_csv(tmp_path / "reports/feature_state").feature) == list(known.columns)
+    for source, rows in {"train": known, "test": new}.items():
+        expected = (rows - known.mean()) / known.std(ddof=0).where(known.nunique() > 1, 1)
+        np.testing.assert_allclose(np.stack(by_id(found, source).features), expected, rtol=0, atol=1e-9)
+
+
 def test_the_main_job(spark, medium_dir, baseline, tmp_path):
     found = by_id(jobs.logreg_train_and_submit(spark, medium_dir, str(tmp_path)))
     held_out, new = by_id(found, "holdout"), by_id(found, "test")
@@ -144,6 +167,15 @@ def test_the_deep_tree_job_labels_each_leaf_by_its_majority(spark, awkward_dir,
     assert written_csv(tmp_path / "reports/test_flagged").n_flagged[0] == by_id(found, "test").prediction.sum()
 
 
+def test_the_deep_tree_is_that_of_brute_force_on_the_standardised_features(spark, awkward_dir):
+    vectors, found = (by_id(job(spark, awkward_dir)) for job in (jobs.prepare_plain_features, jobs.tree_train_and_submit))
+    points, labels = np.stack(by_id(vectors, "train").features), read(awkward_dir, "txn_train").is_fraud.to_numpy()
+    nodes = brute_force.tree_nodes(points, labels, GrowthRules("gini", 15, 50, 100), merge_twins=True)
+    for source in ("train", "test"):
+        expected = [brute_force.leaf_path(nodes, point) for point in by_id(vectors, source).features]
+        assert list(by_id(found, source).leaf_path) == expected
+
+
 def test_the_neighbour_job_matches_brute_force(spark, small_dir, tmp_path):
     train, test = read(small_dir, "txn_train"), read(small_dir, "txn_test")
     found = by_id(jobs.knn_tune_and_submit(spark, small_dir, str(tmp_path)))
@@ -183,6 +215,74 @@ def test_loaded_models_score_as_before(spark, awkward_dir):
     assert found.score.between(0, 1).all() and (found.score == found.loaded_score).all()
 
 
+def test_saved_models_score_like_brute_force(spark, small_dir, tmp_path):
+    train, test = read(small_dir, "txn_train"), read(small_dir, "txn_test")
+    found = saved_models.model_roundtrip(spark, small_dir, str(tmp_path)).toPandas()
+    scores, labels = found.pivot(index="id", columns="model_name", values="loaded_score"), train.is_fraud.to_numpy()
+    # A new value may lie on a threshold, so the tree is compared on the very same bits.
+    vectorizer = ChainModel.load(str(tmp_path / "models/tree")).stages[0]
+    tables = (read_table(spark, small_dir, name) for name in ("txn_train", "txn_test"))
+    known, new = (np.stack(by_id(vectorizer.transform(rows)).features) for rows in tables)
+    np.testing.assert_allclose(new, brute_force.standardised(train, test), atol=1e-9)
+
+    assert list(scores.tree) == pytest.approx(brute_force.tree_scores(known, labels, GrowthRules("gini", 5, 200), new))
+    assert 1 < scores.tree.nunique() <= 32
+    weights = brute_force.minimiser(known, labels, 0.0006, 0.5, balanced=True)
+    np.testing.assert_allclose(scores.logreg, brute_force.probabilities(weights, new), atol=2e-3)
+    voters = (np.array(brute_force.nearest(point, known, np.arange(len(known)), 5)).T for point in new)
+    shares = [np.average(labels[rows.astype(int)], weights=1 / (distances + 1e-8)) for rows, distances in voters]
+    assert list(scores.knn) == pytest.approx(shares)
+
+
+@pytest.fixture
+def narrow_inputs(small_dir, tmp_path) -> list[str]:
+    """The options for a job on a few columns."""
+    train = read(small_dir, "txn_train")[["id", "ip_risk_score", "transaction_amount", "gender", "is_fraud"]]
+    train.to_parquet(tmp_path / "train.parquet")
+    train.drop(columns="is_fraud")[:50].to_parquet(tmp_path / "test.parquet")
+    return [f"--train={tmp_path}/train.parquet", f"--test={tmp_path}/test.parquet", f"--output={tmp_path}/out"]
+
+
+@pytest.mark.parametrize("command", ["train-logistic", "cross-validate-logistic"])
+def test_logistic_settings_and_donors_reach_the_saved_model(spark, narrow_inputs, tmp_path, command):
+    options = "--optimizer=sgd --learning-rate=0.02 --regularization=0.1 --max-iterations=2 --shard-rows=300 --donors=3"
+    cli.main([command, *narrow_inputs, *options.split()])
+    model = LogisticModel.load(str(tmp_path / "out/model"))
+    assert (model.rates, model.settings.regularization, model.settings.descent.shard_rows) == ([0.02, 0.02], 0.1, 300)
+    assert ChainModel.load(str(tmp_path / "out/preparation")).stages[0].stages[0].k == 3
+
+
+def test_tree_settings_reach_the_saved_model(spark, narrow_inputs, tmp_path):
+    cli.main(["validate-tree", *narrow_inputs, "--max-depth=2", "--min-rows=10", "--criterion=entropy"])
+    assert TreeModel.load(str(tmp_path / "out/model")).settings.rules == GrowthRules("entropy", 2, 10, 100)
+    assert written_csv(tmp_path / "out/reports/tree_size").depth[0] <= 2
+
+
+def test_neighbour_settings_reach_the_search(spark, narrow_inputs, tmp_path, monkeypatch):
+    searched, index = [], classifier.neighbour_index
+
+    def note_and_index(rows, distance, max_k, *rest, **named):
+        searched.append((distance.power, max_k))
+        return index(rows, distance, max_k, *rest, **named)
+
+    monkeypatch.setattr(classifier, "neighbour_index", note_and_index)
+    cli.main(["tune-neighbours", *narrow_inputs, "--k", "2", "4", "--metric=manhattan"])
+    assert searched == [(1, 4)] and sorted(written_csv(tmp_path / "out/reports/neighbour_counts").k) == [2, 4]
+
+
+def test_a_stored_table_is_unscaled_with_the_saved_scaler(spark, narrow_inputs, tmp_path):
+    cli.main(["scale", narrow_inputs[0], "--scaler=minmax", f"--output={tmp_path}/there"])
+    cli.main(["unscale", f"--trained={tmp_path}/there", f"--scaled={tmp_path}/there/scaled", f"--output={tmp_path}/back"])
+    assert list(pd.read_parquet(tmp_path / "there/scaled").transaction_amount.agg(["min", "max"])) == [0, 1]
+    pd.testing.assert_frame_equal(by_id(pd.read_parquet(tmp_path / "back/unscaled")), read(tmp_path, "train"))
+
+
+def test_default_outputs_are_kept_apart_from_scratch_data(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert Output(spark).folder.startswith(f"{shared}/outputs/")
+    assert new_folder(spark, "table").startswith(f"{shared}/scratch/")
+
+
 def test_the_tree_job_runs_on_csv_with_other_columns_and_no_test_input(spark, small_dir, tmp_path):
     train = read(small_dir, "txn_train")[["id", "ip_risk_score", "age", "is_fraud"]]
     train.rename(columns={"id": "ID", "age": "years"}).to_csv(tmp_path / "train.csv", index=False)
