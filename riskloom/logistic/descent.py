@@ -16,8 +16,8 @@ class Descent:
     Training stops early after ``patience`` losses in a row that are not over ``tolerance`` below the best, and
     returns to the best weights. A patience of None turns that off.
 
-    The stochastic optimisers deal the table into shards of about ``shard_rows`` rows by a hash of the key. In each epoch
-    the shards train side by side and are averaged, so a table of up to that many rows is trained exactly sequentially.
+    The stochastic optimisers deal the table into shards of about ``shard_rows`` rows by a hash of the key. In each
+    epoch the shards train side by side and are averaged, so a table of up to that many rows is trained sequentially.
     Larger shards need fewer epochs, but each must fit in a task's memory.
     """
 

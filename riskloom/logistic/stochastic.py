@@ -79,10 +79,11 @@ def _train_block(
 
 
 def shuffled_batches(shards: np.ndarray, descent: Descent, epoch: int) -> np.ndarray:
-    """For rows sorted by shard, their shuffled numbers by step, shard and place in the batch; -1 fills the last steps."""
+    """For rows sorted by shard, their shuffled numbers by step, shard and place in the batch; -1 pads them."""
     numbers, firsts, sizes = np.unique(shards, return_index=True, return_counts=True)
     batch_size = min(descent.batch_size, sizes.max())
     shuffled = np.full((len(sizes), math.ceil(sizes.max() / batch_size) * batch_size), -1)
     for rows, at in zip(shuffled, np.argsort(-sizes, kind="stable")):
-        rows[: sizes[at]] = firsts[at] + np.random.default_rng([descent.seed, epoch, numbers[at]]).permutation(sizes[at])
+        random = np.random.default_rng([descent.seed, epoch, numbers[at]])
+        rows[: sizes[at]] = firsts[at] + random.permutation(sizes[at])
     return shuffled.reshape(len(sizes), -1, batch_size).transpose(1, 0, 2).copy()

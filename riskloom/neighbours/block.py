@@ -13,7 +13,7 @@ QUERY_COLUMNS = ("features", "_barred_group", "_needs", "_radius")
 CELL_SIZE = 1024
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 4096
-# A distance ties with the next smaller one if it exceeds that by at most this much. Among ties the lower key comes first.
+# A distance ties with the next smaller one if it exceeds that by at most this much. Then the lower key comes first.
 TIE_TOLERANCE = 1e-12
 
 
@@ -171,7 +171,7 @@ class _Search:
 
 
 def _ranking(rows: np.ndarray, distances: np.ndarray, tie_break: np.ndarray) -> np.ndarray:
-    """The order by row, then by distance up to ties. Unlike ``np.lexsort`` it is fast on input that is mostly in order."""
+    """The order by row, then by distance up to ties. Unlike ``np.lexsort`` it is fast on nearly ordered input."""
 
     def paired(major, minor):
         # Complex numbers sort by their real and then their imaginary part.

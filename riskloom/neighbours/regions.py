@@ -76,7 +76,7 @@ class Regions:
     def visit(
         self, visitors: DataFrame, hosts: DataFrame, meet: Callable, schema: T.StructType | str, key: str = "_row"
     ) -> DataFrame:
-        """Call ``meet`` with the visitors and the hosts of each ``_region``. Too many visitors are shared out by ``key``."""
+        """Call ``meet`` with the visitors and hosts of each ``_region``. A crowd is shared out by its ``key``."""
         loads = materialize(visitors.groupBy("_region").count())
         n_regions, n_visitors = loads.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         per_task = min(self.task_rows, max(FEWEST_ROWS_PER_TASK, math.ceil(n_visitors / cores(self.spark))))
@@ -93,7 +93,7 @@ class Regions:
         return guests.cogroup(copies).applyInArrow(lambda some, own: meet(some.drop_columns("_task"), own), schema)
 
     def _through(self, rows: DataFrame, cuts: DataFrame, route: Route, key: str) -> DataFrame:
-        """The rows in the cells of their region's cut. A cell is named by a hash of its ``_parent`` and its ``_cell``."""
+        """The rows in the cells of their region's cut, each named by a hash of its ``_parent`` and ``_cell``."""
 
         def send_on(visitors: pa.Table, cut: pa.Table) -> pa.Table:
             chosen, cells = route(visitors, Cells.from_bytes(cut["cells"][0].as_py()))
@@ -104,7 +104,7 @@ class Regions:
         return moved.withColumns({"_parent": F.col("_region"), "_region": F.xxhash64("_region", "_cell")})
 
     def _cut_again(self, crowded: DataFrame, n_crowded: int, settled: list[DataFrame]) -> DataFrame:
-        """The rows of the crowded regions in their new ones. Those of a region of one point are added to ``settled``."""
+        """The rows of the crowded regions in their new ones. Those that cannot be divided go to ``settled``."""
         width, task_rows = self.width, self.task_rows
 
         def draw(sample: pa.Table) -> pa.Table:
@@ -119,7 +119,8 @@ class Regions:
             return pa.table({"_region": cut["_region"], "cells": [cells.to_bytes()], "is_whole": [cells.count == 1]})
 
         share = f"least(1, {SAMPLED_PER_REGION / task_rows}D, {SAMPLE_BYTES / (8 * width)}D / count) AS share"
-        sample = crowded.selectExpr("*", share).where("shiftrightunsigned(xxhash64(key, _region), 11) < share * 9.1e15")
+        uniform = F.shiftrightunsigned(F.xxhash64("key", "_region"), 11) / 2.0**53
+        sample = crowded.selectExpr("*", share).where(uniform < F.col("share"))
         cuts = materialize(sample.groupBy("_region").applyInArrow(draw, "_region long, cells binary"))
         located = materialize(self._through(crowded.drop("count"), cuts, locate, "key"))
         pairs = _boxes(located, ["_parent", "_cell"]).groupBy("_parent").cogroup(cuts.groupBy("_region"))

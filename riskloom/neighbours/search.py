@@ -163,7 +163,8 @@ class _Searcher:
 
     def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         block = Block(candidates, self.width, self.distance, self.k)
-        return queries.append_column("neighbours", block.nearest(Queries.read(queries, self.width), self.k, self.slack)[0])
+        neighbours, _ = block.nearest(Queries.read(queries, self.width), self.k, self.slack)
+        return queries.append_column("neighbours", neighbours)
 
     def abroad(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = self.at_home(queries, candidates).select(["_row", "neighbours"])
@@ -188,9 +189,9 @@ class RegionIndex(NeighbourIndex):
         placed = {"_region": batch_function(own_region, "bigint")("features"), "_row": F.monotonically_increasing_id()}
         asked = regions.descend(materialize(df.withColumns(placed)), searcher.own_cells)
         schema = T.StructType([*asked.schema, *T.StructType.fromDDL(f"neighbours {self.neighbours_type}")])
-        pending = regions.visit(asked, regions.candidates, searcher.at_home, schema).withColumnRenamed("_region", "_home")
+        pending = regions.visit(asked, regions.candidates, searcher.at_home, schema)
 
-        finished, n_visited, wave = [], 0, FIRST_WAVE
+        pending, finished, n_visited, wave = pending.withColumnRenamed("_region", "_home"), [], 0, FIRST_WAVE
         while True:
             # One region more than the wave takes is listed, which tells whether a query needs another wave.
             pending = materialize(self._with_next_regions(pending, searcher, n_visited, wave + 1))
@@ -218,17 +219,20 @@ class RegionIndex(NeighbourIndex):
         regions, destinations = self.regions, F.explode(F.slice("_next", 1, wave)).alias("_region")
         trips = pending.select("_row", "_home", *_query_columns(pending), destinations)
         trips = regions.descend(trips, searcher.cells_in_reach).where("_region != _home").drop("_home")
-        found = regions.visit(trips, regions.candidates, searcher.abroad, f"_row long, neighbours {self.neighbours_type}")
-        found = found.groupBy("_row").agg(F.flatten(F.collect_list("neighbours")).alias("_found"))
-        known = pending.join(found, "_row", "left")
+        schema = f"_row long, neighbours {self.neighbours_type}"
+        found = regions.visit(trips, regions.candidates, searcher.abroad, schema).groupBy("_row")
+        known = pending.join(found.agg(F.flatten(F.collect_list("neighbours")).alias("_found")), "_row", "left")
         known = known.withColumn("_known", F.expr("sort_array(neighbours || coalesce(_found, array()))"))
+        return sql.with_expressions(known, {"neighbours": _best_of("_known", searcher.k)}).drop("_found", "_known")
 
-        # A neighbour ranks by how many gaps wider than the tolerance lie before it, and then by its key.
-        after_gaps = f"filter(_known, (one, i) -> one.distance - get(_known, i - 1).distance > {TIE_TOLERANCE}D)"
-        rank = "size(filter(after_gaps, first -> first.distance <= one.distance))"
-        ranked = f"after_gaps -> transform(_known, one -> struct({rank} AS rank, one.key AS key, one AS one))"
-        best = f"slice(sort_array(transform(array(slice({after_gaps}, 1, {searcher.k})), {ranked})[0]), 1, {searcher.k})"
-        return sql.with_expressions(known, {"neighbours": f"{best}.one"}).drop("_found", "_known")
+
+def _best_of(by_distance: str, k: int) -> str:
+    """The k best of a sorted array. A neighbour ranks by the gaps wider than the tolerance before it, then by key."""
+    gap = f"one.distance - get({by_distance}, i - 1).distance"
+    after_gaps = f"slice(filter({by_distance}, (one, i) -> {gap} > {sql.double(TIE_TOLERANCE)}), 1, {k})"
+    rank = "size(filter(after_gaps, first -> first.distance <= one.distance))"
+    ranked = f"transform({by_distance}, one -> struct({rank} AS rank, one.key AS key, one AS one))"
+    return f"slice(sort_array(transform(array({after_gaps}), after_gaps -> {ranked})[0]), 1, {k}).one"
 
 
 def one_row_per_neighbour(found: DataFrame, *keep: str) -> DataFrame:

@@ -75,8 +75,9 @@ class NamedVectors:
         """The same rows with exactly these items in this order. An item that they lacked is 0."""
         position = {name: number for number, name in enumerate(self.names)}
         places = sql.constants([position.get(name, -1) for name in names], "int")
+        picked = f"transform({places}, at -> IF(at < 0, 0, old[at]))"
         # The outer lambda has the old array computed once, and not for each of the new items.
-        items = f"transform(array({sql.quote(self.column)}), old -> transform({places}, at -> IF(at < 0, 0, old[at])))[0]"
+        items = f"transform(array({sql.quote(self.column)}), old -> {picked})[0]"
         return NamedVectors(sql.with_expressions(self.rows, {self.column: items}), list(names), self.column)
 
 

@@ -226,7 +226,9 @@ def _indicator_quantile(ones: int, n_rows: int, share: float) -> float:
     return float(min(max(past_zeros, 0), 1))
 
 
-def require_complete_and_centred(df: DataFrame, column: str = "features", tolerance: float = CENTRING_TOLERANCE) -> None:
+def require_complete_and_centred(
+    df: DataFrame, column: str = "features", tolerance: float = CENTRING_TOLERANCE
+) -> None:
     """Raise unless every item of the training vectors is always present and has mean 0."""
     means = stack_items(df, column).groupBy("column_no").agg(F.expr("avg(coalesce(value, double('NaN'))) AS mean"))
     # Spark ranks NaN above every number, so this also finds the items with gaps.

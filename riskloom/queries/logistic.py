@@ -126,8 +126,8 @@ def logreg_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says at which score to flag transactions, and how well that works on rows the model never saw.
 
-    The scaling is fitted inside the split too, so nothing about the hold-out reaches the model. The threshold is tuned on
-    the hold-out, though, so the measures that depend on it are a little optimistic and are named ``tuned_``.
+    The scaling is fitted inside the split too, so nothing about the hold-out reaches the model. The threshold is tuned
+    on the hold-out, though, so the measures that depend on it are a little optimistic and are named ``tuned_``.
     """
     fitted, held_out = split(read_train(spark, data_dir), settings.HOLDOUT_SHARE, stratify=LABEL)
     model = Chain([StandardVectorizer(NUMERIC), settings.MAIN_MODEL]).fit(fitted)

@@ -69,7 +69,7 @@ def store(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for the length of a block. Partitions that don't fit in memory spill, and lost ones are recomputed."""
+    """Cache ``df`` for the length of a block. What doesn't fit in memory spills, and what is lost is recomputed."""
     df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield df

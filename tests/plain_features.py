@@ -86,7 +86,12 @@ def _further(known: pd.DataFrame, rows: pd.DataFrame) -> dict:
     scores = ((rows - known.mean()) / known.std())[list(WATCHED_COLUMNS)]
     burst = rows.transactions_last_1h / (rows.transactions_last_24h / 24 + 0.1)
     deviation = amount / (rows.avg_transaction_amount + 1).replace(0, np.nan)
-    flags = {"has_failed_logins": rows.failed_login_attempts > 0, "is_tx_burst": burst > 3, "is_unusual_amount": deviation > 3}
+    flags = {
+        "has_failed_logins": rows.failed_login_attempts > 0,
+        "is_tx_burst": burst > 3,
+        "is_unusual_amount": deviation > 3,
+        "is_night_time": made["is_night_time"],
+    }
     most_shared = rows[["shared_ip_users", "shared_device_users"]].max(axis=1)
     return made | {
         **scores.add_suffix("_zscore"),
@@ -95,7 +100,7 @@ def _further(known: pd.DataFrame, rows: pd.DataFrame) -> dict:
         "tx_burst_ratio": burst,
         "amount_deviation_ratio": deviation,
         **flags,
-        "risk_flag_count": sum([rows.is_new_country, rows.has_chargeback_history, made["is_night_time"], *flags.values()]),
+        "risk_flag_count": sum([rows.is_new_country, rows.has_chargeback_history, *flags.values()]),
         "weighted_risk_impact": made["combined_risk"] * amount / known.transaction_amount.max(),
         "max_shared_users": most_shared,
         "is_shared_resource": most_shared > 1,

@@ -168,7 +168,8 @@ def test_the_deep_tree_job_labels_each_leaf_by_its_majority(spark, awkward_dir,
 
 
 def test_the_deep_tree_is_that_of_brute_force_on_the_standardised_features(spark, awkward_dir):
-    vectors, found = (by_id(job(spark, awkward_dir)) for job in (jobs.prepare_plain_features, jobs.tree_train_and_submit))
+    vectors = by_id(jobs.prepare_plain_features(spark, awkward_dir))
+    found = by_id(jobs.tree_train_and_submit(spark, awkward_dir))
     points, labels = np.stack(by_id(vectors, "train").features), read(awkward_dir, "txn_train").is_fraud.to_numpy()
     nodes = brute_force.tree_nodes(points, labels, GrowthRules("gini", 15, 50, 100), merge_twins=True)
     for source in ("train", "test"):
@@ -271,9 +272,10 @@ def test_neighbour_settings_reach_the_search(spark, narrow_inputs, tmp_path, mon
 
 
 def test_a_stored_table_is_unscaled_with_the_saved_scaler(spark, narrow_inputs, tmp_path):
-    cli.main(["scale", narrow_inputs[0], "--scaler=minmax", f"--output={tmp_path}/there"])
-    cli.main(["unscale", f"--trained={tmp_path}/there", f"--scaled={tmp_path}/there/scaled", f"--output={tmp_path}/back"])
-    assert list(pd.read_parquet(tmp_path / "there/scaled").transaction_amount.agg(["min", "max"])) == [0, 1]
+    there = tmp_path / "there"
+    cli.main(["scale", narrow_inputs[0], "--scaler=minmax", f"--output={there}"])
+    cli.main(["unscale", f"--trained={there}", f"--scaled={there}/scaled", f"--output={tmp_path}/back"])
+    assert list(pd.read_parquet(there / "scaled").transaction_amount.agg(["min", "max"])) == [0, 1]
     pd.testing.assert_frame_equal(by_id(pd.read_parquet(tmp_path / "back/unscaled")), read(tmp_path, "train"))
 
 

@@ -184,7 +184,8 @@ def test_wide_fold_models_compile(spark):
     random, folds = np.random.default_rng(0), np.arange(20) % 5
     x, weights = random.normal(size=(20, 178)), random.normal(0, 0.1, (5, 179))
     models = LogisticFoldModels([LogisticModel(LogisticRegression("y"), own[:-1], own[-1]) for own in weights.tolist()])
-    df, scores = points_table(spark, x, fold=folds).repartition(2), [brute_force.probabilities(own, x) for own in weights]
+    df = points_table(spark, x, fold=folds).repartition(2)
+    scores = [brute_force.probabilities(own, x) for own in weights]
     spark.conf.set("spark.sql.codegen.fallback", "false")
     try:
         assert column(models.out_of_fold(df), "score") == pytest.approx(np.choose(folds, scores))

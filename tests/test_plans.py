@@ -84,7 +84,8 @@ def test_large_rank_lookups_take_as_many_shuffles_for_six_columns_as_for_two(spa
 def test_twenty_thousand_levels_compile(spark, small_dir, tmp_path):
     train, test = read(small_dir, "txn_train"), read(small_dir, "txn_test")[:3]
     train = train.sample(20_000, replace=True, random_state=0).assign(id=range(20_000))
-    train.assign(country=[f"c{number:05}" for number in train.id]).to_parquet(tmp_path / "txn_train.parquet", index=False)
+    train["country"] = [f"c{number:05}" for number in train.id]
+    train.to_parquet(tmp_path / "txn_train.parquet", index=False)
     test.assign(id=range(3), country=["c19999", "unseen", None]).to_parquet(tmp_path / "txn_test.parquet")
     spark.conf.set("spark.sql.codegen.fallback", "false")
     try:
