@@ -1,9 +1,13 @@
 """From raw documents to token ids: filter, deduplicate, mask personal data, mix, and encode.
 
 Each stage takes the session, all that the stage before it kept, and the folder of the source tables. All but the last
-return the columns that they were given. Every result is written as Parquet, so a lost executor repeats one stage at most.
+return the columns that they were given. Every result is written as Parquet, so a lost executor costs part of one stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,8 @@ from riskloom.llm.quality import QualityRules
 from riskloom.llm.queries import BYTE_VOCABULARY, MIXED_TOKEN_SHARE
 from riskloom.llm.simhash import drop_near_duplicates
 from riskloom.llm.tokenizing import vocabulary_file
+from riskloom.session import build_session
+from riskloom.sources.outputs import Output
 from riskloom.sources.tables import read_table, spread
 from riskloom.workspace import store
 
@@ -73,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder that gets one table per stage; nothing in it is overwritten")
+    options, spark = parser.parse_args(), build_session("corpus-pipeline")
+    docs, output = read_table(spark, options.tables, "documents"), Output(spark, options.output)
+    for name, stage in STAGES:
+        docs = output.table(name, stage(spark, docs, options.tables))
+
+
+if __name__ == "__main__":
+    main()
