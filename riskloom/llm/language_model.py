@@ -1,8 +1,8 @@
 """Scoring texts by a log-bilinear language model, and by add-one unigram counts as the base to compare it with.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. The network predicts a symbol:
-each frequent token is its own, and a rarer word shares one with words that end alike. Within a symbol, tokens divide
-its probability by their add-one counts, so the model is normalised over a vocabulary of any size.
+Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end. The network predicts a
+symbol: each frequent token is its own, and a rarer word shares one with words that end alike. Within a symbol, tokens
+divide its probability by their add-one counts, so the model is normalised over a vocabulary of any size.
 
 Counts and training both cover every token. Each task trains on its own documents, and Spark averages the tasks' weights
 a few times on the way. The counts stay a table: only the commonest are broadcast, and the others are joined.
@@ -166,7 +166,7 @@ def _count_tokens(n_classes: int, batches) -> Iterator[pa.RecordBatch]:
 
 
 def _commonest(counts: DataFrame, n_tokens: int) -> pa.Table:
-    """The commonest short tokens in order, ties going to the smaller. Rare ones are filtered out before any is sorted."""
+    """The commonest short tokens in order, ties going to the smaller. Rare ones are left out before sorting."""
     short = counts.where(F.octet_length("token") <= LONGEST_BROADCAST_TOKEN)
     grades = short.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*").alias("size"))
     least, n_above = 0, 0
@@ -189,7 +189,9 @@ def _trained(network: _Network, texts: DataFrame, part: int) -> LogBilinear:
 def _train_on_batches(shared: Broadcast, part: int, batches) -> Iterator[pa.RecordBatch]:
     network, settings = shared.value, shared.value.settings
     shares, seed = network.masses / network.masses.sum(), [settings.seed, part, TaskContext.get().partitionId()]
-    trainer = ContrastiveTrainer(network.model, shares, settings.n_noise, settings.batch_size, settings.learning_rate, seed)
+    trainer = ContrastiveTrainer(
+        network.model, shares, settings.n_noise, settings.batch_size, settings.learning_rate, seed
+    )
     for batch in batches:
         for rows in text_slices(batch["text"]):
             trainer.learn(*network.examples(*_tokenised(batch["text"][rows])))

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice of one license. Templates of one ``wording`` differ in a word or two, and only the closest is reported."""
+    """A notice of one license. Templates of one ``wording`` differ in a word or two; the closest is reported."""
 
     license: str
     wording: str
@@ -60,7 +60,9 @@ TEMPLATES = (
     Template(
         "MPL-2.0", "mpl header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
-    Template("Unlicense", "unlicense header", "This is free and unencumbered software released into the public domain."),
+    Template(
+        "Unlicense", "unlicense header", "This is free and unencumbered software released into the public domain."
+    ),
     Template("CC0-1.0", "commons zero line", "CC0 1.0 Universal"),
     *(
         Template(f"{name}-{float(version)}", wording, notice.format(title=_GNU_TITLES[name], version=version))

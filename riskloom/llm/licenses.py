@@ -122,4 +122,5 @@ def _shingle_at(start: Column) -> list[Column]:
 
 
 def _shingles() -> Column:
-    return F.transform(window_starts(F.col("words"), SHINGLE_WORDS), lambda start: F.concat_ws(" ", *_shingle_at(start)))
+    starts = window_starts(F.col("words"), SHINGLE_WORDS)
+    return F.transform(starts, lambda start: F.concat_ws(" ", *_shingle_at(start)))

@@ -1,8 +1,8 @@
 """A log-bilinear model of the next symbol (Mnih and Hinton 2007), trained by noise-contrastive estimation.
 
-The vectors of the previous symbols, each through the matrix of its position, add up to a prediction. A symbol's score is
-its target vector times that prediction, plus its bias. Training only tells the true symbol from a few drawn at random
-(Mnih and Teh 2012), but probabilities are always normalised exactly, over all symbols.
+The vectors of the previous symbols, each through the matrix of its position, add up to a prediction. A symbol's score
+is its target vector times that prediction, plus its bias. Training only tells the true symbol from a few drawn at
+random (Mnih and Teh 2012), but probabilities are always normalised exactly, over all symbols.
 """
 
 import numpy as np
@@ -19,7 +19,8 @@ class LogBilinear:
 
     def __init__(self, weights: np.ndarray, n_symbols: int, context_size: int, dimensions: int):
         self.weights, self.sizes = weights, (n_symbols, context_size, dimensions)
-        contexts, positions, targets = np.split(weights, np.cumsum([n_symbols + 1, context_size * dimensions]) * dimensions)
+        ends = np.cumsum([n_symbols + 1, context_size * dimensions]) * dimensions
+        contexts, positions, targets = np.split(weights, ends)
         self.contexts, self.positions = contexts.reshape(-1, dimensions), positions.reshape(-1, dimensions)
         self.targets = targets.reshape(n_symbols, dimensions + 1)
 

@@ -1,8 +1,8 @@
 """Sampling a corpus so that its tokens meet target shares by source, language and topic at the same time.
 
-Spark sums the tokens of every combination of levels. Iterative proportional fitting (Deming and Stephan 1940) then finds
-one factor per level such that keeping each document with the product of its levels' factors, or 1 if that is more,
-gives every marginal its target. Sampling is a projection and a filter, so a hot source costs nothing extra.
+Spark sums the tokens of every combination of levels. Iterative proportional fitting (Deming and Stephan 1940) then
+finds one factor per level such that keeping each document with the product of its levels' factors, or 1 if that is
+more, gives every marginal its target. Sampling is a projection and a filter, so a hot source costs nothing extra.
 """
 
 from collections.abc import Mapping, Sequence
@@ -128,7 +128,7 @@ def rake(
 
 
 def _target_tokens(available: np.ndarray, fixed: np.ndarray, budget: float, exponent: float) -> np.ndarray:
-    """Fill the NaNs of ``fixed``. A level that is too small for its share gives all it has, and the others make it up."""
+    """Fill the NaNs of ``fixed``. A level too small for its share gives all it has, and the others make it up."""
     target = np.where(np.isnan(fixed) & (available == 0), 0, fixed)
     while (is_open := np.isnan(target)).any():
         weights = is_open * available**exponent

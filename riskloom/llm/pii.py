@@ -60,7 +60,9 @@ class PersonalDataFinder:
     tagger: Tagger
 
     @classmethod
-    def fit(cls, examples: Iterable[tuple[str, Sequence[Span]]], training: Training = Training()) -> "PersonalDataFinder":
+    def fit(
+        cls, examples: Iterable[tuple[str, Sequence[Span]]], training: Training = Training()
+    ) -> "PersonalDataFinder":
         """Learn from texts with their spans, each a kind of ``KINDS``, a start and an exclusive end in code points."""
         table, gap = symbol_table(), np.zeros((2, WINDOW_MARGIN), np.uint8)
         parts = [np.zeros((2, training.window_chars), np.uint8), gap]

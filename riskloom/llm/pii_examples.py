@@ -16,14 +16,28 @@ _ALPHABETS = {
 SHAPES = {
     "email": ["W@W.com", "W.W@W.org", "W##@W.W.net", "W.##@W#.W.com", "W_W@W-W.de", "W+W@W.co.uk"],
     "ip": ["N.N.N.N", "10.N.N.N", "192.168.N.N", "2001:db8:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx", "fe80::xxxx:xxx:xxxx:xxxx"],
-    "card": ["#" * 16, "4" + "#" * 15, "3" + "#" * 14, "#### #### #### ####", "####-####-####-####", "#### ###### #####"],
-    "phone": ["+# (###) ###-####", "(###) ###-####", "###-###-####", "+## ## #### ####", "+###########", "0###/#######"],
+    "card": [
+        "################",
+        "4###############",
+        "3##############",
+        "#### #### #### ####",
+        "####-####-####-####",
+        "#### ###### #####",
+    ],
+    "phone": [
+        "+# (###) ###-####",
+        "(###) ###-####",
+        "###-###-####",
+        "+## ## #### ####",
+        "+###########",
+        "0###/#######",
+    ],
     "secret": ["x" * 32, "x" * 40, "x" * 64, "X" * 32, "X" * 40, "z" * 32, "z" * 40],
 }
-LOOK_ALIKES = [
-    *["#", "##", "###", "19##", "20##", "#####", "######", "#.#", "#.#.#", "v#.##", "##.##", "#,###", "#,###,###"],
-    *["$##.##", "##%", "20##-0#-1#", "##/##/20##", "##:##", "##:##:##", "19##-20##", "(19##)", "[##]", "@W", "W#", "W.com"],
-]
+LOOK_ALIKES = """
+    # ## ### 19## 20## ##### ###### #.# #.#.# v#.## ##.## #,### #,###,### $##.## ##%
+    20##-0#-1# ##/##/20## ##:## ##:##:## 19##-20## (19##) [##] @W W# W.com
+""".split()
 _FRAMES = ["{}"] * 8 + ["{},", "{}.", "{}!!", "({})", '"{}"', "<{}>", "W: {}", 'W = "{}"', "W={}", "{}***", "| {} |"]
 _FALLBACK_WORDS = "Please write to us if you have a question about the account, and we will answer it.".split()
 

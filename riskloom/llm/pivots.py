@@ -104,7 +104,7 @@ class Pivots:
         yield self._search(*waiting)
 
     def _search(self, cells: np.ndarray, fingerprints: np.ndarray) -> pa.RecordBatch:
-        """Sweep each cell along its first coordinate, and return one link per row that has any, instead of all pairs."""
+        """Sweep each cell along its first coordinate, and return at most one link per row instead of all pairs."""
         table = self.distance_table(fingerprints, self._children(0))
         order = np.lexsort([table[:, 0], cells])
         cells, fingerprints, table = cells[order], fingerprints[order], table[order]

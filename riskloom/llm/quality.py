@@ -85,9 +85,10 @@ class QualityRules:
         rows = _with_measures(rows.withColumn("char_shares", usual_chars))
 
         n_words, n_chars = F.col("n_words"), _total(F.col("char_counts"))
+        is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
         rows = computed_once(
             rows,
-            base_failed=(n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words),
+            base_failed=(n_words < self.min_words) | is_repetitive,
             char_distance=jensen_shannon_distance(F.col("char_counts"), F.col("char_shares")),
             word_distance=jensen_shannon_distance(F.col("word_counts"), F.col("word_shares")),
             char_limit=self._limit(self.max_char_distance, n_chars, self.min_judged_chars, F.size("char_counts")),

@@ -128,8 +128,12 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = LicenseScanner().scan(docs).groupBy(F.col("doc_id").alias("found_in"))
     found = found.agg(F.sort_array(F.collect_list("license")).alias("names"), F.max("containment").alias("containment"))
-    return docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left").selectExpr(
-        "doc_id", "bigint(coalesce(array_size(names), 0)) AS n_licenses", "concat_ws(',', names) AS licenses", "containment"
+    rows = docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left")
+    return rows.selectExpr(
+        "doc_id",
+        "bigint(coalesce(array_size(names), 0)) AS n_licenses",
+        "concat_ws(',', names) AS licenses",
+        "containment",
     )
 
 

@@ -10,7 +10,7 @@ import numpy as np
 
 
 class Tagger(NamedTuple):
-    """The weights. ``gates`` maps the last state, a symbol's embedding and a 1 to input, forget, output and candidate."""
+    """The weights. ``gates`` maps the last state, an embedding and a 1 to input, forget, output and candidate."""
 
     embedding: np.ndarray  # (embedding size, symbols)
     gates: np.ndarray  # (2, 4 * state size, state size + embedding size + 1)
@@ -128,4 +128,5 @@ class Tagger(NamedTuple):
         true_moves = truth[:-1] @ truth[1:].mT
         loss = np.log(totals).sum() - (truth * (scores - peaks)).sum() - (true_moves * self.transitions).sum()
         expected_moves = moves * (forward[:-1] @ (weights * backward)[1:].mT)
-        return loss, (forward * backward - truth).astype(scores.dtype), (expected_moves - true_moves).astype(scores.dtype)
+        d_scores, d_moves = forward * backward - truth, expected_moves - true_moves
+        return loss, d_scores.astype(scores.dtype), d_moves.astype(scores.dtype)

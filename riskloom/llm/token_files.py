@@ -95,7 +95,7 @@ class TokenFiles:
         return self._blocks().select("start", "doc_ids", "lengths", "block").mapInArrow(decode, schema)
 
     def tokens(self, start: int, end: int) -> DataFrame:
-        """The tokens from ``start`` up to ``end``, decoded from the nearest checkpoints: ``start``, ``ids`` by block."""
+        """The tokens from ``start`` up to ``end``, from the nearest checkpoints on: ``start`` and ``ids`` by block."""
         table = self._frequency_table()
 
         def decode(batches):

@@ -19,6 +19,10 @@ def random_model() -> LogBilinear:
     return LogBilinear(np.random.default_rng(0).normal(0, 0.7, size), 5, 2, 3)
 
 
+def plain_tokens(text: str | None) -> list:
+    return [*(text or "").encode().lower().split(), "end"]
+
+
 def test_probabilities_add_up_to_one_after_any_context():
     contexts = np.repeat([[0, 1], [5, 5], [4, 5]], 5, axis=0)
     logs = random_model().log_probabilities(contexts, np.tile(np.arange(5), 3))
@@ -27,8 +31,8 @@ def test_probabilities_add_up_to_one_after_any_context():
 
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     model, rng = random_model(), np.random.default_rng(1)
-    contexts, symbols, noise = rng.integers(6, size=(2, 4, 2)), rng.integers(5, size=(2, 4)), rng.integers(5, size=(2, 3))
-    log_rates = rng.normal(size=5)
+    contexts, symbols = rng.integers(6, size=(2, 4, 2)), rng.integers(5, size=(2, 4))
+    noise, log_rates = rng.integers(5, size=(2, 3)), rng.normal(size=5)
 
     def loss(weights):
         moved, total = LogBilinear(weights, *model.sizes), 0
@@ -45,7 +49,7 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss():
 
 def test_the_base_matches_plain_counting_and_the_model_beats_it_on_held_out_texts(spark, odd_dir):
     rows = [
-        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 7 == 2, [*(text or "").encode().lower().split(), 0])
+        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 7 == 2, plain_tokens(text))
         for doc_id, text in read_rows(odd_dir)
     ]
     counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)

@@ -34,7 +34,8 @@ def test_every_template_is_found_at_every_alignment_as_by_comparing_all(spark):
     for template in TEMPLATES:
         words = template.text.split()
         commented = "\n * ".join(words).upper()
-        edited = " ".join("changed" if place == len(words) - 1 - len(words) // 25 else word for place, word in enumerate(words))
+        changed = len(words) - 1 - len(words) // 25
+        edited = " ".join([*words[:changed], "changed", *words[changed + 1 :]])
         for notice in (template.text, commented, edited, " ".join(words[: len(words) // 2])):
             for before, after in ((0, 0), (0, 9), (rng.randrange(1, 200), 0), (6, 30), (7, 30)):
                 rows.append((len(rows), f"{prose(len(rows), before)} {notice} {prose(-len(rows), after)}"))

@@ -18,6 +18,7 @@ from riskloom.llm.tagger import Tagger
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns
 
 KEY = "3f9a1c77e0b24d5f8a6c19e4b7d20f5c8e3a6b91"
+FRAGMENTS = [*"a.@-+ (é0٣", "1.", "0255.", "256", "a@b.c", "+1 234", "4111 1111 1111 1111", "0" * 7]
 
 
 def digits(text: str) -> list[int]:
@@ -47,7 +48,7 @@ def finder():
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"a.@-+ (é0٣", "1.", "0255.", "256", "a@b.c", "+1 234", "4111 1111 1111 1111", "0" * 7])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_base_spans_are_those_of_the_plain_patterns(parts):
     assert base_spans("".join(parts)) == plain_spans("".join(parts))
 
@@ -76,7 +77,8 @@ def test_decoding_finds_the_likeliest_of_all_sequences(transition_scale):
     tagger = small_tagger()._replace(transitions=small_tagger().transitions * transition_scale)
     windows = np.random.default_rng(2).integers(4, size=(3, 30))
     for window, tags in zip(windows.T, tagger.best_tags(windows).T):
-        losses = {path: tagger.loss_and_gradients(window[:, None], np.c_[list(path)])[0] for path in product(range(3), repeat=3)}
+        paths = product(range(3), repeat=3)
+        losses = {path: tagger.loss_and_gradients(window[:, None], np.array(path)[:, None])[0] for path in paths}
         assert tuple(tags) == min(losses, key=losses.get)
 
 
