@@ -41,8 +41,9 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
     rows = [(*row, None, None) if number % 4 == 0 else row for number, row in enumerate(odd_rows())]
     docs = store(with_clashing_columns(documents(spark, rows)))
     *filters, encoded = (store(stage(spark, docs, "")) for _, stage in corpus_pipeline.STAGES)
-    for result in filters:
-        assert result.dtypes == docs.dtypes and bag(result) and bag(result) <= bag(docs)
+    assert all(result.dtypes == docs.dtypes and bag(result) for result in filters)
+    changed = [[row[1] for row in bag(result) - bag(docs)] for result in filters]
+    assert changed == [[], [], ['A made-up token = "[SECRET]" in a text'], []]
     assert_clashing_columns_survive(encoded)
     assert sorted(LIBRARY.decode(row.ids) for row in encoded.collect()) == sorted(row[1] or "" for row in rows)
 
