@@ -24,8 +24,12 @@ def with_split(
     output: str = "split_name",
 ) -> DataFrame:
     """Mark exactly ``floor(n * holdout_share)`` rows 'holdout' and the rest 'train', per class if stratified."""
-    part = _part_number(df, _share_of(holdout_share), stratify, seed, key)
-    return sql.with_expressions(df, {output: f"IF({part} = 0, 'holdout', 'train')"})
+    return sql.with_expressions(df, {output: split_name(df, holdout_share, stratify, seed, key)})
+
+
+def split_name(df: DataFrame, holdout_share: float, stratify: str | None, seed: int = 42, key: str = "id") -> str:
+    """The expression behind ``with_split``."""
+    return f"IF({_part_number(df, _share_of(holdout_share), stratify, seed, key)} = 0, 'holdout', 'train')"
 
 
 def split(

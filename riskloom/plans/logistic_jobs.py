@@ -1,5 +1,6 @@
 """The two jobs that train a logistic model and score new transactions with it."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD, Evaluation, best_thresholds, with_fold_summary
 from riskloom.evaluation.scores import ScoreDistribution, flag_counts
 from riskloom.functions.frames import tagged
-from riskloom.logistic.classifier import LogisticFoldModels, LogisticRegression, fit_together
-from riskloom.operators.splits import fold_number, with_split
+from riskloom.logistic.classifier import LogisticFoldModels, LogisticModel, LogisticRegression, fit_together
+from riskloom.operators.splits import fold_number, split_name
 from riskloom.plans import settings
-from riskloom.plans.preparation import base_recipe, extended_recipe, prepare
+from riskloom.plans.preparation import Prepared, base_recipe, extended_recipe, prepare
 from riskloom.plans.reports import input_sizes
 from riskloom.schema import KEY, LABEL
 from riskloom.sources.outputs import Output
@@ -29,10 +30,14 @@ def train_and_submit(
 
     Returns the held-out rows, scored by the model that didn't see them, and the new rows, scored by the refit.
     """
-    prepared = prepare(base_recipe(train, n_donors), train, test)
-    rows = with_split(prepared.train, settings.HOLDOUT_SHARE, stratify=LABEL)
+    prepared, part = concurrently(
+        output.spark,
+        lambda: prepare(base_recipe(train, n_donors), train, test),
+        lambda: split_name(train, settings.HOLDOUT_SHARE, LABEL),
+    )
+    rows = prepared.train.withColumn("split_name", F.expr(part))
     rows = rows.withColumn("fold", F.expr("int(split_name = 'holdout')"))
-    trial, refit = fit_together([estimator] * 2, rows, held_out=[1, None])
+    trial, refit = _while_saving(prepared, output, lambda: fit_together([estimator] * 2, rows, held_out=[1, None]))
     trial_scores, test_scores = concurrently(
         output.spark,
         lambda: materialize(trial.transform(rows).select(KEY, "split_name", LABEL, "score")),
@@ -51,7 +56,6 @@ def train_and_submit(
     def describe():
         distribution = ScoreDistribution(test_scores)
         output.reports(
-            inputs=input_sizes(prepared),
             test_scores=distribution.summary(),
             test_flag_counts=flag_counts(test_scores),
             test_threshold_for_expected_rate=distribution.threshold_for_rate(settings.EXPECTED_FRAUD_RATE),
@@ -62,7 +66,6 @@ def train_and_submit(
         tune,
         describe,
         lambda: output.submission("submission", test_scores, "score"),
-        lambda: prepared.save(output),
     )
     scores = tagged({"holdout": holdout.select(KEY, "score"), "test": test_scores})
     return scores.withColumn("threshold", F.lit(threshold))
@@ -87,7 +90,9 @@ def cross_validate_and_submit(
     )
     rows = prepared.train.withColumn("fold", F.expr(fold))
     held_out = [*range(settings.N_FOLDS), None]
-    *fold_models, refit = fit_together([estimator] * len(held_out), rows, held_out, require_centred=True)
+    *fold_models, refit = _while_saving(
+        prepared, output, lambda: fit_together([estimator] * len(held_out), rows, held_out, require_centred=True)
+    )
     fold_scores, test_scores = concurrently(
         output.spark,
         lambda: materialize(LogisticFoldModels(fold_models).out_of_fold(rows).select(KEY, "fold", LABEL, "score")),
@@ -102,10 +107,15 @@ def cross_validate_and_submit(
     thresholds, *_ = concurrently(
         output.spark,
         tune,
-        lambda: output.reports(inputs=input_sizes(prepared)),
         lambda: output.submission("submission", test_scores, "score"),
         lambda: output.model("model", refit),
-        lambda: prepared.save(output),
     )
     tuned = fold_scores.join(F.broadcast(thresholds), "fold").select(KEY, "fold", "score", "threshold")
     return tagged({"train": tuned, "test": test_scores})
+
+
+def _while_saving(prepared: Prepared, output: Output, fit: Callable[[], list[LogisticModel]]) -> list[LogisticModel]:
+    """Fit the models, and use the pauses between their passes to save the preparation and report on the inputs."""
+    return concurrently(
+        output.spark, fit, lambda: prepared.save(output), lambda: output.reports(inputs=input_sizes(prepared))
+    )[0]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -114,19 +115,19 @@ def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None, reus
     are not: they take many times the space of the columns they come from, and are cheaper to recompute than to read.
     """
     spark = train.sparkSession
-    model, train_rows = recipe.fit_transform(spread(select_features(train, NOT_FEATURES, keep=[KEY, LABEL])))
+    known = spread(select_features(train, NOT_FEATURES, keep=[KEY, LABEL]))
+    if test is None:
+        model, *tables = recipe.fit_transform(known)
+    else:
+        model, *tables = recipe.fit_transform_both(known, spread(test.drop(*set(NOT_FEATURES) - {KEY})))
     most_rows = limit(spark, "storedVectorBytes") / (8 * len(model.stages[-1].names))
 
-    def stored_if_small(vectors, source):
-        return materialize(vectors) if reused and source.count() <= most_rows else vectors
+    def vectors(rows: DataFrame, source: DataFrame, labels: list[str]) -> DataFrame:
+        rows = rows.select(KEY, "features", *labels)
+        return materialize(rows) if reused and source.count() <= most_rows else rows
 
-    def train_vectors():
-        return stored_if_small(train_rows.select(KEY, "features", LABEL), train)
-
-    def test_vectors():
-        return None if test is None else stored_if_small(model.transform(spread(test)).select(KEY, "features"), test)
-
-    return Prepared(model, *concurrently(spark, train_vectors, test_vectors))
+    parts = zip(tables, [train, test], [[LABEL], []])
+    return Prepared(model, *concurrently(spark, *(partial(vectors, *part) for part in parts)))
 
 
 def require_all_numeric(train: DataFrame, prepared: Prepared) -> None:

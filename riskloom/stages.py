@@ -7,9 +7,10 @@ A fitted stage saves all its fields: small state as JSON, state that grows with
 import dataclasses
 import importlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from queue import SimpleQueue
 
 from pyspark import ml
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
@@ -62,7 +63,7 @@ class Estimator(ml.Estimator):
 
 @dataclass
 class Checkpoint:
-    """Marks the place in a ``Chain`` where the training rows are stored, so later fits don't recompute them."""
+    """Marks the place in a ``Chain`` where the rows are stored, so later stages don't recompute them."""
 
 
 @dataclass
@@ -86,16 +87,34 @@ class Chain(Estimator):
         model, transforms, _ = self._fit_stages(df)
         return model, partial(_in_turn, transforms)
 
-    def _fit_stages(self, df: DataFrame) -> tuple["ChainModel", list[Callable], Callable[[], DataFrame]]:
+    def fit_transform_both(self, df: DataFrame, new: DataFrame) -> tuple["ChainModel", DataFrame, DataFrame]:
+        """The model, the training rows and the ``new`` rows, which go through each stage while the next is fitted."""
+        steps = SimpleQueue()
+
+        def fit():
+            try:
+                model, _, transformed = self._fit_stages(df, steps.put)
+                return model, transformed()
+            finally:
+                steps.put(None)
+
+        fitted, new_rows = concurrently(df.sparkSession, fit, lambda: _in_turn(iter(steps.get, None), new))
+        return *fitted, new_rows
+
+    def _fit_stages(
+        self, df: DataFrame, pass_on: Callable[[Callable], None] = lambda step: None
+    ) -> tuple["ChainModel", list[Callable], Callable[[], DataFrame]]:
         """A stage's output is asked for only when it is needed, since transforming may itself run Spark jobs."""
         models, transforms, output = [], [], lambda: df
         for stage in self.stages:
             rows = output()
             if isinstance(stage, Checkpoint):
+                pass_on(store)
                 output = partial(store, rows)
                 continue
             needs_fitting = isinstance(stage, Estimator)
             model, transform = stage.fit_for_training(rows) if needs_fitting else (stage, stage.transform)
+            pass_on(model.transform)
             models.append(model)
             transforms.append(transform)
             output = partial(transform, rows)
@@ -127,7 +146,7 @@ class ChainModel(Transformer):
         return _in_turn([stage.transform for stage in self.stages], df)
 
 
-def _in_turn(transforms: Sequence[Callable[[DataFrame], DataFrame]], df: DataFrame) -> DataFrame:
+def _in_turn(transforms: Iterable[Callable[[DataFrame], DataFrame]], df: DataFrame) -> DataFrame:
     for transform in transforms:
         df = transform(df)
     return df
@@ -141,8 +160,8 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         state = self._encode(self.stage)
-        for number, table in enumerate(self.tables):
-            table.write.parquet(f"{path}/tables/{number}")
+        writes = (partial(table.write.parquet, f"{path}/tables/{number}") for number, table in enumerate(self.tables))
+        concurrently(self.sparkSession, *writes)
         # The metadata comes last, so a folder that has it is complete. pyspark.ml finds the reader by "class".
         metadata = {"class": f"{type(self.stage).__module__}.{type(self.stage).__name__}", "state": state}
         local_table(self.sparkSession, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
