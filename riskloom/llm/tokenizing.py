@@ -2,20 +2,24 @@
 
 import os
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from riskloom.functions.arrays import batch_function, broadcast_object, to_lists
-from riskloom.llm.batches import Memo, from_binaries, split_words, stretch_sums, text_slices
+from riskloom.llm.batches import Memo, byte_lengths, from_binaries, split_words, stretch_sums, text_slices, to_binaries
 
-REMEMBERED_WORDS = 690_000
-# A tokenizer that encodes this text as it encodes its words one by one ends its tokens at white space and drops it.
-_WHITE_SPACE_PROBE = " It's  a test,\tof the\n\nNew York\r\n12 345 ...\x0b. kind\x0cé "
+REMEMBERED_PIECES = 1_000_000
+_CLOSING_MARKS = ".,;:!?"
+# A tokenizer that encodes this text as it encodes its pieces one by one ends its tokens at white space, which it drops,
+# and between letters and marks, and ignores case.
+_PROBE = " It's  a test,\tof the\n\nNew York; ABC: etc. Mr. Yahoo!\r\n12 345 ...\x0b. kind?\x0cé "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -40,20 +44,27 @@ class _Encoder:
         return tokenizer
 
     @cached_property
-    def _word_ids(self) -> Memo | None:
-        by_word = b"".join(map(self._packed_ids, _WHITE_SPACE_PROBE.split()))
-        return Memo(self._packed_ids, REMEMBERED_WORDS) if by_word == self._packed_ids(_WHITE_SPACE_PROBE) else None
+    def _piece_ids(self) -> Memo:
+        return Memo(self._packed_ids, REMEMBERED_PIECES)
+
+    @cached_property
+    def _encode_slice(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        probe = pa.array([_PROBE])
+        return self._by_piece if np.array_equal(self._by_piece(probe)[0], self._whole(probe)[0]) else self._whole
 
     def _packed_ids(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._word_ids is None:
-            return from_binaries(pa.array([self._packed_ids(text or "") for text in texts.to_pylist()]), "i4")
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return from_binaries(pa.array([self._packed_ids(text or "") for text in texts.to_pylist()]), "i4")
+
+    def _by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, n_words = split_words(texts)
         words = words.dictionary_encode()
-        distinct = pa.array(map(self._word_ids.__getitem__, words.dictionary.to_numpy(False)), pa.binary())
-        ids, n_ids = from_binaries(distinct.take(words.indices), "i4")
+        pieces = _two_pieces_each(words.dictionary).dictionary_encode()
+        by_piece = pa.array(map(self._piece_ids.__getitem__, pieces.dictionary.to_numpy(False)), pa.binary())
+        ids, n_ids = from_binaries(by_piece.take(pieces.indices), "i4")
+        ids, n_ids = from_binaries(to_binaries(ids, n_ids[::2] + n_ids[1::2]).take(words.indices), "i4")
         return ids, stretch_sums(n_ids, n_words)
 
     def encode(self, texts: pa.Array, end_id: int | None) -> pa.ListArray:
@@ -66,11 +77,23 @@ class _Encoder:
         return pa.concat_arrays(encoded)
 
 
+def _two_pieces_each(words: pa.Array) -> pa.Array:
+    """A plain word with A to Z in lower case, and its closing marks. Any other word as it is, and nothing.
+
+    Only the letters of Latin-1 are plain. Normalising some others leaves an accent that would join the marks.
+    """
+    stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    is_plain = pc.match_substring_regex(stems, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+    data, lengths = from_binaries(pc.if_else(is_plain, pc.ascii_lower(words), words), "u1")
+    cuts = np.where(is_plain, byte_lengths(stems), lengths)
+    return to_binaries(data, np.column_stack([cuts, lengths - cuts]).ravel()).view(pa.string())
+
+
 class TextTokenizer:
     """Encodes whole texts without special tokens, whose spellings are ordinary text. Null counts as empty.
 
-    Where the tokenizer drops white space, each worker encodes a word once and remembers it. That gives the same ids
-    several times faster.
+    Where the tokenizer drops white space and case, each worker encodes a word once and remembers it. That gives the
+    same ids several times faster.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
