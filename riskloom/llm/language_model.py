@@ -8,19 +8,21 @@ Counts and training both cover every token. Each task trains on its own document
 a few times on the way. The counts stay a table: only the commonest are broadcast, and the others are joined.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import broadcast_object, to_lists
+from riskloom.functions.frames import local_table
 from riskloom.llm.batches import from_binaries, split_words, starts_of, stretch_sums, text_slices
 from riskloom.llm.columns import text_or_empty
 from riskloom.llm.log_bilinear import ContrastiveTrainer, LogBilinear
@@ -51,7 +53,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has every training ``token`` with its count ``n``; they make ``n_tokens`` in all."""
+    """``counts`` has every training ``token`` with its ``word_class`` and count ``n``, ``n_tokens`` in all."""
 
     counts: DataFrame
     n_tokens: int
@@ -69,18 +71,33 @@ class LanguageModel:
         counted = texts.select("text").mapInArrow(
             partial(_count_tokens, settings.word_classes), "token string, word_class long, n long"
         )
-        counts = store(counted.groupBy("token", "word_class").agg(F.sum("n").alias("n")))
+        model = cls._untrained(store(counted.groupBy("token", "word_class").agg(F.sum("n").alias("n"))), settings)
+        for part in range(settings.n_averagings):
+            chosen = texts.where(F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), settings.n_averagings) == part)
+            model.network.model = _trained(model.network, chosen.select("text"), part)
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        settings, weights = spark.read.parquet(f"{folder}/network").first()
+        model = cls._untrained(spark.read.parquet(f"{folder}/counts"), Settings(**json.loads(settings)))
+        model.network.model = model.network.model.with_weights(np.array(weights))
+        return model
+
+    @classmethod
+    def _untrained(cls, counts: DataFrame, settings: Settings) -> "LanguageModel":
         classes = counts.groupBy("word_class").agg(F.sum("n"), F.count("*"), F.sum(F.octet_length("token"))).toArrow()
         numbers, *sizes = (column.to_numpy() for column in classes.columns)
-        n_tokens, n_distinct, n_bytes = (int(column.sum()) for column in sizes)
         class_masses = np.bincount(numbers, sizes[0] + sizes[1], settings.word_classes) + 1.0
-
         head = _commonest(counts, max(settings.broadcast_tokens, settings.frequent_words))
-        network = _Network.untrained(head, class_masses, settings)
-        for part in range(settings.n_averagings):
-            chosen = texts.where(F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), settings.n_averagings) == part)
-            network.model = _trained(network, chosen.select("text"), part)
-        return cls(counts.drop("word_class"), n_tokens, n_distinct, n_bytes, network)
+        return cls(counts, *(int(column.sum()) for column in sizes), _Network.untrained(head, class_masses, settings))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder. The network comes last, so a folder that has it is complete."""
+        self.counts.write.parquet(f"{folder}/counts")
+        row = json.dumps(asdict(self.network.settings)), self.network.model.weights
+        network = local_table(self.counts.sparkSession, [row], "settings string, weights array<float>")
+        network.write.parquet(f"{folder}/network")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
@@ -96,7 +113,7 @@ class LanguageModel:
 
         tail = rows.select("serial", F.explode("tail").alias("token"))
         n_bytes = self.n_bytes + 2 * ROW_OVERHEAD_BYTES * self.n_distinct
-        tail = join_lookup(tail, self.counts, {"token": "token"}, n_bytes, spread_by="serial")
+        tail = join_lookup(tail, self.counts.drop("word_class"), {"token": "token"}, n_bytes, spread_by="serial")
         tail = tail.groupBy("serial").agg(F.count("n").alias("tail_known"), F.expr("sum(log10(n + 1)) AS tail_logs"))
         log_counts = "log_counts + coalesce(tail_logs, 0)"
         return rows.join(tail, "serial", "left").selectExpr(

@@ -11,10 +11,11 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import batch_function
+from riskloom.functions.frames import local_table
 from riskloom.llm.batches import text_slices
 from riskloom.llm.pii_examples import planted_examples
 from riskloom.llm.pii_spans import (
@@ -96,6 +97,16 @@ class PersonalDataFinder:
         prose = [row.excerpt for row in excerpts.distinct().orderBy("draw", "excerpt").take(sample_docs)]
         return cls.fit(planted_examples(prose, training.max_examples, training.seed), training)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PersonalDataFinder":
+        rows = spark.read.parquet(path).collect()
+        return cls(Tagger(**{row.name: np.array(row.weights, np.float32).reshape(row.shape) for row in rows}))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the tagger to a new folder, so that later deliveries are masked by the very same one."""
+        rows = [(name, part.shape, part.ravel()) for name, part in self.tagger._asdict().items()]
+        local_table(spark, rows, "name string, shape array<int>, weights array<float>").coalesce(1).write.parquet(path)
+
     def spans(self, text: Column | str) -> Column:
         """Each text's spans by start and then kind, in code points. ``is_base`` marks those of the fixed patterns.
 

@@ -11,7 +11,7 @@ from riskloom.llm import queries
 from riskloom.llm.language_model import LanguageModel, Settings
 from riskloom.llm.log_bilinear import LogBilinear
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, read_rows, with_clashing_columns
+from tests.llm.corpus import documents, prose, read_rows, with_clashing_columns
 
 
 def random_model() -> LogBilinear:
@@ -94,6 +94,13 @@ def test_word_order_is_learnt_and_joined_counts_give_the_same_scores(spark, limi
     assert_same_rows(scores(5), broadcast)
 
 
+def test_a_saved_model_scores_as_before(spark, tmp_path):
+    docs = documents(spark, [(number, prose(number, 100)) for number in range(20)], 1)
+    model = LanguageModel.fit(docs, Settings(frequent_words=50, n_averagings=1))
+    model.save(str(tmp_path))
+    assert_same_rows(LanguageModel.load(spark, str(tmp_path)).score(docs).toArrow(), model.score(docs).toArrow())
+
+
 def test_without_training_rows_nothing_is_known(spark):
     model = LanguageModel.fit(documents(spark, []), Settings(n_averagings=1))
     (row,) = model.score(documents(spark, [(1, "two words")])).collect()

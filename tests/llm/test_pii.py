@@ -109,6 +109,11 @@ def test_masking_catches_what_the_patterns_miss_and_leaves_clean_text(spark, fin
     assert dict(docs.select("text", finder.redact("text")).collect()) == masked
 
 
+def test_a_saved_tagger_has_the_same_weights(spark, finder, tmp_path):
+    finder.save(spark, str(tmp_path / "tagger"))
+    assert all(map(np.array_equal, PersonalDataFinder.load(spark, str(tmp_path / "tagger")).tagger, finder.tagger))
+
+
 def test_overlapping_spans_share_a_placeholder():
     assert redacted("0123456789", [("phone", 1, 5), ("card", 2, 7), ("ip", 3, 4), ("ip", 8, 9)]) == "0[PHONE]7[IP]9"
 
