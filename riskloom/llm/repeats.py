@@ -4,12 +4,11 @@ Every suffix of every text takes part, and bytes are compared, never hashes. The
 which equal windows meet, each bucket is radix-sorted by ``riskloom.llm.suffix_sort``, and the spans found go back to
 their documents. Three things keep the shuffle small and even:
 
-- Suffixes travel as overlapping runs in compressed blocks, at under two bytes each.
+- Suffixes travel as overlapping runs in compressed blocks, at about two bytes each.
 - Each task sorts its own suffixes first, so of a passage that it holds many times it sends only the first.
 - A key that many different windows share, such as that of a row of dashes, is replaced by hashes of whole windows.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import batch_function
-from riskloom.llm.batches import byte_lengths, run_starts, text_slices
+from riskloom.llm.batches import byte_lengths, from_binaries, run_starts, text_slices, to_binaries
 from riskloom.llm.columns import bring_back, id_or_last, join_numbers, set_aside, text_or_empty
 from riskloom.llm.suffix_sort import cut_into_runs, settle
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
@@ -34,6 +33,7 @@ from riskloom.workspace import store
 SAMPLED_BYTES_PER_BUCKET = 64 << 10
 FEWEST_TASK_BYTES = 256 << 10
 BUCKETS_PER_TASK = 4
+COMPRESSION_LEVEL = 3
 _BLOCK_SCHEMA = "bucket long, is_settled boolean, block binary"
 _SPAN_SCHEMA = "id long, variant long, start int, end int"
 
@@ -136,9 +136,9 @@ class _Buckets:
         return ((key, self._unpacked(rows)) for key, rows in groupby(blocks, itemgetter(0, 1)))
 
     def _unpacked(self, rows) -> Iterator[pa.Table]:
-        tables, n_bytes, options = [], 0, pa.ipc.IpcReadOptions(use_threads=False)
+        tables, n_bytes = [], 0
         for *_, block in rows:
-            tables.append(pa.ipc.open_stream(block.as_buffer(), options=options).read_all())
+            tables.append(_table_in(block.as_buffer()))
             n_bytes += tables[-1].get_total_buffer_size()
             if n_bytes > 8 * self.text_bytes:
                 yield pa.concat_tables(tables)
@@ -156,7 +156,15 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 
 def _block(bucket: int, is_settled: bool, table: pa.Table) -> pa.RecordBatch:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    """A row with a table of spans or runs, compressed."""
+    codec = pa.Codec("zstd", COMPRESSION_LEVEL)
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=codec, use_threads=False)
+    if not is_settled:
+        # Lengths compress far better than offsets, so the first row carries all the text.
+        data, lengths = from_binaries(table["text"].combine_chunks(), "u1")
+        in_first_row = to_binaries(data, len(data) * (np.arange(len(table)) == 0))
+        lengths = pa.array(lengths.astype(np.min_scalar_type(lengths.max())))
+        table = table.drop_columns("text").append_column("text", in_first_row).append_column("length", lengths)
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
     columns = [pa.array([bucket], pa.int64()), pa.array([is_settled], pa.bool_())]
@@ -164,6 +172,14 @@ def _block(bucket: int, is_settled: bool, table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([*columns, block], ["bucket", "is_settled", "block"])
 
 
+def _table_in(block: pa.Buffer) -> pa.Table:
+    table = pa.ipc.open_stream(block, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    if "length" not in table.column_names:
+        return table
+    texts = to_binaries(np.frombuffer(table["text"][0].as_buffer(), np.uint8), table["length"].to_numpy())
+    return table.drop_columns(["text", "length"]).append_column("text", texts)
+
+
 def _shuffled(blocks: DataFrame, n_tasks: int, place: Column) -> DataFrame:
     task = F.floor(place / BUCKETS_PER_TASK).cast("int")
     return blocks.repartitionById(n_tasks, task).sortWithinPartitions("bucket", "is_settled")

@@ -34,7 +34,7 @@ def cut_into_runs(docs: pa.RecordBatch, depth: int, hot_keys: np.ndarray) -> Ite
 
     A window with one of the sorted ``hot_keys`` is keyed by a hash of all its bytes instead.
     """
-    piece = -(-depth // 3)
+    piece = -(-depth // 4)
     longest = depth - piece + 1
     for rows in text_slices(docs["text"], SUFFIXES_TOGETHER):
         data, sizes = from_binaries(docs["text"][rows], "u1")
@@ -105,7 +105,7 @@ def settle(runs: pa.Table, depth: int) -> tuple[pa.Table, pa.Table]:
 
 
 def radix_sort(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order each stretch of equal ``groups`` by the first ``depth`` bytes of its suffixes, most significant digit first.
+    """Order each stretch of equal ``groups`` by its suffixes' first ``depth`` bytes, most significant digit first.
 
     A pass reads one more digit, and reorders only the groups whose members disagree on it. A suffix that is left alone
     drops out. Returns the remaining suffixes and where each group begins; the groups are the repeated windows.
