@@ -26,7 +26,7 @@ from riskloom.llm.batches import byte_lengths, from_binaries, run_starts, text_s
 from riskloom.llm.columns import bring_back, id_or_last, join_numbers, set_aside, text_or_empty
 from riskloom.llm.suffix_sort import cut_into_runs, settle
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
-from riskloom.session import task_count
+from riskloom.session import preferring, task_count
 from riskloom.workspace import store
 
 # Hot keys are looked for in a sample of the documents with about this much text for each bucket.
@@ -53,7 +53,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 4 <
     if min_bytes < 2 or fan_out < 2:
         raise ValueError("min_bytes and fan_out must be at least 2.")
     rows = _identified(docs)
-    spans = store(_per_document(_spans(rows.select("id", "variant", "text"), min_bytes, bucket_bytes, fan_out)))
+    found = _spans(rows.select("id", "variant", "text"), min_bytes, bucket_bytes, fan_out)
+    # The suffixes leave the disks as soon as the spans are stored, before the texts may have to be shuffled.
+    with preferring(docs.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        spans = store(_per_document(found))
     n_bytes = spans.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES} * (2 + size(removed))), 0)").first()[0]
     rows = join_lookup(rows.drop("text"), spans, {"id": "id", "variant": "variant"}, n_bytes, spread_by="variant")
     rows = bring_back(rows.withColumn("removed", F.coalesce("removed", F.array())), "removed")
