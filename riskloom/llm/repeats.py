@@ -96,19 +96,15 @@ class _Buckets:
     text_bytes: int
 
     def count_keys(self, batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for runs in cut_into_runs(batch, self.depth, np.empty(0, np.uint32)):
-                n_windows = byte_lengths(runs["text"]) - self.depth + 1
-                yield pa.record_batch({"key": runs["key"].cast(pa.int64()), "n": n_windows})
+        """The suffixes that each key would bring into the shuffle. Mere copies don't, so they make no key hot."""
+        for runs in self._runs(batches, np.empty(0, np.uint32)):
+            _, sent = settle(runs, self.depth)
+            n_windows = byte_lengths(sent["text"]) - self.depth + 1
+            yield from pa.table({"key": sent["key"].cast(pa.int64()), "n": n_windows}).to_batches()
 
     def deal_texts(self, hot_keys: Broadcast, together: int, batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            identities = np.stack([batch["id"].to_numpy(), batch["variant"].to_numpy()], axis=1)
-            firsts = np.unique(identities, axis=0, return_index=True)[1]
-            docs = batch if len(firsts) == len(batch) else batch.take(firsts)
-            for rows in text_slices(docs["text"], self.text_bytes):
-                if runs := list(cut_into_runs(docs[rows], self.depth, hot_keys.value)):
-                    yield from self._deal(pa.Table.from_batches(runs), together)
+        for runs in self._runs(batches, hot_keys.value):
+            yield from self._deal(runs, together)
 
     def deal_again(self, together: int, batches) -> Iterator[pa.RecordBatch]:
         for (bucket, is_settled), loads in self._loads(batches):
@@ -123,6 +119,16 @@ class _Buckets:
                     table, *still_open = settle(pa.concat_tables([*still_open, table]), self.depth)
                 yield from table.to_batches()
 
+    def _runs(self, batches, hot_keys: np.ndarray) -> Iterator[pa.Table]:
+        """The runs of the distinct documents, a bounded slice at a time."""
+        for batch in batches:
+            identities = np.stack([batch["id"].to_numpy(), batch["variant"].to_numpy()], axis=1)
+            firsts = np.unique(identities, axis=0, return_index=True)[1]
+            docs = batch if len(firsts) == len(batch) else batch.take(firsts)
+            for rows in text_slices(docs["text"], self.text_bytes):
+                if runs := list(cut_into_runs(docs[rows], self.depth, hot_keys)):
+                    yield pa.Table.from_batches(runs)
+
     def _deal(self, runs: pa.Table, together: int) -> Iterator[pa.RecordBatch]:
         """One block of the spans that these runs settle among themselves, and one of open runs for each bucket."""
         spans, runs = settle(runs, self.depth)

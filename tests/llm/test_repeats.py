@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from riskloom.llm import queries
+from riskloom.llm import queries, repeats
 from riskloom.llm.repeats import remove_repeats
 from riskloom.llm.suffix_sort import radix_sort
 from tests.llm.corpus import assert_clashing_columns_survive, bag, documents, prose, read_rows, with_clashing_columns
@@ -59,12 +59,15 @@ def test_the_threshold_is_exact_and_windows_do_not_cross_documents(spark):
     assert {row.doc_id: bytes(row.kept) for row in result.collect() if row.removed} == {5: b"<>"}
 
 
-def test_hot_keys_copies_and_several_shuffles(spark, limits):
+def test_hot_keys_copies_and_several_shuffles(spark, limits, monkeypatch):
     limits(lookupBytes=0)
+    found, find = [], repeats._hot_keys
+    monkeypatch.setattr(repeats, "_hot_keys", lambda *arguments: found.append(find(*arguments)) or found[-1])
     rows = [(number, prose(0, 60) if number % 3 == 0 else prose(number, 20)) for number in range(90)]
     rows += [(100 + number, f"{prose(number % 40, 4)}{'-' * (20 + number)}{prose(number, 4)}") for number in range(90)]
     rows += [(None, rows[0][1]), (4, rows[0][1])]
     assert_as_by_dictionary(remove_repeats(documents(spark, rows, 5), bucket_bytes=1500, fan_out=3), rows, 50)
+    assert len(found[0].value) > 0
 
 
 @pytest.mark.parametrize("width", [2, 11])
