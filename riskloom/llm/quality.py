@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.columns import bring_back, computed_once, set_aside, text_or_empty, window_starts, words_of
+from riskloom.llm.columns import bring_back, computed_once, set_aside, text_or_empty, words_of
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.workspace import concurrently, store
 
@@ -23,6 +23,8 @@ LONGEST_COMMON_WORD = 16
 # Small letters and white space are two classes. These are three more, and all else, mostly punctuation, is the sixth.
 _SMALL_LETTERS, _WHITE_SPACE = r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\x20\x09-\x0D"
 _RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "digits": r"\p{N}", "symbols": rf"\p{{S}}{BASE_SYMBOLS}"}
+# The small letters of Latin-1. Listed one by one, they match by a table lookup.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -32,6 +34,7 @@ class LanguageReferences:
 
     by_language: DataFrame
     char_shares: list[float] | None
+    n_common_words: int
 
 
 @dataclass(frozen=True)
@@ -66,7 +69,7 @@ class QualityRules:
         )
         overall = chars.where("is_overall").first()
         by_language = chars.where("lang IS NOT NULL").select("lang", "char_shares").join(words, "lang", "left")
-        return LanguageReferences(store(by_language), overall and overall.char_shares)
+        return LanguageReferences(store(by_language), overall and overall.char_shares, self.n_common_words)
 
     def judge(self, docs: DataFrame, references: LanguageReferences | None = None) -> DataFrame:
         """Add the ``MEASURES``, ``base_failed``, ``kept``, ``char_distance`` and ``word_distance`` to every row.
@@ -82,7 +85,7 @@ class QualityRules:
         table = references.by_language
         rows = join_lookup(rows, table, {"lang": "lang"}, table.count() * row_bytes, spread_by="text")
         usual_chars = F.coalesce("char_shares", F.lit(references.char_shares).cast("array<double>"))
-        rows = _with_measures(rows.withColumn("char_shares", usual_chars))
+        rows = _with_measures(rows.withColumn("char_shares", usual_chars), references.n_common_words)
 
         n_words, n_chars = F.col("n_words"), _total(F.col("char_counts"))
         is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
@@ -117,56 +120,79 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def _count(text: Column | str, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+def _with_character_counts(texts: DataFrame) -> DataFrame:
+    """Add ``word_chars``, ``n_symbols`` and ``char_counts``.
 
+    Unicode classes are slow to match, so they see only the ``rest`` that the commonest characters leave.
+    """
 
-def _with_character_counts(texts: DataFrame) -> DataFrame:
-    """Add ``word_chars``, ``n_symbols`` and ``char_counts``. Only two patterns read the whole text."""
-    rows = computed_once(
-        texts,
-        n_chars=F.length("text"),
-        n_spaces=_count("text", _WHITE_SPACE),
-        rest=F.regexp_replace("text", f"[a-z{_WHITE_SPACE}{_SMALL_LETTERS}]+", ""),
-    )
-    rarer = {name: _count("rest", members) for name, members in _RARER_CLASSES.items()}
-    rows = computed_once(rows, n_rest=F.length("rest"), n_symbols=_count("rest", BASE_SYMBOLS), **rarer)
-    counts = ["n_chars - n_spaces - n_rest", "n_spaces", *rarer, " - ".join(["n_rest", *rarer])]
-    added = ["n_chars - n_spaces AS word_chars", "n_symbols", f"array({', '.join(counts)}) AS char_counts"]
-    return rows.selectExpr(*texts.columns, *added)
-
-
-def _with_measures(texts: DataFrame) -> DataFrame:
-    """Add the ``MEASURES``, ``char_counts`` and ``word_counts``."""
-    words, windows, found, starts = map(F.col, ["words", "windows", "found", "starts"])
-    lines = F.filter(F.split("text", r"\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]"))
-    rows = computed_once(_with_character_counts(texts), words=words_of(F.col("text")), lines=lines)
-    rows = computed_once(
-        rows,
-        n_words=F.size(words),
-        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
-        found=F.filter(F.transform(words, F.lower), lambda word: F.array_contains("common_words", word)),
-        windows=F.transform(
-            window_starts(words, REPEAT_WINDOW),
-            lambda start: F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW))),
-        ),
+    def in_rest(characters: str) -> Column:
+        return F.length("rest") - F.length(F.regexp_replace("rest", f"[{characters}]+", ""))
+
+    rows = texts.withColumn("not_plain", F.regexp_replace("text", f"[ {_PLAIN_LETTERS}]+", ""))
+    rows = rows.withColumn("rest", F.expr("replace(replace(not_plain, '.'), ',')"))
+    n_blanks = F.expr("octet_length(text) - octet_length(replace(text, ' '))")
+    counted = {"small": _SMALL_LETTERS, "spaces": _WHITE_SPACE, **_RARER_CLASSES}
+    rows = rows.withColumns({"n_blanks": n_blanks, **{name: in_rest(members) for name, members in counted.items()}})
+    counts = [
+        "length(text) - length(not_plain) - n_blanks + small",
+        "n_blanks + spaces",
+        *_RARER_CLASSES,
+        " - ".join(["length(not_plain)", *counted]),
+    ]
+    return rows.select(
+        *texts.columns,
+        F.expr("length(text) - n_blanks - spaces AS word_chars"),
+        in_rest(BASE_SYMBOLS).alias("n_symbols"),
+        F.array(*map(F.expr, counts)).alias("char_counts"),
     )
 
-    # Sorting brings equal windows together. Most texts have none and skip it.
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    common_counts = F.transform("common_words", lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+
+def _with_measures(texts: DataFrame, n_common: int) -> DataFrame:
+    """Add the ``MEASURES``, ``char_counts`` and ``word_counts``.
+
+    Lambdas are interpreted, so each word is hashed by one, and compiled functions then work on the hashes.
+    """
     rows = computed_once(
-        rows,
-        word_counts=F.array_append(common_counts, F.col("n_words") - F.size(found)),
-        ordered=F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)),
+        _with_character_counts(texts).withColumn("words", words_of(F.col("text"))),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_WHITE_SPACE}]")),
+        hashes=F.transform("words", lambda word: F.xxhash64(F.lower(word))),
     )
-    has_twin = "(one, i) -> one.window IN (get(ordered, i - 1).window, get(ordered, i + 1).window)"
-    rows = computed_once(rows, starts=F.expr(f"sort_array(filter(ordered, {has_twin}).start)"))
-    covered = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW)))
-    rows = rows.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0)))
+    n_words = F.size("hashes")
+    others = (F.array_remove("hashes", F.xxhash64(F.get("common_words", place))) for place in range(n_common))
+    counts = F.slice(F.array([n_words - F.size(rest) for rest in others]), 1, F.array_size("common_words"))
+    n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
+    rows = _with_repeat_words(rows.withColumns({"n_words": n_words, "n_dup_lines": n_dup_lines, "counts": counts}))
+    rows = rows.withColumn("word_counts", F.array_append("counts", F.col("n_words") - _total(F.col("counts"))))
     return rows.withColumns({name: F.col(name).cast("long") for name in MEASURES})
 
 
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``. Sorted hashes point to the windows that may be repeats, and their words then decide."""
+
+    def paired(hashes: Column, gap: int) -> Column:
+        later = F.slice(hashes, 1 + gap, F.size(hashes))
+        return F.zip_with(hashes, later, lambda one, other: one.bitwiseXOR(F.shiftrightunsigned(other, 8 * gap)))
+
+    def with_twin(items: str, key: str) -> str:
+        beside = ", ".join(key.format(f"get({items}, i + {step})") for step in (-1, 1))
+        return f"filter({items}, (one, i) -> {key.format('one')} IN ({beside}))"
+
+    rows = computed_once(rows, pairs=paired(F.col("hashes"), 1))
+    rows = computed_once(rows, fours=F.slice(paired(F.col("pairs"), 2), 1, F.expr("greatest(n_words - 4, 0)")))
+    # Most texts have no four words twice and skip the rest. The others sort 32 bits of hash with the position below.
+    rows = rows.withColumn("has_twins", F.expr("size(array_distinct(fours)) < size(fours)"))
+    keys = "IF(has_twins, transform(fours, (hash, start) -> shiftleft(nvl(hash, 0), 32) | start), NULL)"
+    rows = computed_once(rows, keys=F.expr(keys))
+    suspects = f"transform({with_twin('keys', 'shiftright({}, 32)')}, key -> int(key & {2**31 - 1}))"
+    window = f"concat_ws(' ', {', '.join(f'words[start + {step}]' for step in range(REPEAT_WINDOW))})"
+    windows = f"sort_array(transform({suspects}, start -> struct({window} AS words, start AS start)))"
+    rows = computed_once(rows.withColumn("keys", F.sort_array("keys")), windows=F.expr(windows))
+    rows = computed_once(rows, starts=F.expr(f"sort_array({with_twin('windows', '{}.words')}.start)"))
+    covered = F.expr(f"transform(starts, (start, i) -> least(get(starts, i + 1) - start, {REPEAT_WINDOW}))")
+    return rows.withColumn("n_repeat_words", F.coalesce(_total(covered), F.lit(0)))
+
+
 def _usual_characters(texts: DataFrame) -> DataFrame:
     """Median shares per language and overall. Rounding leaves a median at most 1,001 different values to hold."""
     classes = range(len(_RARER_CLASSES) + 3)
