@@ -41,17 +41,19 @@ class LanguageReferences:
 class QualityRules:
     """The thresholds. A distance counts only for a text of at least ``min_judged_chars`` or ``min_judged_words``.
 
-    Chance alone puts a short text at some distance, so the squared limit is raised by ``noise_allowance`` times the
-    divergence that sampling that many characters or words from the reference would give on average.
+    Chance alone puts a short text at some distance, so each squared limit is raised by its ``allowance`` times the
+    divergence that as many draws from the reference as the text has words would give on average. Characters come in
+    bursts, such as the digits of one number, so they are allowed more.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.35
+    max_char_distance: float = 0.18
     max_word_distance: float = 0.25
     min_judged_chars: int = 100
     min_judged_words: int = 40
-    noise_allowance: float = 2.0
+    char_allowance: float = 4.0
+    word_allowance: float = 2.0
     n_common_words: int = 12
     min_reference_docs: int = 15
 
@@ -88,22 +90,24 @@ class QualityRules:
         rows = _with_measures(rows.withColumn("char_shares", usual_chars), references.n_common_words)
 
         n_words, n_chars = F.col("n_words"), _total(F.col("char_counts"))
+        char_limit = _limit(self.max_char_distance, self.char_allowance, F.size("char_counts"), n_words)
+        word_limit = _limit(self.max_word_distance, self.word_allowance, F.size("word_counts"), n_words)
         is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
         rows = computed_once(
             rows,
             base_failed=(n_words < self.min_words) | is_repetitive,
             char_distance=jensen_shannon_distance(F.col("char_counts"), F.col("char_shares")),
             word_distance=jensen_shannon_distance(F.col("word_counts"), F.col("word_shares")),
-            char_limit=self._limit(self.max_char_distance, n_chars, self.min_judged_chars, F.size("char_counts")),
-            word_limit=self._limit(self.max_word_distance, n_words, self.min_judged_words, F.size("word_counts")),
+            char_limit=F.when(n_chars >= self.min_judged_chars, char_limit),
+            word_limit=F.when(n_words >= self.min_judged_words, word_limit),
         )
         kept = F.expr("(base_failed OR char_distance > char_limit OR word_distance > word_limit) IS NOT TRUE")
         added = [*MEASURES, "base_failed", "kept", "char_distance", "word_distance"]
         return bring_back(rows.withColumn("kept", kept), *added)
 
-    def _limit(self, distance: float, n_items: Column, fewest: int, n_bins: Column) -> Column:
-        expected_noise = (n_bins - 1) / (8 * math.log(2) * n_items)
-        return F.when(n_items >= max(1, fewest), F.sqrt(distance**2 + self.noise_allowance * expected_noise))
+
+def _limit(distance: float, allowance: float, n_bins: Column, n_draws: Column) -> Column:
+    return F.sqrt(distance**2 + allowance * F.try_divide(n_bins - 1, 8 * math.log(2) * n_draws))
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
