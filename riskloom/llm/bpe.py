@@ -1,12 +1,13 @@
 """Byte-level byte-pair encoding and decoding by a file of merge ranks, with the results of the tiktoken library.
 
 The parts of a pre-token form a linked list, and its mergeable pairs wait in a queue with one bucket per rank. A merge
-touches only its two neighbours, so a pre-token of a million bytes costs about as much per byte as a word.
+touches only its two neighbours, so a pre-token of a million bytes costs about as much per byte as a word. All distinct
+pre-tokens of a batch share one queue, which makes emptying a bucket a few array operations.
 """
 
 import base64
-from functools import cached_property
-from heapq import heappop, heappush
+from collections import defaultdict
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,106 +17,139 @@ import regex
 from pyspark.sql import Column, SparkSession
 
 from riskloom.functions.arrays import batch_function, broadcast_object, to_lists
-from riskloom.llm.batches import Memo, bounded_slices
+from riskloom.llm.batches import (
+    bounded_slices,
+    from_binaries,
+    run_starts,
+    starts_of,
+    stretch_sums,
+    text_slices,
+    to_binaries,
+)
 
 # The pre-tokens of the GPT-2 family: contractions, letters, numbers or symbols after an optional space, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PRE_TOKENS = 690_000
+ENCODED_BYTES_TOGETHER = 14 << 20
 DECODED_TOGETHER = 1 << 20
+NO_RANK = -1
 
 
 class RankQueue:
-    """Positions waiting to be merged: the lowest rank comes first, and within a rank the leftmost position.
+    """Positions waiting to be merged, in one bucket per rank.
 
     A leaf of the bitmap has a bit for each of 256 buckets that holds something, and the root a bit for each leaf that
-    has one. Finding the first set bit of the root, and then of that leaf, gives the next rank.
+    has one. Finding the first set bit of the root, and then of that leaf, gives the lowest rank.
     """
 
-    def __init__(self, n_ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(n_ranks)]
-        self.leaves = [0] * ((n_ranks >> 8) + 1)
+    def __init__(self):
+        self.buckets: dict[int, list[np.ndarray]] = defaultdict(list)
+        self.leaves: dict[int, int] = defaultdict(int)
         self.root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        if not bucket:
-            self.leaves[rank >> 8] |= 1 << (rank & 255)
-            self.root |= 1 << (rank >> 8)
-        heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        root_bit = self.root & -self.root
-        leaf_no = root_bit.bit_length() - 1
-        leaf = self.leaves[leaf_no]
-        leaf_bit = leaf & -leaf
-        rank = (leaf_no << 8) + leaf_bit.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self.leaves[leaf_no] = leaf ^ leaf_bit
-            if leaf == leaf_bit:
-                self.root ^= root_bit
-        return rank, position
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position under its rank, unless that is ``NO_RANK``."""
+        order = np.argsort(ranks)[np.count_nonzero(ranks == NO_RANK) :]
+        heads, positions = run_starts(ranks[order]), positions[order]
+        for rank, (first, end) in zip(ranks[order[heads]].tolist(), pairwise([*heads.tolist(), len(order)])):
+            if rank not in self.buckets:
+                self.leaves[rank >> 8] |= 1 << (rank & 255)
+                self.root |= 1 << (rank >> 8)
+            self.buckets[rank].append(positions[first:end])
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Remove the lowest rank, and return it with all its positions."""
+        leaf_no = _first_set(self.root)
+        bit_no = _first_set(self.leaves[leaf_no])
+        self.leaves[leaf_no] ^= 1 << bit_no
+        if not self.leaves[leaf_no]:
+            self.root ^= 1 << leaf_no
+        rank = leaf_no << 8 | bit_no
+        return rank, np.concatenate(self.buckets.pop(rank))
+
+
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
 
 
 class Merger:
-    """What one Python worker needs to encode and decode batches. It lives as long as its broadcast."""
+    """What a task needs to encode and decode batches. A token's id is its rank."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must have a rank for every single byte.")
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
-
-    @cached_property
-    def _tokens(self) -> pa.Array:
-        by_rank = {rank: token for token, rank in self.ranks.items()}
-        return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-
-    @cached_property
-    def _queue(self) -> RankQueue:
-        return RankQueue(len(self._tokens))
-
-    @cached_property
-    def _packed_ids(self) -> Memo:
-        return Memo(lambda piece: np.array(self.merge(piece.encode()), np.int32).tobytes(), REMEMBERED_PRE_TOKENS)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token. A part is known by the position of its first byte."""
-        rank_of, queue, size = self.ranks.get, self._queue, len(piece)
-        if piece in self.ranks:
-            return [rank_of(piece)]
-        following, previous = list(range(1, size + 1)), list(range(-1, size))
-        pair_ranks = [*(rank_of(piece[left : left + 2]) for left in range(size - 1)), None]
-        for left, rank in enumerate(pair_ranks):
-            if rank is not None:
-                queue.push(rank, left)
-
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self.pattern = regex.compile(pattern)
+        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        # Every pair of ids whose bytes make a token, sorted, and an end mark for searches that run past them all.
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        pairs = [(ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks]
+        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (2**63 - 1, NO_RANK)]).T.copy()
+
+    def merge(self, pieces: pa.Array, one_at_a_time: bool = False) -> pa.Array:
+        """The ids of each pre-token, as the bytes of 32-bit integers. A part is known by where it begins.
+
+        Merging a bucket at once equals merging it from left to right, unless a merge makes a pair of still lower rank.
+        Trained vocabularies have no such pairs. Where one turns up, that pre-token is merged again ``one_at_a_time``.
+        """
+        data, lengths = from_binaries(pieces, "u1")
+        starts, nowhere = starts_of(lengths), len(data)
+        owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+        whole_ids = pc.index_in(pieces, self._tokens).fill_null(NO_RANK).to_numpy()
+        ids = np.append(np.where(whole_ids[owners] == NO_RANK, self._byte_ids[data], NO_RANK), np.int32(NO_RANK))
+        following, previous = np.arange(1, nowhere + 2, dtype=np.int32), np.arange(-1, nowhere, dtype=np.int32)
+        following[starts + lengths - 1] = previous[starts] = nowhere
+        queue, pair_ranks, is_doubtful = RankQueue(), np.full_like(ids, NO_RANK), np.zeros(len(lengths), bool)
+
+        def enqueue(lefts: np.ndarray, merged_rank: int) -> None:
+            ranks = pair_ranks[lefts] = self._rank_of(ids[lefts], ids[following[lefts]])
+            is_doubtful[owners[lefts[(ranks != NO_RANK) & (ranks < merged_rank)]]] = True
+            queue.push(ranks, lefts)
+
+        enqueue(np.arange(nowhere, dtype=np.int32), NO_RANK)
         while queue.root:
-            rank, left = queue.pop()
-            if pair_ranks[left] != rank:
-                continue  # Stale: one of the two parts has been merged since.
-            right = following[left]
-            end = following[left] = following[right]
-            previous[end], pair_ranks[right] = left, None
-            rank = pair_ranks[left] = rank_of(piece[left : following[end]]) if end < size else None
-            if rank is not None:
-                queue.push(rank, left)
-            if left:
-                before = previous[left]
-                rank = pair_ranks[before] = rank_of(piece[before:end])
-                if rank is not None:
-                    queue.push(rank, before)
-
-        ids, left = [], 0
-        while left < size:
-            ids.append(rank_of(piece[left : following[left]]))
-            left = following[left]
-        return ids
+            rank, lefts = queue.pop()
+            # An entry is stale if one of its two parts has been merged since.
+            lefts = np.sort(lefts[pair_ranks[lefts] == rank])
+            if not len(lefts):
+                continue
+            if one_at_a_time:
+                queue.push(np.full(len(lefts), rank), lefts)
+                lefts = lefts[run_starts(owners[lefts])]
+            lefts = _without_overlaps(lefts, following[lefts])
+            rights = following[lefts]
+            before = previous[lefts]
+            if len(adjacent := 1 + np.flatnonzero(before[1:] == rights[:-1])):
+                # From left to right, each of these would briefly be paired with the merged part before it.
+                brief = self._rank_of(np.int64(rank), ids[lefts[adjacent]])
+                is_doubtful[owners[lefts[adjacent[(brief != NO_RANK) & (brief < rank)]]]] = True
+                before[adjacent] = nowhere
+            ids[lefts], ids[rights], pair_ranks[rights] = rank, NO_RANK, NO_RANK
+            following[lefts] = following[rights]
+            previous[following[lefts]] = lefts
+            enqueue(np.concatenate([before[before != nowhere], lefts]), rank)
+
+        ids[starts] = np.where(whole_ids == NO_RANK, ids[starts], whole_ids)
+        merged = to_binaries(ids[ids != NO_RANK], stretch_sums(ids != NO_RANK, lengths))
+        if is_doubtful.any() and not one_at_a_time:
+            return pc.replace_with_mask(merged, is_doubtful, self.merge(pieces.filter(is_doubtful), True))
+        return merged
+
+    def _rank_of(self, left_ids: np.ndarray, right_ids: np.ndarray) -> np.ndarray:
+        pairs = left_ids.astype(np.int64) << 32 | right_ids
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], NO_RANK)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids_of, split = self._packed_ids.__getitem__, self.pattern.findall
-        packed = [b"".join(map(ids_of, split(text.as_py() or "", concurrent=False))) for text in texts]
-        return to_lists(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
+        encoded = [pa.array([], pa.list_(pa.int32()))]
+        for rows in text_slices(texts, ENCODED_BYTES_TOGETHER):
+            numbers = defaultdict(count().__next__)
+            split = (self.pattern.findall(text.as_py() or "", concurrent=False) for text in texts[rows])
+            by_text = [np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)) for pieces in split]
+            merged = self.merge(pa.array(map(str.encode, numbers), pa.binary()))
+            ids, n_ids = from_binaries(merged.take(np.concatenate(by_text)), "i4")
+            encoded.append(to_lists(ids, stretch_sums(n_ids, np.array([len(pieces) for pieces in by_text]))))
+        return pa.concat_arrays(encoded)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         lengths, decoded = ids.value_lengths().fill_null(0).to_numpy(), [pa.array([], pa.binary())]
@@ -131,6 +165,15 @@ class Merger:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
 
+def _without_overlaps(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """Where each pair begins with the second part of the one before, keep the first, the third and so on."""
+    is_chained = lefts[1:] == rights[:-1]
+    if not is_chained.any():
+        return lefts
+    places = np.arange(len(lefts))
+    return lefts[(places - np.maximum.accumulate(places * ~np.append(False, is_chained))) % 2 == 0]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A ``.tiktoken`` file, which has a token in base64 and its rank on each line."""
     lines = Path(path).read_bytes().splitlines()

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.llm import queries
-from riskloom.llm.bpe import SPLIT_PATTERN, BytePairEncoding, Merger, RankQueue, read_ranks
+from riskloom.llm.bpe import NO_RANK, SPLIT_PATTERN, BytePairEncoding, Merger, RankQueue, read_ranks
 from riskloom.llm.tokenizing import vocabulary_file
 from tests.llm.corpus import bag, documents, read_rows, with_clashing_columns
 
@@ -20,13 +21,14 @@ LIBRARY = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=RANK
 MERGER = Merger(RANKS, SPLIT_PATTERN)
 
 
-def test_the_queue_gives_the_lowest_rank_and_then_the_leftmost_position():
-    rng, queue = random.Random(0), RankQueue(70_000)
-    entries = [(rng.choice([0, 255, 256, 69_999, rng.randrange(70_000)]), rng.randrange(50)) for _ in range(500)]
-    for entry in entries:
-        queue.push(*entry)
-    assert [queue.pop() for _ in entries] == sorted(entries)
-    assert not queue.root and not any(queue.leaves)
+def test_the_queue_gives_whole_buckets_from_the_lowest_rank_on():
+    queue, ranks = RankQueue(), np.random.default_rng(0).choice([NO_RANK, 0, 255, 256, 300, 69_999], 200)
+    for positions in np.split(np.arange(200), 4):
+        queue.push(ranks[positions], positions)
+    for expected in (0, 255, 256, 300, 69_999):
+        rank, positions = queue.pop()
+        assert (rank, sorted(positions)) == (expected, list(np.flatnonzero(ranks == expected)))
+    assert not queue.root and not any(queue.leaves.values())
 
 
 @settings(max_examples=300, deadline=None)
@@ -39,12 +41,17 @@ def test_any_text_gets_the_ids_of_the_library_and_comes_back(text):
 @pytest.mark.parametrize("alphabet", ["a", "=-", "theandior", "日本語é"])
 def test_very_long_pre_tokens(alphabet):
     piece = "".join(random.Random(1).choices(alphabet, k=30_001))
-    assert MERGER.merge(piece.encode()) == LIBRARY.encode_ordinary(piece)
+    assert MERGER.encode(pa.array([piece]))[0].as_py() == LIBRARY.encode_ordinary(piece)
 
 
-def test_a_merge_that_makes_a_pair_of_lower_rank_is_followed_up_first():
-    ranks = {bytes([byte]): byte for byte in range(256)} | {b"aba": 256, b"ab": 257}
-    assert Merger(ranks, SPLIT_PATTERN).merge(b"ababc") == [256, ord("b"), ord("c")]
+@pytest.mark.parametrize("seed", range(20))
+def test_any_order_of_ranks_gets_the_ids_of_the_library(seed):
+    rng = random.Random(seed)
+    tokens = [bytes(letters) for size in (2, 3, 4) for letters in product(b"ab", repeat=size)]
+    ranks = {bytes([byte]): byte for byte in range(256)} | dict(zip(rng.sample(tokens, 20), range(256, 276)))
+    texts = ["".join(rng.choices("ab", k=rng.randrange(40))) for _ in range(100)]
+    library = tiktoken.Encoding("shuffled", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert Merger(ranks, SPLIT_PATTERN).encode(pa.array(texts)).to_pylist() == library.encode_ordinary_batch(texts)
 
 
 def test_the_query_matches_the_library_on_odd_rows(spark, odd_dir):
