@@ -13,6 +13,8 @@ from riskloom.functions import sql
 # Spark stops compiling a generator over many more columns than this, and interprets it several times slower.
 STACKED_TOGETHER = 24
 
+_ITEM_NAMES = "feature_names"
+
 
 def stack(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and expression in ``values``: ``keep``, ``column_no`` and ``value``.
@@ -45,6 +47,19 @@ def stack_items(df: DataFrame, vector: str = "features", keep: Sequence[str] = (
     return df.selectExpr(*map(sql.quote, keep), f"posexplode_outer({sql.quote(vector)}) AS (column_no, value)")
 
 
+def with_item_names(df: DataFrame, vector: str, names: Sequence[str]) -> DataFrame:
+    """Note the names of an array column's items in its metadata, which Parquet files keep at no cost per row.
+
+    Features can't be columns of their own, since the names of levels may differ in case alone.
+    """
+    return df.withMetadata(vector, {_ITEM_NAMES: list(names)})
+
+
+def item_names(df: DataFrame) -> dict[str, list[str]]:
+    """The array columns that went through ``with_item_names``, each with those names."""
+    return {field.name: field.metadata[_ITEM_NAMES] for field in df.schema if _ITEM_NAMES in field.metadata}
+
+
 def level_of(df: DataFrame, column: str) -> str:
     """The expression for a categorical column's level, which is text whatever the column's type."""
     return f"CAST({sql.present(df.schema[column])} AS STRING)"

@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.functions import sql
-from riskloom.functions.frames import local_table
+from riskloom.functions.frames import item_names, local_table, with_item_names
 from riskloom.operators.statistics import moments, quantiles
 from riskloom.stages import Estimator, Transformer
 
@@ -88,21 +88,32 @@ class ScalerModel(Transformer):
 
     def _transform(self, df):
         target = (self.target_origin, self.target_unit)
-        return sql.with_expressions(df, {name: _map(name, own, target) for name, own in self.origin_and_unit.items()})
+        scaled = {name: _map(sql.number(name), own, target) for name, own in self.origin_and_unit.items()}
+        return sql.with_expressions(df, scaled)
 
     def inverse_transform(self, df: DataFrame) -> DataFrame:
         """Map scaled values back to their original units, to about 1e-15 of the column's largest magnitude."""
-        target = (self.target_origin, self.target_unit)
-        return sql.with_expressions(df, {name: _map(name, target, own) for name, own in self.origin_and_unit.items()})
+        return sql.with_expressions(df, {name: self._restored(name, sql.number(name)) for name in self.origin_and_unit})
+
+    def inverse_transform_vector(self, df: DataFrame, vector: str, output: str) -> DataFrame:
+        """The same for an array column with item names. They pick each item's scaling, and pass on to ``output``."""
+        names = item_names(df)[vector]
+        if unknown := [name for name in names if name not in self.origin_and_unit]:
+            raise ValueError(f"The scaler doesn't know the features {unknown}.")
+        items = sql.array(self._restored(name, f"{sql.quote(vector)}[{at}]") for at, name in enumerate(names))
+        return with_item_names(sql.with_expressions(df, {output: f"CAST({items} AS ARRAY<DOUBLE>)"}), output, names)
+
+    def _restored(self, name: str, value: str) -> str:
+        return _map(value, (self.target_origin, self.target_unit), self.origin_and_unit[name])
 
     def state(self, spark: SparkSession) -> DataFrame:
         rows = [(name, *own) for name, own in self.origin_and_unit.items()]
         return local_table(spark, rows, "feature string, origin double, unit double")
 
 
-def _map(name: str, source: Sequence[float | None], target: Sequence[float | None]) -> str:
+def _map(value: str, source: Sequence[float | None], target: Sequence[float | None]) -> str:
     origin, unit, target_origin, target_unit = map(sql.double, (*source, *target))
-    return f"({sql.number(name)} - {origin}) / {unit} * {target_unit} + {target_origin}"
+    return f"({value} - {origin}) / {unit} * {target_unit} + {target_origin}"
 
 
 @dataclass

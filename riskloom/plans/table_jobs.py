@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD
-from riskloom.functions.frames import union_all
+from riskloom.functions.frames import item_names, union_all, with_item_names
 from riskloom.operators.scaling import ScalerModel
+from riskloom.operators.vectors import VectorModel
 from riskloom.plans.reports import gaps_by_source
 from riskloom.profiling.distributions import Profile
 from riskloom.profiling.tables import class_balance, overview
@@ -71,9 +72,29 @@ def scale(scaler: ScalerModel, rows: DataFrame, output: Output) -> DataFrame:
     return output.table("scaled", scaler.transform(rows))
 
 
+def scale_by_state(state: VectorModel, transactions: DataFrame, output: Output) -> DataFrame:
+    """Write only each row's key and standardised vector as ``scaled``, and the means and deviations as ``scaler``."""
+    output.model("scaler", ScalerModel({spec.feature: [spec.mean, spec.std] for spec in state.specs}))
+    vectors = state.transform(transactions).select(KEY, state.output)
+    return output.table("scaled", with_item_names(vectors, state.output, state.names))
+
+
+def load_scaler(job_folder: str) -> ScalerModel:
+    """The scaler that ``scale`` or ``scale_by_state`` saved."""
+    return ScalerModel.load(f"{job_folder}/scaler")
+
+
 def unscale(job_folder: str, scaled: DataFrame) -> DataFrame:
-    """A table in scaled units, mapped back to the original ones by the scaler that ``scale`` saved."""
-    return ScalerModel.load(f"{job_folder}/scaler").inverse_transform(scaled)
+    """A table in scaled units, mapped back to the original ones by a saved scaler.
+
+    Features are matched by name, be they columns or the items of a vector. Filling and clipping are not undone.
+    """
+    scaler, vectors = load_scaler(job_folder), item_names(scaled)
+    if not vectors:
+        return scaler.inverse_transform(scaled)
+    for vector in vectors:
+        scaled = scaler.inverse_transform_vector(scaled, vector, vector)
+    return scaled
 
 
 def score_with_linear_models(

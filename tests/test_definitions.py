@@ -79,6 +79,7 @@ DEFINED = [
     (evaluation.threshold_for_rate, evaluation.RATE_THRESHOLD_SQL),
     (saved_models.preprocess_state_roundtrip, saved_models.PREPARATION_STATE_SQL),
     (saved_models.apply_saved_preprocessing, saved_models.SAVED_VECTORS_SQL),
+    (saved_models.unscale_stored_table, saved_models.RESTORED_VECTORS_SQL),
     (saved_models.score_saved_linear, saved_models.SAVED_LINEAR_SCORES_SQL),
     (saved_models.evaluate_saved_linear, saved_models.SAVED_LINEAR_METRICS_SQL),
     (saved_models.score_saved_trees, saved_models.SAVED_TREE_LEAVES_SQL),
