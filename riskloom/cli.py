@@ -12,7 +12,17 @@ from riskloom.logistic.classifier import OPTIMIZERS
 from riskloom.logistic.descent import SCHEDULES
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.scaling import MinMaxScaler, StandardScaler
-from riskloom.plans import comparison_jobs, logistic_jobs, neighbour_jobs, preparation, settings, table_jobs, tree_jobs
+from riskloom.operators.vectors import VectorModel
+from riskloom.plans import (
+    comparison_jobs,
+    filling_jobs,
+    logistic_jobs,
+    neighbour_jobs,
+    preparation,
+    settings,
+    table_jobs,
+    tree_jobs,
+)
 from riskloom.schema import LABELLED_TRANSACTIONS, SCORE_LOG, TRANSACTIONS
 from riskloom.session import build_session
 from riskloom.sources.deliveries import infer_schemas, read_lines
@@ -33,6 +43,8 @@ OPTIONS = {
     "deliveries": {"help": "a folder of headed CSV files, which may differ in layout"},
     "recipe": {"help": "which features to make", "choices": RECIPES},
     "donors": {"help": "fill each missing number from this many similar rows", "type": int},
+    "fill": {"help": "a method as compare-fills names it, such as 'mean' or 'knn7'; it overrides --donors"},
+    "methods": {"help": "the ways of filling to compare, such as mean knn3 knn5", "nargs": "+"},
     "k": {"help": "the numbers of neighbours to choose from", "type": int, "nargs": "+"},
     "scaler": {"help": "how to scale the numbers", "choices": SCALERS},
     "scaled": {"help": "a table in scaled units"},
@@ -86,6 +98,10 @@ def _job_inputs(spark: SparkSession, train: str, test: str | None, output: str)
     return read_transactions(spark, train), read_transactions(spark, test) if test else None, Output(spark, output)
 
 
+def _donors(fill: str | None, donors: int | None) -> int | None:
+    return filling_jobs.donor_count(fill) if fill else donors
+
+
 def _saved_models(spark: SparkSession, state: str, models: str) -> SavedLinearModels:
     return SavedLinearModels.from_tables(spark.read.parquet(state), spark.read.parquet(models))
 
@@ -117,21 +133,27 @@ def scale(spark, train, output, scaler="standard"):
     table_jobs.scale(SCALERS[scaler](numeric).fit(rows), rows, Output(spark, output))
 
 
+def scale_saved(spark, state, test, output):
+    """Write a table as standardised vectors by a saved preparation state, and the scaler."""
+    model = VectorModel.from_state(spark.read.parquet(state))
+    table_jobs.scale_by_state(model, read_transactions(spark, test), Output(spark, output))
+
+
 def unscale(spark, trained, scaled, output):
     """Map a table back to its original units with a saved scaler."""
     Output(spark, output).table("unscaled", table_jobs.unscale(trained, read_transactions(spark, scaled)))
 
 
-def train_logistic(spark, train, test, output, donors=settings.MAIN_JOB_DONORS, **logistic):
+def train_logistic(spark, train, test, output, donors=settings.MAIN_JOB_DONORS, fill=None, **logistic):
     """Train the main logistic model, tune its threshold on a hold-out, refit and score."""
     estimator = _adjusted(settings.MAIN_MODEL, logistic)
-    logistic_jobs.train_and_submit(*_job_inputs(spark, train, test, output), estimator, donors)
+    logistic_jobs.train_and_submit(*_job_inputs(spark, train, test, output), estimator, _donors(fill, donors))
 
 
-def cross_validate_logistic(spark, train, test, output, donors=None, **logistic):
+def cross_validate_logistic(spark, train, test, output, donors=None, fill=None, **logistic):
     """Cross-validate the final logistic model on the extended features, refit and score."""
     estimator = _adjusted(settings.FINAL_MODEL, logistic)
-    logistic_jobs.cross_validate_and_submit(*_job_inputs(spark, train, test, output), estimator, donors)
+    logistic_jobs.cross_validate_and_submit(*_job_inputs(spark, train, test, output), estimator, _donors(fill, donors))
 
 
 def validate_tree(spark, train, output, test=None, **tree):
@@ -156,6 +178,12 @@ def compare(spark, train, test, output):
     out.table("scores", comparison_jobs.compare_models(labelled, new, out))
 
 
+def compare_fills(spark, train, output, methods=settings.FILL_METHODS, **logistic):
+    """Find the way of filling missing numbers that gives the logistic model its best hold-out AUC."""
+    estimator = _adjusted(settings.MAIN_MODEL, logistic)
+    filling_jobs.compare_fill_methods(read_transactions(spark, train), Output(spark, output), methods, estimator)
+
+
 def score(spark, trained, test, output):
     """Score with the preparation and model that a training job saved."""
     table_jobs.score_with_trained_model(trained, read_transactions(spark, test), Output(spark, output))
@@ -190,6 +218,7 @@ COMMANDS: Sequence[Callable] = (
     profile,
     prepare,
     scale,
+    scale_saved,
     unscale,
     train_logistic,
     cross_validate_logistic,
@@ -197,6 +226,7 @@ COMMANDS: Sequence[Callable] = (
     train_tree,
     tune_neighbours,
     compare,
+    compare_fills,
     score,
     score_saved,
     watch_alerts,

@@ -24,11 +24,12 @@ def train_and_submit(
     test: DataFrame,
     output: Output,
     estimator: LogisticRegression = settings.MAIN_MODEL,
-    n_donors: int = settings.MAIN_JOB_DONORS,
+    n_donors: int | None = settings.MAIN_JOB_DONORS,
 ) -> DataFrame:
     """The main job: tune the decision threshold on a hold-out, refit on all rows, and score the new ones.
 
     Returns the held-out rows, scored by the model that didn't see them, and the new rows, scored by the refit.
+    Numbers are filled from ``n_donors`` neighbours, or with their mean if that is None.
     """
     prepared, part = concurrently(
         output.spark,

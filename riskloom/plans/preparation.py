@@ -1,4 +1,7 @@
-"""Recipes that turn raw transactions into feature vectors. All statistics come from the training rows."""
+"""Recipes that turn raw transactions into feature vectors. All statistics come from the training rows.
+
+Where a recipe takes ``k``, it fills each missing number from that many neighbours, or with None by the column's mean.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,19 +28,21 @@ from riskloom.workspace import concurrently, materialize
 NOT_FEATURES = (*IDENTIFIERS, LABEL)
 
 
-def plain_recipe(train: DataFrame, k: int = 5) -> Chain:
+def plain_recipe(train: DataFrame, k: int | None = 5) -> Chain:
     """Neighbour and mode filling, one-hot encoding, clipping and standardising."""
-    return Chain([*_neighbour_filling(train, k), ClippedVectorizer(NOT_FEATURES, "constant")])
+    return Chain([*_filling(train, k), ClippedVectorizer(NOT_FEATURES, "constant")])
 
 
-def base_recipe(train: DataFrame, k: int = 5) -> Chain:
+def base_recipe(train: DataFrame, k: int | None = 5) -> Chain:
     """The plain recipe with ratios, logarithms and interactions, which are 0 where undefined."""
     formulas = [*features.ratios(), *features.logarithms(features.BASE_LOG_COLUMNS), *features.INTERACTIONS]
-    return Chain([*_neighbour_filling(train, k), Formulas(formulas), ClippedVectorizer(NOT_FEATURES, "constant")])
+    return Chain([*_filling(train, k), Formulas(formulas), ClippedVectorizer(NOT_FEATURES, "constant")])
 
 
-def _neighbour_filling(train: DataFrame, k: int) -> list:
+def _filling(train: DataFrame, k: int | None) -> list:
     numeric, categorical = feature_columns(train, NOT_FEATURES)
+    if not k:
+        return [Imputer(numeric, categorical)]
     return [SideBySide([NeighbourImputer(numeric, k), Imputer(categorical=categorical)]), Checkpoint()]
 
 
@@ -64,7 +69,7 @@ def extended_recipe(train: DataFrame, k: int | None = None) -> Chain:
     ]
     return Chain(
         [
-            *(_neighbour_filling(train, k) if k else [Imputer(numeric, categorical)]),
+            *_filling(train, k),
             SideBySide([encoder for encoder in encoders if encoder.columns]),
             Checkpoint(),
             Formulas(formulas),

@@ -17,6 +17,7 @@ HOLDOUT_SHARE = 0.2
 EXPECTED_FRAUD_RATE = 0.14
 NEIGHBOUR_COUNTS = (3, 5, 7, 9, 11)
 MAIN_JOB_DONORS = 8
+FILL_METHODS = ("mean", "knn3", "knn5", "knn7", "knn8", "knn10")
 # Single-row steps are noisy and cannot be vectorised, so they do best in many short shards that are averaged.
 SINGLE_ROW_DESCENT = Descent(shard_rows=1024)
 
