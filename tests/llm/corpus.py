@@ -14,6 +14,7 @@ LANGUAGES = {
     "en": ("the of and to in is that it for was".split(), "th er on an re he in ed nd ha ing tion".split()),
     "de": ("der die und in den von zu das mit ist".split(), "en er ch ge ei sch ung keit lich ä ü ß".split()),
 }
+TEXT_WITH_KEY = 'A made-up token = "7d1e40b9c2a85f3e6b07d9c41a2e8f5b3c6d0a97" in a text'
 ODD_TEXTS = [
     None,
     "",
@@ -22,7 +23,7 @@ ODD_TEXTS = [
     "Two  Words",
     "It's  ÉTÉ été, isn't it?\r\n\r\n  ΟΔΟΣ é ́ İ 12 345,6\x1c\x85 end  ",
     "日本語のテキスト 😀😀 \x00 <|endoftext|> 'll 'LL",
-    'A made-up token = "7d1e40b9c2a85f3e6b07d9c41a2e8f5b3c6d0a97" in a text',
+    TEXT_WITH_KEY,
     "a" * 3000,
     "ab " * 700,
 ]

@@ -15,7 +15,7 @@ from riskloom.llm.pii import PersonalDataFinder
 from riskloom.llm.pii_examples import planted_examples
 from riskloom.llm.pii_spans import BASE_KINDS, WINDOW_CORE, base_spans, redacted, symbol_table, tag_texts, tagged_spans
 from riskloom.llm.tagger import Tagger
-from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, TEXT_WITH_KEY, documents, prose, read_rows, with_clashing_columns
 
 KEY = "3f9a1c77e0b24d5f8a6c19e4b7d20f5c8e3a6b91"
 FRAGMENTS = [*"a.@-+ (é0٣", "1.", "0255.", "256", "a@b.c", "+1 234", "4111 1111 1111 1111", "0" * 7]
@@ -105,6 +105,7 @@ def test_masking_catches_what_the_patterns_miss_and_leaves_clean_text(spark, fin
         ),
     }
     masked |= {text: text for text in [*ODD_TEXTS, prose(9, 20_000), "Version 2.0 of 2019 costs $12.50, or 15% less."]}
+    masked[TEXT_WITH_KEY] = 'A made-up token = "[SECRET]" in a text'
     docs = with_clashing_columns(documents(spark, [(1, text) for text in masked], 1))
     assert dict(docs.select("text", finder.redact("text")).collect()) == masked
 
