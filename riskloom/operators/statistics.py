@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.frames import collect_bounded, local_table, stack_levels, stack_numbers
+from riskloom.functions.frames import collect_bounded, local_table, per_column, stack, stack_levels, stack_numbers
 
 BUCKETS_PER_E_FOLD = 48
 BUCKETS_PER_RANGE = 4096
@@ -110,17 +110,32 @@ def _exact_moments(parts: Sequence[Row]) -> Moments:
     count, low, high = sum(part.n for part in parts), min(part.low for part in parts), max(part.high for part in parts)
     if math.isinf(low) or math.isinf(high):
         return Moments(count, low + high, 0.0 if low == high else math.nan, low, high)
-    mean = sum(number(part.digits, part.shift) for part in parts) / count
-    variance = sum(number(part.squares, 2 * part.shift) for part in parts) / count - mean**2
+    total = sum(number(part.digits, part.shift) for part in parts)
+    return _rounded_moments(count, total, sum(number(part.squares, 2 * part.shift) for part in parts), low, high)
+
+
+def _tallied_moments(tally: Sequence[tuple[float, int]]) -> Moments:
+    values, counts = zip(*tally)
+    total, squares = (sum(Fraction(value) ** power * n for value, n in tally) for power in (1, 2))
+    return _rounded_moments(sum(counts), total, squares, min(values), max(values))
+
+
+def _rounded_moments(count: int, total: Fraction, squares: Fraction, low: float, high: float) -> Moments:
+    mean = total / count
+    variance = squares / count - mean**2
     return Moments(count, float(mean), float(variance) if variance <= sys.float_info.max else math.inf, low, high)
 
 
 @dataclass
 class Ordered:
-    """The number of values in a series, and the values found at 0-based positions of its sorted order."""
+    """The number of values in a series, and the values found at 0-based positions of its sorted order.
+
+    ``tally`` lists every value with its count if they are finite and lie far apart, as flags and small counts do.
+    """
 
     count: int = 0
     values: dict[int, float] = field(default_factory=dict)
+    tally: list[tuple[float, int]] | None = None
 
     def quantile(self, share: float | Fraction) -> float | None:
         """Interpolates linearly at position ``share * (count - 1)``; exact between equal values."""
@@ -142,26 +157,52 @@ def quantiles(
     df: DataFrame, columns: Sequence[str], shares: Sequence[float | Fraction]
 ) -> dict[str, list[float | None]]:
     """The exact interpolated quantiles of each column's present values; None where it has none."""
-    return dict(zip(columns, stacked_quantiles(stack_numbers(df, columns), len(columns), shares)))
-
-
-def stacked_quantiles(cells: DataFrame, n_columns: int, shares: Sequence[float | Fraction]) -> list[list[float | None]]:
-    """The quantiles of each column of a long form."""
-    found = grouped_quantiles(cells, ["column_no"], shares) if n_columns else {}
-    return [found.get((column_no,), [None] * len(shares)) for column_no in range(n_columns)]
+    found = grouped_quantiles(stack_numbers(df, columns), ["column_no"], shares) if columns else {}
+    return {name: found.get((column_no,), [None] * len(shares)) for column_no, name in enumerate(columns)}
 
 
 def grouped_quantiles(
     cells: DataFrame, by: Sequence[str], shares: Sequence[float | Fraction]
 ) -> dict[tuple, list[float]]:
     """The exact interpolated quantiles of ``value`` in each of a few groups."""
+    found = order_statistics(cells, by, _positions_around(shares))
+    return {group: [series.quantile(share) for share in shares] for group, series in found.items()}
+
+
+def _positions_around(shares: Sequence[float | Fraction]) -> Callable[[int], set[int]]:
     exact = [exact_share(share) for share in shares]
+    return lambda count: {nearest(share * (count - 1)) for share in exact for nearest in (math.floor, math.ceil)}
+
 
-    def positions(count):
-        return {nearest(share * (count - 1)) for share in exact for nearest in (math.floor, math.ceil)}
+def clipped_moments(
+    df: DataFrame, fills: dict[str, float], lower_share: float, upper_share: float
+) -> dict[str, tuple[float | None, float | None, Moments]]:
+    """For each column, with its fill value in the gaps: two exact quantiles, and its moments when clipped to them.
 
-    found = order_statistics(cells, by, positions)
-    return {group: [series.quantile(share) for share in exact] for group, series in found.items()}
+    Only the first pass reads all columns. It settles those with few values, and each later one reads what is left.
+    """
+    columns, shares = list(fills), (lower_share, upper_share)
+    filled = f"coalesce(value, {per_column(map(sql.double, fills.values()))}) AS value"
+
+    def cells_of(groups: Iterable[tuple]) -> DataFrame:
+        numbers = sorted(number for (number,) in groups)
+        cells = stack(df, [sql.number(columns[number]) for number in numbers])
+        cells = cells.selectExpr(f"{per_column(map(str, numbers))} AS column_no", "value")
+        return cells.selectExpr("column_no", filled)
+
+    groups = [(number,) for number in range(len(columns))]
+    found = order_statistics(cells_of(groups), ["column_no"], _positions_around(shares), cells_of) if groups else {}
+    bounds = [[found.get(group, Ordered()).quantile(share) for share in shares] for group in groups]
+    measured = [Moments()] * len(columns)
+    if untallied := [group for group, series in found.items() if not series.tally]:
+        lows, highs = (per_column(map(sql.double, side)) for side in zip(*bounds))
+        clipped = cells_of(untallied).selectExpr("column_no", f"least(greatest(value, {lows}), {highs}) AS value")
+        measured = stacked_moments(clipped, len(columns))
+    for (number,), series in found.items():
+        if series.tally:
+            low, high = bounds[number]
+            measured[number] = _tallied_moments([(min(max(value, low), high), n) for value, n in series.tally])
+    return {name: (*own_bounds, own) for name, own_bounds, own in zip(columns, bounds, measured)}
 
 
 @dataclass
@@ -177,13 +218,17 @@ class _Range:
 
 
 def order_statistics(
-    cells: DataFrame, by: Sequence[str], positions: Callable[[int], Iterable[int]]
+    cells: DataFrame,
+    by: Sequence[str],
+    positions: Callable[[int], Iterable[int]],
+    cells_of: Callable[[set[tuple]], DataFrame] | None = None,
 ) -> dict[tuple, Ordered]:
     """The values at chosen positions of each group's sorted ``value`` column (double or bigint, never missing).
 
     ``positions`` maps a group's size to the positions wanted. The first pass counts values in logarithmic
     buckets. Each further pass cuts the buckets that hold a wanted position into 4,096, so 100,000 rows take
-    two passes and a trillion about four. The groups must be few, such as columns or classes.
+    two passes and a trillion about four. The groups must be few, such as columns or classes. ``cells_of`` can
+    offer the further passes a cheaper table that has just the groups which they still need.
     """
     # The logarithm of a finite double lies within 745 of 0, so the buckets of the two signs stay apart.
     logarithmic = f"int((least(ln(abs(double(value))), 1000) + 1000) * {BUCKETS_PER_E_FOLD} * sign(value))"
@@ -191,12 +236,15 @@ def order_statistics(
     pending: list[_Range] = []
     for group, buckets in _histograms(cells, by, logarithmic):
         series = found[group] = Ordered(int(buckets["count"].sum()))
+        if np.array_equal(buckets["low"], buckets["high"]) and np.isfinite(buckets["low"]).all():
+            series.tally = list(zip(buckets["low"].tolist(), buckets["count"].tolist()))
         wanted = [position for position in positions(series.count) if position < series.count]
         pending += _locate(series, _Range(group, -math.inf, math.inf, 0, series.count, wanted), buckets)
     while pending:
         ranges, pending = pending, []
         finer = f"IF(_few, value, floor((value - _low) / (_high - _low) * {BUCKETS_PER_RANGE}))"
-        for (range_no,), buckets in _histograms(_inside(cells, by, ranges), ["_range"], finer):
+        needed = cells_of({r.group for r in ranges}) if cells_of else cells
+        for (range_no,), buckets in _histograms(_inside(needed, by, ranges), ["_range"], finer):
             pending += _locate(found[ranges[range_no].group], ranges[range_no], buckets)
     return found
 

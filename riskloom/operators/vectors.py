@@ -13,19 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.frames import local_table, per_column, stack, stack_items
+from riskloom.functions.frames import local_table, stack_items
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.imputation import DEFAULT_NUMBER, Imputer
 from riskloom.operators.indicators import indicator_name
-from riskloom.operators.statistics import (
-    exact_share,
-    level_counts,
-    moments,
-    quantiles,
-    sorted_levels,
-    stacked_moments,
-    stacked_quantiles,
-)
+from riskloom.operators.statistics import clipped_moments, exact_share, level_counts, moments, quantiles, sorted_levels
 from riskloom.stages import Estimator, Transformer
 from riskloom.workspace import concurrently
 
@@ -191,18 +183,11 @@ class ClippedVectorizer(Estimator):
         return VectorModel(specs)
 
     def _number_specs(self, df: DataFrame, numeric: Sequence[str]) -> list[FeatureSpec]:
-        """Filling and clipping are done on the long form, where they take one expression for all columns."""
-        fills = list(Imputer(numeric, strategy=self.fill).fit(df).numbers.values())
-        if not fills:
-            return []
-        cells = stack(df, [sql.number(name) for name in numeric])
-        filled = cells.selectExpr("column_no", f"coalesce(value, {per_column(map(sql.double, fills))}) AS value")
-        bounds = stacked_quantiles(filled, len(numeric), [self.lower_share, self.upper_share])
-        specs = [FeatureSpec(name, name, None, fill, *clip) for name, fill, clip in zip(numeric, fills, bounds)]
-        low, high = (per_column(map(sql.double, side)) for side in zip(*bounds))
-        clipped = filled.selectExpr("column_no", f"least(greatest(value, {low}), {high}) AS value")
-        found = stacked_moments(clipped, len(numeric))
-        return [replace(spec, mean=m.mean, std=m.scale) if m.count else spec for spec, m in zip(specs, found)]
+        fills, specs = Imputer(numeric, strategy=self.fill).fit(df).numbers, []
+        for name, (low, high, m) in clipped_moments(df, fills, self.lower_share, self.upper_share).items():
+            spec = FeatureSpec(name, name, None, fills[name], low, high)
+            specs.append(replace(spec, mean=m.mean, std=m.scale) if m.count else spec)
+        return specs
 
     def _indicator_specs(self, column: str, counts: dict[str | None, int]) -> list[FeatureSpec]:
         levels = sorted_levels(counts)

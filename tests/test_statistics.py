@@ -84,3 +84,22 @@ def test_levels_are_counted_however_many_there_are(spark):
 def test_a_share_outside_the_unit_range_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         quantiles(table(spark, "x int", 1), ["x"], [50])
+
+
+def test_clipped_moments_are_exact_and_read_few_valued_columns_once(spark, monkeypatch):
+    random, stacked, stack = np.random.default_rng(0), [], statistics.stack
+    columns = {
+        "flag": (random.random(3000) < 0.3) * 1.0,
+        "smooth": np.where(random.random(3000) < 0.1, np.nan, random.normal(100, 1, 3000)),
+        "tenths": random.poisson(3, 3000) / 10 - 0.2,
+        "absent": np.full(3000, np.nan),
+    }
+    df = table(spark, ", ".join(f"{name} double" for name in columns), *zip(*columns.values()))
+    monkeypatch.setattr(statistics, "stack", lambda rows, values: stacked.append(len(values)) or stack(rows, values))
+    for name, (low, high, found) in statistics.clipped_moments(df, dict.fromkeys(columns, 99.5), 0.01, 0.99).items():
+        filled = np.nan_to_num(columns[name], nan=99.5)
+        assert [low, high] == pytest.approx(np.quantile(filled, [0.01, 0.99]), rel=1e-12)
+        clipped = filled.clip(low, high).tolist()
+        assert (found.count, found.mean, found.variance) == (3000, mean(clipped), pvariance(clipped))
+    assert stacked == [4, 1, 1]
+    assert statistics.clipped_moments(df.limit(0), {"flag": 0.0}, 0, 1) == {"flag": (None, None, statistics.Moments())}
