@@ -100,7 +100,8 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
 
     row_bytes = 8 * (width + 2)
     n_partitions = math.ceil(n_rows * row_bytes / PARTITION_BYTES)
-    if n_shards or n_partitions < cores(spark):
+    is_tiny = n_rows < FEWEST_BLOCK_ROWS * cores(spark)
+    if n_shards or (n_partitions < cores(spark) and (is_tiny or rows.rdd.getNumPartitions() < cores(spark))):
         n_blocks = min(n_shards or math.inf, task_count(spark, n_rows, FEWEST_BLOCK_ROWS, BLOCK_BYTES // row_bytes))
         n_partitions = min(n_blocks, max(n_partitions, cores(spark)))
         dealt = rows.withColumn("shard", F.expr(f"int(pmod(xxhash64(key), {n_shards or n_blocks}))"))
