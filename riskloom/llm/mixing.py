@@ -2,24 +2,25 @@
 
 Spark sums the tokens of every combination of levels. Iterative proportional fitting (Deming and Stephan 1940) then
 finds one factor per level such that keeping each document with the product of its levels' factors, or 1 if that is
-more, gives every marginal its target. Sampling is a projection and a filter, so a hot source costs nothing extra.
+more, gives every marginal its target. Every level has its own factor, which the documents look up.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import mul
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
+from riskloom.functions.frames import local_table
 from riskloom.llm.columns import bring_back, computed_once, set_aside, text_or_empty, words_of
+from riskloom.llm.raking import rake
+from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.workspace import concurrently, store
 
-MAX_SWEEPS = 1000
-TOLERANCE = 1e-7
 SHORTEST_TOPIC_WORD = 5
 
 
@@ -39,13 +40,14 @@ def with_tokens_and_topic(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
 
 @dataclass(frozen=True)
 class Marginal:
-    """One column's levels. In the arrays, place 0 stands for null and all unlisted levels, and ``levels`` follow."""
+    """The values of the SQL expression ``level``, null included, as a lookup of ``n_bytes``.
 
-    column: str
-    levels: list[str]
-    available_tokens: np.ndarray
-    target_tokens: np.ndarray
-    factors: np.ndarray
+    ``table`` has each ``level`` with its ``log_factor``, and its ``target`` and what is ``reached`` in expected tokens.
+    """
+
+    level: str
+    table: DataFrame
+    n_bytes: int
 
 
 @dataclass(frozen=True)
@@ -57,15 +59,15 @@ class Mixture:
     marginals: list[Marginal]
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add each row's ``probability``, and whether it is ``kept``.
+        """Add each row's ``probability``, and whether it is ``kept``. A level that wasn't calibrated has the factor 1.
 
         The draw is a hash of ``doc_id``, so it doesn't depend on partitioning. Rows with one id, or none, share it.
         """
-        factors = [F.lit(part.factors.tolist())[_place(part.column, part.levels)] for part in self.marginals]
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-        probability = F.least(F.lit(1.0), reduce(mul, factors, F.lit(self.token_share)))
-        rows = set_aside(docs, probability=probability, uniform=uniform)
-        return bring_back(rows.withColumn("kept", F.expr("uniform < probability")), "probability", "kept")
+        rows = _with_levels(docs, self.marginals)
+        log_factor = sql.total([f"coalesce(found_{number}.log_factor, 0)" for number in range(len(self.marginals))])
+        rows = rows.withColumn("probability", F.least(F.lit(1.0), self.token_share * F.exp(F.expr(log_factor))))
+        return bring_back(rows.withColumn("kept", uniform < F.col("probability")), "probability", "kept")
 
 
 def calibrate(
@@ -74,7 +76,6 @@ def calibrate(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     by: Sequence[str] = ("source", "lang", "topic"),
     exponent: float = 0.5,
-    max_levels: int = 100,
 ) -> Mixture:
     """Probabilities that keep ``token_share`` of all ``n_tokens``, divided as wanted along each column of ``by``.
 
@@ -82,67 +83,57 @@ def calibrate(
     size to the power ``exponent``, but never get more than they have. If the marginals can't all be met, the exponent
     is moved towards 1, the corpus's own proportions, until they can. If not even that helps, the targets are refused.
 
-    Beyond the named and the ``max_levels`` largest levels of a column, the others count as one, together with null.
-    So the fitted table is bounded however many sources there are. Ties in size go to the smaller level. Repeated rows
-    count each time, and a row with null or no tokens weighs nothing. An empty table gives ``token_share`` to all.
+    Every level has its own target, null too, however many there are. Repeated rows count each time, and a row with
+    null or no tokens weighs nothing. An empty table gives ``token_share`` to all.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must lie above 0 and not above 1.")
     named = [{str(level): share for level, share in (targets or {}).get(column, {}).items()} for column in by]
-    cells = store(docs.groupBy(*map(sql.quote, by)).agg(F.expr("sum(greatest(n_tokens, 0)) AS n_tokens")))
-    largest = concurrently(docs.sparkSession, *(lambda name=name: _largest(cells, name, max_levels) for name in by))
-    levels = [sorted({*some, *others}) for some, others in zip(largest, named)]
-    pooled = cells.groupBy(*map(_place, by, levels)).agg(F.sum("n_tokens").cast("double")).toArrow()
-    *places, tokens = (column.to_numpy() for column in pooled.columns)
-    order = np.lexsort(places)
-    places, tokens = [column[order] for column in places], tokens[order]
-
-    available = [np.bincount(column, tokens, len(names) + 1) + 0.0 for column, names in zip(places, levels)]
-    budget = token_share * tokens.sum()
-    fixed = [np.array([np.nan, *(shares.get(name, np.nan) for name in names)]) for shares, names in zip(named, levels)]
+    levels = [f"string({sql.quote(column)})" for column in by]
+    cells = docs.groupBy(*(F.expr(level).alias(f"level_{number}") for number, level in enumerate(levels)))
+    cells = store(cells.agg(F.expr("double(sum(greatest(n_tokens, 0))) AS tokens")))
+    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
+
     for tempering in np.linspace(exponent, 1, 11).tolist():
-        wanted = [_target_tokens(sizes, shares * budget, budget, tempering) for sizes, shares in zip(available, fixed)]
-        if (factors := rake(places, tokens, wanted, token_share)) is not None:
-            return Mixture(token_share, tempering, list(map(Marginal, by, levels, available, wanted, factors)))
+        planned = (partial(_targets, cells, number, shares, budget, tempering) for number, shares in enumerate(named))
+        margins, n_bytes = zip(*concurrently(docs.sparkSession, *planned))
+        if (tables := rake(cells, margins, n_bytes, token_share)) is not None:
+            return Mixture(token_share, tempering, list(map(Marginal, levels, tables, n_bytes)))
     raise ValueError("The corpus cannot meet these targets. Name other shares, or keep fewer tokens.")
 
 
-def rake(
-    places: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray], start: float
-) -> list[np.ndarray] | None:
-    """Scale each marginal of the cells to its target in turn until all hold, or give None if they never do."""
-    factors, odds = [np.ones(len(target)) for target in targets], np.full(len(tokens), float(start))
-    for _ in range(MAX_SWEEPS):
-        error = 0.0
-        for place, target, factor in zip(places, targets, factors):
-            reached = np.bincount(place, tokens * np.minimum(odds, 1), len(target))
-            error = max(error, np.abs(reached - target).max() / max(1, target.sum()))
-            step = np.divide(target, reached, out=np.ones_like(target), where=reached > 0)
-            factor *= step
-            odds *= step[place]
-        if error < TOLERANCE:
-            return factors
-        if max(factor.max() for factor in factors) > 1e30:
-            break
-    return None
-
-
-def _target_tokens(available: np.ndarray, fixed: np.ndarray, budget: float, exponent: float) -> np.ndarray:
-    """Fill the NaNs of ``fixed``. A level too small for its share gives all it has, and the others make it up."""
-    target = np.where(np.isnan(fixed) & (available == 0), 0, fixed)
-    while (is_open := np.isnan(target)).any():
-        weights = is_open * available**exponent
-        offered = max(0, budget - np.nansum(target)) * weights / weights.sum()
-        settled = is_open & (offered > available) if (offered > available).any() else is_open
-        target[settled] = np.minimum(offered, available)[settled]
-    return target
+def _targets(
+    cells: DataFrame, number: int, shares: Mapping[str, float], budget: float, exponent: float
+) -> tuple[DataFrame, int]:
+    """A margin's ``level``, ``available`` and ``target``, and its size as a lookup.
 
-
-def _largest(cells: DataFrame, column: str, n_levels: int) -> list[str]:
-    sizes = cells.groupBy(F.col(sql.quote(column)).cast("string").alias("level")).agg(F.sum("n_tokens").alias("n"))
-    return [row.level for row in sizes.dropna().orderBy(F.desc("n"), "level").take(n_levels)]
-
-
-def _place(column: str, levels: Sequence[str]) -> Column:
-    listed = f"CAST({sql.array(map(sql.literal, levels))} AS ARRAY<STRING>)"
-    return F.expr(f"int(coalesce(array_position({listed}, string({sql.quote(column)})), 0))")
+    An unnamed level too small for its share gives all it has, and the others make it up.
+    """
+    levels = cells.selectExpr(f"level_{number} AS level", "tokens", "double(NULL) AS fixed")
+    if shares:
+        fixed = [(level, 0.0, float(share * budget)) for level, share in shares.items()]
+        levels = levels.union(local_table(cells.sparkSession, fixed, "level string, tokens double, fixed double"))
+    levels = levels.groupBy("level").agg(F.sum("tokens").alias("available"), F.max("fixed").alias("fixed"))
+    size, left = F.col("available"), budget * (1 - sum(shares.values()))
+    weight = F.when(F.col("fixed").isNull() & (size > 0), size**exponent)
+    row_bytes = ROW_OVERHEAD_BYTES + 32 + F.coalesce(F.octet_length("level"), F.lit(0))
+    rate = 0.0
+    while True:
+        is_used_up = rate * weight >= size
+        sums = map(F.sum, [F.when(is_used_up, size), F.when(~is_used_up, weight), row_bytes])
+        given, open_weight, n_bytes = (total or 0 for total in levels.agg(*sums).first())
+        if not open_weight or (offered := (left - given) / open_weight) < rate or math.isclose(offered, rate):
+            break
+        rate = offered
+    target = F.coalesce("fixed", F.least(size, rate * weight))
+    return levels.select("level", "available", target.alias("target")), n_bytes
+
+
+def _with_levels(docs: DataFrame, marginals: Sequence[Marginal]) -> DataFrame:
+    """The documents set aside, with ``doc_id`` and each marginal's entry as the struct ``found_<number>``."""
+    levels = {f"level_{number}": F.expr(part.level) for number, part in enumerate(marginals)}
+    rows = keyed = set_aside(docs, doc_id=F.col("doc_id"), **levels)
+    for number, part in enumerate(marginals):
+        entries = part.table.selectExpr("level", f"struct(log_factor, target, reached) AS found_{number}")
+        rows = join_lookup(rows, entries, {"level": f"level_{number}"}, part.n_bytes, "doc_id", same_keys=keyed)
+    return rows

@@ -15,6 +15,8 @@ LIMITS = {
     "neighbourBroadcastBytes": 256 << 20,
     # Working memory for the points of either side when one task searches a region.
     "neighbourTaskBytes": 128 << 20,
+    # Token totals by source, language and topic up to this size are collected for raking. More are raked by joins.
+    "rakedCellBytes": 32 << 20,
     # Feature vectors up to this size are stored for the steps of a job. Larger ones are recomputed by each step.
     "storedVectorBytes": 2 << 30,
     # Trees with up to this many nodes are broadcast for scoring. Larger ones are joined level by level.
