@@ -14,6 +14,7 @@ Span = tuple[str, int, int]
 BASE_KINDS = ("email", "ip", "card", "phone")
 # A character's tag is 0 outside personal data, and otherwise the place of its kind here, counted from 1.
 KINDS = (*BASE_KINDS, "secret")
+NUMBER_KINDS = ("ip", "card", "phone")
 # The tagger sees a character as the first of these that it matches, counted from 1. Symbol 0 lies beyond the text.
 SYMBOLS = (r"\d", "[a-f]", "[A-F]", "[G-Z]", r"[^\W_]", " ", r"\s", *map(re.escape, ".,@+-()/:_="), "[\"']", ".")
 WINDOW_CORE = 320
@@ -79,7 +80,8 @@ def tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
     """Reconcile the tags of a whole text: a tagged stretch is one span of its commonest kind, across any window edges.
 
     A span grows to whole runs of letters and digits, so that no part of a number is left behind. One too short to
-    identify anybody, or with neither an @ nor three digits, is dropped.
+    identify anybody is dropped. One with neither an @ nor three digits is dropped only if it is tagged as a kind of
+    number, or merely repeats one character.
     """
     edges = np.flatnonzero(np.diff(tags > 0, prepend=False, append=False)).tolist()
     stretches = []
@@ -93,8 +95,9 @@ def tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
         stretches.append((stretches.pop()[0] if stretches and start <= reached else start, end))
     for start, end in stretches:
         found = text[start:end]
-        if len(found) >= 7 and ("@" in found or len(_digits(found)) >= 3):
-            kind = KINDS[np.bincount(tags[start:end])[1:].argmax()]
+        kind = KINDS[np.bincount(tags[start:end])[1:].argmax()]
+        may_lack_digits = kind not in NUMBER_KINDS and len(set(found.strip())) > 1
+        if len(found) >= 7 and (may_lack_digits or "@" in found or len(_digits(found)) >= 3):
             yield kind, end - len(found.lstrip()), start + len(found.rstrip())
 
 

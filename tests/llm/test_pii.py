@@ -97,6 +97,19 @@ def test_a_key_is_found_whole_wherever_the_windows_cut_it(finder):
         assert list(tagged_spans(text, tags)) == [("secret", start, start + len(KEY))]
 
 
+@pytest.mark.parametrize("key", ["qZbTkWxLmRaVnYcHsJdPuGfKwEoXtBiN", "hQ7mXcLbVrTzKaWnYdGsPjUeFk2oRxBtNiMwCyDl"])
+def test_a_key_is_found_however_few_digits_it_has(finder, key):
+    # The keys are made up for the test.
+    text = f'A made-up token = "{key}" in a text'
+    (tags,) = tag_texts(finder.tagger, symbol_table(), [text])
+    assert redacted(text, list(tagged_spans(text, tags))) == 'A made-up token = "[SECRET]" in a text'
+
+
+@pytest.mark.parametrize("kind", ["ip", "card", "phone"])
+def test_a_word_tagged_as_a_number_is_dropped(kind):
+    assert not list(tagged_spans("chapter12", np.full(9, BASE_KINDS.index(kind) + 1)))
+
+
 def test_masking_catches_what_the_patterns_miss_and_leaves_clean_text(spark, finder):
     masked = {
         "Write to jürgen.77@post.example.org or call (555) 010-4477 today.": "Write to [EMAIL] or call [PHONE] today.",
