@@ -43,7 +43,8 @@ class QualityRules:
 
     Chance alone puts a short text at some distance, so each squared limit is raised by its ``allowance`` times the
     divergence that as many draws from the reference as the text has words would give on average. Characters come in
-    bursts, such as the digits of one number, so they are allowed more.
+    bursts, such as the digits of one number, so they are allowed more. That is for prose only: a text of judged length
+    with less than ``min_common_ratio`` of the usual share of common words, such as a menu, gets no character allowance.
     """
 
     min_words: int = 10
@@ -52,10 +53,11 @@ class QualityRules:
     max_word_distance: float = 0.25
     min_judged_chars: int = 100
     min_judged_words: int = 40
-    char_allowance: float = 4.0
-    word_allowance: float = 2.0
-    n_common_words: int = 12
+    char_allowance: float = 3.0
+    word_allowance: float = 1.25
+    n_common_words: int = 24
     min_reference_docs: int = 15
+    min_common_ratio: float = 0.5
 
     def references(self, docs: DataFrame) -> LanguageReferences:
         """What is usual in each ``lang``, from all of ``docs``, which may be the very corpus that is to be judged.
@@ -91,6 +93,9 @@ class QualityRules:
 
         n_words, n_chars = F.col("n_words"), _total(F.col("char_counts"))
         char_limit = _limit(self.max_char_distance, self.char_allowance, F.size("char_counts"), n_words)
+        n_common, usual_share = _total(F.col("counts")), 1 - F.element_at("word_shares", -1)
+        is_list = (n_words >= self.min_judged_words) & (n_common < self.min_common_ratio * usual_share * n_words)
+        char_limit = F.when(is_list, self.max_char_distance).otherwise(char_limit)
         word_limit = _limit(self.max_word_distance, self.word_allowance, F.size("word_counts"), n_words)
         is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words
         rows = computed_once(
@@ -164,7 +169,9 @@ def _with_measures(texts: DataFrame, n_common: int) -> DataFrame:
     )
     n_words = F.size("hashes")
     others = (F.array_remove("hashes", F.xxhash64(F.get("common_words", place))) for place in range(n_common))
-    counts = F.slice(F.array([n_words - F.size(rest) for rest in others]), 1, F.array_size("common_words"))
+    # The lambda keeps these loops out of whole-stage code, where they would form one method too large to compile.
+    n_listed = F.array_size(F.filter("common_words", lambda word: word.isNotNull()))
+    counts = F.slice(F.array([n_words - F.size(rest) for rest in others]), 1, n_listed)
     n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
     rows = _with_repeat_words(rows.withColumns({"n_words": n_words, "n_dup_lines": n_dup_lines, "counts": counts}))
     rows = rows.withColumn("word_counts", F.array_append("counts", F.col("n_words") - _total(F.col("counts"))))
