@@ -5,24 +5,26 @@ finds one factor per level such that keeping each document with the product of i
 more, gives every marginal its target. Every level has its own factor, which the documents look up.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.frames import local_table
 from riskloom.llm.columns import bring_back, computed_once, set_aside, text_or_empty, words_of
-from riskloom.llm.raking import rake
+from riskloom.llm.raking import TOLERANCE, rake
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.workspace import concurrently, store
 
 SHORTEST_TOPIC_WORD = 5
 
+_log = logging.getLogger(__name__)
+
 
 def with_tokens_and_topic(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
     """Add ``n_tokens``, the number of words, and a coarse ``topic`` for a corpus that has no such labels.
@@ -52,10 +54,14 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated probabilities. ``exponent`` is the tempering that was used in the end."""
+    """Calibrated probabilities that keep ``budget`` tokens on average.
+
+    ``marginals`` has one for each column of ``by``, followed by those that pin the named targets.
+    """
 
     token_share: float
-    exponent: float
+    budget: float
+    by: Sequence[str]
     marginals: list[Marginal]
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -69,6 +75,19 @@ class Mixture:
         rows = rows.withColumn("probability", F.least(F.lit(1.0), self.token_share * F.exp(F.expr(log_factor))))
         return bring_back(rows.withColumn("kept", uniform < F.col("probability")), "probability", "kept")
 
+    def with_shares(self, docs: DataFrame) -> DataFrame:
+        """Add ``<column>_target_share`` and ``<column>_reached_share`` for the row's level of each column of ``by``.
+
+        Both are shares of the budget, the second in expectation. They differ where targets conflict, and are null for a
+        level that wasn't calibrated or a corpus without tokens.
+        """
+        shares = {
+            f"{column.lower()}_{kind}_share": F.try_divide(f"found_{number}.{kind}", F.lit(self.budget))
+            for number, column in enumerate(self.by)
+            for kind in ("target", "reached")
+        }
+        return bring_back(_with_levels(docs, self.marginals[: len(self.by)]).withColumns(shares), *shares)
+
 
 def calibrate(
     docs: DataFrame,
@@ -80,8 +99,11 @@ def calibrate(
     """Probabilities that keep ``token_share`` of all ``n_tokens``, divided as wanted along each column of ``by``.
 
     ``targets`` gives shares to some levels of some columns. The other levels divide what is left in proportion to their
-    size to the power ``exponent``, but never get more than they have. If the marginals can't all be met, the exponent
-    is moved towards 1, the corpus's own proportions, until they can. If not even that helps, the targets are refused.
+    size to the power ``exponent``, but never get more than they have. Named targets are met or refused.
+
+    The others can conflict, as when a source is the only one in its only language. The column that comes earlier in
+    ``by`` then holds. The later one's conflicting levels get as near as the raking comes, and its other levels make up
+    the difference in proportion. That is logged as a warning, and ``Mixture.with_shares`` shows it level by level.
 
     Every level has its own target, null too, however many there are. Repeated rows count each time, and a row with
     null or no tokens weighs nothing. An empty table gives ``token_share`` to all.
@@ -92,14 +114,37 @@ def calibrate(
     levels = [f"string({sql.quote(column)})" for column in by]
     cells = docs.groupBy(*(F.expr(level).alias(f"level_{number}") for number, level in enumerate(levels)))
     cells = store(cells.agg(F.expr("double(sum(greatest(n_tokens, 0))) AS tokens")))
-    budget = token_share * (cells.agg(F.sum("tokens")).first()[0] or 0.0)
-
-    for tempering in np.linspace(exponent, 1, 11).tolist():
-        planned = (partial(_targets, cells, number, shares, budget, tempering) for number, shares in enumerate(named))
-        margins, n_bytes = zip(*concurrently(docs.sparkSession, *planned))
-        if (tables := rake(cells, margins, n_bytes, token_share)) is not None:
-            return Mixture(token_share, tempering, list(map(Marginal, levels, tables, n_bytes)))
-    raise ValueError("The corpus cannot meet these targets. Name other shares, or keep fewer tokens.")
+    budget = token_share * _total(cells, "tokens")
+
+    # Named levels also form margins of their own, which come first, so that no conflict among the others moves them.
+    for number, shares in enumerate(named[:]):
+        if shares:
+            listed = ", ".join(map(sql.literal, shares))
+            pinned = f"IF(level_{number} IN ({listed}), level_{number}, NULL)"
+            cells = cells.withColumn(f"level_{len(levels)}", F.expr(pinned))
+            levels.append(f"IF({levels[number]} IN ({listed}), {levels[number]}, NULL)")
+            named.append(shares)
+    order = [*range(len(by), len(levels)), *range(len(by))]
+    cells = cells.selectExpr("tokens", *(f"level_{number} AS level_{place}" for place, number in enumerate(order)))
+
+    spark, tolerated = docs.sparkSession, 10 * TOLERANCE * budget
+    planned = (partial(_targets, cells, place, named[number], budget, exponent) for place, number in enumerate(order))
+    margins, n_bytes = zip(*concurrently(spark, *planned))
+    tables = rake(cells, margins, n_bytes, token_share, n_firm=len(levels) - len(by))
+    if tables is None or abs(_total(tables[0], "reached") - budget) > tolerated:
+        raise ValueError("The corpus cannot meet these targets. Name other shares, or keep fewer tokens.")
+
+    fitted = dict(zip(order, zip(tables, n_bytes)))
+    marginals = [Marginal(level, *fitted[number]) for number, level in enumerate(levels)]
+    gaps = concurrently(spark, *(partial(_total, part.table, "abs(reached - target) / 2") for part in marginals))
+    for column, gap in zip(by, gaps):
+        if gap > tolerated:
+            _log.warning("Targets conflict: %.3g%% of the sample is at other levels of %s.", 100 * gap / budget, column)
+    return Mixture(token_share, budget, by, marginals)
+
+
+def _total(table: DataFrame, expression: str) -> float:
+    return table.selectExpr(f"sum({expression})").first()[0] or 0.0
 
 
 def _targets(

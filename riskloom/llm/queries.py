@@ -80,10 +80,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability and fate in a sample of half the tokens, evened out by source, language and topic."""
+    """Each document's probability and fate in a sample of half the tokens, evened out by source, language and topic.
+
+    Each row also has the target share and the reached share of its source, its language and its topic.
+    """
     docs = with_tokens_and_topic(spread(read_table(spark, data_dir, "documents"), "doc_id"))
     docs = store(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
-    return calibrate(docs, MIXED_TOKEN_SHARE).draw(docs)
+    mixture = calibrate(docs, MIXED_TOKEN_SHARE)
+    return mixture.with_shares(mixture.draw(docs))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,25 +25,26 @@ LEAST_LOG_ODDS = -600
 
 
 def rake(
-    cells: DataFrame, margins: Sequence[DataFrame], n_bytes: Sequence[int], start: float
+    cells: DataFrame, margins: Sequence[DataFrame], n_bytes: Sequence[int], start: float, n_firm: int
 ) -> list[DataFrame] | None:
-    """Each margin's ``level`` and ``target`` with a ``log_factor`` and the tokens ``reached``, or None if they conflict.
+    """Each margin's ``level`` and ``target``, with a ``log_factor`` and the tokens ``reached``.
 
     ``cells`` has ``tokens`` and a ``level_<number>`` per margin. A margin has ``level``, ``available`` and ``target``,
-    and takes ``n_bytes`` as a lookup. ``start`` is a factor that all cells share.
+    and takes ``n_bytes`` as a lookup. ``start`` is a factor that all cells share. The result is None if the first
+    ``n_firm`` margins cannot be met.
     """
     spark, names = cells.sparkSession, [f"level_{number}" for number in range(len(margins))]
     row_bytes = sql.total([f"{ROW_OVERHEAD_BYTES} + coalesce(octet_length({name}), 0)" for name in names])
     cell_bytes, n_tokens = cells.selectExpr(f"coalesce(sum({row_bytes}), 0)", "coalesce(sum(tokens), 0)").first()
     if cell_bytes > limit(spark, "rakedCellBytes"):
         raking = TableRaking(cells, margins, n_bytes, start, n_tokens)
-        return [raking.with_reached(number) for number in range(len(margins))] if raking.fit() else None
+        return [raking.with_reached(number) for number in range(len(margins))] if raking.fit(n_firm) else None
 
     cells = cells.toArrow().sort_by([(name, "ascending") for name in names])
     margins = [margin.select("level", "target").toArrow().sort_by("level") for margin in margins]
     places = [pc.index_in(cells[name], margin["level"]).to_numpy() for name, margin in zip(names, margins)]
     raking = ArrayRaking(places, cells["tokens"].to_numpy(), [part["target"].to_numpy() for part in margins], start)
-    if not raking.fit():
+    if not raking.fit(n_firm):
         return None
     for number, margin in enumerate(margins):
         margin = margin.append_column("log_factor", pa.array(raking.log_factors[number]))
@@ -55,20 +56,37 @@ class Raking(ABC):
     """Factors on their way to the targets.
 
     A level's step is the larger of two that cannot overshoot: the one that is right if its full cells stay full, and
-    the one that is right if they all have the least odds among them. Without full cells both are goal over reached.
+    the one that is right if they all have the least odds among them. Without full cells both are the plain step, goal
+    over reached.
     """
 
     def __init__(self, n_margins: int, start: float, n_tokens: float):
         self.n_margins, self.log_start, self.tolerated = n_margins, np.log(start), TOLERANCE * max(1, start * n_tokens)
 
-    def fit(self) -> bool:
-        """Whether all targets could be met."""
-        return self._settle(self.n_margins)
+    def fit(self, n_firm: int) -> bool:
+        """Take on one margin after another, and tell whether the first ``n_firm`` meet their targets.
 
-    def _settle(self, n_margins: int) -> bool:
+        A later margin that conflicts with those before it keeps what the raking reached, and they are restored.
+        """
+
+        def hold(n_margins: int) -> bool:
+            if self._settle(n_margins):
+                return True
+            if n_margins <= n_firm:
+                return False
+            # The faster steps would spare levels with full cells. Plain ones spread the conflict in proportion.
+            self._settle(n_margins, plain_margin=n_margins - 1)
+            if not hold(n_margins - 1):
+                return False
+            self._accept(n_margins - 1)
+            return True
+
+        return all(map(hold, range(1, self.n_margins + 1)))
+
+    def _settle(self, n_margins: int, plain_margin: int | None = None) -> bool:
         """Scale the first margins in turn until they all hold, or until their steps only undo each other."""
         for _ in range(MAX_SWEEPS):
-            gap = sum(self._scale(number) for number in range(n_margins))
+            gap = sum(self._scale(number, number == plain_margin) for number in range(n_margins))
             if gap < self.tolerated:
                 return True
             if self._movement(n_margins) < TOLERANCE * gap:
@@ -76,12 +94,16 @@ class Raking(ABC):
         return False
 
     @abstractmethod
-    def _scale(self, number: int) -> float:
+    def _scale(self, number: int, is_plain: bool) -> float:
         """Take one step for each level of a margin, and give the tokens by which they were off before."""
 
+    @abstractmethod
+    def _accept(self, number: int) -> None:
+        """Make what a margin has reached its goal."""
+
     @abstractmethod
     def _movement(self, n_margins: int) -> float:
-        """How far the last sweep moved the odds, in tokens. Full cells that rise and empty ones that fall add nothing."""
+        """How far the last sweep moved the odds, in tokens. Rising full cells and falling empty ones add nothing."""
 
 
 class ArrayRaking(Raking):
@@ -99,9 +121,9 @@ class ArrayRaking(Raking):
     def reached(self, number: int) -> np.ndarray:
         return self._sums(number, _probability(self._log_odds()))
 
-    def _scale(self, number):
+    def _scale(self, number, is_plain):
         log_odds, goal = self._log_odds(), self.goals[number]
-        is_full, least = log_odds >= 0, np.full(len(goal), np.nan)
+        is_full, least = (log_odds >= 0) & (not is_plain), np.full(len(goal), np.nan)
         full, free = self._sums(number, is_full), self._sums(number, ~is_full * _probability(log_odds))
         np.fmin.at(least, self.places[number][is_full], log_odds[is_full])
         with np.errstate(all="ignore"):
@@ -111,6 +133,9 @@ class ArrayRaking(Raking):
         self.log_factors[number] += self.steps[number]
         return np.abs(full + free - goal).sum()
 
+    def _accept(self, number):
+        self.goals[number] = self.reached(number)
+
     def _movement(self, n_margins):
         moved = sum(step[place] for step, place in zip(self.steps[:n_margins], self.places))
         before = self._log_odds() - moved
@@ -137,13 +162,18 @@ class TableRaking(Raking):
     def with_reached(self, number: int) -> DataFrame:
         return store(self._with_sums(number).selectExpr("level", "target", "log_factor", "n_full + n_free AS reached"))
 
-    def _scale(self, number):
+    def _scale(self, number, is_plain):
         steps = "ln(try_divide(goal - n_full, n_free)), ln(try_divide(goal, n_full + n_free * exp(-least))) - least"
-        levels = self._with_sums(number).withColumn("step", F.expr(f"coalesce(greatest({steps}), 0)"))
+        step = "ln(try_divide(goal, n_full + n_free))" if is_plain else f"greatest({steps})"
+        levels = self._with_sums(number).withColumn("step", F.expr(f"coalesce({step}, 0)"))
         changed = ["log_factor + step AS log_factor", "step", "abs(n_full + n_free - goal) AS gap"]
         self.margins[number] = store(levels.selectExpr("level", "target", "goal", *changed))
         return self.margins[number].agg(F.sum("gap")).first()[0] or 0.0
 
+    def _accept(self, number):
+        levels = self._with_sums(number).selectExpr("level", "target", "n_full + n_free AS goal", "log_factor", "step")
+        self.margins[number] = store(levels)
+
     def _movement(self, n_margins):
         moved = sql.total([f"step_{number}" for number in range(n_margins)])
         cells = self._with_log_odds().withColumn("moved", F.expr(moved))
