@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import batch_function
 from riskloom.llm.bpe import BytePairEncoding
+from riskloom.llm.columns import text_or_empty
+from riskloom.llm.exact_duplicates import ExactDuplicates, collapse_white_space
 from riskloom.llm.language_model import LanguageModel
 from riskloom.llm.licenses import LicenseScanner
 from riskloom.llm.mixing import calibrate, with_tokens_and_topic
@@ -141,6 +143,20 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal but for their white space, and a digest of that common text."""
+    docs = read_texts(spark, data_dir).withColumn("text_sha256", F.sha2(collapse_white_space(text_or_empty()), 256))
+    return ExactDuplicates().groups(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+# For DuckDB: ``equal_texts``.
+EQUAL_TEXTS_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    row_number() OVER (same ORDER BY doc_id NULLS LAST) = 1 AS kept, sha256(content) AS text_sha256
+FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+WINDOW same AS (PARTITION BY content)
+"""
+
 # For DuckDB: the columns of ``quality_verdicts`` that need no references.
 BASE_QUALITY_SQL = r"""
 WITH split AS MATERIALIZED (
