@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD
 from riskloom.logistic.classifier import OPTIMIZERS
 from riskloom.logistic.descent import SCHEDULES
+from riskloom.neighbours.inverted import Probing
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.scaling import MinMaxScaler, StandardScaler
 from riskloom.operators.vectors import VectorModel
@@ -46,6 +47,7 @@ OPTIONS = {
     "fill": {"help": "a method as compare-fills names it, such as 'mean' or 'knn7'; it overrides --donors"},
     "methods": {"help": "the ways of filling to compare, such as mean knn3 knn5", "nargs": "+"},
     "k": {"help": "the numbers of neighbours to choose from", "type": int, "nargs": "+"},
+    "recall": {"help": "use an approximate index that finds about this share of the true neighbours", "type": float},
     "scaler": {"help": "how to scale the numbers", "choices": SCALERS},
     "scaled": {"help": "a table in scaled units"},
     "trained": {"help": "the output folder of the job that fitted the model or scaler"},
@@ -166,9 +168,9 @@ def train_tree(spark, train, test, output, **tree):
     tree_jobs.train_and_submit(*_job_inputs(spark, train, test, output), _adjusted(settings.DEEP_TREE, tree))
 
 
-def tune_neighbours(spark, train, test, output, k=settings.NEIGHBOUR_COUNTS, **neighbours):
+def tune_neighbours(spark, train, test, output, k=settings.NEIGHBOUR_COUNTS, recall=None, **neighbours):
     """Choose the number of neighbours on a hold-out and label by weighted votes."""
-    estimator = _adjusted(settings.WEIGHTED_NEIGHBOURS, neighbours)
+    estimator = _adjusted(settings.WEIGHTED_NEIGHBOURS, neighbours | {"probing": recall and Probing(recall)})
     neighbour_jobs.tune_and_submit(*_job_inputs(spark, train, test, output), k, estimator)
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.functions.arrays import to_lists, to_matrix
 from riskloom.neighbours.cells import Cells
@@ -13,7 +14,7 @@ QUERY_COLUMNS = ("features", "_barred_group", "_needs", "_radius")
 CELL_SIZE = 1024
 QUERIES_AT_ONCE = 256
 PAIRS_AT_ONCE = 4096
-# A distance ties with the next smaller one if it exceeds that by at most this much. Then the lower key comes first.
+# Distances within this much of each other may tie. Then the lower key comes first.
 TIE_TOLERANCE = 1e-12
 
 
@@ -41,31 +42,45 @@ def padded(radius: np.ndarray, power: float) -> np.ndarray:
     return (radius * (1 + 1e-9) + 2 * TIE_TOLERANCE) ** power
 
 
+def in_cells(candidates: pa.Table, width: int, max_k: int) -> pa.Table:
+    """Candidates (``key``, ``point``, ``value``, ``group``) in the form in which they are stored for exact searches.
+
+    Each gets its ``cell``, and the first row also holds the division into ``cells``.
+    """
+    candidates = candidates.sort_by("key")
+    points, groups = to_matrix(candidates["point"], width), candidates["group"].to_numpy()
+    cells = Cells.around(points, CELL_SIZE)
+    members = _rows_by_cell(cells.locate(points))
+    # An oversized cell holds copies of one point, of which only each group's first keys can ever be chosen.
+    members = [_first_per_group(rows, groups[rows], max_k) if len(rows) > CELL_SIZE else rows for rows in members]
+    boxes = [(own.min(axis=0), own.max(axis=0), ~np.isnan(own).all(axis=0)) for own in map(points.__getitem__, members)]
+    cells.measure(*map(np.array, zip(*boxes)))
+    numbers = np.repeat(np.arange(len(members), dtype=np.int32), list(map(len, members)))
+    division = pa.concat_arrays([pa.array([cells.to_bytes()]), pa.nulls(len(numbers) - 1, pa.binary())])
+    return candidates.take(np.concatenate(members)).append_column("cell", [numbers]).append_column("cells", division)
+
+
 class Block:
-    """Candidates (``key``, ``point``, ``value``, ``group``) laid out cell by cell, for up to ``max_k`` neighbours."""
-
-    def __init__(self, candidates: pa.Table, width: int, distance: Minkowski, max_k: int):
-        candidates = candidates.sort_by("key")
-        points, groups = to_matrix(candidates["point"], width), candidates["group"].to_numpy()
-        self.distance = distance
-        self.cells = Cells.around(points, CELL_SIZE)
-        members = _rows_by_cell(self.cells.locate(points))
-        # An oversized cell holds copies of one point, of which only each group's first keys can ever be chosen.
-        members = [_first_per_group(rows, groups[rows], max_k) if len(rows) > CELL_SIZE else rows for rows in members]
-
-        self.key_rank = np.concatenate(members)
-        self.starts = np.cumsum([0, *map(len, members)])
-        self.keys = candidates["key"].take(self.key_rank).combine_chunks()
-        self.values = candidates["value"].to_numpy()[self.key_rank]
-        self.points, self.groups = points[self.key_rank], groups[self.key_rank]
+    """Stored candidates, laid out cell by cell.
+
+    A search returns each query's contenders by distance and key: the k nearest, and any that a tie could rank above one.
+    """
+
+    def __init__(self, stored: pa.Table, width: int, distance: Minkowski):
+        by_key, numbers = pc.sort_indices(stored["key"]).to_numpy(), stored["cell"].to_numpy()
+        self.distance, self.key_rank = distance, np.argsort(numbers[by_key], kind="stable")
+        order = by_key[self.key_rank]
+        self.cell_numbers, starts = np.unique(numbers[order], return_index=True)
+        self.starts = np.append(starts, len(order))
+        self.keys, self.points = stored["key"].take(order).combine_chunks(), to_matrix(stored["point"], width)[order]
+        self.values, self.groups = stored["value"].to_numpy()[order], stored["group"].to_numpy()[order]
         self.frame = distance.frame(self.points)
         self.operands = distance.operands(self.points, self.frame, as_queries=False)
-        cells = np.split(self.points, self.starts[1:-1])
-        boxes = [(cell.min(axis=0), cell.max(axis=0), ~np.isnan(cell).all(axis=0)) for cell in cells]
-        self.cells.measure(*map(np.array, zip(*boxes)))
+        if "cells" in stored.column_names:
+            self.cells = Cells.from_bytes(stored["cells"].drop_null()[0].as_py())
 
-    def nearest(self, queries: Queries, k: int, slack: float) -> tuple[pa.ListArray, np.ndarray]:
-        """Each query's neighbours, nearest first, and its k-th distance.
+    def nearest(self, queries: Queries, k: int, slack: float) -> pa.ListArray:
+        """Search all that went through ``in_cells``.
 
         A query first searches its own cell. The distance found there rules out most other cells, and shrinks
         further as the remaining ones are searched.
@@ -73,19 +88,22 @@ class Block:
         with np.errstate(all="ignore"):
             search = _Search(self, queries, k, slack)
             home = self.cells.locate(np.where(np.isnan(queries.points), self.frame.centre, queries.points))
-            for cell, rows in enumerate(_rows_by_cell(home)):
-                search.visit(cell, rows)
-            search.settle()
+            search.visit_each(home, np.arange(len(home)))
             for cell, rows, _ in self.cells.reachable(queries.points, search.budget, search.power, queries.needs):
                 search.visit(cell, rows[home[rows] != cell])
             search.settle()
+            return search.contenders()
 
-        rows, ranks = np.nonzero(search.members >= 0)
-        members = search.members[rows, ranks]
-        values = self.values[members] if queries.needs is None else self.points[members, queries.needs[rows]]
-        found = [search.distances[rows, ranks], self.keys.take(members), values, self.groups[members]]
-        neighbours = pa.StructArray.from_arrays(found, ["distance", "key", "value", "group"])
-        return to_lists(neighbours, np.bincount(rows, minlength=len(home))), search.distances[:, -1]
+    def nearest_in(self, queries: Queries, cells: pa.ListArray | pa.ChunkedArray, k: int) -> pa.ListArray:
+        """Search just the listed cells for each query. The first should be the most promising."""
+        lengths = pc.list_value_length(cells).to_numpy()
+        rows, wanted = np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(cells).to_numpy()
+        is_first, places = np.diff(rows, prepend=-1) > 0, np.searchsorted(self.cell_numbers, wanted)
+        with np.errstate(all="ignore"):
+            search = _Search(self, queries, k, slack=1)
+            for turn in (is_first, ~is_first):
+                search.visit_each(places[turn], rows[turn])
+            return search.contenders()
 
 
 def _rows_by_cell(cells: np.ndarray) -> list[np.ndarray]:
@@ -110,7 +128,13 @@ class _Search:
         self.limit = padded(queries.radius, self.power)
         self._budget_per_limit = block.distance.n_averaged(queries.points) / slack**self.power
         self.budget = self.limit * self._budget_per_limit
-        self._pending, self._n_pending = [], 0
+        self._pending, self._n_pending, self._tied = [], 0, []
+
+    def visit_each(self, cells: np.ndarray, visitors: np.ndarray) -> None:
+        """Let each of these queries visit the cell beside it, and settle what they find."""
+        for cell, chosen in enumerate(_rows_by_cell(cells) if len(cells) else []):
+            self.visit(cell, visitors[chosen])
+        self.settle()
 
     def visit(self, cell: int, visitors: np.ndarray) -> None:
         """Note the pairs of these queries and the cell's members that their floors don't rule out."""
@@ -166,17 +190,41 @@ class _Search:
             order = _ranking(rows, distances, tie_break)
             best = order[(np.cumsum(n_new + self.k) - n_new - self.k)[:, None] + np.arange(self.k)]
             self.distances[touched], self.members[touched] = distances[best], members[best]
+            self._note_ties(rows[order], members[order], distances[order])
             self.limit[touched] = np.minimum(self.limit[touched], padded(self.distances[touched, -1], self.power))
             self.budget[touched] = self.limit[touched] * self._budget_per_limit[touched]
 
+    def _note_ties(self, rows: np.ndarray, members: np.ndarray, distances: np.ndarray) -> None:
+        """Of ranked pairs, keep the runners-up that are within the tolerance of a better one with a higher key."""
+        k, key_rank = self.k, self.block.key_rank
+        at = k + np.flatnonzero((rows[k:] == rows[:-k]) & (distances[k:] > distances[:-k]))
+        at = at[distances[at] - self.distances[rows[at], -1] <= TIE_TOLERANCE]
+        is_close = distances[at, None] - self.distances[rows[at]] <= TIE_TOLERANCE
+        at = at[(is_close & (key_rank[self.members[rows[at]]] > key_rank[members[at], None])).any(axis=1)]
+        if len(at):
+            self._tied.append((rows[at], members[at], distances[at]))
+
+    def contenders(self) -> pa.ListArray:
+        block, needs, is_found = self.block, self.queries.needs, self.members >= 0
+        rows, members, distances = best = np.nonzero(is_found)[0], self.members[is_found], self.distances[is_found]
+        if self._tied:
+            rows, members, distances = map(np.concatenate, zip(best, *self._tied))
+            order = _ranking(rows, distances, block.key_rank[members])
+            order = order[distances[order] - self.distances[rows[order], -1] <= TIE_TOLERANCE]
+            rows, members, distances = rows[order], members[order], distances[order]
+        values = block.values[members] if needs is None else block.points[members, needs[rows]]
+        found = [distances, block.keys.take(members), values, block.groups[members]]
+        neighbours = pa.StructArray.from_arrays(found, ["distance", "key", "value", "group"])
+        return to_lists(neighbours, np.bincount(rows, minlength=len(self.members)))
+
 
 def _ranking(rows: np.ndarray, distances: np.ndarray, tie_break: np.ndarray) -> np.ndarray:
-    """The order by row, then by distance up to ties. Unlike ``np.lexsort`` it is fast on nearly ordered input."""
+    """The order by row, distance and tie-break. Unlike ``np.lexsort`` it is fast on nearly ordered input."""
 
     def paired(major, minor):
         # Complex numbers sort by their real and then their imaginary part.
         return np.column_stack([major, minor]).astype(np.float64).view(np.complex128)[:, 0]
 
     order = np.argsort(paired(rows, distances), kind="stable")
-    after_gap = (np.diff(rows[order], prepend=0) != 0) | (np.diff(distances[order], prepend=0) > TIE_TOLERANCE)
+    after_gap = (np.diff(rows[order], prepend=0) != 0) | (np.diff(distances[order], prepend=0) > 0)
     return order[np.argsort(paired(np.cumsum(after_gap), tie_break[order]), kind="stable")]

@@ -51,6 +51,17 @@ class Cells:
     def count(self) -> int:
         return int(np.count_nonzero(self.dimension < 0))
 
+    def leaf_order(self) -> np.ndarray:
+        """Each cell's place from left to right, in which the cells under any node lie together."""
+        in_order, pending = [], [0]
+        while pending:
+            node = pending.pop()
+            if self.dimension[node] < 0:
+                in_order.append(self.child[node])
+            else:
+                pending += [self.child[node] + 1, self.child[node]]
+        return np.argsort(in_order)
+
     def to_bytes(self) -> bytes:
         arrays = {name: value for name, value in vars(self).items() if value is not None}
         np.savez(buffer := io.BytesIO(), **arrays)

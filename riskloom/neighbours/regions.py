@@ -2,10 +2,13 @@
 
 The first cut is drawn on a sample of bounded size and broadcast. A region that is still too large gets a cut of its
 own, drawn in a task and kept as a row of a table, and so on. Only the first cut is ever held outside Spark.
+
+The candidates are shuffled to their regions once and written there, each region already divided into its cells.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +19,14 @@ from pyspark.sql import types as T
 from riskloom.functions import sql
 from riskloom.functions.arrays import batch_function, broadcast_object, to_matrix
 from riskloom.functions.frames import stack_items, union_all
+from riskloom.neighbours.block import in_cells
 from riskloom.neighbours.cells import Cells, typical_point
+from riskloom.neighbours.index import Space
 from riskloom.operators.lookups import join_lookup
 from riskloom.operators.ordering import over
 from riskloom.session import cores, partitions_for
-from riskloom.workspace import materialize
+from riskloom.sources.buckets import BucketedTable, Host, buckets_for
+from riskloom.workspace import materialize, new_folder
 
 SAMPLE_BYTES = 128 << 20
 SAMPLED_PER_REGION = 512
@@ -33,28 +39,42 @@ LOOKUP_ROW_BYTES = 64
 Route = Callable[[pa.Table, Cells], tuple[np.ndarray, np.ndarray]]
 
 
+@dataclass
+class FurtherCuts:
+    """The ``cells`` of each of the ``count`` regions of one level that were cut again, by ``_region``."""
+
+    table: DataFrame
+    count: int
+
+
+@dataclass
 class Regions:
-    """``candidates`` has each one's ``_region``. The cells of ``first_cut`` are the regions numbered from 0.
+    """``candidates`` are grouped by their ``_region``. The cells of ``first_cut`` are the regions numbered from 0.
 
     In a region that is too large, copies of a point are first thinned to the ``max_k`` lowest keys of each group,
     which are the only ones that can be chosen.
     """
 
-    def __init__(self, candidates: DataFrame, n_rows: int, width: int, max_k: int, task_rows: int):
-        self.spark, self.width, self.task_rows = candidates.sparkSession, width, task_rows
+    first_cut: Cells
+    further_cuts: Sequence[FurtherCuts]
+    centre: np.ndarray
+    task_rows: int
+    candidates: BucketedTable
+
+    @classmethod
+    def of(cls, candidates: DataFrame, space: Space) -> "Regions":
+        spark, n_rows, width = candidates.sparkSession, space.n_rows, space.width
+        task_rows = space.task_rows(spark)
         share = min(1.0, SAMPLED_PER_REGION / min(n_rows, task_rows), SAMPLE_BYTES / (8 * width * n_rows))
         sample = to_matrix(candidates.select("point").sample(share, seed=0).toArrow()["point"], width)
-        cells, self.centre = _cut(sample, share * task_rows), typical_point(sample)
-        borders = broadcast_object(self.spark, cells)
+        cells = _cut(sample, share * task_rows)
+        borders = broadcast_object(spark, cells)
         locate = batch_function(lambda points: pa.array(borders.value.locate(to_matrix(points, width))), "bigint")
         rows = materialize(candidates.withColumn("_region", locate("point")))
         borders.destroy()
         boxes = _boxes(rows, ["_region"]).toArrow()
-        self.first_cut = broadcast_object(self.spark, _measured(cells, boxes, "_region"))
 
-        # For each further level, the ``cells`` of every ``_region`` that was cut again, and the number of those.
-        self._levels: list[tuple[DataFrame, int]] = []
-        settled, largest = [], boxes["size"].to_numpy().max()
+        settled, further_cuts, largest = [], [], boxes["size"].to_numpy().max()
         while largest > task_rows:
             sizes = materialize(rows.groupBy("_region").count().where(f"count > {task_rows}"))
             n_crowded, largest = sizes.selectExpr("count(*)", "coalesce(max(count), 0)").first()
@@ -62,75 +82,89 @@ class Regions:
                 marked = _with_lookup(rows, sizes, n_crowded, "key")
                 crowded, is_thinned = marked.where("count IS NOT NULL"), bool(settled)
                 settled.append(marked.where("count IS NULL").drop("count"))
-                rows = self._cut_again(crowded, n_crowded, settled) if is_thinned else _thinned(crowded, max_k)
-        self.candidates = union_all([*settled, rows])
+                if is_thinned:
+                    cuts, marked = _cut_again(crowded, n_crowded, width, task_rows)
+                    further_cuts.append(cuts)
+                    settled.append(marked.where("is_whole").drop("is_whole"))
+                    rows = marked.where("NOT is_whole").drop("is_whole")
+                else:
+                    rows = without_surplus_copies(crowded.drop("count"), space.max_k)
+        stored = _stored(union_all([*settled, rows]), space, max(cells.count, n_rows // task_rows))
+        return cls(_measured(cells, boxes, "_region"), further_cuts, typical_point(sample), task_rows, stored)
 
     def descend(self, rows: DataFrame, route: Route) -> DataFrame:
         """Send rows with a ``_row`` from their ``_region`` of the first cut on to regions that hold candidates."""
-        for cuts, n_cuts in self._levels:
-            marked = _with_lookup(rows, cuts.selectExpr("_region", "true AS _is_cut"), n_cuts, "_row")
-            moved = self._through(marked.where("_is_cut").drop("_is_cut"), cuts, route, "_row").drop("_parent", "_cell")
-            rows = materialize(marked.where("_is_cut IS NULL").drop("_is_cut").unionByName(moved))
+        for cuts in self.further_cuts:
+            marked = _with_lookup(rows, cuts.table.selectExpr("_region", "true AS _is_cut"), cuts.count, "_row")
+            moved = _through(marked.where("_is_cut").drop("_is_cut"), cuts.table, route, "_row", self.task_rows)
+            staying = marked.where("_is_cut IS NULL").drop("_is_cut")
+            rows = materialize(staying.unionByName(moved.drop("_parent", "_cell")))
         return rows
 
-    def visit(
-        self, visitors: DataFrame, hosts: DataFrame, meet: Callable, schema: T.StructType | str, key: str = "_row"
-    ) -> DataFrame:
-        """Call ``meet`` with the visitors and hosts of each ``_region``. A crowd is shared out by its ``key``."""
-        loads = materialize(visitors.groupBy("_region").count())
-        n_regions, n_visitors = loads.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
-        per_task = min(self.task_rows, max(FEWEST_ROWS_PER_TASK, math.ceil(n_visitors / cores(self.spark))))
-        plan = loads.selectExpr("_region", f"int(ceil(count / {per_task})) AS _n_tasks")
-        n_partitions = partitions_for(self.spark, n_regions + n_visitors // per_task)
-
-        def dealt(rows: DataFrame, task: str, spread_by: str):
-            planned = _with_lookup(rows, plan, n_regions, spread_by)
-            assigned = planned.selectExpr(*map(sql.quote, rows.columns), f"{task} AS _task")
-            return assigned.repartition(n_partitions, "_region", "_task").groupBy("_region", "_task")
-
-        guests = dealt(visitors, f"int(pmod(xxhash64({key}), _n_tasks))", key)
-        copies = dealt(hosts, "explode(sequence(0, _n_tasks - 1))", hosts.columns[0])
-        return guests.cogroup(copies).applyInArrow(lambda some, own: meet(some.drop_columns("_task"), own), schema)
-
-    def _through(self, rows: DataFrame, cuts: DataFrame, route: Route, key: str) -> DataFrame:
-        """The rows in the cells of their region's cut, each named by a hash of its ``_parent`` and ``_cell``."""
-
-        def send_on(visitors: pa.Table, cut: pa.Table) -> pa.Table:
-            chosen, cells = route(visitors, Cells.from_bytes(cut["cells"][0].as_py()))
-            return visitors.take(chosen).append_column("_cell", pa.array(cells, pa.int64()))
-
-        schema = T.StructType([*rows.schema, T.StructField("_cell", T.LongType())])
-        moved = self.visit(rows, cuts, send_on, schema, key)
-        return moved.withColumns({"_parent": F.col("_region"), "_region": F.xxhash64("_region", "_cell")})
-
-    def _cut_again(self, crowded: DataFrame, n_crowded: int, settled: list[DataFrame]) -> DataFrame:
-        """The rows of the crowded regions in their new ones. Those that cannot be divided go to ``settled``."""
-        width, task_rows = self.width, self.task_rows
-
-        def draw(sample: pa.Table) -> pa.Table:
-            cells = _cut(to_matrix(sample["point"], width), sample["share"][0].as_py() * task_rows, must_divide=True)
-            return pa.table({"_region": sample["_region"][:1], "cells": [cells.to_bytes()]})
-
-        def locate(rows: pa.Table, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
-            return np.arange(len(rows)), cells.locate(to_matrix(rows["point"], width))
-
-        def measure(boxes: pa.Table, cut: pa.Table) -> pa.Table:
-            cells = _measured(Cells.from_bytes(cut["cells"][0].as_py()), boxes, "_cell")
-            return pa.table({"_region": cut["_region"], "cells": [cells.to_bytes()], "is_whole": [cells.count == 1]})
-
-        share = f"least(1, {SAMPLED_PER_REGION / task_rows}D, {SAMPLE_BYTES / (8 * width)}D / count) AS share"
-        uniform = F.shiftrightunsigned(F.xxhash64("key", "_region"), 11) / 2.0**53
-        sample = crowded.selectExpr("*", share).where(uniform < F.col("share"))
-        cuts = materialize(sample.groupBy("_region").applyInArrow(draw, "_region long, cells binary"))
-        located = materialize(self._through(crowded.drop("count"), cuts, locate, "key"))
-        pairs = _boxes(located, ["_parent", "_cell"]).groupBy("_parent").cogroup(cuts.groupBy("_region"))
-        cuts = materialize(pairs.applyInArrow(measure, "_region long, cells binary, is_whole boolean"))
-        self._levels.append((cuts, n_crowded))
-
-        outcomes, n_bytes = cuts.drop("cells"), n_crowded * LOOKUP_ROW_BYTES
-        marked = join_lookup(located, outcomes, {"_region": "_parent"}, n_bytes, "key").drop("_parent", "_cell")
-        settled.append(marked.where("is_whole").drop("is_whole"))
-        return marked.where("NOT is_whole").drop("is_whole")
+    def visit(self, queries: DataFrame, host: Host, schema: T.StructType | str) -> DataFrame:
+        """Send queries with a ``_row`` to the candidates of their ``_region``, which are read where they lie."""
+        return self.candidates.visit(queries, host, schema, self.task_rows, "_row")
+
+
+def _stored(rows: DataFrame, space: Space, n_regions: int) -> BucketedTable:
+    spark, width, max_k = rows.sparkSession, space.width, space.max_k
+    schema = T.StructType([*rows.schema, *T.StructType.fromDDL("cell int, cells binary")])
+    n_buckets = buckets_for(spark, n_regions)
+    regions = rows.repartition(n_buckets, "_region").groupBy("_region")
+    divided = regions.applyInArrow(lambda region: in_cells(region, width, max_k), schema)
+    return BucketedTable.write(divided, new_folder(spark, "regions"), "_region", n_buckets)
+
+
+def _through(rows: DataFrame, cuts: DataFrame, route: Route, key: str, task_rows: int) -> DataFrame:
+    """The rows in the cells of their region's cut, each named by a hash of its ``_parent`` and ``_cell``.
+
+    The many rows of one region are shared out by their ``key`` among tasks that each get a copy of its cut.
+    """
+    spark, loads = rows.sparkSession, materialize(rows.groupBy("_region").count())
+    n_regions, n_rows = loads.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    per_task = min(task_rows, max(FEWEST_ROWS_PER_TASK, math.ceil(n_rows / cores(spark))))
+    plan = loads.selectExpr("_region", f"int(ceil(count / {per_task})) AS _n_tasks")
+    n_partitions = partitions_for(spark, n_regions + n_rows // per_task)
+
+    def dealt(side: DataFrame, task: str, spread_by: str):
+        planned = _with_lookup(side, plan, n_regions, spread_by)
+        assigned = planned.selectExpr(*map(sql.quote, side.columns), f"{task} AS _task")
+        return assigned.repartition(n_partitions, "_region", "_task").groupBy("_region", "_task")
+
+    def send_on(arrived: pa.Table, cut: pa.Table) -> pa.Table:
+        chosen, cells = route(arrived, Cells.from_bytes(cut["cells"][0].as_py()))
+        return arrived.drop_columns("_task").take(chosen).append_column("_cell", pa.array(cells, pa.int64()))
+
+    shares = dealt(rows, f"int(pmod(xxhash64({key}), _n_tasks))", key)
+    copies = dealt(cuts, "explode(sequence(0, _n_tasks - 1))", "_region")
+    schema = T.StructType([*rows.schema, T.StructField("_cell", T.LongType())])
+    moved = shares.cogroup(copies).applyInArrow(send_on, schema)
+    return moved.withColumns({"_parent": F.col("_region"), "_region": F.xxhash64("_region", "_cell")})
+
+
+def _cut_again(crowded: DataFrame, n_crowded: int, width: int, task_rows: int) -> tuple[FurtherCuts, DataFrame]:
+    """The cuts of the crowded regions, and their rows in the new ones. ``is_whole`` marks what cannot be divided."""
+
+    def draw(sample: pa.Table) -> pa.Table:
+        cells = _cut(to_matrix(sample["point"], width), sample["share"][0].as_py() * task_rows, must_divide=True)
+        return pa.table({"_region": sample["_region"][:1], "cells": [cells.to_bytes()]})
+
+    def locate(rows: pa.Table, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(rows)), cells.locate(to_matrix(rows["point"], width))
+
+    def measure(boxes: pa.Table, cut: pa.Table) -> pa.Table:
+        cells = _measured(Cells.from_bytes(cut["cells"][0].as_py()), boxes, "_cell")
+        return pa.table({"_region": cut["_region"], "cells": [cells.to_bytes()], "is_whole": [cells.count == 1]})
+
+    share = f"least(1, {SAMPLED_PER_REGION / task_rows}D, {SAMPLE_BYTES / (8 * width)}D / count) AS share"
+    uniform = F.shiftrightunsigned(F.xxhash64("key", "_region"), 11) / 2.0**53
+    sample = crowded.selectExpr("*", share).where(uniform < F.col("share"))
+    cuts = materialize(sample.groupBy("_region").applyInArrow(draw, "_region long, cells binary"))
+    located = materialize(_through(crowded.drop("count"), cuts, locate, "key", task_rows))
+    pairs = _boxes(located, ["_parent", "_cell"]).groupBy("_parent").cogroup(cuts.groupBy("_region"))
+    cuts = materialize(pairs.applyInArrow(measure, "_region long, cells binary, is_whole boolean"))
+    marked = join_lookup(located, cuts.drop("cells"), {"_region": "_parent"}, n_crowded * LOOKUP_ROW_BYTES, "key")
+    return FurtherCuts(cuts, n_crowded), marked.drop("_parent", "_cell")
 
 
 def _with_lookup(rows: DataFrame, lookup: DataFrame, n_regions: int, spread_by: str) -> DataFrame:
@@ -142,9 +176,10 @@ def _cut(sample: np.ndarray, sampled_per_task: float, must_divide: bool = False)
     return Cells.around(sample, min(cell_size, len(sample) - 1) if must_divide else cell_size)
 
 
-def _thinned(crowded: DataFrame, max_k: int) -> DataFrame:
+def without_surplus_copies(candidates: DataFrame, max_k: int) -> DataFrame:
+    """Of the copies of a point, only the lowest keys of each group, which are all that a search can choose."""
     # The hash comes first so that the sort seldom has to compare whole points.
-    hashed = crowded.drop("count").selectExpr("*", "xxhash64(point) AS _hash")
+    hashed = candidates.selectExpr("*", "xxhash64(point) AS _hash")
     numbered = hashed.selectExpr("*", f"row_number() {over(['_hash', 'point', 'group'], 'key')} AS _copy")
     return materialize(numbered.where(f"_copy <= {max_k}").drop("_hash", "_copy"))
 

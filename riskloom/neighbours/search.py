@@ -1,30 +1,31 @@
 """The nearest-neighbour join.
 
-Candidates of a checked, small size are broadcast. More candidates are cut into regions of space. Each query then first
-visits its own region, and after that the others that could still hold something nearer: the nearest first, in waves,
-with its k-th distance shrinking from one wave to the next.
+Candidates of a checked, small size are broadcast. More candidates are cut into regions of space and stored by region,
+once. From then on only queries move: each first visits its own region, and after that the others that could still hold
+something nearer: the nearest first, in waves, with its k-th distance shrinking from one wave to the next.
 
 Among many dense features few regions can be ruled out, and an exact search approaches comparing all pairs. The waves
 then amount to a block-by-block join with a running top-k, in which one shuffle sends a query to at most
-``LARGEST_WAVE`` regions of the first cut.
+``LARGEST_WAVE`` regions of the first cut. ``riskloom.neighbours.inverted`` gives up exactness to avoid that.
 """
 
-from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import sql
-from riskloom.functions.arrays import batch_function, broadcast_object, to_lists, to_matrix
+from riskloom.functions.arrays import batch_function, to_lists, to_matrix
 from riskloom.functions.frames import union_all
-from riskloom.neighbours.block import QUERY_COLUMNS, TIE_TOLERANCE, Block, Queries, padded
+from riskloom.neighbours.block import Block, Queries, in_cells, padded
 from riskloom.neighbours.cells import Cells
 from riskloom.neighbours.distances import Minkowski
+from riskloom.neighbours.index import NeighbourIndex, Space, answers, broadcast_once, query_columns, with_answers
+from riskloom.neighbours.inverted import InvertedIndex, Probing
 from riskloom.neighbours.regions import FEWEST_ROWS_PER_TASK, Regions
 from riskloom.session import limit, task_count
 from riskloom.workspace import materialize
@@ -44,86 +45,45 @@ def neighbour_index(
     key: str = "id",
     value: str = "0",
     group: str = "0",
-) -> "NeighbourIndex":
+    probing: Probing | None = None,
+) -> NeighbourIndex:
     """Prepare the ``features`` of ``df`` as candidates for searches of up to ``max_k`` neighbours.
 
     ``value`` (a number reported with each neighbour, such as its label) and ``group`` (one of a few integers
-    that a query can bar, such as a fold) are SQL expressions.
+    that a query can bar, such as a fold) are SQL expressions. The index is exact unless ``probing`` is given.
     """
     candidates = df.selectExpr(
         f"{sql.quote(key)} AS key", "features AS point", f"double({value}) AS value", f"int({group}) AS group"
     )
     n_rows, width = candidates.selectExpr("count(*)", "coalesce(max(size(point)), 0)").first()
-    fits = n_rows * _row_bytes(width) <= limit(df.sparkSession, "neighbourBroadcastBytes")
-    return (BroadcastIndex if fits else RegionIndex)(candidates, n_rows, width, distance, max_k)
-
-
-def _row_bytes(width: int) -> int:
-    """The working memory for a point: its items, and the operands and shortlists that go with it."""
-    return 8 * width + 512
-
-
-def _query_columns(df: DataFrame) -> list[str]:
-    return [name for name in QUERY_COLUMNS if name in df.columns]
-
-
-class NeighbourIndex(ABC):
-    """Candidates that are ready to be searched."""
-
-    def __init__(self, candidates: DataFrame, n_rows: int, width: int, distance: Minkowski, max_k: int):
-        self.spark, self.n_rows, self.width = candidates.sparkSession, n_rows, width
-        self.distance, self.max_k = distance, max_k
-        key_type = dict(candidates.dtypes)["key"]
-        self.neighbours_type = f"array<struct<distance: double, key: {key_type}, value: double, group: int>>"
-
-    def search(
-        self,
-        df: DataFrame,
-        k: int | None = None,
-        barred_group: str | None = None,
-        needs: str | None = None,
-        slack: float = 1.0,
-    ) -> DataFrame:
-        """Add ``neighbours``: the k candidates nearest to each row's ``features``, the lower key first on ties.
-
-        Each has ``distance``, ``key``, ``value`` and ``group``. ``barred_group`` names a group that a row may not
-        take neighbours from. ``needs`` is the position of an item that they must have; that item is then their
-        ``value``. Both are SQL expressions.
-
-        With a ``slack`` of 1 the search is exact. More slack skips the cells that could only bring a small
-        improvement (Arya et al., 1998): no distance then exceeds ``slack`` times the true one of its rank.
-        """
-        k = k or self.max_k
-        if not 1 <= k <= self.max_k or slack < 1:
-            raise ValueError(f"k must lie between 1 and {self.max_k}, and the slack must be at least 1.")
-        if not self.n_rows:
-            return df.withColumn("neighbours", F.array().cast(self.neighbours_type))
-        restrictions = {"_barred_group": barred_group, "_needs": needs}
-        queries = sql.with_expressions(df, {name: f"int({given})" for name, given in restrictions.items() if given})
-        return self._search(queries, k, slack).select(*map(sql.quote, df.columns), "neighbours")
-
-    @abstractmethod
-    def _search(self, df: DataFrame, k: int, slack: float) -> DataFrame:
-        """Add ``neighbours`` to rows that have their ``QUERY_COLUMNS``."""
+    space = Space(n_rows, width, dict(candidates.dtypes)["key"], distance, max_k)
+    if not n_rows:
+        return BroadcastIndex(space, None)
+    if probing:
+        return InvertedIndex.of(candidates, space, probing)
+    if n_rows * space.row_bytes <= limit(df.sparkSession, "neighbourBroadcastBytes"):
+        return BroadcastIndex(space, in_cells(candidates.toArrow(), width, max_k))
+    return RegionIndex(space, Regions.of(candidates, space))
 
 
+@dataclass
 class BroadcastIndex(NeighbourIndex):
     """Candidates within the session's broadcast limit."""
 
-    def __init__(self, candidates, n_rows, width, distance, max_k):
-        super().__init__(candidates, n_rows, width, distance, max_k)
-        if n_rows:
-            self.block = broadcast_object(self.spark, Block(candidates.toArrow(), width, distance, max_k))
+    candidates: pa.Table | None
+
+    def __post_init__(self):
+        self._block = broadcast_once(lambda: Block(self.candidates, self.space.width, self.space.distance))
 
-    def _search(self, df, k, slack):
-        block, width = self.block, self.width
+    def _contenders(self, df, k, slack):
+        block, width = self._block(df.sparkSession), self.space.width
 
         def nearest(queries: pa.StructArray) -> pa.ListArray:
-            return block.value.nearest(Queries.read(pa.Table.from_struct_array(queries), width), k, slack)[0]
+            return block.value.nearest(Queries.read(pa.Table.from_struct_array(queries), width), k, slack)
 
-        neighbours = batch_function(nearest, self.neighbours_type)(F.struct(*_query_columns(df)))
+        neighbours = batch_function(nearest, self.space.neighbours_type)(F.struct(*query_columns(df)))
         # A query costs far more to answer than to move, so they are spread evenly first.
-        tasks = task_count(self.spark, df.count(), FEWEST_ROWS_PER_TASK, MOST_QUERIES_PER_TASK)
+        tasks = task_count(df.sparkSession, df.count(), FEWEST_ROWS_PER_TASK, MOST_QUERIES_PER_TASK)
         return df.repartition(tasks).withColumn("neighbours", neighbours)
 
 
@@ -161,50 +121,52 @@ class _Searcher:
                 pairs.append(np.stack([first + rows[order], numbers[order]]))
         return tuple(np.hstack(pairs))
 
-    def at_home(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        block = Block(candidates, self.width, self.distance, self.k)
-        neighbours, _ = block.nearest(Queries.read(queries, self.width), self.k, self.slack)
-        return queries.append_column("neighbours", neighbours)
+    def at_home(self, candidates: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        nearest = self._nearest_in(candidates)
+        return lambda queries: queries.append_column("neighbours", nearest(queries))
 
-    def abroad(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = self.at_home(queries, candidates).select(["_row", "neighbours"])
-        return found.filter(pc.greater(pc.list_value_length(found["neighbours"]), 0))
+    def abroad(self, candidates: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        nearest = self._nearest_in(candidates)
+        return lambda queries: answers(queries, nearest(queries))
 
+    def _nearest_in(self, candidates: pa.Table) -> Callable[[pa.Table], pa.ListArray]:
+        block = Block(candidates, self.width, self.distance)
+        return lambda queries: block.nearest(Queries.read(queries, self.width), self.k, self.slack)
 
+
+@dataclass
 class RegionIndex(NeighbourIndex):
-    """Any number of candidates. Every task gets a bounded share of both sides, however they are skewed."""
+    """Any number of candidates. Every task holds a bounded share of both sides, however they are skewed."""
+
+    regions: Regions
 
-    def __init__(self, candidates, n_rows, width, distance, max_k):
-        super().__init__(candidates, n_rows, width, distance, max_k)
-        task_rows = max(max_k, limit(self.spark, "neighbourTaskBytes") // _row_bytes(width))
-        self.regions = Regions(candidates, n_rows, width, max_k, task_rows)
+    def __post_init__(self):
+        self._first_cut = broadcast_once(lambda: self.regions.first_cut)
 
-    def _search(self, df, k, slack):
-        regions, first_cut = self.regions, self.regions.first_cut
-        searcher = _Searcher(self.width, self.distance, k, slack, regions.centre)
+    def _contenders(self, df, k, slack):
+        regions, first_cut = self.regions, self._first_cut(df.sparkSession)
+        searcher = _Searcher(self.space.width, self.space.distance, k, slack, regions.centre)
 
         def own_region(points: pa.Array) -> pa.Array:
             return pa.array(searcher.own_cells(pa.table({"features": points}), first_cut.value)[1])
 
         placed = {"_region": batch_function(own_region, "bigint")("features"), "_row": F.monotonically_increasing_id()}
         asked = regions.descend(materialize(df.withColumns(placed)), searcher.own_cells)
-        schema = T.StructType([*asked.schema, *T.StructType.fromDDL(f"neighbours {self.neighbours_type}")])
-        pending = regions.visit(asked, regions.candidates, searcher.at_home, schema)
+        schema = T.StructType([*asked.schema, *T.StructType.fromDDL(f"neighbours {self.space.neighbours_type}")])
+        improved = regions.visit(asked, searcher.at_home, schema.toNullable()).withColumnRenamed("_region", "_home")
 
-        pending, finished, n_visited, wave = pending.withColumnRenamed("_region", "_home"), [], 0, FIRST_WAVE
+        finished, n_visited, wave = [], 0, FIRST_WAVE
         while True:
             # One region more than the wave takes is listed, which tells whether a query needs another wave.
-            pending = materialize(self._with_next_regions(pending, searcher, n_visited, wave + 1))
-            needs_more = F.size("_next") > wave
-            improved = self._after_wave(pending, searcher, wave)
-            if pending.where(needs_more).isEmpty():
+            listed = materialize(self._with_next_regions(improved, searcher, n_visited, wave + 1))
+            finished.append(listed.where("size(_next) = 0"))
+            improved = self._after_wave(listed.where("size(_next) > 0"), searcher, wave)
+            if listed.where(f"size(_next) > {wave}").isEmpty():
                 return union_all([*finished, improved])
-            improved = materialize(improved)
-            finished.append(materialize(improved.where(~needs_more)))
-            pending, n_visited, wave = improved.where(needs_more), n_visited + wave, min(4 * wave, LARGEST_WAVE)
+            n_visited, wave = n_visited + wave, min(4 * wave, LARGEST_WAVE)
 
     def _with_next_regions(self, pending: DataFrame, searcher: _Searcher, skipped: int, most: int) -> DataFrame:
-        first_cut = self.regions.first_cut
+        first_cut = self._first_cut(pending.sparkSession)
 
         def next_regions(queries: pa.StructArray) -> pa.ListArray:
             rows, cells = searcher.cells_in_reach(pa.Table.from_struct_array(queries), first_cut.value, skipped, most)
@@ -212,31 +174,19 @@ class RegionIndex(NeighbourIndex):
 
         radius = f"coalesce(get(neighbours, {searcher.k - 1}).distance, double('inf'))"
         tightened = sql.with_expressions(pending, {"_radius": radius})
-        listed = batch_function(next_regions, "array<bigint>")(F.struct(*_query_columns(tightened)))
-        return tightened.withColumn("_next", listed)
+        listed = batch_function(next_regions, "array<bigint>")(F.struct(*query_columns(tightened)))
+        unless_done = "IF(_next = array(_home), array(), _next)"
+        return sql.with_expressions(tightened.withColumn("_next", listed), {"_next": unless_done})
 
     def _after_wave(self, pending: DataFrame, searcher: _Searcher, wave: int) -> DataFrame:
-        regions, destinations = self.regions, F.explode(F.slice("_next", 1, wave)).alias("_region")
-        trips = pending.select("_row", "_home", *_query_columns(pending), destinations)
-        trips = regions.descend(trips, searcher.cells_in_reach).where("_region != _home").drop("_home")
-        schema = f"_row long, neighbours {self.neighbours_type}"
-        found = regions.visit(trips, regions.candidates, searcher.abroad, schema).groupBy("_row")
-        known = pending.join(found.agg(F.flatten(F.collect_list("neighbours")).alias("_found")), "_row", "left")
-        known = known.withColumn("_known", F.expr("sort_array(neighbours || coalesce(_found, array()))"))
-        return sql.with_expressions(known, {"neighbours": _best_of("_known", searcher.k)}).drop("_found", "_known")
-
-
-def _best_of(by_distance: str, k: int) -> str:
-    """The k best of a sorted array. A neighbour ranks by the gaps wider than the tolerance before it, then by key."""
-    gap = f"one.distance - get({by_distance}, i - 1).distance"
-    after_gaps = f"slice(filter({by_distance}, (one, i) -> {gap} > {sql.double(TIE_TOLERANCE)}), 1, {k})"
-    rank = "size(filter(after_gaps, first -> first.distance <= one.distance))"
-    ranked = f"transform({by_distance}, one -> struct({rank} AS rank, one.key AS key, one AS one))"
-    return f"slice(sort_array(transform(array({after_gaps}), after_gaps -> {ranked})[0]), 1, {k}).one"
+        destinations = F.explode(F.slice("_next", 1, wave)).alias("_region")
+        trips = pending.select("_row", "_home", *query_columns(pending), destinations)
+        trips = self.regions.descend(trips, searcher.cells_in_reach).where("_region != _home").drop("_home")
+        return with_answers(pending, self.regions.visit(trips, searcher.abroad, self.space.answer_schema), searcher.k)
 
 
 def one_row_per_neighbour(found: DataFrame, *keep: str) -> DataFrame:
     """``keep`` with ``neighbour_rank`` (from 1), ``neighbour_key`` and ``distance``."""
     keep = [sql.quote(name) for name in keep]
-    ranked = found.selectExpr(*keep, "posexplode(neighbours) AS (_position, _found)")
+    ranked = found.selectExpr(*keep, "posexplode_outer(neighbours) AS (_position, _found)").where("_position >= 0")
     return ranked.selectExpr(*keep, "_position + 1 AS neighbour_rank", "_found.key AS neighbour_key", "_found.distance")

@@ -4,19 +4,24 @@ Stages are dataclasses that are also ``pyspark.ml`` stages, so they fit into a `
 A fitted stage saves all its fields: small state as JSON, state that grows with the data as Parquet.
 """
 
+import base64
 import dataclasses
 import importlib
+import io
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from queue import SimpleQueue
 
+import numpy as np
+import pyarrow as pa
 from pyspark import ml
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import local_table
+from riskloom.sources.buckets import BucketedTable
 from riskloom.workspace import concurrently, store
 
 
@@ -156,20 +161,31 @@ class _Writer(MLWriter):
     def __init__(self, stage: Transformer):
         super().__init__()
         self.stage = stage
-        self.tables: list[DataFrame] = []
+        self.writers: list[Callable[[str], object]] = []
 
     def saveImpl(self, path: str) -> None:
         state = self._encode(self.stage)
-        writes = (partial(table.write.parquet, f"{path}/tables/{number}") for number, table in enumerate(self.tables))
+        writes = (partial(write, f"{path}/tables/{number}") for number, write in enumerate(self.writers))
         concurrently(self.sparkSession, *writes)
         # The metadata comes last, so a folder that has it is complete. pyspark.ml finds the reader by "class".
         metadata = {"class": f"{type(self.stage).__module__}.{type(self.stage).__name__}", "state": state}
         local_table(self.sparkSession, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
 
+    def _table(self, write: Callable[[str], object], **details) -> dict:
+        self.writers.append(write)
+        return {"table": len(self.writers) - 1, **details}
+
     def _encode(self, value):
         if isinstance(value, DataFrame):
-            self.tables.append(value)
-            return {"table": len(self.tables) - 1}
+            return self._table(value.write.parquet)
+        if isinstance(value, BucketedTable):
+            hashing = {"column": value.column, "n_buckets": value.n_buckets}
+            return self._table(partial(BucketedTable.write, value.rows, **hashing), hashing=hashing)
+        if isinstance(value, pa.Table):
+            return self._table(self.sparkSession.createDataFrame(value).write.parquet, is_local=True)
+        if isinstance(value, np.ndarray):
+            np.save(buffer := io.BytesIO(), value, allow_pickle=False)
+            return {"array": base64.b64encode(buffer.getvalue()).decode()}
         if dataclasses.is_dataclass(value):
             fields = {field.name: self._encode(getattr(value, field.name)) for field in dataclasses.fields(value)}
             return {"module": type(value).__module__, "class": type(value).__name__, "fields": fields}
@@ -193,6 +209,12 @@ class _Reader(MLReader):
 
     def _decode(self, value, path: str):
         match value:
+            case {"table": number, "hashing": hashing}:
+                return BucketedTable.read(self.sparkSession, f"{path}/tables/{number}", **hashing)
+            case {"table": number, "is_local": True}:
+                return self.sparkSession.read.parquet(f"{path}/tables/{number}").toArrow()
+            case {"array": coded}:
+                return np.load(io.BytesIO(base64.b64decode(coded)))
             case {"table": number}:
                 return self.sparkSession.read.parquet(f"{path}/tables/{number}")
             case {"module": module, "class": name, "fields": fields}:

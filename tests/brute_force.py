@@ -29,9 +29,18 @@ def nearest(query, candidates, keys, k, power=2.0, shared_only=False) -> list[tu
     counts = np.count_nonzero(~np.isnan(powers), axis=1)
     distances = (np.nansum(powers, axis=1) / (np.maximum(counts, 1) if shared_only else 1)) ** (1 / power)
     usable = np.flatnonzero(counts)[np.argsort(distances[counts > 0])]
-    tied_runs = np.cumsum(np.diff(distances[usable], prepend=0) > 1e-12)
-    order = usable[np.lexsort((keys[usable], tied_runs))]
-    return [(keys[row], distances[row]) for row in order[:k]]
+    return with_ties_by_key(((keys[row], distances[row]) for row in usable), k)
+
+
+def with_ties_by_key(by_distance, k: int) -> list[tuple[int, float]]:
+    """The first k of keys and distances, when all within 1e-12 of the nearest that is left go by their key."""
+    levelled = []
+    for key, distance in by_distance:
+        is_tied = levelled and distance - levelled[-1][0] <= 1e-12
+        if not is_tied and len(levelled) >= k:
+            break
+        levelled.append((levelled[-1][0] if is_tied else distance, key, distance))
+    return [(key, distance) for _, key, distance in sorted(levelled)[:k]]
 
 
 def neighbour_filled(rows: np.ndarray, donors: np.ndarray, k: int) -> np.ndarray:

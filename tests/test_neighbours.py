@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -6,12 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.neighbours import block, regions, search
-from riskloom.neighbours.classifier import NeighbourClassifier
+from riskloom.neighbours.cells import Cells
+from riskloom.neighbours.classifier import NeighbourClassifier, NeighbourModel
 from riskloom.neighbours.distances import Euclidean, SharedFeatures, distance_named
 from riskloom.neighbours.imputation import NeighbourImputer
+from riskloom.neighbours.inverted import Probing
 from riskloom.neighbours.search import BroadcastIndex, RegionIndex, neighbour_index
 from riskloom.queries import neighbours
 from riskloom.schema import NUMERIC
+from riskloom.sources import buckets
 from tests import brute_force
 from tests.frames import by_id, column, points_table, read, table
 
@@ -27,7 +32,8 @@ def awkward_points(random, n_rows: int, width: int = 4) -> np.ndarray:
     """Points on a coarse grid, so that distances tie. A third are copies of one, and one lies far out."""
     points = random.integers(0, 9, (n_rows, width)) / 7
     points[::3] = 1 / 7
-    points[1] *= 1e9
+    # That far out, distances that are equal on paper differ by rounding, so no two of its items are alike.
+    points[1] *= 1e9 * (1 + np.arange(width) / np.pi)
     return points
 
 
@@ -54,9 +60,11 @@ def test_a_block_finds_the_true_neighbours(seed, n_rows, k, power, offset, gaps)
     candidates = pa.table({"key": keys, "point": list(points), "value": np.zeros(n_rows), "group": groups})
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(block, "CELL_SIZE", 16)
-        searched = block.Block(candidates, 4, SharedFeatures() if gaps else distance_named("minkowski", power), k)
-    found, _ = searched.nearest(block.Queries(queries, barred, None, np.full(20, np.inf)), k, slack=1)
-    assert keys_and_distances(found.to_pylist()) == [
+        stored = block.in_cells(candidates, 4, k)
+    searched = block.Block(stored, 4, SharedFeatures() if gaps else distance_named("minkowski", power))
+    found = searched.nearest(block.Queries(queries, barred, None, np.full(20, np.inf)), k, slack=1).to_pylist()
+    ranked = (brute_force.with_ties_by_key([(each["key"], each["distance"]) for each in row], k) for row in found)
+    assert [[(key, pytest.approx(distance, rel=1e-12)) for key, distance in row] for row in ranked] == [
         brute_force.nearest(query, points[groups != group], keys[groups != group], k, power, shared_only=gaps)
         for query, group in zip(queries, barred)
     ]
@@ -78,21 +86,25 @@ def test_regions_that_outgrow_their_sample_are_cut_again(spark, limits, monkeypa
     random = np.random.default_rng(0)
     points, queries = awkward_points(random, 2000), awkward_points(random, 200)
     index = neighbour_index(points_table(spark, points), Euclidean(), 5)
-    sizes = index.regions.candidates.groupBy("_region").count().toPandas()["count"]
-    assert len(sizes) > index.regions.first_cut.value.count and sizes.max() <= index.regions.task_rows
+    sizes = index.regions.candidates.rows.groupBy("_region").count().toPandas()["count"]
+    assert len(sizes) > index.regions.first_cut.count and sizes.max() <= index.regions.task_rows
     found = column(index.search(points_table(spark, queries)), "neighbours")
     assert keys_and_distances(found) == [brute_force.nearest(query, points, np.arange(2000), 5) for query in queries]
 
 
-def test_dense_vectors_are_searched_in_waves_of_bounded_size(spark, limits, monkeypatch):
+def test_dense_vectors_are_searched_in_bounded_waves_that_move_no_candidate(spark, limits, monkeypatch, capsys):
     limits(neighbourBroadcastBytes=0, neighbourTaskBytes=100_000)
     monkeypatch.setattr(search, "FIRST_WAVE", 2)
     monkeypatch.setattr(search, "LARGEST_WAVE", 4)
-    waves, visit = [], regions.Regions.visit
+    waves, plans, visit = [], [], regions.Regions.visit
 
     def note_and_visit(self, visitors, *rest):
         waves.append(visitors.toPandas())
-        return visit(self, visitors, *rest)
+        answered = visit(self, visitors, *rest)
+        answered.collect()
+        answered.explain()
+        plans.append(capsys.readouterr().out.partition("== Initial Plan ==")[0])
+        return answered
 
     monkeypatch.setattr(regions.Regions, "visit", note_and_visit)
     random = np.random.default_rng(0)
@@ -102,6 +114,27 @@ def test_dense_vectors_are_searched_in_waves_of_bounded_size(spark, limits, monk
     assert keys_and_distances(found) == [brute_force.nearest(query, points, np.arange(640), 5) for query in queries]
     assert len(waves) > 3 and max(map(len, waves)) <= 4 * len(queries)
     assert waves[1]["_radius"].mean() > waves[2]["_radius"].mean() > waves[3]["_radius"].mean()
+    for plan in plans:
+        # A plan lists the stored side first, so a shuffle of it would come before its scan.
+        above, scan, _ = plan.partition("FileScan parquet")
+        assert scan and "Exchange" not in above and len(re.findall("Exchange hashpartitioning", plan)) == 1, plan
+
+
+def test_a_crowd_of_queries_is_shared_among_copies_of_its_region(spark, limits, monkeypatch):
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
+    monkeypatch.setattr(buckets, "SMALLEST_CROWD", 10)
+    stored = neighbour_index(points_table(spark, np.arange(500.0)[:, None]), Euclidean(), 5).regions.candidates
+
+    def host(residents):
+        return lambda batch: pa.table({"n_residents": [len(residents)], "served": [batch["id"].to_pylist()]})
+
+    visitors = spark.range(900).selectExpr("id", "IF(id % 3 = 0, id % 4, 0) AS _region")
+    batches = stored.visit(visitors, host, "n_residents long, served array<long>", 10, "id").collect()
+    sizes = dict(stored.rows.groupBy("_region").count().collect())
+    assert sorted((number, row.n_residents) for row in batches for number in row.served) == [
+        (number, sizes[0 if number % 3 else number % 4]) for number in range(900)
+    ]
+    assert max(len(row.served) for row in batches) < 300
 
 
 def test_distances_within_the_tolerance_tie_wherever_they_would_round(spark, plan):
@@ -112,6 +145,59 @@ def test_distances_within_the_tolerance_tie_wherever_they_would_round(spark, pla
     assert index.search(points_table(spark, np.zeros((1, 1)))).selectExpr("neighbours.key").first()[0] == [1, 2, 0]
 
 
+def test_a_chain_of_near_ties_ranks_alike_in_both_plans(spark, plan):
+    # Each distance is within the tolerance of the next, they lie on alternating sides, and farther ones have lower keys.
+    chain = (0.5 + np.arange(12) * 4e-13) * (-1) ** np.arange(12)
+    points = np.concatenate([chain, np.linspace(1, 2, 100), np.linspace(-1, -2, 100)])[:, None]
+    index = neighbour_index(points_table(spark, points, id=[*range(11, -1, -1), *range(12, 212)]), Euclidean(), 4)
+    found = index.search(points_table(spark, np.zeros((1, 1))))
+    assert found.selectExpr("neighbours.key").first()[0] == [9, 10, 11, 6]
+
+
+@pytest.mark.parametrize(
+    "broadcast_bytes, probing", [(1 << 30, None), (0, None), (0, Probing())], ids=["broadcast", "regions", "inverted"]
+)
+def test_a_loaded_model_searches_its_saved_index(spark, limits, monkeypatch, tmp_path, broadcast_bytes, probing):
+    limits(neighbourBroadcastBytes=broadcast_bytes, neighbourTaskBytes=80_000)
+    random, folder = np.random.default_rng(0), str(tmp_path / "the model's folder")
+    labelled = points_table(spark, random.random((400, 3)), y=random.integers(0, 2, 400))
+    model, queries = NeighbourClassifier("y", probing=probing).fit(labelled), points_table(spark, random.random((40, 3)))
+    model.save(folder)
+    monkeypatch.delattr(Cells, "around")
+    loaded = NeighbourModel.load(folder)
+    assert type(loaded.index) is type(model.index) and not spark.catalog.listTables(pattern="riskloom_*")
+    assert column(loaded.with_neighbours(queries), "neighbours") == column(model.with_neighbours(queries), "neighbours")
+
+
+def test_probing_every_list_is_exact_even_for_lists_longer_than_a_shelf(spark, limits):
+    limits(neighbourTaskBytes=80_000)
+    random = np.random.default_rng(0)
+    points, queries = awkward_points(random, 2000), awkward_points(random, 200)
+    index = neighbour_index(points_table(spark, points), Euclidean(), 5, probing=Probing(probes=99, n_lists=8))
+    assert index.directory.n_shelves.max() > 1 and index.shelves.rows.count() < 1500
+    found = column(index.search(points_table(spark, queries)), "neighbours")
+    assert keys_and_distances(found) == [brute_force.nearest(query, points, np.arange(2000), 5) for query in queries]
+
+
+def test_the_measured_number_of_probes_reaches_the_recall(spark, limits):
+    limits(neighbourTaskBytes=400_000)
+    random = np.random.default_rng(0)
+    points, queries = random.normal(size=(6000, 6)), random.normal(size=(300, 6))
+    index = neighbour_index(points_table(spark, points), distance_named("manhattan"), 5, probing=Probing(0.95))
+    found = column(index.search(points_table(spark, queries)).selectExpr("id", "neighbours.key"), "key")
+    true = (dict(brute_force.nearest(query, points, np.arange(6000), 5, power=1)) for query in queries)
+    assert np.mean([len(own.keys() & keys) for own, keys in zip(true, found)]) / 5 == pytest.approx(0.95, abs=0.03)
+    assert index.probes < len(index.directory.n_shelves) / 8
+
+
+def test_a_query_probes_further_until_it_has_its_neighbours(spark):
+    points, folds = np.arange(400.0)[:, None], np.arange(400) >= 390
+    labelled = points_table(spark, points, fold=folds.astype(int))
+    index = neighbour_index(labelled, Euclidean(), 3, group="fold", probing=Probing(probes=1))
+    found = index.search(points_table(spark, np.array([[0.0], [0.0]]), fold=[0, 1]), barred_group="fold")
+    assert column(found.selectExpr("id", "neighbours.key"), "key") == [[390, 391, 392], [0, 1, 2]]
+
+
 def test_too_few_candidates_or_no_queries(spark, plan):
     few = points_table(spark, np.array([[3.0], [1.0]]))
     index = neighbour_index(few, Euclidean(), 5)

@@ -57,7 +57,7 @@ def test_the_neighbour_search_runs_once_and_pairs_no_tables(spark, small_dir, li
     limits(neighbourBroadcastBytes=broadcast_bytes, neighbourTaskBytes=200_000)
     plan = plan_of(neighbours.knn_join(spark, small_dir))
     assert not PAIRING_OR_ROW_WISE.search(plan)
-    assert len(re.findall(r"\) (ArrowEvalPython|FlatMapCoGroupsInArrow)", plan)) == 1
+    assert len(re.findall(r"\) (ArrowEvalPython|FlatMapGroupsInArrow)", plan)) == 1
 
 
 @pytest.mark.parametrize("stratify", [None, "y"])
