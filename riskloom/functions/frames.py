@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.functions import sql
 
-# Spark stops compiling a generator over many more columns than this, and interprets it several times slower.
-STACKED_TOGETHER = 24
+# Code that builds an array of many more items than this is too long to be compiled with the operators around it.
+FUSED_ITEMS = 24
 
 _ITEM_NAMES = "feature_names"
 
@@ -19,13 +19,14 @@ _ITEM_NAMES = "feature_names"
 def stack(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and expression in ``values``: ``keep``, ``column_no`` and ``value``.
 
-    Aggregating this long form reads each column once and takes a small plan, however many columns there are.
+    Aggregating this long form takes one scan and a small plan, however many columns there are.
     """
-    keep, parts = [sql.quote(name) for name in keep], []
-    for first in range(0, len(values), STACKED_TOGETHER):
-        part = df.selectExpr(*keep, f"posexplode({sql.array(values[first:][:STACKED_TOGETHER])}) AS (column_no, value)")
-        parts.append(part.selectExpr(*keep, f"column_no + {first} AS column_no", "value") if first else part)
-    return union_all(parts)
+    keep, items = [sql.quote(name) for name in keep], sql.array(values)
+    if len(values) <= FUSED_ITEMS:
+        return df.selectExpr(*keep, f"posexplode({items}) AS (column_no, value)")
+    # Any lambda makes Spark compile a projection on its own, in short methods. What follows it is still fused.
+    apart = df.selectExpr(*keep, f"IF(exists(array(true), always -> always), {items}, NULL) AS _items")
+    return apart.selectExpr(*keep, "posexplode_outer(_items) AS (column_no, value)")
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

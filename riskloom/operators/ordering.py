@@ -19,6 +19,8 @@ from riskloom.session import shuffle_width
 from riskloom.workspace import materialize
 
 RANGES_PER_TASK = 4
+ROWS_PER_RANGE = 4_000_000
+MOST_RANGES = 250_000
 SAMPLED_PER_RANGE = 20
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -40,13 +42,14 @@ def with_bucket(df: DataFrame, column: str, edges: Sequence[float], output: str)
 
 
 def range_edges(df: DataFrame, column: str) -> list[float]:
-    """Values that cut the column into a few ranges per task, of about equally many rows.
+    """Values that cut the column into ranges of about equally many rows: a few per task, or more if they would be long.
 
-    They come from a sample whose size follows the number of tasks, not of rows. Quantile sketches fine enough for
-    thousands of ranges would all have to be merged in one task.
+    They come from a sample of a few rows per range. Quantile sketches fine enough for thousands of ranges would all
+    have to be merged in one task.
     """
-    n_sampled = SAMPLED_PER_RANGE * RANGES_PER_TASK * shuffle_width(df.sparkSession)
-    sample = df.select(sql.quote(column)).sample(min(1.0, n_sampled / max(1, df.count())), seed=0)
+    n_rows = max(1, df.count())
+    n_ranges = max(RANGES_PER_TASK * shuffle_width(df.sparkSession), min(n_rows // ROWS_PER_RANGE, MOST_RANGES))
+    sample = df.select(sql.quote(column)).sample(min(1.0, SAMPLED_PER_RANGE * n_ranges / n_rows), seed=0)
     edges = np.sort(sample.toArrow().column(0).to_numpy())[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]
     return np.unique(edges[np.isfinite(edges)] + 0.0).tolist()
 
@@ -106,3 +109,9 @@ def number_sorted(df: DataFrame, by: str, order: str, output: str) -> DataFrame:
     """Number each group's rows from 0 in ascending order of a column of any type."""
     runs = df.orderBy(by, order).withColumn("_run", F.spark_partition_id())
     return number_runs(runs, by, "_run", output)
+
+
+def number_all(df: DataFrame, order: str, output: str) -> DataFrame:
+    """Number all rows from 0 in ascending order of an SQL expression."""
+    keyed = sql.with_expressions(df, {"_all": "0", "_order": order})
+    return number_sorted(keyed, "_all", "_order", output).drop("_all", "_order")

@@ -24,6 +24,10 @@ BUCKETS_PER_RANGE = 4096
 MAX_TESTED_RANGES = 8
 MAX_BUCKETS = 8_000_000
 MAX_CLASSES = 10_000
+# Levels that each become an item of every row's dense vector, which at this many takes 2 MB.
+MAX_DENSE_LEVELS = 250_000
+# Cells may come counted already: this column, if they have it, says how many each row stands for.
+COPIES = "_copies"
 _DIGIT_BITS = 18
 
 
@@ -253,7 +257,7 @@ def _histograms(cells: DataFrame, by: Sequence[str], bucket: str) -> Iterable[tu
     """Each group's buckets in ascending order, as arrays of their counts and extremes. ``bucket`` rises with value."""
     keys = [f"key_{number}" for number in range(len(by))]
     grouped = cells.groupBy(*map(sql.quote, by), F.expr(bucket))
-    measured = grouped.agg(F.expr("count(*)"), F.expr("min(value)"), F.expr("max(value)"))
+    measured = grouped.agg(F.sum(COPIES) if COPIES in cells.columns else F.count("*"), F.min("value"), F.max("value"))
     table = collect_bounded(measured, MAX_BUCKETS, "histogram buckets")
     table = table.rename_columns([*keys, "bucket", "count", "low", "high"]).sort_by("low")
     lists = table.group_by(keys, use_threads=False).aggregate([(name, "list") for name in ("count", "low", "high")])
@@ -295,7 +299,7 @@ def _inside(cells: DataFrame, by: Sequence[str], ranges: list[_Range]) -> DataFr
             f" THEN CAST(struct({', '.join(map(sql.literal, description))}) AS STRUCT<{schema}>)"
             for r, description in zip(ranges, described)
         )
-        return cells.selectExpr("value", f"CASE {cases} END AS _in").where("_in IS NOT NULL").select("value", "_in.*")
+        return cells.selectExpr("*", f"CASE {cases} END AS _in").where("_in IS NOT NULL").select("*", "_in.*")
 
     keys = [f"_key_{number}" for number in range(len(by))]
     schema += "".join(f", {key} {types[name]}" for key, name in zip(keys, by))
@@ -303,17 +307,29 @@ def _inside(cells: DataFrame, by: Sequence[str], ranges: list[_Range]) -> DataFr
     return cells.join(F.broadcast(bounds), F.expr(within(keys, "_low", "_high")))
 
 
+def level_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows at each ``value`` of each ``column_no``, null included."""
+    return stack_levels(df, columns).groupBy("column_no", "value").count()
+
+
 def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
     """The number of rows at each level of each column, nulls under None.
 
-    This is for levels that become items of every row's vector, so the result is about as large as one such row.
-    Identifiers, whose levels grow with the table, belong in the encoders of ``riskloom.operators.encoding``.
+    This is for levels that all become items of a dense vector, and more than such a vector can hold are refused.
+    Those belong in the sparse indicators or in the encoders of ``riskloom.operators.encoding``.
     """
+    return collected_levels(level_table(df, columns), columns) if columns else {}
+
+
+def collected_levels(table: DataFrame, columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
+    """Rows of a ``level_table`` in the form of ``level_counts``."""
+    return by_column(collect_bounded(table, MAX_DENSE_LEVELS, "levels in a dense vector").to_pylist(), columns)
+
+
+def by_column(rows: Iterable[dict], columns: Sequence[str]) -> dict[str, dict[str | None, int]]:
     counts: dict[str, dict] = {name: {} for name in columns}
-    if columns:
-        levels = stack_levels(df, columns).groupBy("column_no", "value").count()
-        for row in levels.toArrow().to_pylist():
-            counts[columns[row["column_no"]]][row["value"]] = row["count"]
+    for row in rows:
+        counts[columns[row["column_no"]]][row["value"]] = row["count"]
     return counts
 
 

@@ -7,14 +7,22 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Each limit can be overridden with the session setting ``spark.riskloom.<name>``.
-# Crossing one selects the plan made for larger data. Results stay the same, but for the last bits of sums.
+# Crossing one selects the plan made for larger data. Results stay the same, but for rounding and a solver's tolerance.
 LIMITS = {
+    # Up to this many levels of a table's text columns are collected. Of more, the rare ones stay in a table.
+    "collectedLevels": 512,
+    # Trees on up to this many rows try all values of a node. On more, histograms first rule most of them out.
+    "exhaustiveRows": 50_000,
+    # Levels or positions up to this size are written into the plan. More are joined.
+    "inlinedBytes": 32 << 10,
     # A lookup table up to this size is broadcast. A larger one is shuffled, with its hot keys salted.
     "lookupBytes": 32 << 20,
     # Labelled points that take up to this much working memory are broadcast. More are cut into regions.
     "neighbourBroadcastBytes": 256 << 20,
     # Working memory for the points of either side when one task searches a region.
     "neighbourTaskBytes": 128 << 20,
+    # Newton's method holds a square matrix for up to this many features. More are solved without one.
+    "newtonFeatures": 1_000,
     # Token totals by source, language and topic up to this size are collected for raking. More are raked by joins.
     "rakedCellBytes": 32 << 20,
     # Feature vectors up to this size are stored for the steps of a job. Larger ones are recomputed by each step.

@@ -10,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_ACTIONS = 16
 
@@ -60,6 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_counted(df: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows that meet a condition in the same job."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count_if(F.expr(condition)).alias("count")))
+    return stored, seen.get["count"]
+
+
 def store(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: slower to write, and far cheaper to read a few columns at a time."""
     folder = new_folder(df.sparkSession, "table")

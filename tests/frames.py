@@ -27,6 +27,18 @@ def points_table(spark, points: np.ndarray, **columns):
     return spark.createDataFrame(pa.table({"id": np.arange(len(points)), "features": features} | extra))
 
 
+def counting_reads(df):
+    """The table, and an accumulator of all the rows that are ever read from it."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read
+
+
 def read(data_dir: str, name: str) -> pd.DataFrame:
     """A standard table in the order of its key."""
     frame = pd.read_parquet(f"{data_dir}/{name}.parquet")
@@ -41,5 +53,5 @@ def by_id(df, source: str | None = None) -> pd.DataFrame:
 
 def written_csv(folder) -> pd.DataFrame:
     """The rows of all headed CSV files in a folder."""
-    parts = [pd.read_csv(path, float_precision="round_trip") for path in Path(folder).glob("*.csv")]
+    parts = [pd.read_csv(path, float_precision="round_trip") for path in sorted(Path(folder).glob("*.csv"))]
     return pd.concat([part for part in parts if len(part)], ignore_index=True)

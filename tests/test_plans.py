@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions.frames import stack_numbers
 from riskloom.operators import statistics
 from riskloom.operators.ranks import PercentileRanker
 from riskloom.operators.splits import with_folds
@@ -13,7 +14,7 @@ from riskloom.operators.vectors import VectorModel
 from riskloom.plans.features import RANKED_COLUMNS
 from riskloom.queries import cleaning, encoding, evaluation, features, neighbours, saved_models, splits
 from riskloom.sources.tables import read_table
-from tests.frames import by_id, read, written_csv
+from tests.frames import by_id, counting_reads, read, written_csv
 
 PAIRING_OR_ROW_WISE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -74,6 +75,19 @@ def test_finding_cut_points_neither_sorts_nor_pairs_rows(spark, plan_of, monkeyp
     assert not any(PAIRING_OR_ROW_WISE.search(plan) or "Sort" in plan for plan in plans)
 
 
+def test_a_statistics_pass_is_one_scan_for_any_number_of_columns(spark, capsys):
+    wide, n_read = counting_reads(spark.range(0, 500, 1, 2).selectExpr(*(f"9 + sin(id * {n}) c{n}" for n in range(130))))
+    statistics.moments(wide, wide.columns)
+    assert n_read.value == 500
+    statistics.clipped_moments(wide, dict.fromkeys(wide.columns, 0.0), 0.01, 0.99)
+    assert n_read.value == 4 * 500
+
+    totals = stack_numbers(wide, wide.columns).groupBy("column_no").sum("value")
+    totals.collect()
+    totals.explain()
+    assert re.search(r"\*\(\d\) Generate", capsys.readouterr().out), "The generator is not compiled."
+
+
 def test_large_rank_lookups_take_as_many_shuffles_for_six_columns_as_for_two(spark, small_dir, limits, plan_of):
     limits(lookupBytes=0)
     train = read_table(spark, small_dir, "txn_train")
