@@ -3,13 +3,14 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.evaluation.metrics import DEFAULT_THRESHOLD
 from riskloom.evaluation.validation import Classifier, FoldModels
-from riskloom.functions import sql
+from riskloom.functions import sparse, sql
 from riskloom.functions.frames import local_table, per_column
 from riskloom.logistic.batch import gradient_descent
 from riskloom.logistic.blocks import Block, Optimiser, training_blocks
@@ -17,13 +18,18 @@ from riskloom.logistic.descent import Descent, Trace
 from riskloom.logistic.newton import newton
 from riskloom.logistic.objective import MAX_MARGIN, Objective
 from riskloom.logistic.stochastic import averaged_epochs
+from riskloom.logistic.wide import quasi_newton, sparse_rows
 from riskloom.operators.statistics import ClassTallies, class_tallies
-from riskloom.operators.vectors import CENTRING_TOLERANCE
+from riskloom.operators.vectors import CENTRING_TOLERANCE, require_complete_and_centred
+from riskloom.session import limit
 from riskloom.stages import Transformer
+from riskloom.workspace import concurrently
 
 STOCHASTIC_OPTIMIZERS = ("mini-batch", "sgd", "adam")
-OPTIMIZERS = ("newton", "batch", *STOCHASTIC_OPTIMIZERS)
+OPTIMIZERS = ("newton", "lbfgs", "batch", *STOCHASTIC_OPTIMIZERS)
 BIAS = "bias"
+# Up to this many products are compiled one by one. More are a loop.
+UNROLLED_TERMS = 1_000
 
 
 @dataclass
@@ -34,6 +40,10 @@ class LogisticRegression(Classifier):
     times the sum of ``l1_ratio * |w| + (1 - l1_ratio) * w**2 / 2``. ``balanced`` gives both classes the same
     total weight. 'newton' finds that minimum in a few passes. 'batch', 'mini-batch', 'sgd' and 'adam' descend
     towards it as ``descent`` says. All start from zero, or from ``initial_weights`` with the bias last.
+
+    'lbfgs' finds the minimum without a matrix, always from zero and for the cross-entropy only. It takes over from
+    'newton' where the features are very many, or where ``indicators`` names a column of sparse indicators, each of
+    which then gets a weight too.
     """
 
     label: str
@@ -47,6 +57,7 @@ class LogisticRegression(Classifier):
     descent: Descent = Descent()
     initial_weights: Sequence[float] | None = None
     key: str = "id"
+    indicators: str | None = None
 
     def __post_init__(self):
         super().__post_init__()
@@ -55,6 +66,10 @@ class LogisticRegression(Classifier):
             raise ValueError(f"Unknown optimizer {self.optimizer!r}; use one of {', '.join(OPTIMIZERS)}.")
         if self.regularization < 0 or not 0 <= self.l1_ratio <= 1:
             raise ValueError("The regularization must not be negative, and its L1 share must lie between 0 and 1.")
+        if self.indicators and self.optimizer not in ("newton", "lbfgs"):
+            raise ValueError("Sparse indicators can only be trained by 'lbfgs'.")
+        if self.focal_gamma and (self.indicators or self.optimizer == "lbfgs"):
+            raise ValueError("The focal loss needs dense features and another optimizer than 'lbfgs'.")
 
     def _fit(self, df):
         return fit_together([self], df)[0]
@@ -62,12 +77,16 @@ class LogisticRegression(Classifier):
     def fit_folds(self, df, n_folds):
         return fit_folds_together([self], df, n_folds)[0]
 
-    def _optimiser(self, tallies: ClassTallies, held_out: int | None, trace: Trace) -> Optimiser:
+    def _is_matrix_free(self, is_wide: bool) -> bool:
+        takes_over = self.optimizer == "newton" and is_wide and not self.focal_gamma
+        return takes_over or self.optimizer == "lbfgs" or bool(self.indicators)
+
+    def _objective(self, tallies: ClassTallies, held_out: int | None) -> Objective:
         sizes = {label: size for label, size in zip(tallies.classes, tallies.without_fold(held_out)) if size}
         n_rows = sum(sizes.values())
         balancing = {label: n_rows / (len(sizes) * size) for label, size in sizes.items() if self.balanced}
         strength = self.regularization / (max(n_rows, 1) if self.penalize_total else 1)
-        objective = Objective(
+        return Objective(
             n_rows,
             held_out,
             class_weights=(balancing.get(0, 1.0), balancing.get(1, 1.0)),
@@ -75,6 +94,8 @@ class LogisticRegression(Classifier):
             l1=strength * self.l1_ratio,
             l2=strength * (1 - self.l1_ratio),
         )
+
+    def _optimiser(self, objective: Objective, trace: Trace) -> Optimiser:
         if self.optimizer == "newton":
             return newton(objective, trace)
         if self.optimizer == "batch":
@@ -94,14 +115,16 @@ def fit_together(
     The feature vectors are computed once. The first pass checks them for gaps and, if asked, for a mean of 0.
     """
     shard_sizes = {each.descent.shard_rows for each in estimators if each.optimizer in STOCHASTIC_OPTIMIZERS}
-    if len({(estimator.label, estimator.key) for estimator in estimators}) != 1 or len(shard_sizes) > 1:
-        raise ValueError("Models that are fitted together must share their label, key and shard size.")
-    rows = df.selectExpr(
+    if len({(each.label, each.key, each.indicators) for each in estimators}) != 1 or len(shard_sizes) > 1:
+        raise ValueError("Models that are fitted together must share their label, key, indicators and shard size.")
+    spark, indicators = df.sparkSession, estimators[0].indicators
+    columns = (
         f"{sql.quote(estimators[0].key)} AS key",
         "features",
         f"int({sql.quote(estimators[0].label)}) AS label",
         "-1 AS fold" if held_out is None else "fold",
     )
+    rows = df.selectExpr(*columns)
     tallies = class_tallies(rows, read_features=False)
     if not set(tallies.classes) <= {0, 1}:
         raise ValueError(f"The label must be 0 or 1, but takes the values {tallies.classes}.")
@@ -109,12 +132,23 @@ def fit_together(
     if any(len(trace.weights) != tallies.width + 1 for trace in traces):
         raise ValueError(f"Initial weights need {tallies.width} items for the features and one for the bias.")
 
-    runs = zip(estimators, [None] * len(estimators) if held_out is None else held_out, traces, strict=True)
-    optimisers = [estimator._optimiser(tallies, fold, trace) for estimator, fold, trace in runs]
-    n_shards = math.ceil(tallies.n_rows / shard_sizes.pop()) if shard_sizes else None
-    with training_blocks(rows, tallies.n_rows, tallies.width, n_shards) as blocks:
-        blocks.run([_check_features(require_centred), *optimisers])
-    return [LogisticModel.from_trace(estimator, trace) for estimator, trace in zip(estimators, traces)]
+    optimisers, matrix_free, is_wide = [], [], tallies.width > limit(spark, "newtonFeatures")
+    for estimator, fold, trace in zip(estimators, held_out or [None] * len(estimators), traces, strict=True):
+        objective = estimator._objective(tallies, fold)
+        if estimator._is_matrix_free(is_wide):
+            matrix_free.append((objective, trace))
+        else:
+            optimisers.append(estimator._optimiser(objective, trace))
+    if optimisers:
+        n_shards = math.ceil(tallies.n_rows / shard_sizes.pop()) if shard_sizes else None
+        with training_blocks(rows, tallies.n_rows, tallies.width, n_shards) as blocks:
+            blocks.run([_check_features(require_centred), *optimisers])
+    if matrix_free:
+        require_complete_and_centred(rows, tolerance=CENTRING_TOLERANCE if require_centred else math.inf)
+        listed = df.selectExpr(*columns, f"{sql.quote(indicators) if indicators else 'array_repeat(0, 0)'} indicators")
+        vectors = sparse_rows(listed, tallies.width, sparse.size_of(df, indicators) if indicators else 0)
+        concurrently(spark, *(partial(quasi_newton, vectors, *run) for run in matrix_free))
+    return [LogisticModel.from_trace(estimator, trace, tallies.width) for estimator, trace in zip(estimators, traces)]
 
 
 def _check_features(require_centred: bool) -> Optimiser:
@@ -144,6 +178,7 @@ class LogisticModel(Transformer):
 
     ``objective`` is the training loss at these weights, penalty included. ``losses`` and ``rates`` have an entry
     per iteration, and ``snapshots`` holds the weights, with the bias last, after every tenth update.
+    ``indicator_weights`` follow the positions of the sparse indicators, if the model was trained on any.
     """
 
     settings: LogisticRegression
@@ -154,15 +189,20 @@ class LogisticModel(Transformer):
     losses: Sequence[float] = ()
     rates: Sequence[float] = ()
     snapshots: dict[int, Sequence[float]] = field(default_factory=dict)
+    indicator_weights: Sequence[float] = ()
 
     @classmethod
-    def from_trace(cls, settings: LogisticRegression, trace: Trace) -> "LogisticModel":
+    def from_trace(cls, settings: LogisticRegression, trace: Trace, width: int) -> "LogisticModel":
         *weights, bias = trace.weights.tolist()
         snapshots = {n_updates: vector.tolist() for n_updates, vector in trace.snapshots.items()}
-        return cls(settings, weights, bias, DEFAULT_THRESHOLD, trace.objective, trace.losses, trace.rates, snapshots)
+        history = trace.objective, trace.losses, trace.rates, snapshots
+        return cls(settings, weights[:width], bias, DEFAULT_THRESHOLD, *history, weights[width:])
 
     def _transform(self, df):
-        scored = sql.with_expressions(df, {"score": probability(margin(self.weights, self.bias))})
+        log_odds = margin(self.weights, self.bias)
+        if self.indicator_weights:
+            log_odds += f" + {_indicated(self.settings.indicators, sql.constants(self.indicator_weights, 'double'))}"
+        scored = sql.with_expressions(df, {"score": probability(log_odds)})
         return sql.with_expressions(scored, {"prediction": sql.flag(f"score >= {sql.double(self.threshold)}")})
 
     def terms(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -187,7 +227,17 @@ class LogisticModel(Transformer):
 def margin(weights: Sequence[float], bias: float) -> str:
     """The expression for the log-odds of the array column ``features``."""
     terms = [f"features[{position}] * {sql.double(weight)}" for position, weight in enumerate(weights) if weight]
-    return f"({sql.double(bias)} + {sql.total(terms)})"
+    products = sql.total(terms) if len(terms) <= UNROLLED_TERMS else _looped(sql.constants(weights, "double"))
+    return f"({sql.double(bias)} + {products})"
+
+
+def _looped(weights: str) -> str:
+    return f"aggregate(transform(features, (item, at) -> item * {weights}[at]), 0D, (so_far, term) -> so_far + term)"
+
+
+def _indicated(indicators: str, weights: str, first: int = 0) -> str:
+    """The sum of the weights of a row's sparse indicators, which begin at position ``first`` of an array."""
+    return f"aggregate({sql.quote(indicators)}, 0D, (so_far, at) -> so_far + {weights}[{first} + at])"
 
 
 def probability(log_odds: str) -> str:
@@ -219,10 +269,13 @@ class LogisticFoldModels(FoldModels):
 
     @property
     def _weight_arrays(self) -> list[str]:
-        return [sql.constants([*model.weights, model.bias], "double") for model in self.models]
+        return [sql.constants([*each.weights, each.bias, *each.indicator_weights], "double") for each in self.models]
 
     @property
     def _score(self) -> str:
-        width = len(self.models[0].weights)
+        width, indicators = len(self.models[0].weights), self.models[0].settings.indicators
         products = [f"features[{position}] * _weights[{position}]" for position in range(width)]
-        return probability(f"(_weights[{width}] + {sql.total(products)})")
+        terms = [f"_weights[{width}]", sql.total(products) if width <= UNROLLED_TERMS else _looped("_weights")]
+        if indicators:
+            terms.append(_indicated(indicators, "_weights", first=width + 1))
+        return probability(" + ".join(terms))

@@ -1,87 +1,180 @@
 """One-hot encoding, and reconciling tables that were encoded apart.
 
-Indicators are items of an array, named by a list that the model keeps. Levels such as 'phone' and 'Phone' could
-not both be column names in a case-insensitive session. The plans have one size for any number of levels.
+The levels stay a table and a row lists only the positions of its own, so a column may have as many levels as rows.
+Items are named by a table too: levels such as 'phone' and 'Phone' could not both be column names in a case-insensitive
+session. Each kind of vector can be written out in full by ``dense``.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskloom.functions import sql
-from riskloom.functions.frames import level_of, local_table
-from riskloom.operators.statistics import level_counts, sorted_levels
+from riskloom.functions import sparse, sql
+from riskloom.functions.frames import column_name, level_of, local_table, per_column, stack_levels, union_all
+from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, ColumnLookups, join_lookup
+from riskloom.operators.ordering import number_all
+from riskloom.session import limit
 from riskloom.stages import Estimator, Transformer
+from riskloom.workspace import materialize
 
 
 def indicator_name(column: str, level: str) -> str:
     return f"{column}_{level}"
 
 
+@dataclass
+class Vocabulary:
+    """The levels of some columns, numbered from 0: column after column, and each one's in code-point order."""
+
+    levels: ColumnLookups
+
+    @classmethod
+    def of(cls, columns: Sequence[str], levels: DataFrame) -> "Vocabulary":
+        """From the distinct pairs of ``column_no`` and ``value``."""
+        numbered = number_all(levels.select("column_no", "value"), "(column_no, value)", "position")
+        return cls(ColumnLookups.store(columns, numbered.withColumn("position", F.col("position").cast("int"))))
+
+    @property
+    def size(self) -> int:
+        return sum(self.levels.n_entries)
+
+    def items(self) -> DataFrame:
+        """The ``position``, ``name``, ``column_no``, ``feature`` and ``level`` of each item."""
+        feature = column_name(self.levels.columns)
+        return self.levels.table.selectExpr(
+            "position", f"concat({feature}, '_', value) AS name", "column_no", f"{feature} AS feature", "value AS level"
+        )
+
+    def indicate(self, df: DataFrame, output: str, key: str, drop_first: bool = False) -> DataFrame:
+        """Add each row's sparse indicators. A few levels become part of the plan, and more are joined."""
+        if sum(self.levels.n_bytes) <= limit(df.sparkSession, "inlinedBytes"):
+            rows, found = df, [self._searched(df, column_no) for column_no in range(len(self.levels.columns))]
+        else:
+            rows = self.levels.attach(df, lambda name: {"value": level_of(df, name)}, "position", key)
+            found = [sql.quote(f"{name}_position") for name in self.levels.columns]
+        if drop_first:
+            found = [self.without_firsts(position, str(column_no)) for column_no, position in enumerate(found)]
+        listed = sql.with_expressions(rows, {output: f"CAST(array_compact({sql.array(found)}) AS ARRAY<INT>)"})
+        size = self.size - drop_first * sum(map(bool, self.levels.n_entries))
+        return sparse.with_size(listed.select(*map(sql.quote, dict.fromkeys([*df.columns, output]))), output, size)
+
+    def without_firsts(self, position: str, column_no: str) -> str:
+        """The expression for where an item moves when each column loses its first level; null for those."""
+        n_lost = accumulate(int(count > 0) for count in self.levels.n_entries)
+        first, lost = (per_column(map(str, numbers), column_no) for numbers in (self._firsts, n_lost))
+        return f"nullif({position}, {first}) - {lost}"
+
+    @property
+    def _firsts(self) -> list[int]:
+        return [0, *accumulate(self.levels.n_entries)]
+
+    @cached_property
+    def _in_order(self) -> list[str]:
+        return self.levels.table.toArrow().sort_by("position")["value"].to_pylist()
+
+    def _searched(self, df: DataFrame, column_no: int) -> str:
+        first, end = self._firsts[column_no : column_no + 2]
+        known, level = sql.constants(self._in_order[first:end], "string"), level_of(df, self.levels.columns[column_no])
+        return f"nullif(int(array_position({known}, {level})), 0) + {first} - 1"
+
+
 @dataclass
 class OneHotEncoder(Estimator):
-    """Learns each column's non-null levels, in code-point order."""
+    """Learns each column's non-null levels, however many there are."""
 
     columns: Sequence[str]
     drop_first: bool = False
     output: str = "indicators"
+    key: str = "id"
 
     def _fit(self, df):
-        levels = {name: sorted_levels(counts) for name, counts in level_counts(df, self.columns).items()}
-        return OneHotModel(levels, self.drop_first, self.output)
+        levels = stack_levels(df, self.columns).where("value IS NOT NULL").distinct()
+        return OneHotModel(Vocabulary.of(self.columns, levels), self.drop_first, self.output, self.key)
 
 
 @dataclass
 class OneHotModel(Transformer):
-    """Adds an array with one 0/1 item per level. A null or unseen value leaves its column's items at 0."""
+    """Adds the ascending positions of a row's levels. A null or unseen value has none."""
 
-    levels: dict[str, Sequence[str]]
+    vocabulary: Vocabulary
     drop_first: bool = False
     output: str = "indicators"
-
-    @property
-    def items(self) -> list[tuple[str, str]]:
-        """The column and level behind each item."""
-        return [(name, level) for name, levels in self.levels.items() for level in levels[self.drop_first :]]
-
-    @property
-    def names(self) -> list[str]:
-        return [indicator_name(*item) for item in self.items]
+    key: str = "id"
 
     def _transform(self, df):
-        parts = ["CAST(array() AS ARRAY<INT>)"]
-        for name, levels in self.levels.items():
-            kept = levels[self.drop_first :]
-            place = f"int(coalesce(array_position({sql.constants(kept, 'string')}, {level_of(df, name)}), 0))"
-            # Without a place, the 1 lands in front of the items and is cut off.
-            parts.append(f"slice(array_insert(array_repeat(0, {len(kept)}), {place} + 1, 1), 2, {len(kept)})")
-        return sql.with_expressions(df, {self.output: f"concat({', '.join(parts)})"})
-
-    def state(self, spark: SparkSession) -> DataFrame:
-        rows = [(position, indicator_name(*item), *item) for position, item in enumerate(self.items)]
-        return local_table(spark, rows, "position int, name string, feature string, level string")
+        return self.vocabulary.indicate(df, self.output, self.key, self.drop_first)
+
+    def dense(self, df: DataFrame) -> DataFrame:
+        """Like ``transform``, but with one 0/1 item per level."""
+        rows, positions = self.transform(df), sql.quote(self.output)
+        items = sparse.dense(positions, f"array_repeat(1, size({positions}))", sparse.size_of(rows, self.output), "0")
+        return sql.with_expressions(rows, {self.output: items})
+
+    def state(self) -> DataFrame:
+        """The ``position`` and ``name`` of each item, and the ``feature`` and ``level`` that it marks."""
+        position = self.vocabulary.without_firsts("position", "column_no") if self.drop_first else "position"
+        items = self.vocabulary.items().selectExpr(f"{position} AS position", "name", "feature", "level")
+        return items.where("position IS NOT NULL")
+
+    def vectors(self, df: DataFrame, numeric: Sequence[str]) -> "NamedVectors":
+        """Each row's key with a vector of its numbers, null where they are missing, followed by its indicators."""
+        numbers, width = sql.array(map(sql.number, numeric)), len(numeric)
+        positions, values = sparse.numbers_and_indicators(numbers, width, sql.quote(self.output))
+        own = local_table(df.sparkSession, enumerate(numeric), "position int, name string")
+        names, rows = own.union(self.state().selectExpr(f"position + {width}", "name")), self.transform(df)
+        vectors = rows.selectExpr(sql.quote(self.key), f"{positions} AS positions", f"{values} AS items")
+        return NamedVectors(vectors, names, width + sparse.size_of(rows, self.output), self.key)
 
 
 @dataclass
 class NamedVectors:
-    """A table with an array column, and the names of that array's items."""
+    """Rows with a unique ``key`` and a sparse vector in ``positions`` and ``items``.
 
-    rows: DataFrame
-    names: Sequence[str]
-    column: str = "features"
+    ``names`` gives the ``name`` at each of the vector's ``size`` positions.
+    """
 
-    def conformed(self, names: Sequence[str]) -> "NamedVectors":
-        """The same rows with exactly these items in this order. An item that they lacked is 0."""
-        position = {name: number for number, name in enumerate(self.names)}
-        places = sql.constants([position.get(name, -1) for name in names], "int")
-        picked = f"transform({places}, at -> IF(at < 0, 0, old[at]))"
-        # The outer lambda has the old array computed once, and not for each of the new items.
-        items = f"transform(array({sql.quote(self.column)}), old -> {picked})[0]"
-        return NamedVectors(sql.with_expressions(self.rows, {self.column: items}), list(names), self.column)
+    rows: DataFrame
+    names: DataFrame
+    size: int
+    key: str = "id"
+
+    def dense(self, output: str = "features") -> DataFrame:
+        """The rows with their vectors written out in full."""
+        full = sql.with_expressions(self.rows, {output: sparse.dense("positions", "items", self.size)})
+        return full.drop("positions", "items")
+
+    def conformed(self, names: DataFrame, size: int) -> "NamedVectors":
+        """The same rows with exactly these items. An item that they lacked is 0."""
+        own = self.names.groupBy("name").agg(F.max("position").alias("old"))
+        moves = own.join(names.selectExpr("name", "int(position) AS new"), "name").drop("name")
+        moved = self._with_moves(moves).withColumn("_moved", F.expr("sort_array(filter(_moved, one -> one.new >= 0))"))
+        rows = sql.with_expressions(moved, {"positions": "_moved.new", "items": "_moved.item"}).drop("_moved")
+        return NamedVectors(rows, names, size, self.key)
+
+    def _with_moves(self, moves: DataFrame) -> DataFrame:
+        """Add ``_moved``: each listed ``item`` with its ``new`` position."""
+        n_bytes, key = self.size * ROW_OVERHEAD_BYTES, sql.quote(self.key)
+        if n_bytes <= limit(moves.sparkSession, "inlinedBytes"):
+            places = sql.constants(list(map(dict(moves.collect()).get, range(self.size))), "int")
+            moved = f"zip_with(positions, items, (old, item) -> struct({places}[old] AS new, item AS item))"
+            return sql.with_expressions(self.rows, {"_moved": moved})
+        cells = self.rows.selectExpr(key, "inline(arrays_zip(positions, items)) AS (old, item)")
+        cells = join_lookup(cells, moves, {"old": "old"}, n_bytes, spread_by=self.key)
+        regrouped = self.rows.join(cells.groupBy(key).agg(F.expr("collect_list((new, item)) _moved")), self.key, "left")
+        return sql.with_expressions(regrouped, {"_moved": "coalesce(_moved, array())"})
 
 
 def align(tables: Mapping[str, NamedVectors]) -> dict[str, NamedVectors]:
-    """Give all tables the union of their items, in code-point order of the names."""
-    names = sorted({name for table in tables.values() for name in table.names})
-    return {source: table.conformed(names) for source, table in tables.items()}
+    """Give all tables the union of their items, in code-point order of the names.
+
+    The new names also tell, as ``added_to_<table>``, which tables lacked each.
+    """
+    named = union_all(table.names.select("name", F.lit(source).alias("source")) for source, table in tables.items())
+    lacking = ((~F.bool_or(F.col("source") == source)).alias(f"added_to_{source}") for source in tables)
+    names = materialize(number_all(named.groupBy("name").agg(*lacking), "name", "position"))
+    size = names.count()
+    return {source: table.conformed(names, size) for source, table in tables.items()}

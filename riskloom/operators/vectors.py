@@ -1,7 +1,8 @@
 """The last step of preparation: named columns become one filled, clipped and scaled feature vector.
 
-The three estimators differ in what they measure. All give a ``VectorModel``, whose whole state is one
-``FeatureSpec`` per item and whose ``transform`` is a single projection, so it also works on streams.
+The three estimators differ in what they measure. All give a ``VectorModel``, which has one ``FeatureSpec`` per item and
+builds the vector in a single projection, so it also works on streams. However many levels a column has, only the common
+ones need to be items. The rare ones stay in a table.
 """
 
 import math
@@ -12,18 +13,32 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import sql
-from riskloom.functions.frames import local_table, stack_items
+from riskloom.functions import sparse, sql
+from riskloom.functions.frames import collect_bounded, local_table, per_column, stack_items
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.imputation import DEFAULT_NUMBER, Imputer
-from riskloom.operators.indicators import indicator_name
-from riskloom.operators.statistics import clipped_moments, exact_share, level_counts, moments, quantiles, sorted_levels
+from riskloom.operators.indicators import Vocabulary, indicator_name
+from riskloom.operators.ordering import number_all
+from riskloom.operators.statistics import (
+    MAX_DENSE_LEVELS,
+    by_column,
+    clipped_moments,
+    collected_levels,
+    exact_share,
+    level_counts,
+    level_table,
+    moments,
+    quantiles,
+    sorted_levels,
+)
+from riskloom.session import limit
 from riskloom.stages import Estimator, Transformer
-from riskloom.workspace import concurrently
+from riskloom.workspace import concurrently, materialize
 
 # Up to this many indicators of one column are compiled one by one. More are a loop over their levels.
 UNROLLED_LEVELS = 32
 CENTRING_TOLERANCE = 1e-6
+RARE_LEVELS = "rare_levels"
 STATE_SCHEMA = (
     "feature string, source_column string, category string, "
     "fill_value double, clip_low double, clip_high double, mean double, std double"
@@ -69,10 +84,17 @@ class FeatureSpec:
 
 @dataclass
 class VectorModel(Transformer):
-    """Adds ``features``: one item per spec, in code-point order of their names, and never null."""
+    """Adds ``features``: one item per spec, in code-point order of their names, and never null.
+
+    The ``rare`` levels are further features, which clipping has made 0 in every row and which ``widened`` writes out.
+    If the model ``keeps_rare`` levels, they are instead added as they are, as the sparse indicators ``rare_levels``.
+    """
 
     specs: Sequence[FeatureSpec]
     output: str = "features"
+    rare: Vocabulary | None = None
+    keeps_rare: bool = False
+    key: str = "id"
 
     def __post_init__(self):
         super().__post_init__()
@@ -81,15 +103,39 @@ class VectorModel(Transformer):
     @classmethod
     def from_state(cls, state: DataFrame) -> "VectorModel":
         """Rebuild the model from a table in the layout of ``state``."""
-        table = state.select(*(field.name for field in fields(FeatureSpec))).toArrow()
+        specs = state.select(*(field.name for field in fields(FeatureSpec)))
+        table = collect_bounded(specs, MAX_DENSE_LEVELS, "items in a dense vector")
         return cls([FeatureSpec(**row) for row in table.to_pylist()])
 
     @property
     def names(self) -> list[str]:
         return [spec.feature for spec in self.specs]
 
+    @property
+    def n_features(self) -> int:
+        return len(self.specs) + (self.rare.size if self.rare else 0)
+
+    @property
+    def outputs(self) -> list[str]:
+        return [self.output, RARE_LEVELS] if self.keeps_rare else [self.output]
+
     def state(self, spark: SparkSession) -> DataFrame:
-        return local_table(spark, map(astuple, self.specs), STATE_SCHEMA)
+        """One row per feature, the rare levels included, in the order of their names."""
+        items = local_table(spark, map(astuple, self.specs), STATE_SCHEMA)
+        if not self.rare:
+            return items
+        fixed = map(sql.double, (0, 0, self.keeps_rare, 0, 1))
+        return items.union(self.rare.items().selectExpr("name", "feature", "level", *fixed)).orderBy("feature")
+
+    def widened(self, transformed: DataFrame) -> DataFrame:
+        """The rows with a 0 for each silenced level put into their vectors, which then follow ``state`` item by item."""
+        if not self.rare or self.keeps_rare:
+            return transformed
+        names = local_table(transformed.sparkSession, ((name, True) for name in self.names), "name string, own boolean")
+        numbered = number_all(names.union(self.rare.items().selectExpr("name", "false")), "(name, NOT own)", "position")
+        places = sql.constants(sorted(row.position for row in numbered.where("own").collect()), "int")
+        items = sparse.dense(places, sql.quote(self.output), self.n_features)
+        return sql.with_expressions(transformed, {self.output: items})
 
     def _transform(self, df):
         text_columns = set(feature_columns(df)[1])
@@ -102,6 +148,10 @@ class VectorModel(Transformer):
             else:
                 items += [spec.expression(source in text_columns) for spec in specs]
         vector = " || ".join([*parts, sql.array(items)])
+        if self.keeps_rare and self.rare:
+            df = self.rare.indicate(df, RARE_LEVELS, self.key)
+        elif self.keeps_rare:
+            df = sparse.with_size(df.withColumn(RARE_LEVELS, F.array().cast("array<int>")), RARE_LEVELS, 0)
         return sql.with_expressions(df, {self.output: f"CAST({vector} AS ARRAY<DOUBLE>)"})
 
 
@@ -166,21 +216,46 @@ class ClippedVectorizer(Estimator):
     Numbers are filled by the ``Imputer`` strategy ``fill``, and texts with their commonest level. Indicators
     are clipped like numbers, which silences levels rarer than ``1 - upper_share``. Their statistics follow
     from the level counts, so the wide indicator matrix is never built for fitting.
+
+    With ``keep_rare``, those levels are neither clipped nor scaled, and become sparse indicators beside the vector.
     """
 
     exclude: Sequence[str]
     fill: str = "mean"
     lower_share: float = 0.01
     upper_share: float = 0.99
+    keep_rare: bool = False
+    key: str = "id"
 
     def _fit(self, df):
         numeric, categorical = feature_columns(df, self.exclude)
-        specs, levels = concurrently(
-            df.sparkSession, lambda: self._number_specs(df, numeric), lambda: level_counts(df, categorical)
+        numbers, (indicators, rare) = concurrently(
+            df.sparkSession, lambda: self._number_specs(df, numeric), lambda: self._levels(df, categorical)
         )
-        for name, counts in levels.items():
-            specs += self._indicator_specs(name, counts)
-        return VectorModel(specs)
+        return VectorModel(numbers + indicators, rare=rare, keeps_rare=self.keep_rare, key=self.key)
+
+    def _levels(self, df: DataFrame, columns: Sequence[str]) -> tuple[list[FeatureSpec], Vocabulary | None]:
+        """The specs of all levels if they are few, and otherwise of the common ones, with a table of the rest."""
+        if not columns:
+            return [], None
+        table, most, rare = level_table(df, columns), limit(df.sparkSession, "collectedLevels"), None
+        first = table.limit(most + 1).toArrow()
+        if len(first) <= most and not self.keep_rare:
+            levels = by_column(first.to_pylist(), columns)
+            n_rows = sum(levels[columns[0]].values())
+        else:
+            table = materialize(table)
+            n_rows = table.where("column_no = 0").selectExpr("coalesce(sum(count), 0)").first()[0]
+            levels, rare = self._common_and_rare(table, columns, n_rows)
+        return [spec for name in columns for spec in self._indicator_specs(name, levels[name], n_rows)], rare
+
+    def _common_and_rare(self, table: DataFrame, columns: Sequence[str], n_rows: int) -> tuple[dict, Vocabulary]:
+        """A level that survives clipping has over ``1 - upper_share`` of the rows, which bounds how many there are."""
+        is_rare = f"value IS NOT NULL AND count <= {math.floor((1 - exact_share(self.upper_share)) * (n_rows - 1))}"
+        leading = table.dropna().groupBy("column_no").agg(F.expr("min((-count, value)).value"), F.max("count"))
+        levels = collected_levels(table.where(f"NOT ({is_rare})").union(leading), columns)
+        commonest = per_column(sql.literal(_commonest(counts)) for counts in levels.values())
+        return levels, Vocabulary.of(columns, table.where(f"{is_rare} AND value != {commonest}"))
 
     def _number_specs(self, df: DataFrame, numeric: Sequence[str]) -> list[FeatureSpec]:
         fills, specs = Imputer(numeric, strategy=self.fill).fit(df).numbers, []
@@ -189,12 +264,9 @@ class ClippedVectorizer(Estimator):
             specs.append(replace(spec, mean=m.mean, std=m.scale) if m.count else spec)
         return specs
 
-    def _indicator_specs(self, column: str, counts: dict[str | None, int]) -> list[FeatureSpec]:
-        levels = sorted_levels(counts)
-        commonest = max(levels, key=counts.get, default=None)
-        n_rows = sum(counts.values())
-        specs = []
-        for level in levels:
+    def _indicator_specs(self, column: str, counts: dict[str | None, int], n_rows: int) -> list[FeatureSpec]:
+        commonest, specs = _commonest(counts), []
+        for level in sorted_levels(counts):
             ones = counts[level] + (counts.get(None, 0) if level == commonest else 0)
             low, high = (_indicator_quantile(ones, n_rows, share) for share in (self.lower_share, self.upper_share))
             # After clipping, the zeros sit on the lower bound and the ones on the upper.
@@ -205,6 +277,10 @@ class ClippedVectorizer(Estimator):
         return specs
 
 
+def _commonest(counts: dict[str | None, int]) -> str | None:
+    return max(sorted_levels(counts), key=counts.get, default=None)
+
+
 def _indicator_quantile(ones: int, n_rows: int, share: float) -> float:
     """The interpolated quantile of a 0/1 column: how far its position lies past the last zero, at most 1."""
     past_zeros = exact_share(share) * (n_rows - 1) - (n_rows - ones - 1)

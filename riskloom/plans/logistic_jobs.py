@@ -1,4 +1,4 @@
-"""The two jobs that train a logistic model and score new transactions with it."""
+"""The jobs that train a logistic model and score new transactions with it."""
 
 from collections.abc import Callable
 from dataclasses import replace
@@ -29,11 +29,12 @@ def train_and_submit(
     """The main job: tune the decision threshold on a hold-out, refit on all rows, and score the new ones.
 
     Returns the held-out rows, scored by the model that didn't see them, and the new rows, scored by the refit.
-    Numbers are filled from ``n_donors`` neighbours, or with their mean if that is None.
+    Numbers are filled from ``n_donors`` neighbours, or with their mean if that is None. An estimator that
+    takes the ``indicators`` 'rare_levels' also learns a weight for each level that clipping would silence.
     """
     prepared, part = concurrently(
         output.spark,
-        lambda: prepare(base_recipe(train, n_donors), train, test),
+        lambda: prepare(base_recipe(train, n_donors, bool(estimator.indicators)), train, test),
         lambda: split_name(train, settings.HOLDOUT_SHARE, LABEL),
     )
     rows = prepared.train.withColumn("split_name", F.expr(part))
@@ -86,7 +87,7 @@ def cross_validate_and_submit(
     """
     prepared, fold = concurrently(
         output.spark,
-        lambda: prepare(extended_recipe(train, n_donors), train, test),
+        lambda: prepare(extended_recipe(train, n_donors, bool(estimator.indicators)), train, test),
         lambda: fold_number(train, settings.N_FOLDS, LABEL, settings.FOLD_SEED, KEY),
     )
     rows = prepared.train.withColumn("fold", F.expr(fold))
@@ -115,6 +116,12 @@ def cross_validate_and_submit(
     return tagged({"train": tuned, "test": test_scores})
 
 
+def train_final_model(train: DataFrame, output: Output, estimator: LogisticRegression = settings.FINAL_MODEL) -> None:
+    """Fit the extended features and the final model on all rows, without validating, and save both for later scoring."""
+    prepared = prepare(extended_recipe(train, keep_rare=bool(estimator.indicators)), train)
+    output.model("model", _while_saving(prepared, output, lambda: fit_together([estimator], prepared.train))[0])
+
+
 def _while_saving(prepared: Prepared, output: Output, fit: Callable[[], list[LogisticModel]]) -> list[LogisticModel]:
     """Fit the models, and use the pauses between their passes to save the preparation and report on the inputs."""
     return concurrently(

@@ -1,6 +1,7 @@
 """Recipes that turn raw transactions into feature vectors. All statistics come from the training rows.
 
 Where a recipe takes ``k``, it fills each missing number from that many neighbours, or with None by the column's mean.
+Where it takes ``keep_rare``, the levels that clipping would silence become sparse indicators instead.
 """
 
 from collections.abc import Sequence
@@ -33,10 +34,11 @@ def plain_recipe(train: DataFrame, k: int | None = 5) -> Chain:
     return Chain([*_filling(train, k), ClippedVectorizer(NOT_FEATURES, "constant")])
 
 
-def base_recipe(train: DataFrame, k: int | None = 5) -> Chain:
+def base_recipe(train: DataFrame, k: int | None = 5, keep_rare: bool = False) -> Chain:
     """The plain recipe with ratios, logarithms and interactions, which are 0 where undefined."""
     formulas = [*features.ratios(), *features.logarithms(features.BASE_LOG_COLUMNS), *features.INTERACTIONS]
-    return Chain([*_filling(train, k), Formulas(formulas), ClippedVectorizer(NOT_FEATURES, "constant")])
+    vectorizer = ClippedVectorizer(NOT_FEATURES, "constant", keep_rare=keep_rare)
+    return Chain([*_filling(train, k), Formulas(formulas), vectorizer])
 
 
 def _filling(train: DataFrame, k: int | None) -> list:
@@ -46,7 +48,7 @@ def _filling(train: DataFrame, k: int | None) -> list:
     return [SideBySide([NeighbourImputer(numeric, k), Imputer(categorical=categorical)]), Checkpoint()]
 
 
-def extended_recipe(train: DataFrame, k: int | None = None) -> Chain:
+def extended_recipe(train: DataFrame, k: int | None = None, keep_rare: bool = False) -> Chain:
     """Every engineered feature, and one-hot and cross-fitted target encoding.
 
     Categories are filled with their mode, and numbers with their mean or, given ``k``, from that many neighbours.
@@ -73,7 +75,7 @@ def extended_recipe(train: DataFrame, k: int | None = None) -> Chain:
             SideBySide([encoder for encoder in encoders if encoder.columns]),
             Checkpoint(),
             Formulas(formulas),
-            ClippedVectorizer([*NOT_FEATURES, *(f"{name}_count" for name in counted)], "constant"),
+            ClippedVectorizer([*NOT_FEATURES, *(f"{name}_count" for name in counted)], "constant", keep_rare=keep_rare),
         ]
     )
 
@@ -110,7 +112,7 @@ class Prepared:
     def save(self, output: Output) -> None:
         """Save the fitted recipe, and list each feature's name, fill value, bounds, mean and deviation in order."""
         output.model("preparation", self.model)
-        output.reports(feature_state=self.vectors.state(output.spark))
+        output.listing("feature_state", self.vectors.state(output.spark), self.vectors.n_features)
 
 
 def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None, reused: bool = True) -> Prepared:
@@ -128,7 +130,7 @@ def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None, reus
     most_rows = limit(spark, "storedVectorBytes") / (8 * len(model.stages[-1].names))
 
     def vectors(rows: DataFrame, source: DataFrame, labels: list[str]) -> DataFrame:
-        rows = rows.select(KEY, "features", *labels)
+        rows = rows.select(KEY, *model.stages[-1].outputs, *labels)
         return materialize(rows) if reused and source.count() <= most_rows else rows
 
     parts = zip(tables, [train, test], [[LABEL], []])
@@ -146,8 +148,8 @@ def prepare_and_write(recipe: Chain, train: DataFrame, test: DataFrame, output:
     prepared = prepare(recipe, train, test, reused=False)
     train_vectors, test_vectors, _ = concurrently(
         output.spark,
-        lambda: output.table("train_vectors", prepared.train),
-        lambda: output.table("test_vectors", prepared.test),
+        lambda: output.table("train_vectors", prepared.vectors.widened(prepared.train)),
+        lambda: output.table("test_vectors", prepared.vectors.widened(prepared.test)),
         lambda: prepared.save(output),
     )
     return tagged({"train": train_vectors.drop(LABEL), "test": test_vectors})

@@ -4,10 +4,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions import sql
-from riskloom.functions.frames import local_table, tagged
+from riskloom.functions.frames import tagged
 from riskloom.operators.encoding import FrequencyEncoder, LabelEncoder, TargetEncoder
-from riskloom.operators.indicators import NamedVectors, OneHotEncoder, align
+from riskloom.operators.indicators import OneHotEncoder, align
 from riskloom.operators.ranks import PercentileRanker
 from riskloom.operators.splits import with_folds
 from riskloom.plans.features import RANKED_COLUMNS
@@ -31,8 +30,8 @@ def one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
     train, both = read_train_and_both(spark, data_dir)
     full = OneHotEncoder(CATEGORICAL).fit(train)
     reduced = replace(full, drop_first=True, output="indicators_drop_first")
-    Output(spark, output).reports(indicator_names=full.state(spark))
-    return reduced.transform(full.transform(both)).select("source", KEY, full.output, reduced.output)
+    Output(spark, output).listing("indicator_names", full.state().orderBy("position"), full.vocabulary.size)
+    return reduced.dense(full.dense(both)).select("source", KEY, full.output, reduced.output)
 
 
 INDICATORS_SQL = f"""{WITH_TABLES},
@@ -48,21 +47,15 @@ def align_columns(spark: SparkSession, data_dir: str, output: str | None = None)
     """Two tables that were each encoded on their own levels, brought to the same columns in the same order."""
 
     def encode(df):
-        model, rows = OneHotEncoder(CATEGORICAL).fit_transform(df)
-        vectors = rows.selectExpr(KEY, f"concat({sql.array(map(sql.number, NUMERIC))}, {model.output}) AS features")
-        return NamedVectors(vectors, [*NUMERIC, *model.names])
+        return OneHotEncoder(CATEGORICAL).fit(df).vectors(df, NUMERIC)
 
     train, test = concurrently(
         spark, lambda: encode(read_train(spark, data_dir)), lambda: encode(read_test(spark, data_dir))
     )
     aligned = align({"train": train, "test": test})
-    names = [
-        (position, name, name not in train.names, name not in test.names)
-        for position, name in enumerate(aligned["train"].names)
-    ]
-    report = local_table(spark, names, "position int, name string, added_to_train boolean, added_to_test boolean")
-    Output(spark, output).reports(aligned_columns=report)
-    return tagged({source: table.rows for source, table in aligned.items()})
+    names = aligned["train"].names.select("position", "name", "added_to_train", "added_to_test")
+    Output(spark, output).listing("aligned_columns", names.orderBy("position"), aligned["train"].size)
+    return tagged({source: table.dense() for source, table in aligned.items()})
 
 
 ALIGNED_FEATURES_SQL = f"""{WITH_TABLES},

@@ -9,6 +9,8 @@ from riskloom.schema import CSV_KEY, KEY, LABEL
 from riskloom.stages import Transformer
 from riskloom.workspace import concurrently, new_output_folder
 
+SHORT_LISTING_ROWS = 1_000_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,6 +45,10 @@ class Output:
         writes = (partial(self.csv, f"reports/{name}", report.coalesce(1)) for name, report in reports.items())
         concurrently(self.spark, *writes)
 
+    def listing(self, name: str, ordered: DataFrame, n_rows: int) -> None:
+        """Write a report with a row per feature or level. A long one takes several files, whose names are in order."""
+        self.csv(f"reports/{name}", ordered.coalesce(1) if n_rows <= SHORT_LISTING_ROWS else ordered)
+
     def model(self, name: str, model: Transformer) -> str:
         """Save a fitted stage and return the path to load it from."""
         model.save(self.path(name))

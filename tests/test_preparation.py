@@ -72,23 +72,25 @@ def test_equal_bin_edges_count_once(spark):
 def test_unseen_and_null_levels(spark):
     train, new = table(spark, "c string", "b", "B", "b", None), table(spark, "c string", "b", "c", None)
     one_hot = OneHotEncoder(["c"]).fit(train)
-    assert one_hot.names == ["c_B", "c_b"]
-    assert column(one_hot.transform(new), "indicators") == [[0, 1], [0, 0], [0, 0]]
-    assert column(replace(one_hot, drop_first=True).transform(new), "indicators") == [[1], [0], [0]]
+    assert sorted(one_hot.state().select("position", "name").collect()) == [(0, "c_B"), (1, "c_b")]
+    assert column(one_hot.transform(new), "indicators") == [[1], [], []]
+    assert column(one_hot.dense(new), "indicators") == [[0, 1], [0, 0], [0, 0]]
+    assert column(replace(one_hot, drop_first=True).dense(new), "indicators") == [[1], [0], [0]]
     assert column(LabelEncoder(["c"]).fit(train).transform(new), "c_code") == [1, 2, None]
     assert column(FrequencyEncoder(["c"]).fit(train).transform(new), "c_frequency") == [2 / 3, 0, 0]
 
 
 def test_a_category_without_levels(spark):
     train, new = table(spark, "c string", None), table(spark, "c string", "a")
-    assert column(OneHotEncoder(["c"]).fit(train).transform(new), "indicators") == [[]]
+    assert column(OneHotEncoder(["c"]).fit(train).dense(new), "indicators") == [[]]
     assert column(LabelEncoder(["c"]).fit(train).transform(new), "c_code") == [0]
     assert column(FrequencyEncoder(["c"]).fit(train).transform(new), "c_is_rare") == [1]
 
 
 def test_vectors_can_take_on_the_columns_of_another_table(spark):
-    vectors = NamedVectors(table(spark, "features array<double>", [1.0, 2.0]), ["a", "b"])
-    assert column(vectors.conformed(["b", "c"]).rows, "features") == [[2.0, 0.0]]
+    own, other = (table(spark, "name string", *names).withColumnRenamed("id", "position") for names in ("ab", "bc"))
+    vectors = NamedVectors(table(spark, "positions array<int>, items array<double>", ([0, 1], [1.0, 2.0])), own, 2)
+    assert column(vectors.conformed(other, 2).dense(), "features") == [[2.0, 0.0]]
 
 
 def test_target_codes_shrink_towards_the_overall_rate(spark):
