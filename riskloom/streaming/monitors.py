@@ -6,14 +6,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.evaluation.metrics import DEFAULT_THRESHOLD, confusion
+from riskloom.evaluation.metrics import DEFAULT_THRESHOLD, OUTCOMES, RATES, confusion
 from riskloom.functions import sql
 from riskloom.functions.frames import column_name, stack
 from riskloom.operators.statistics import MOMENT_AGGREGATES
 from riskloom.schema import KEY, LABEL, NUMERIC
 from riskloom.sources.saved_models import SavedLinearModels
-from riskloom.sources.tables import labelled_scores
-from riskloom.streaming.sinks import AppendedTable, SnapshotTable
+from riskloom.sources.tables import usable_scores
+from riskloom.streaming.lookups import KeyRanges
+from riskloom.streaming.sinks import AppendedTable, FoldedTable, SnapshotTable
+
+_DAILY_SCHEMA = (
+    "model_name string, score_date date, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "precision_score double, recall_score double, f1_score double"
+)
 
 
 def fraud_alerts(
@@ -28,13 +34,19 @@ def daily_confusion(score_log: DataFrame, labelled: DataFrame, folder: str) -> S
     """Each model's confusion counts, precision, recall and F1 per day of scoring.
 
     A row counts however late it comes and a repeat never does, so there is no watermark: the state holds one key
-    per scored transaction and model. Each batch joins the labels afresh, so bucket a large table of them by key.
+    per scored transaction and model. A batch reads only the ranges of the labels that its keys fall in.
     """
     dated = score_log.selectExpr(KEY, "model_name", "score", "to_date(scored_at) AS score_date")
     # Streaming de-duplication has no map-side step, so without this one a flood of copies would all go to one task.
     thinned = dated.mapInArrow(_distinct_per_batch, dated.schema)
-    keys = ["model_name", "score_date"]
-    return SnapshotTable(confusion(labelled_scores(thinned, labelled), LABEL, keys).drop("accuracy"), folder, keys)
+    keys, labels = ["model_name", "score_date"], KeyRanges(labelled.select(KEY, LABEL), KEY)
+
+    def add_batch(so_far: DataFrame, scores: DataFrame) -> DataFrame:
+        both = so_far.unionByName(confusion(labels.join(scores), LABEL, keys).drop("accuracy"))
+        totals = both.groupBy(keys).agg(*(F.sum(name).alias(name) for name in OUTCOMES))
+        return sql.with_expressions(totals, RATES).drop("accuracy")
+
+    return FoldedTable(usable_scores(thinned), folder, keys, _DAILY_SCHEMA, add_batch)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """Streams from and to folders. A stream that is started again on the same folder resumes exactly where it stopped."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.functions.frames import local_table
 from riskloom.session import preferring
+from riskloom.workspace import cached
 
 # State may outgrow the heap, so it is kept in RocksDB unless the session has made its own choice.
 _STATE_STORE_DEFAULTS = {
@@ -85,14 +86,42 @@ class SnapshotTable(AppendedTable):
         """The snapshot of the last completed batch. Spark's short log of those names it, so no other is touched."""
         markers = self._read(f"{self._progress}/commits", "value string", "text").inputFiles()
         latest = max((int(name) for path in markers if (name := path.rpartition("/")[2]).isdigit()), default=-1)
-        snapshot = self._read(f"{self._rows}/batch_id={latest}", self.stream.schema.toDDL())
+        return self._snapshot(latest)
+
+    @property
+    def _schema(self) -> str:
+        return self.stream.schema.toDDL()
+
+    def _snapshot(self, batch_id: int) -> DataFrame:
         # A batch that is run again after a crash leaves its snapshot twice.
-        return snapshot.dropDuplicates(list(self.keys))
+        return self._read(f"{self._rows}/batch_id={batch_id}", self._schema).dropDuplicates(list(self.keys))
+
+    def _add_snapshot(self, result: DataFrame, batch_id: int) -> None:
+        result.repartition(1).write.mode("append").parquet(f"{self._rows}/batch_id={batch_id}")
 
     def _writer(self):
-        rows = self._rows
+        return self.stream.writeStream.outputMode("complete").foreachBatch(self._add_snapshot)
+
+
+@dataclass
+class FoldedTable(SnapshotTable):
+    """Snapshots with this ``schema``, of which ``fold`` makes each from the one before and a batch of new rows.
 
-        def add_snapshot(result: DataFrame, batch_id: int) -> None:
-            result.repartition(1).write.mode("append").parquet(f"{rows}/batch_id={batch_id}")
+    Unlike an aggregation within the stream, it can look at a batch before it chooses what else to read.
+    """
+
+    schema: str
+    fold: Callable[[DataFrame, DataFrame], DataFrame]
+
+    @property
+    def _schema(self):
+        return self.schema
+
+    def _writer(self):
+        def fold_in(batch: DataFrame, batch_id: int) -> None:
+            # The stream's state moves on only if the batch is computed whole, and should do so once.
+            with cached(batch):
+                batch.count()
+                self._add_snapshot(self.fold(self._snapshot(batch_id - 1), batch), batch_id)
 
-        return self.stream.writeStream.outputMode("complete").foreachBatch(add_snapshot)
+        return self.stream.writeStream.foreachBatch(fold_in)

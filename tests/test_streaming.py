@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the order of arrival, the batch boundaries and the restarts."""
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from riskloom.queries.saved_models import read_saved_linear_models
 from riskloom.schema import LABELLED_TRANSACTIONS, SCORE_LOG, TRANSACTIONS
 from riskloom.sources.tables import read_table
 from riskloom.streaming import monitors
+from riskloom.streaming.lookups import KeyRanges
 from riskloom.streaming.sinks import read_arrivals
 from tests.comparison import assert_same_rows, duckdb_over
 
@@ -36,7 +39,10 @@ def statistics(spark, data_dir, arrivals, folder):
     ],
     ids=["alerts", "confusion", "statistics"],
 )
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, monitor, source, definition):
+def test_a_stream_resumes_without_losing_or_doubling_rows(
+    spark, limits, awkward_dir, tmp_path, monitor, source, definition
+):
+    limits(lookupBytes=0)
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
     first, *later = (rows.take(part) for part in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3))
     arrivals, folder = tmp_path / "arrivals", tmp_path / "output"
@@ -56,6 +62,16 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward_dir, tm
     assert_same_rows(run().toArrow(), duckdb_over(awkward_dir).sql(definition).to_arrow_table())
 
 
+def test_a_batch_reads_only_the_label_partitions_that_it_needs(spark, limits, capsys):
+    limits(lookupBytes=0)
+    labels = KeyRanges(spark.range(20_000).selectExpr("id", "id % 2 AS y"), "id")
+    joined = labels.join(spark.range(19_990, 20_010))
+    joined.explain("formatted")
+    assert re.search(rf"PartitionFilters: .*_range#\d+ = {len(labels.edges)}\)", capsys.readouterr().out)
+    assert len(labels.edges) > 10 and sorted(joined.collect()) == [(key, key % 2) for key in range(19_990, 20_000)]
+    assert labels.join(spark.range(0)).count() == 0
+
+
 def test_state_is_kept_in_rocksdb_and_only_the_latest_snapshot_is_read(spark, awkward_dir, tmp_path):
     rows, arrivals = pq.read_table(f"{awkward_dir}/txn_train.parquet"), tmp_path / "arrivals"
     arrivals.mkdir()
