@@ -13,7 +13,7 @@ from riskloom.logistic.descent import SCHEDULES
 from riskloom.neighbours.inverted import Probing
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.scaling import MinMaxScaler, StandardScaler
-from riskloom.operators.vectors import VectorModel
+from riskloom.operators.vectors import RARE_LEVELS, VectorModel
 from riskloom.plans import (
     comparison_jobs,
     filling_jobs,
@@ -41,7 +41,7 @@ OPTIONS = {
     "train": {"help": "the labelled transactions"},
     "test": {"help": "the transactions to score"},
     "output": {"help": "the folder to write to; nothing in it is overwritten"},
-    "deliveries": {"help": "a folder of headed CSV files, which may differ in layout"},
+    "deliveries": {"help": "a folder of headed CSV files, which may differ in layout, or a .parquet table of lines"},
     "recipe": {"help": "which features to make", "choices": RECIPES},
     "donors": {"help": "fill each missing number from this many similar rows", "type": int},
     "fill": {"help": "a method as compare-fills names it, such as 'mean' or 'knn7'; it overrides --donors"},
@@ -66,6 +66,7 @@ MODEL_OPTIONS = {
         "l1_ratio": {"help": "the share of the penalty that is L1", "type": float},
         "balanced": {"help": "give both classes the same weight", "action": argparse.BooleanOptionalAction},
         "focal_gamma": {"help": "the exponent of the focal loss; 0 is the cross-entropy", "type": float},
+        "indicators": {"help": "also learn from the levels that clipping would silence", "choices": [RARE_LEVELS]},
         "learning_rate": {"help": "the step size of the descending optimizers", "type": float},
         "schedule": {"help": "how the step size changes", "choices": SCHEDULES},
         "momentum": {"help": "the share of a step that carries over", "type": float},
@@ -191,6 +192,11 @@ def score(spark, trained, test, output):
     table_jobs.score_with_trained_model(trained, read_transactions(spark, test), Output(spark, output))
 
 
+def score_deliveries(spark, trained, deliveries, output):
+    """Score delivered CSV files with what a training job saved, and quarantine the unreadable lines."""
+    table_jobs.score_deliveries(trained, read_lines(spark, deliveries), Output(spark, output))
+
+
 def score_saved(spark, state, models, test, output, threshold=DEFAULT_THRESHOLD):
     """Score with every logistic model of a table."""
     saved, new = _saved_models(spark, state, models), read_transactions(spark, test)
@@ -230,6 +236,7 @@ COMMANDS: Sequence[Callable] = (
     compare,
     compare_fills,
     score,
+    score_deliveries,
     score_saved,
     watch_alerts,
     watch_models,

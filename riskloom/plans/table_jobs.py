@@ -11,12 +11,12 @@ from riskloom.functions.frames import item_names, union_all, with_item_names
 from riskloom.operators.scaling import ScalerModel
 from riskloom.operators.vectors import VectorModel
 from riskloom.plans.reports import gaps_by_source
-from riskloom.profiling.distributions import Profile
-from riskloom.profiling.tables import class_balance, overview
-from riskloom.schema import IDENTIFIERS, KEY, LABEL
+from riskloom.profiling.counts import CountedProfile
+from riskloom.schema import FEATURES, IDENTIFIERS, KEY, LABEL
 from riskloom.sources.deliveries import LINE_COLUMNS, parse_transactions
 from riskloom.sources.outputs import Output
 from riskloom.sources.saved_models import SavedLinearModels
+from riskloom.sources.tables import spread
 from riskloom.stages import ChainModel, Transformer
 from riskloom.workspace import concurrently, materialize
 
@@ -40,19 +40,20 @@ def ingest(lines: DataFrame, output: Output) -> DataFrame:
 def profile(transactions: DataFrame, output: Output) -> DataFrame:
     """Write every report on a table's gaps, outliers, distributions and, if it has labels, links to fraud.
 
-    Returns the report with one row per column.
+    Returns the report with one row per column. The table is read four times: to count its values, for the
+    correlations, for the incomplete rows and for the preview.
     """
-    described = Profile(transactions, IDENTIFIERS, LABEL if LABEL in transactions.columns else None)
+    described = CountedProfile(spread(transactions), IDENTIFIERS, LABEL if LABEL in transactions.columns else None)
 
     def by_class():
         if described.label is None:
             return {}
-        return {"boxes_by_class": described.boxes_by_label(), "class_balance": class_balance(transactions, LABEL)}
+        return {"boxes_by_class": described.boxes_by_label(), "class_balance": described.class_balance()}
 
     columns, class_reports = concurrently(output.spark, lambda: materialize(described.columns()), by_class)
     output.reports(
         columns=columns,
-        overview=overview(transactions),
+        overview=described.overview(columns),
         preview=transactions.orderBy(KEY).limit(PREVIEW_ROWS),
         missing=gaps_by_source(transactions, None),
         boxes=described.boxes(),
@@ -116,8 +117,33 @@ def score_with_linear_models(
 
 def score_with_trained_model(job_folder: str, transactions: DataFrame, output: Output) -> DataFrame:
     """Score with the preparation and model that a training job saved, and write probabilities and labels."""
-    model = ChainModel([Transformer.load(f"{job_folder}/{part}") for part in ("preparation", "model")])
-    scores = materialize(model.transform(transactions).select(KEY, "score", "prediction"))
+    scores = materialize(_trained_model(job_folder).transform(transactions).select(KEY, "score", "prediction"))
     output.submission("probabilities", scores, "score")
     output.submission("labels", scores, "prediction")
     return scores
+
+
+def score_deliveries(job_folder: str, lines: DataFrame, output: Output) -> DataFrame:
+    """Check delivered lines, score the readable ones with what a training job saved, and quarantine the others.
+
+    Returns every record's place and ``status``, with its key and ``score`` if that is 'ok'. A key that is delivered
+    twice is scored twice, and labels are checked but never used.
+    """
+    # Stages may join on the key, and a delivered one need not be unique, so the rows go through them under a serial.
+    parsed = parse_transactions(lines).withColumns({"delivered_key": F.col(KEY), KEY: F.monotonically_increasing_id()})
+    records, model = concurrently(output.spark, lambda: materialize(parsed), lambda: _trained_model(job_folder))
+    described = ["file_name", "line_no", "status"]
+    scored = model.transform(spread(records.where("status = 'ok'").select(*described, "delivered_key", KEY, *FEATURES)))
+    scores = materialize(scored.selectExpr(*described, f"delivered_key AS {KEY}", "score"))
+    measures = ["count(*) AS n_scores", "min(score) AS min_score", "max(score) AS max_score", "avg(score) AS mean_score"]
+    refused, *_ = concurrently(
+        output.spark,
+        lambda: output.table("quarantine", records.where("status != 'ok'").select(*LINE_COLUMNS, "status")),
+        lambda: output.submission("probabilities", scores, "score"),
+        lambda: output.reports(scores=scores.selectExpr(*measures), line_counts=records.groupBy("status").count()),
+    )
+    return union_all([scores, refused.select(described)])
+
+
+def _trained_model(job_folder: str) -> ChainModel:
+    return ChainModel([Transformer.load(f"{job_folder}/{part}") for part in ("preparation", "model")])

@@ -11,9 +11,9 @@ from riskloom.functions import sql
 from riskloom.functions.frames import column_name, local_table, per_column, stack_numbers
 from riskloom.operators.cleaning import feature_columns
 from riskloom.operators.scaling import even_edges
-from riskloom.operators.statistics import MOMENT_AGGREGATES, Moments, grouped_quantiles, quantiles
+from riskloom.operators.statistics import COPIES, MOMENT_AGGREGATES, Moments, grouped_quantiles
 from riskloom.profiling.correlation import correlations
-from riskloom.profiling.tables import columns_to_sketch, distinct_counts, top_categories
+from riskloom.profiling.tables import distinct_counts, top_categories
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
@@ -31,20 +31,31 @@ class Profile:
     def __init__(self, df: DataFrame, identifiers: Sequence[str] = (), label: str | None = None):
         self.df, self.identifiers, self.label = df, identifiers, label
         numbers, self.categorical = feature_columns(df, identifiers)
-        aggregates = ["bool_and(value IN (0D, 1D))", "skewness(value)", *MOMENT_AGGREGATES]
-        rows = stack_numbers(df, numbers).groupBy("column_no").agg(*map(F.expr, aggregates)).collect()
         self.moments: dict[str, Moments] = {}
         self._skewness: dict[str, float | None] = {}
-        for column_no, is_binary, skewness, *rest in sorted(rows):
+        for column_no, is_binary, skewness, *rest in sorted(self._shapes(numbers).collect()):
             if not is_binary:
                 found = self.moments[numbers[column_no]] = Moments(*rest)
                 self._skewness[numbers[column_no]] = skewness if found.varies else None
         self.numeric = list(self.moments)
         self.binary = [name for name in numbers if name not in self.moments]
 
+    def _cells(self, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+        """The present values of the columns in long form, each with its number of copies and perhaps its label."""
+        return stack_numbers(self.df, columns, by).withColumn(COPIES, F.lit(1))
+
+    def _shapes(self, numbers: Sequence[str]) -> DataFrame:
+        """For each column with values: whether they are all 0 or 1, their skewness, and their ``Moments``."""
+        aggregates = ["bool_and(value IN (0D, 1D))", "skewness(value)", *MOMENT_AGGREGATES]
+        return self._cells(numbers).groupBy("column_no").agg(*map(F.expr, aggregates))
+
+    def _distinct_counts(self) -> DataFrame:
+        return distinct_counts(self.df)
+
     @cached_property
     def quartiles(self) -> dict[str, list[float]]:
-        return quantiles(self.df, self.numeric, QUARTILES)
+        found = grouped_quantiles(self._cells(self.numeric), ["column_no"], QUARTILES)
+        return {name: found[(column_no,)] for column_no, name in enumerate(self.numeric)}
 
     def role(self, column: str) -> str:
         if column in self.identifiers:
@@ -62,7 +73,7 @@ class Profile:
                 figures = [m.mean, std, m.min, *self.quartiles[name], m.max]
             rows.append((name, self.role(name), *figures))
         schema = "column_name string, column_role string, " + ", ".join(f"{name} double" for name in measures)
-        described = distinct_counts(self.df).join(F.broadcast(self._table(rows, schema)), "column_name")
+        described = self._distinct_counts().join(F.broadcast(self._table(rows, schema)), "column_name")
         return described.select("column_name", "column_role", "n_present", "n_missing", "n_distinct", *measures)
 
     def boxes(self) -> DataFrame:
@@ -73,24 +84,24 @@ class Profile:
 
     def boxes_by_label(self) -> DataFrame:
         """Quartiles, whiskers and outlier counts within each class."""
-        cells = stack_numbers(self.df, self.numeric, [self.label])
+        cells = self._cells(self.numeric, [self.label])
         return self._boxes([self.label], grouped_quantiles(cells, ["column_no", self.label], QUARTILES))
 
     def _boxes(self, by: Sequence[str], quartiles: dict[tuple, list[float]]) -> DataFrame:
         """Outliers lie strictly beyond 1.5 interquartile ranges from the box; whiskers end at the last other value."""
         keys = ["column_no", *by]
-        cells = stack_numbers(self.df, self.numeric, by)
+        cells = self._cells(self.numeric, by)
         schema = f"{cells.select(*map(sql.quote, keys)).schema.toDDL()}, p25 double, p50 double, p75 double"
         boxes = self._table([(*group, *values) for group, values in quartiles.items()], schema)
         reach = f"{sql.double(WHISKER_REACH)} * (p75 - p25)"
         inside = f"IF(value >= p25 - {reach} AND value <= p75 + {reach}, value, NULL)"
         groups = cells.join(F.broadcast(boxes), keys).groupBy(*map(sql.quote, keys))
         found = groups.agg(
-            F.expr("count(*) AS n_values"),
+            F.sum(COPIES).alias("n_values"),
             *(F.min(name).alias(name) for name in ("p25", "p50", "p75")),
             F.expr(f"min({inside}) AS whisker_low"),
             F.expr(f"max({inside}) AS whisker_high"),
-            F.expr(f"count(*) - count({inside}) AS n_outliers"),
+            F.expr(f"sum(IF({inside} IS NULL, {COPIES}, 0)) AS n_outliers"),
         )
         return found.selectExpr(f"{column_name(self.numeric)} AS feature", "*").drop("column_no")
 
@@ -103,8 +114,8 @@ class Profile:
         guess = f"floor({sql.share(f'value - {low}', width)})"
         below, above = f"value < {low} + guess * {width}", f"value >= {low} + (guess + 1) * {width}"
         settled = f"int(least(guess - {sql.flag(below)} + {sql.flag(above)}, {n_bins - 1}))"
-        cells = stack_numbers(self.df, self.numeric).selectExpr("*", f"{guess} AS guess")
-        counts = cells.groupBy("column_no", F.expr(f"{settled} AS bin_no")).count()
+        cells = self._cells(self.numeric).selectExpr("*", f"{guess} AS guess")
+        counts = cells.groupBy("column_no", F.expr(f"{settled} AS bin_no")).agg(F.sum(COPIES).alias("count"))
 
         rows = []
         for column_no, name in enumerate(self.numeric):
@@ -134,9 +145,9 @@ class Profile:
         first_point = f"greatest(floor((value - {KERNEL_REACH} * bandwidth - low) / span * {last}), 0)"
         last_point = f"least(ceil((value + {KERNEL_REACH} * bandwidth - low) / span * {last}), {last})"
         masses = (
-            stack_numbers(self.df, list(varying))
+            self._cells(list(varying))
             .groupBy("column_no", "value")
-            .count()
+            .agg(F.sum(COPIES).alias("count"))
             .join(F.broadcast(kernels), "column_no")
             .selectExpr("*", f"explode(sequence(int({first_point}), int({last_point}))) AS point_no")
             .selectExpr("column_no", "point_no", "count", f"({grid_value} - value) / bandwidth AS z")
@@ -171,18 +182,3 @@ class Profile:
 
     def _table(self, rows, schema: str) -> DataFrame:
         return local_table(self.df.sparkSession, rows, schema)
-
-
-def approximate_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
-) -> DataFrame:
-    """Percentiles from one scan, each within ``rank_error`` of its rank; null for a column without values."""
-    # Merging the partitions' sketches adds to their error, so each is kept tighter than what is promised.
-    accuracy = math.ceil(2 / rank_error)
-    sketches = columns_to_sketch(df, [sql.number(name) for name in columns]).agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", [percent / 100 for percent in percents], accuracy).alias("estimates"),
-    )
-    return sketches.selectExpr("*", f"posexplode({sql.array(map(str, percents))}) AS (position, pct)").selectExpr(
-        f"{column_name(columns)} AS feature", "pct", "n_values", "estimates[position] AS estimate"
-    )

@@ -3,14 +3,13 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.frames import collect_bounded, column_name, level_of, per_column, stack, union_all
 from riskloom.operators.ordering import over
 from riskloom.operators.statistics import MAX_CLASSES
-from riskloom.session import shuffle_width
 
 
 def overview(df: DataFrame) -> DataFrame:
@@ -66,28 +65,12 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return union_all(map(count, columns_by_type.values()))
 
 
-def approximate_distinct_counts(df: DataFrame, sketch_bits: int = 14) -> DataFrame:
-    """Each column's exact number of present values and an estimate of how many differ. Only sketches are shuffled.
+def class_balance(df: DataFrame, label: str, copies: str = "1") -> DataFrame:
+    """Each class's size and share, the weight that evens the classes out, and the largest size over the smallest.
 
-    A sketch keeps the ``2 ** sketch_bits`` smallest hashes, so it doesn't depend on the order of the rows. It is
-    exact up to that many values, and beyond has a relative error of about ``2 ** (-sketch_bits / 2)``.
+    ``copies`` is an SQL expression for how many rows each one stands for.
     """
-    hashes = [f"IF({sql.present(field)} IS NULL, NULL, xxhash64({sql.quote(field.name)}))" for field in df.schema]
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", sketch_bits))
-    found = columns_to_sketch(df, hashes).agg(F.count("value").alias("n_present"), estimate.alias("estimate"))
-    return found.selectExpr(
-        f"{column_name(df.columns)} AS column_name", "n_present", "least(estimate, n_present) AS n_distinct"
-    )
-
-
-def columns_to_sketch(df: DataFrame, values: Sequence[str]) -> GroupedData:
-    """The long form by column. One task merges a column's sketches, so there is one per task, not per file split."""
-    return stack(df.coalesce(shuffle_width(df.sparkSession)), values).groupBy("column_no")
-
-
-def class_balance(df: DataFrame, label: str) -> DataFrame:
-    """Each class's size and share, the weight that evens the classes out, and the largest size over the smallest."""
-    sizes = df.groupBy(sql.quote(label)).agg(F.count("*").alias("n_rows"))
+    sizes = df.groupBy(sql.quote(label)).agg(F.expr(f"sum({copies}) AS n_rows"))
     return sizes.selectExpr(
         "*",
         "n_rows / sum(n_rows) OVER () AS class_share",
@@ -120,6 +103,11 @@ def top_categories(
         .groupBy("column_no", "value")
         .agg(F.count("*").alias("n_rows"), F.count_if("_positive").alias("positives"))
     )
+    return commonest_levels(counts, [*categorical, *flags], top_n, with_shares=bool(label))
+
+
+def commonest_levels(counts: DataFrame, columns: Sequence[str], top_n: int, with_shares: bool) -> DataFrame:
+    """``top_categories`` from the ``n_rows`` and ``positives`` of each ``column_no`` and ``value``."""
     # Filtering on the rank alone lets Spark keep each partition's best before the shuffle, however many levels exist.
     top = counts.selectExpr("*", f"row_number() {over(['column_no'], 'n_rows DESC, value')} AS category_rank")
     n_levels = counts.groupBy("column_no").agg(F.count("*").alias("n_levels"))
@@ -128,11 +116,11 @@ def top_categories(
         top.where(f"category_rank <= {top_n}")
         .join(F.broadcast(n_levels), "column_no")
         .selectExpr(
-            f"{column_name([*categorical, *flags])} AS feature",
+            f"{column_name(columns)} AS feature",
             "value AS category",
             "category_rank",
             "n_rows",
             "n_levels",
-            *(shares if label else ()),
+            *(shares if with_shares else ()),
         )
     )

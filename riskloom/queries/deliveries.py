@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.plans import table_jobs
+from riskloom.plans import logistic_jobs, table_jobs
+from riskloom.queries._tables import read_train
 from riskloom.schema import LABELLED_TRANSACTIONS, NUMERIC
 from riskloom.sources.deliveries import infer_schemas
 from riskloom.sources.outputs import Output
@@ -25,6 +26,13 @@ cells AS (
           FROM body WHERE len(fields) = len(names)))"""
 
 
+def score_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save the final model, then score the delivered files from the saved copy alone."""
+    scoring = Output(spark, output)
+    logistic_jobs.train_final_model(read_train(spark, data_dir), Output(spark, scoring.path("trained")))
+    return table_jobs.score_deliveries(scoring.path("trained"), read_table(spark, data_dir, "txn_csv_lines"), scoring)
+
+
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read files of differing layout into one typed table, quarantine the unreadable lines, and return both."""
     return table_jobs.ingest(read_table(spark, data_dir, "txn_csv_lines"), Output(spark, output))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.plans import table_jobs
 from riskloom.plans.reports import gaps_by_source
 from riskloom.profiling import tables
-from riskloom.profiling.distributions import Profile, approximate_quantiles
+from riskloom.profiling.distributions import Profile
+from riskloom.profiling.sketches import approximate_distinct_counts, approximate_quantiles
 from riskloom.queries._tables import WITH_TABLES, each, quantile, read_test, read_train
 from riskloom.schema import CATEGORICAL, FEATURES, IDENTIFIERS, LABEL, LABELLED_TRANSACTIONS, NUMERIC, TRANSACTIONS
 from riskloom.sources.outputs import Output
@@ -61,7 +62,7 @@ DISTINCT_COUNTS_SQL = f"{WITH_TABLES} {_COLUMN_COUNTS}"
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's number of different values to about 1%, without shuffling the values."""
-    return tables.approximate_distinct_counts(read_train(spark, data_dir))
+    return approximate_distinct_counts(read_train(spark, data_dir))
 
 
 def quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

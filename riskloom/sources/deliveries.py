@@ -19,7 +19,12 @@ LINE_COLUMNS = ("file_name", "line_no", "line_text")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all text files under ``path``. Large files are still read in parallel."""
+    """The lines of all text files under ``path``, or a table of lines if it is named ``*.parquet``.
+
+    Large files are still read in parallel.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select(*LINE_COLUMNS)
     splits = spark.read.text(path)
     lines = splits.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start", "value AS line_text")
     numbered = number_runs(lines, "file_name", "file_block_start", "position")

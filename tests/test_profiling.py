@@ -1,10 +1,17 @@
 import numpy as np
 import pytest
 
+from riskloom.plans import table_jobs
+from riskloom.profiling import sketches
+from riskloom.profiling.counts import CountedProfile
 from riskloom.profiling.distributions import Profile
-from riskloom.profiling.tables import with_class_weights
+from riskloom.profiling.tables import class_balance, overview, with_class_weights
 from riskloom.queries import profiling
-from tests.frames import column, read, table
+from riskloom.schema import IDENTIFIERS, LABEL
+from riskloom.sources.outputs import Output
+from riskloom.sources.tables import read_table
+from tests.comparison import assert_same_rows
+from tests.frames import column, counting_reads, read, table
 
 
 def test_class_weights_even_out_the_classes(spark):
@@ -60,6 +67,39 @@ def test_estimates_stay_within_their_stated_error(spark, request, tables):
             assert (values <= estimate).sum() >= (percent / 100 - 0.001) * n_values - 1
 
 
+def test_sketches_merged_in_a_tree_keep_their_error(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "MERGED_TOGETHER", 3)
+    columns = {"rising": "double(id)", "lumpy": "IF(id % 3 = 0, 7, id * id % 1009)", "late": "IF(id > 50000, id, NULL)"}
+    df = spark.range(0, 60_000, 1, 11).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
+    df, plain = df.selectExpr("*", "double(NULL) AS empty"), df.toPandas().assign(empty=np.nan)
+    counts = sketches.approximate_distinct_counts(df).collect()
+    assert sorted(counts) == [(name, plain[name].count(), pytest.approx(plain[name].nunique(), 0.03)) for name in sorted(plain)]
+    estimates = sketches.approximate_quantiles(df, df.columns, [1, 50, 99], rank_error=0.005).collect()
+    assert len(estimates) == 12
+    for feature, percent, n_values, estimate in estimates:
+        assert n_values == plain[feature].count() and (estimate is None) == (feature == "empty")
+        if n_values:
+            assert (plain[feature] < estimate).sum() <= (percent / 100 + 0.005) * n_values + 1
+            assert (plain[feature] <= estimate).sum() >= (percent / 100 - 0.005) * n_values - 1
+
+
+def test_reports_from_value_counts_equal_those_from_the_rows(spark, awkward_dir):
+    train = read_table(spark, awkward_dir, "txn_train")
+    plain, counted = (kind(train, IDENTIFIERS, LABEL) for kind in (Profile, CountedProfile))
+    for report in ("boxes", "boxes_by_label", "histograms", "densities", "skewness", "top_categories"):
+        assert_same_rows(getattr(counted, report)().toArrow(), getattr(plain, report)().toArrow())
+    assert_same_rows(counted.class_balance().toArrow(), class_balance(train, LABEL).toArrow())
+    assert_same_rows(counted.overview(counted.columns()).toArrow(), overview(train).toArrow())
+
+
+def test_the_full_profile_reads_its_input_four_times(spark, tmp_path):
+    rows = spark.range(0, 300, 1, spark.sparkContext.defaultParallelism)
+    columns = "sqrt(id) AS amount", "sin(id) AS risk", "string(id % 3) AS kind", "int(id % 2) AS is_fraud"
+    counted, n_read = counting_reads(rows.selectExpr("id", *columns))
+    table_jobs.profile(counted, Output(spark, str(tmp_path)))
+    assert n_read.value == 4 * 300
+
+
 def test_the_overview_counts_present_values(spark, small_dir):
     train, found = read(small_dir, "txn_train"), profiling.table_overview(spark, small_dir).toPandas()
     assert dict(zip(found.column_name, found.n_present)) == train.count().to_dict()
