@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
@@ -31,6 +31,7 @@ from riskloom.workspace import concurrently, materialize, new_folder
 
 # A query whose lists held too few usable candidates probes this many times as many.
 WIDENING = 8
+TRIALS_PER_GAP = 48
 
 _log = logging.getLogger(__name__)
 
@@ -43,7 +44,8 @@ class Probing:
     ``sampled_per_list`` rows each, chosen by a hash of the key and 128 MB at the most. Every row is indexed.
 
     Unless ``probes`` is given, it is measured: ``n_trials`` sampled rows are compared with all rows, and it becomes the
-    fewest lists that hold the share ``recall`` of their true neighbours.
+    fewest lists that hold the share ``recall`` of their true neighbours. A query that lacks a wide item must look
+    along all of it, so where the distance allows gaps, a number is also measured for the lack of each item.
     """
 
     recall: float = 0.96
@@ -97,11 +99,15 @@ class Directory:
 
 @dataclass
 class InvertedIndex(NeighbourIndex):
-    """A query gets the nearest candidates of its ``probes`` nearest lists, and always k if so many exist."""
+    """A query gets the nearest candidates of its ``probes`` nearest lists, and always k if so many exist.
+
+    One with gaps probes as many lists as the most demanding of them needs, by ``probes_without``.
+    """
 
     directory: Directory
     shelves: BucketedTable
     probes: int
+    probes_without: np.ndarray
 
     def __post_init__(self):
         self._directory = broadcast_once(lambda: self.directory)
@@ -114,7 +120,7 @@ class InvertedIndex(NeighbourIndex):
         sample = _sample(candidates, space.n_rows, n_lists * probing.sampled_per_list)
         centroids = Centroids.fit(to_matrix(sample["point"], space.width), n_lists)
         rows = materialize(spread(candidates, "key").withColumn("cell", _list_of(spark, centroids, space.width)))
-        trials = _trial_queries(sample[: probing.n_trials], space)
+        trials = _trial_queries(sample, space, probing.n_trials)
 
         def shelve() -> tuple[Directory, BucketedTable]:
             kept, (sizes, has_item) = rows, _contents(rows, centroids.points.shape)
@@ -128,9 +134,15 @@ class InvertedIndex(NeighbourIndex):
         (directory, shelves), truth = concurrently(
             spark, shelve, lambda: None if probing.probes else _true_neighbours(rows, trials, space)
         )
-        probes = probing.probes or _probes_needed(directory, trials, sample["key"], truth, space, probing.recall)
-        _log.info("Each query probes %d of %d lists.", probes, len(centroids.points))
-        return cls(space, directory, shelves, probes)
+        if probing.probes:
+            return cls(space, directory, shelves, probing.probes, np.zeros(space.width, int))
+        needed, items = _probes_needed(directory, trials, sample["key"], truth, space.distance)
+        probes, *without = (
+            int(np.quantile(own, probing.recall, method="higher")) if len(own) else 1
+            for own in [needed, *(needed[items == item] for item in range(space.width))]
+        )
+        _log.info("A query probes %d of %d lists.", probes, len(centroids.points))
+        return cls(space, directory, shelves, probes, np.array(without))
 
     def _contenders(self, df, k, slack):
         spark, width, distance = df.sparkSession, self.space.width, self.space.distance
@@ -140,17 +152,31 @@ class InvertedIndex(NeighbourIndex):
             return lambda asked: answers(asked, block.nearest_in(Queries.read(asked, width), asked["_lists"], k))
 
         start = {"_row": F.monotonically_increasing_id(), "neighbours": F.array().cast(self.space.neighbours_type)}
-        pending, answered, probes = spread(df, "features").withColumns(start), [], self.probes
+        pending, answered, factor = spread(df, "features").withColumns(start), [], 1
         while True:
-            asked = materialize(pending.withColumn("_stops", _stops(self._directory(spark), df, self.space, probes)))
+            asked, probes = materialize(pending.withColumn("_stops", self._stops(df, factor))), factor * self.probes
             trips = asked.select("_row", *query_columns(df), F.inline("_stops"))
             reported = self.shelves.visit(trips, host, self.space.answer_schema, self.space.task_rows(spark), "_row")
-            found = materialize(with_answers(asked, reported, k))
-            is_short = F.expr(f"size(neighbours) < {k} AND size(flatten(_stops._lists)) >= {probes}")
+            counted = asked.withColumn("_n_probed", F.size(F.flatten("_stops._lists"))).drop("_stops")
+            found = materialize(with_answers(counted, reported, k))
+            is_short = F.expr(f"size(neighbours) < {k} AND _n_probed >= {probes}")
             if probes >= len(self.directory.n_shelves) or found.where(is_short).isEmpty():
                 return union_all([*answered, found])
             answered.append(found.where(~is_short))
-            pending, probes = found.where(is_short).withColumn("neighbours", start["neighbours"]), WIDENING * probes
+            pending, factor = found.where(is_short).withColumn("neighbours", start["neighbours"]), WIDENING * factor
+
+    def _stops(self, df: DataFrame, factor: int) -> Column:
+        """Each query's itinerary when it probes ``factor`` times its usual number of lists."""
+        directory, width, distance = self._directory(df.sparkSession), self.space.width, self.space.distance
+        probes, without = factor * self.probes, factor * self.probes_without
+
+        def plan(asked: pa.StructArray) -> pa.ListArray:
+            queries = Queries.read(pa.Table.from_struct_array(asked), width)
+            counts = (np.isnan(queries.points) * without).max(axis=1, initial=probes)
+            nearest = directory.value.nearest_lists(queries, distance, counts.max(initial=probes))
+            return directory.value.itineraries(np.where(np.arange(nearest.shape[1]) < counts[:, None], nearest, -1))
+
+        return batch_function(plan, "array<struct<_shelf: long, _lists: array<int>>>")(F.struct(*query_columns(df)))
 
 
 def _sample(candidates: DataFrame, n_rows: int, size: int) -> pa.Table:
@@ -160,21 +186,11 @@ def _sample(candidates: DataFrame, n_rows: int, size: int) -> pa.Table:
     return likely.orderBy("draw", "key").limit(size).toArrow()
 
 
-def _list_of(spark, centroids: Centroids, width: int) -> Column:
+def _list_of(spark: SparkSession, centroids: Centroids, width: int) -> Column:
     shared = broadcast_object(spark, centroids)
     return batch_function(lambda points: pa.array(shared.value.assign(to_matrix(points, width))), "int")("point")
 
 
-def _stops(directory: Broadcast, df: DataFrame, space: Space, probes: int) -> Column:
-    width, distance = space.width, space.distance
-
-    def plan(asked: pa.StructArray) -> pa.ListArray:
-        queries = Queries.read(pa.Table.from_struct_array(asked), width)
-        return directory.value.itineraries(directory.value.nearest_lists(queries, distance, probes))
-
-    return batch_function(plan, "array<struct<_shelf: long, _lists: array<int>>>")(F.struct(*query_columns(df)))
-
-
 def _contents(rows: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Each list's size, and which items any of its members has. Counts of gaps are collected, one per item at most."""
     n_lists, width = shape
@@ -204,13 +220,12 @@ def _shelved(rows: DataFrame, directory: Directory) -> BucketedTable:
     return BucketedTable.write(dealt, new_folder(spark, "shelves"), "_shelf", n_buckets)
 
 
-def _trial_queries(sample: pa.Table, space: Space) -> Queries:
-    """Sampled rows as queries. Where queries may have gaps each loses an item, a wide one more often: the hard case."""
-    points, needs = to_matrix(sample["point"], space.width).copy(), None
-    if isinstance(space.distance, SharedFeatures):
-        low, high = usual_range(points)
-        reach = np.cumsum(high - low)
-        needs = np.searchsorted(reach, (np.arange(len(points)) + 0.5) / len(points) * reach[-1])
+def _trial_queries(sample: pa.Table, space: Space, n_trials: int) -> Queries:
+    """The first sampled rows as queries. Where queries may have gaps, they take turns to lose each item."""
+    has_gaps, needs = isinstance(space.distance, SharedFeatures), None
+    points = to_matrix(sample["point"][: max(n_trials, has_gaps * TRIALS_PER_GAP * space.width)], space.width).copy()
+    if has_gaps:
+        needs = np.arange(len(points)) % space.width
         points[np.arange(len(points)), needs] = np.nan
     return Queries(points, None, needs, np.full(len(points), np.inf))
 
@@ -237,10 +252,10 @@ def _true_neighbours(rows: DataFrame, trials: Queries, space: Space) -> pa.Table
 
 
 def _probes_needed(
-    directory: Directory, trials: Queries, own_keys: pa.ChunkedArray, truth: pa.Table, space: Space, recall: float
-) -> int:
-    is_other = truth["key"].to_numpy() != own_keys.take(truth["trial"]).to_numpy()
-    order = directory.nearest_lists(trials, space.distance, len(directory.n_shelves))
-    pairs = zip(truth["trial"].to_numpy()[is_other], truth["cell"].to_numpy()[is_other])
-    needed = [1 + np.argmax(order[trial] == cell) for trial, cell in pairs]
-    return int(np.quantile(needed or [1], recall, method="higher"))
+    directory: Directory, trials: Queries, own_keys: pa.ChunkedArray, truth: pa.Table, distance: Minkowski
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each true neighbour of a trial, the number of probes that finds it, and the item that the trial lost or -1."""
+    truth = truth.filter(pc.not_equal(truth["key"], own_keys.take(truth["trial"])))
+    order, numbers = directory.nearest_lists(trials, distance, len(directory.n_shelves)), truth["trial"].to_numpy()
+    needed = [1 + np.argmax(order[trial] == cell) for trial, cell in zip(numbers, truth["cell"].to_numpy())]
+    return np.array(needed, int), np.full(len(numbers), -1) if trials.needs is None else trials.needs[numbers]

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import sql
-from riskloom.functions.frames import local_table, union_all
+from riskloom.functions.frames import local_table
 from riskloom.session import cores, shuffle_width
 
 # Spark's own default limit.
@@ -80,7 +80,7 @@ class BucketedTable:
         turn = F.expr(f"int(pmod(xxhash64({sql.quote(spread_by)}), coalesce(_n_tasks, 1)))")
         dealt = visitors.join(plan, "_group", "left").withColumn("_task", turn).drop("_n_tasks")
         copies = residents.join(plan, "_group").withColumn("_task", F.expr("explode(sequence(1, _n_tasks - 1))"))
-        overflow = union_all([copies.drop("_n_tasks"), dealt.where("_task > 0")])
+        overflow = _united(copies.drop("_n_tasks"), dealt.where("_task > 0"))
         overflow = overflow.repartition(2 * sum(n_tasks - 1 for _, n_tasks in crowds), "_group", "_task")
         at_home = self._in_place(residents, dealt.where("_task = 0").drop("_task"), serve, schema)
         return at_home.unionByName(_served(overflow, ["_group", "_task"], serve, schema))
@@ -91,7 +91,7 @@ class BucketedTable:
         It sees that the hashing is equal only under a column name that no table qualifies, hence ``_group``.
         """
         hashing = self.n_buckets, "_group"
-        together = union_all([residents, visitors.repartition(*hashing)]).repartition(*hashing)
+        together = _united(residents, visitors.repartition(*hashing)).repartition(*hashing)
         return _served(together, ["_group"], serve, schema)
 
 
@@ -111,8 +111,23 @@ def _bearable_crowd(spark: SparkSession, n_visitors: int, batch_rows: int) -> in
     return max(SMALLEST_CROWD, min(fair, 2 * n_visitors // cores(spark)))
 
 
+def _united(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+    def padded(own: DataFrame, other: DataFrame) -> DataFrame:
+        blanks = {field.name: _blank(field.dataType) for field in other.schema if field.name not in own.columns}
+        return own.withColumns(blanks | {"_is_visitor": F.lit(own is visitors)})
+
+    return padded(residents, visitors).unionByName(padded(visitors, residents))
+
+
+def _blank(data_type: T.DataType) -> Column:
+    """A value of the type without any null array. Spark takes quadratic time to write a run of those to Arrow."""
+    if isinstance(data_type, T.StructType):
+        return F.struct(*(_blank(field.dataType).alias(field.name) for field in data_type))
+    return (F.array() if isinstance(data_type, T.ArrayType) else F.lit(None)).cast(data_type)
+
+
 def _served(together: DataFrame, by: list[str], serve: Callable, schema) -> DataFrame:
-    return together.sortWithinPartitions(*by, F.isnull("_resident")).groupBy(by).applyInArrow(serve, schema)
+    return together.sortWithinPartitions(*by, "_is_visitor").groupBy(by).applyInArrow(serve, schema)
 
 
 def _serving(host: Host, columns: list[str], batch_rows: int) -> Callable:
@@ -122,7 +137,7 @@ def _serving(host: Host, columns: list[str], batch_rows: int) -> Callable:
         def arrivals() -> Iterator[pa.Table]:
             waiting = []
             for batch in batches:
-                n_residents = len(batch) - batch["_resident"].null_count
+                n_residents = batch["_is_visitor"].false_count
                 if n_residents:
                     residents.append(pa.RecordBatch.from_struct_array(batch["_resident"][:n_residents]))
                 if n_residents < len(batch):
