@@ -57,7 +57,7 @@ def quasi_newton(rows: DataFrame, objective: Objective, trace: Trace) -> None:
     fitted = solver.fit(training.withColumn("weight", F.lit(list(objective.class_weights))[F.col("label")]))
     losses = fitted.summary.objectiveHistory
     if len(losses) > MAX_ITERATIONS:
-        raise ArithmeticError(f"No minimum was reached in {MAX_ITERATIONS:,} steps; scale the features or add a penalty.")
+        raise ArithmeticError(f"No minimum in {MAX_ITERATIONS:,} steps; scale the features or add a penalty.")
     # With one class only, MLlib makes the bias infinite.
     bias = fitted.intercept if math.isfinite(fitted.intercept) else math.copysign(MAX_MARGIN, fitted.intercept)
     trace.weights = np.append(fitted.coefficients.toArray(), bias)

@@ -63,7 +63,7 @@ def in_cells(candidates: pa.Table, width: int, max_k: int) -> pa.Table:
 class Block:
     """Stored candidates, laid out cell by cell.
 
-    A search returns each query's contenders by distance and key: the k nearest, and any that a tie could rank above one.
+    A search returns each query's contenders by distance and key: the k nearest, and any that a tie could promote.
     """
 
     def __init__(self, stored: pa.Table, width: int, distance: Minkowski):

@@ -29,7 +29,7 @@ class Centroids:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int) -> "Centroids":
-        """About ``n_lists`` centroids by Lloyd's k-means. Copies of a point count once, so they cannot draw them all."""
+        """About ``n_lists`` centroids by Lloyd's k-means. Copies count once, so they cannot draw them all."""
         low, high = usual_range(sample)
         absent = low - (high - low)
         placed = np.clip(np.where(np.isnan(sample), absent, sample), -1e100, 1e100)
@@ -41,7 +41,8 @@ class Centroids:
         lists = np.unique(lists, return_inverse=True)[1]
 
         means, has = _means(placed, lists), _means(~np.isnan(sample), lists)
-        points = np.where(has > 0.5, _means(np.where(np.isnan(sample), 0, placed), lists) / np.maximum(has, 0.5), np.nan)
+        with_zeros = _means(np.where(np.isnan(sample), 0, placed), lists)
+        points = with_zeros / np.where(has > 0.5, has, np.nan)
         nearby = Cells.around(means, 8)
         order = np.argsort(nearby.leaf_order()[nearby.locate(means)], kind="stable")
         return cls(means[order], points[order], absent)

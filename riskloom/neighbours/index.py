@@ -73,7 +73,7 @@ class NeighbourIndex(ABC):
         ``value``. Both are SQL expressions.
 
         With a ``slack`` of 1 an exact index gives the true neighbours. More slack skips the cells that could only
-        bring a small improvement (Arya et al., 1998): no distance then exceeds ``slack`` times the true one of its rank.
+        bring a small improvement (Arya et al., 1998): no distance exceeds ``slack`` times the true one of its rank.
         """
         k = k or self.space.max_k
         if not 1 <= k <= self.space.max_k or slack < 1:
@@ -87,7 +87,7 @@ class NeighbourIndex(ABC):
 
     @abstractmethod
     def _contenders(self, df: DataFrame, k: int, slack: float) -> DataFrame:
-        """Add ``neighbours`` to rows with ``QUERY_COLUMNS``: the k nearest, then any that a tie could rank above one."""
+        """Add ``neighbours`` to rows with ``QUERY_COLUMNS``: the k nearest, then any that a tie could promote."""
 
 
 def query_columns(df: DataFrame) -> list[str]:

@@ -8,7 +8,7 @@ of them, so its shuffle is bounded however many candidates there are. Within tho
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -203,7 +203,7 @@ def _contents(rows: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, np.n
 
 
 def _packed(sizes: np.ndarray, task_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each list's first shelf and number of shelves. One that is too long for a shelf is dealt over several of its own."""
+    """Each list's first shelf and number of shelves. One too long for a shelf is dealt over several of its own."""
     n_shelves, first_shelf, n_used, room = -(-sizes // task_rows), np.zeros_like(sizes), 0, 0
     for number, size in enumerate(sizes):
         if size > room:
@@ -235,12 +235,13 @@ def _true_neighbours(rows: DataFrame, trials: Queries, space: Space) -> pa.Table
     width, distance, k = space.width, space.distance, space.max_k + 1
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, numbers = Queries(trials.points, None, trials.needs, trials.radius.copy()), np.arange(len(trials.radius))
+        queries, numbers = replace(trials, radius=trials.radius.copy()), np.arange(len(trials.radius))
         for batch in batches:
             parts = np.arange(len(batch)) // CELL_SIZE
-            table = pa.table(batch).drop_columns("group").rename_columns({"cell": "group"}).append_column("cell", [parts])
+            # A neighbour reports its group, so the list goes in that place, and the batch is searched part by part.
+            table = pa.table(batch).drop_columns("group").rename_columns({"cell": "group"})
             everywhere = to_lists(np.tile(np.unique(parts), len(numbers)), np.full(len(numbers), parts[-1] + 1))
-            found = Block(table, width, distance).nearest_in(queries, everywhere, k)
+            found = Block(table.append_column("cell", [parts]), width, distance).nearest_in(queries, everywhere, k)
             full = found.value_lengths().to_numpy() >= k
             kth = found.values.field("distance").to_numpy()[found.offsets.to_numpy()[:-1][full] + k - 1]
             queries.radius[full] = np.minimum(queries.radius[full], kth)
@@ -254,7 +255,7 @@ def _true_neighbours(rows: DataFrame, trials: Queries, space: Space) -> pa.Table
 def _probes_needed(
     directory: Directory, trials: Queries, own_keys: pa.ChunkedArray, truth: pa.Table, distance: Minkowski
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each true neighbour of a trial, the number of probes that finds it, and the item that the trial lost or -1."""
+    """For each true neighbour of a trial, the probes needed to find it, and the item that the trial lost or -1."""
     truth = truth.filter(pc.not_equal(truth["key"], own_keys.take(truth["trial"])))
     order, numbers = directory.nearest_lists(trials, distance, len(directory.n_shelves)), truth["trial"].to_numpy()
     needed = [1 + np.argmax(order[trial] == cell) for trial, cell in zip(numbers, truth["cell"].to_numpy())]

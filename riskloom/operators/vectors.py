@@ -128,7 +128,7 @@ class VectorModel(Transformer):
         return items.union(self.rare.items().selectExpr("name", "feature", "level", *fixed)).orderBy("feature")
 
     def widened(self, transformed: DataFrame) -> DataFrame:
-        """The rows with a 0 for each silenced level put into their vectors, which then follow ``state`` item by item."""
+        """Put a 0 for each silenced level into the vectors, which then follow ``state`` item by item."""
         if not self.rare or self.keeps_rare:
             return transformed
         names = local_table(transformed.sparkSession, ((name, True) for name in self.names), "name string, own boolean")

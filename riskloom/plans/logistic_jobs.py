@@ -117,7 +117,7 @@ def cross_validate_and_submit(
 
 
 def train_final_model(train: DataFrame, output: Output, estimator: LogisticRegression = settings.FINAL_MODEL) -> None:
-    """Fit the extended features and the final model on all rows, without validating, and save both for later scoring."""
+    """Fit the extended features and the final model on all rows, without validating, and save both."""
     prepared = prepare(extended_recipe(train, keep_rare=bool(estimator.indicators)), train)
     output.model("model", _while_saving(prepared, output, lambda: fit_together([estimator], prepared.train))[0])
 

@@ -135,7 +135,7 @@ def score_deliveries(job_folder: str, lines: DataFrame, output: Output) -> DataF
     described = ["file_name", "line_no", "status"]
     scored = model.transform(spread(records.where("status = 'ok'").select(*described, "delivered_key", KEY, *FEATURES)))
     scores = materialize(scored.selectExpr(*described, f"delivered_key AS {KEY}", "score"))
-    measures = ["count(*) AS n_scores", "min(score) AS min_score", "max(score) AS max_score", "avg(score) AS mean_score"]
+    measures = ["count(*) AS n_scores", *(f"{measure}(score) AS {measure}_score" for measure in ("min", "max", "mean"))]
     refused, *_ = concurrently(
         output.spark,
         lambda: output.table("quarantine", records.where("status != 'ok'").select(*LINE_COLUMNS, "status")),

@@ -39,8 +39,8 @@ class CountedProfile(Profile):
         """What ``riskloom.profiling.tables.overview`` reports, from the result of ``columns``."""
         names, types = (sql.array(map(sql.literal, part)) for part in zip(*self.df.dtypes))
         numbered = columns.selectExpr("*", f"int(array_position({names}, column_name)) - 1 AS column_no")
-        sizes = "n_present + n_missing AS n_rows", "n_present"
-        return numbered.selectExpr("column_no", "column_name", f"{types}[column_no] AS data_type", *sizes).sort("column_no")
+        described = f"{types}[column_no] AS data_type", "n_present + n_missing AS n_rows", "n_present"
+        return numbered.selectExpr("column_no", "column_name", *described).orderBy("column_no")
 
     def class_balance(self) -> DataFrame:
         """Each class's size and share, and the weight that evens the classes out."""
@@ -60,7 +60,8 @@ class CountedProfile(Profile):
 
     def _cells(self, columns, by=()):
         classes = (f"_class AS {sql.quote(name)}" for name in by)
-        return self._of(columns).where("number IS NOT NULL").selectExpr("column_no", "number AS value", COPIES, *classes)
+        present = self._of(columns).where("number IS NOT NULL")
+        return present.selectExpr("column_no", "number AS value", COPIES, *classes)
 
     def _distinct_counts(self):
         values = self.counts.groupBy("column_no", "number", "text").agg(F.sum(COPIES).alias("n"))

@@ -23,8 +23,6 @@ LIMITS = {
     "neighbourTaskBytes": 128 << 20,
     # Newton's method holds a square matrix for up to this many features. More are solved without one.
     "newtonFeatures": 1_000,
-    # Token totals by source, language and topic up to this size are collected for raking. More are raked by joins.
-    "rakedCellBytes": 32 << 20,
     # Feature vectors up to this size are stored for the steps of a job. Larger ones are recomputed by each step.
     "storedVectorBytes": 2 << 30,
     # Trees with up to this many nodes are broadcast for scoring. Larger ones are joined level by level.
@@ -38,9 +36,9 @@ LIMITS = {
 }
 
 
-def limit(spark: SparkSession, name: str) -> int:
-    """The value of one of ``LIMITS`` in this session."""
-    return int(spark.conf.get(f"spark.riskloom.{name}", str(LIMITS[name])))
+def limit(spark: SparkSession, name: str, defaults: Mapping[str, int] = LIMITS) -> int:
+    """The value of a size limit in this session."""
+    return int(spark.conf.get(f"spark.riskloom.{name}", str(defaults[name])))
 
 
 def cores(spark: SparkSession) -> int:

@@ -18,6 +18,8 @@ from riskloom.session import cores, shuffle_width
 
 # Spark's own default limit.
 MOST_BUCKETS = 100_000
+# If visitors come to at most this many groups, the scan skips the others.
+MOST_LISTED = 5_000
 # A group is not worth copying for fewer visitors than this.
 SMALLEST_CROWD = 1_024
 
@@ -69,7 +71,7 @@ class BucketedTable:
         # The total comes first. About one group per bucket is collected, which includes every crowded one.
         counts = visitors.select("_group").rollup("_group").count()
         loads = counts.orderBy(F.desc("count"), "_group").take(self.n_buckets + 2)
-        if len(loads) < self.n_buckets + 2:
+        if len(loads) < min(self.n_buckets + 2, MOST_LISTED):
             residents = residents.where(f"_group IN ({', '.join(f'{name}L' for name, _ in loads[1:]) or 'NULL'})")
         per_task = _bearable_crowd(spark, loads[0]["count"] if loads else 0, batch_rows)
         crowds = [(name, math.ceil(count / per_task)) for name, count in loads[1:] if count > per_task]
@@ -97,7 +99,7 @@ class BucketedTable:
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
-    """Only the catalog can declare buckets. A table read through it keeps them, and its files, once the entry is gone."""
+    """Only the catalog can declare buckets. A DataFrame keeps them, and the files stay, once the entry is gone."""
     name = f"riskloom_{uuid.uuid4().hex}"
     try:
         yield name

@@ -53,7 +53,8 @@ def test_the_command_scores_files_of_any_column_order(scored, folder, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.csv").write_text("ID,age,country\n1,30,nowhere\n1,70,US\n2,30\n")
     (tmp_path / "in/b.csv").write_text("is_fraud,country,age,id\n1,nowhere,30,3\n")
-    cli.main(["score-deliveries", f"--trained={folder}/trained", f"--deliveries={tmp_path}/in", f"--output={tmp_path}/out"])
+    options = [f"--trained={folder}/trained", f"--deliveries={tmp_path}/in", f"--output={tmp_path}/out"]
+    cli.main(["score-deliveries", *options])
     scores = written_csv(tmp_path / "out/probabilities").groupby("ID").is_fraud.agg(set)
     assert list(scores.index) == [1, 3] and len(scores[1]) == 2 and scores[3] < scores[1]
     assert list(pd.read_parquet(tmp_path / "out/quarantine").line_text) == ["2,30"]

@@ -146,7 +146,7 @@ def test_distances_within_the_tolerance_tie_wherever_they_would_round(spark, pla
 
 
 def test_a_chain_of_near_ties_ranks_alike_in_both_plans(spark, plan):
-    # Each distance is within the tolerance of the next, they lie on alternating sides, and farther ones have lower keys.
+    # Each distance is within the tolerance of the next, the sides alternate, and farther ones have lower keys.
     chain = (0.5 + np.arange(12) * 4e-13) * (-1) ** np.arange(12)
     points = np.concatenate([chain, np.linspace(1, 2, 100), np.linspace(-1, -2, 100)])[:, None]
     index = neighbour_index(points_table(spark, points, id=[*range(11, -1, -1), *range(12, 212)]), Euclidean(), 4)
@@ -161,7 +161,8 @@ def test_a_loaded_model_searches_its_saved_index(spark, limits, monkeypatch, tmp
     limits(neighbourBroadcastBytes=broadcast_bytes, neighbourTaskBytes=80_000)
     random, folder = np.random.default_rng(0), str(tmp_path / "the model's folder")
     labelled = points_table(spark, random.random((400, 3)), y=random.integers(0, 2, 400))
-    model, queries = NeighbourClassifier("y", probing=probing).fit(labelled), points_table(spark, random.random((40, 3)))
+    queries = points_table(spark, random.random((40, 3)))
+    model = NeighbourClassifier("y", probing=probing).fit(labelled)
     model.save(folder)
     monkeypatch.delattr(Cells, "around")
     loaded = NeighbourModel.load(folder)

@@ -76,7 +76,8 @@ def test_finding_cut_points_neither_sorts_nor_pairs_rows(spark, plan_of, monkeyp
 
 
 def test_a_statistics_pass_is_one_scan_for_any_number_of_columns(spark, capsys):
-    wide, n_read = counting_reads(spark.range(0, 500, 1, 2).selectExpr(*(f"9 + sin(id * {n}) c{n}" for n in range(130))))
+    columns = [f"9 + sin(id * {number}) AS c{number}" for number in range(130)]
+    wide, n_read = counting_reads(spark.range(0, 500, 1, 2).selectExpr(columns))
     statistics.moments(wide, wide.columns)
     assert n_read.value == 500
     statistics.clipped_moments(wide, dict.fromkeys(wide.columns, 0.0), 0.01, 0.99)

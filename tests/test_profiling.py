@@ -73,7 +73,8 @@ def test_sketches_merged_in_a_tree_keep_their_error(spark, monkeypatch):
     df = spark.range(0, 60_000, 1, 11).selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
     df, plain = df.selectExpr("*", "double(NULL) AS empty"), df.toPandas().assign(empty=np.nan)
     counts = sketches.approximate_distinct_counts(df).collect()
-    assert sorted(counts) == [(name, plain[name].count(), pytest.approx(plain[name].nunique(), 0.03)) for name in sorted(plain)]
+    expected = [(name, values.count(), pytest.approx(values.nunique(), 0.03)) for name, values in plain.items()]
+    assert sorted(counts) == sorted(expected)
     estimates = sketches.approximate_quantiles(df, df.columns, [1, 50, 99], rank_error=0.005).collect()
     assert len(estimates) == 12
     for feature, percent, n_values, estimate in estimates:

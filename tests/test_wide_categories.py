@@ -51,7 +51,8 @@ def test_sparse_indicators_get_the_weights_that_newton_gives_dense_ones(spark, m
     sparse_rows = encoder.transform(df)
     dense_rows = encoder.dense(df).selectExpr("id", "y", "fold", "features || indicators AS features")
     newton = LogisticRegression("y", regularization=0.01, l1_ratio=0.5, balanced=True)
-    expected, found = newton.fit_folds(dense_rows, 2), replace(newton, indicators="indicators").fit_folds(sparse_rows, 2)
+    expected = newton.fit_folds(dense_rows, 2)
+    found = replace(newton, indicators="indicators").fit_folds(sparse_rows, 2)
     for ours, theirs in zip(found.models, expected.models):
         assert [*ours.weights, *ours.indicator_weights] == pytest.approx(theirs.weights, abs=2e-3)
         assert ours.objective == pytest.approx(theirs.objective, rel=1e-6)
