@@ -2,13 +2,14 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of the source tables. All but the last
 return the columns that they were given. Every result is written as Parquet, so a lost executor costs part of one stage.
+Every stage reads texts of any length whole, and gives no rows for a table without any.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bpe import BytePairEncoding
@@ -26,7 +27,7 @@ from riskloom.workspace import store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, which includes null and empty texts."""
+    """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share their fate."""
     return bring_back(QualityRules().judge(_working_copy(docs, "text", "lang")).where("kept"))
 
 
@@ -42,15 +43,22 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half the tokens so that large sources, languages and topics weigh less. Null is a level like any other."""
-    rows = with_tokens_and_topic(_working_copy(docs, "doc_id", "text", "source", "lang"))
+    """Sample half the tokens so that large sources, languages and topics weigh less. Null is a level like any other.
+
+    A ``topic`` column is used if there is one. Repeated rows each count, and stay or go together.
+    """
+    given = {"given_topic": F.col("topic")} if "topic" in docs.columns else {}
+    rows = with_tokens_and_topic(_working_copy(docs, "doc_id", "text", "source", "lang", **given))
+    if given:
+        rows = rows.withColumn("topic", F.col("given_topic"))
     return bring_back(calibrate(rows, MIXED_TOKEN_SHARE).draw(rows).where("kept"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, of which a null or empty one has none.
 
-    The ids are decoded again, and the stage fails rather than deliver any that don't give their text back.
+    The ids are decoded again, and the stage fails rather than deliver any that don't give their text back. Repeated
+    rows are each encoded. Columns named ``ids`` or ``n_tokens`` are replaced.
     """
     encoding = BytePairEncoding(spark, vocabulary_file(BYTE_VOCABULARY))
     rows = set_aside(spread(docs, "doc_id"), text=text_or_empty()).withColumn("coded", encoding.round_trip("text"))
@@ -59,9 +67,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return bring_back(rows, "n_tokens", "ids").drop("text")
 
 
-def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
+def _working_copy(docs: DataFrame, *names: str, **further: Column) -> DataFrame:
     """Just these columns for an operator to add to, so that what it adds replaces none of the table's own."""
-    return set_aside(docs, **{name: F.col(name) for name in names})
+    return set_aside(docs, **{name: F.col(name) for name in names}, **further)
 
 
 STAGES = [

@@ -2,6 +2,9 @@
 
 A cell is a combination of one level of each margin. Its odds are the product of its levels' factors, kept as a sum of
 logarithms, and it is full once they reach 1. Cells of a checked, small size are raked as arrays, and more as tables.
+
+Every step climbs one concave function of the log-factors, the dual of the fit, which has no top exactly if the targets
+conflict. Its slope along the recent course therefore tells how far to leap ahead, and can prove a conflict.
 """
 
 from abc import ABC, abstractmethod
@@ -14,11 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
+from riskloom.functions.frames import union_all
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.session import limit
 from riskloom.workspace import store
 
-MAX_SWEEPS = 1000
+# Cells up to this size are collected for raking, and more are raked by joins. See ``riskloom.session.LIMITS``.
+LIMITS = {"rakedCellBytes": 32 << 20}
+# A safety stop. Reaching it is an error, and never taken for a conflict.
+MAX_SWEEPS = 1_000_000
+# Only once a conflict is proven, its compromise is improved for up to this many sweeps.
+COMPROMISE_SWEEPS = 1000
+SWEEPS_PER_LEAP = 3
+# How many times the recent course may be repeated. The last is so far that every cell is full or empty.
+LEAPS = (*(2 ** (half / 2) for half in range(-4, 24)), 1e200)
 TOLERANCE = 1e-7
 # Lower odds count as these, so that a cell never underflows to a weight that no factor can raise again.
 LEAST_LOG_ODDS = -600
@@ -36,7 +48,7 @@ def rake(
     spark, names = cells.sparkSession, [f"level_{number}" for number in range(len(margins))]
     row_bytes = sql.total([f"{ROW_OVERHEAD_BYTES} + coalesce(octet_length({name}), 0)" for name in names])
     cell_bytes, n_tokens = cells.selectExpr(f"coalesce(sum({row_bytes}), 0)", "coalesce(sum(tokens), 0)").first()
-    if cell_bytes > limit(spark, "rakedCellBytes"):
+    if cell_bytes > limit(spark, "rakedCellBytes", LIMITS):
         raking = TableRaking(cells, margins, n_bytes, start, n_tokens)
         return [raking.with_reached(number) for number in range(len(margins))] if raking.fit(n_firm) else None
 
@@ -74,8 +86,7 @@ class Raking(ABC):
                 return True
             if n_margins <= n_firm:
                 return False
-            # The faster steps would spare levels with full cells. Plain ones spread the conflict in proportion.
-            self._settle(n_margins, plain_margin=n_margins - 1)
+            self._compromise(n_margins)
             if not hold(n_margins - 1):
                 return False
             self._accept(n_margins - 1)
@@ -83,15 +94,37 @@ class Raking(ABC):
 
         return all(map(hold, range(1, self.n_margins + 1)))
 
-    def _settle(self, n_margins: int, plain_margin: int | None = None) -> bool:
-        """Scale the first margins in turn until they all hold, or until their steps only undo each other."""
-        for _ in range(MAX_SWEEPS):
-            gap = sum(self._scale(number, number == plain_margin) for number in range(n_margins))
+    def _settle(self, n_margins: int) -> bool:
+        """Scale the first margins in turn until they all hold, or are proven not to, or no step changes anything."""
+        self._leap(self.n_margins, 0)
+        for n_sweeps in range(1, MAX_SWEEPS + 1):
+            gap = sum(self._scale(number, is_plain=False) for number in range(n_margins))
             if gap < self.tolerated:
                 return True
-            if self._movement(n_margins) < TOLERANCE * gap:
-                break
-        return False
+            if n_sweeps % SWEEPS_PER_LEAP == 0:
+                *slopes, last = self._slopes()
+                if last > self.tolerated / 100 or self._movement(n_margins) < TOLERANCE**2 * gap:
+                    return False
+                self._leap(n_margins, max((length for length, slope in zip(LEAPS, slopes) if slope > 0), default=0))
+        raise ArithmeticError(f"The raking has not converged in {MAX_SWEEPS:,} sweeps.")
+
+    def _compromise(self, n_margins: int) -> None:
+        """Scale conflicting margins until their steps only undo each other.
+
+        The faster steps would spare levels with full cells. Plain ones spread the conflict in proportion.
+        """
+        for _ in range(COMPROMISE_SWEEPS):
+            gap = sum(self._scale(number, is_plain=number == n_margins - 1) for number in range(n_margins))
+            if gap < self.tolerated or self._movement(n_margins) < TOLERANCE * gap:
+                return
+
+    @abstractmethod
+    def _slopes(self) -> Sequence[float]:
+        """The dual's slope after each of the ``LEAPS``, in tokens per unit of the course's largest change."""
+
+    @abstractmethod
+    def _leap(self, n_margins: int, length: float) -> None:
+        """Repeat the first margins' course, which is their last leap and all steps since, ``length`` times."""
 
     @abstractmethod
     def _scale(self, number: int, is_plain: bool) -> float:
@@ -112,7 +145,7 @@ class ArrayRaking(Raking):
     def __init__(self, places: Sequence[np.ndarray], tokens: np.ndarray, targets: Sequence[np.ndarray], start: float):
         super().__init__(len(targets), start, tokens.sum())
         self.places, self.tokens, self.goals = places, tokens, list(targets)
-        self.steps = [np.zeros(len(goal)) for goal in targets]
+        self.steps, self.courses = ([np.zeros(len(goal)) for goal in targets] for _ in range(2))
         barred = [(goal == 0) & (self._sums(number, 1) > 0) for number, goal in enumerate(targets)]
         self.log_factors = [np.where(levels, -np.inf, 0.0) for levels in barred]
         is_live = (tokens > 0) & np.isfinite(self._log_odds())
@@ -131,8 +164,20 @@ class ArrayRaking(Raking):
         step = np.where(np.isfinite(steps), steps, -np.inf).max(axis=0)
         self.steps[number] = np.nan_to_num(step, neginf=0)
         self.log_factors[number] += self.steps[number]
+        self.courses[number] += self.steps[number]
         return np.abs(full + free - goal).sum()
 
+    def _slopes(self):
+        moved, log_odds = sum(course[place] for course, place in zip(self.courses, self.places)), self._log_odds()
+        wanted = sum(np.nansum(goal * course) for goal, course in zip(self.goals, self.courses))
+        reached = np.array([(self.tokens * moved) @ _probability(log_odds + length * moved) for length in LEAPS])
+        return (wanted - reached) / (max(np.abs(course).max() for course in self.courses) or 1)
+
+    def _leap(self, n_margins, length):
+        for log_factor, course in zip(self.log_factors, self.courses[:n_margins]):
+            course *= length
+            log_factor += course
+
     def _accept(self, number):
         self.goals[number] = self.reached(number)
 
@@ -157,7 +202,8 @@ class TableRaking(Raking):
         super().__init__(len(margins), start, n_tokens)
         self.cells, self.n_bytes = cells.where("tokens > 0"), n_bytes
         factor = "IF(target = 0 AND available > 0, double('-inf'), 0D) AS log_factor"
-        self.margins = [part.selectExpr("level", "target", "target AS goal", factor, "0D AS step") for part in margins]
+        at_start = ["level", "target", "target AS goal", factor, "0D AS step", "0D AS course"]
+        self.margins = [part.selectExpr(at_start) for part in margins]
 
     def with_reached(self, number: int) -> DataFrame:
         return store(self._with_sums(number).selectExpr("level", "target", "log_factor", "n_full + n_free AS reached"))
@@ -166,13 +212,24 @@ class TableRaking(Raking):
         steps = "ln(try_divide(goal - n_full, n_free)), ln(try_divide(goal, n_full + n_free * exp(-least))) - least"
         step = "ln(try_divide(goal, n_full + n_free))" if is_plain else f"greatest({steps})"
         levels = self._with_sums(number).withColumn("step", F.expr(f"coalesce({step}, 0)"))
-        changed = ["log_factor + step AS log_factor", "step", "abs(n_full + n_free - goal) AS gap"]
-        self.margins[number] = store(levels.selectExpr("level", "target", "goal", *changed))
+        changed = ["log_factor + step AS log_factor", "course + step AS course", "abs(n_full + n_free - goal) AS gap"]
+        self.margins[number] = store(levels.selectExpr("level", "target", "goal", "step", *changed))
         return self.margins[number].agg(F.sum("gap")).first()[0] or 0.0
 
+    def _slopes(self):
+        moved = sql.total([f"course_{number}" for number in range(self.n_margins)])
+        ahead = (_probability_sql(f"log_odds + {sql.double(length)} * {moved}") for length in LEAPS)
+        reached = self._with_log_odds().selectExpr(*(f"sum(tokens * {moved} * {kept})" for kept in ahead)).first()
+        wanted, largest = union_all(self.margins).selectExpr("sum(goal * course)", "max(abs(course))").first()
+        return [(wanted - (tokens or 0)) / (largest or 1) for tokens in reached]
+
+    def _leap(self, n_margins, length):
+        leapt = {"log_factor": F.col("log_factor") + length * F.col("course"), "course": length * F.col("course")}
+        self.margins[:n_margins] = [margin.withColumns(leapt) for margin in self.margins[:n_margins]]
+
     def _accept(self, number):
-        levels = self._with_sums(number).selectExpr("level", "target", "n_full + n_free AS goal", "log_factor", "step")
-        self.margins[number] = store(levels)
+        kept = ["level", "target", "log_factor", "step", "course"]
+        self.margins[number] = store(self._with_sums(number).selectExpr(*kept, "n_full + n_free AS goal"))
 
     def _movement(self, n_margins):
         moved = sql.total([f"step_{number}" for number in range(n_margins)])
@@ -183,7 +240,8 @@ class TableRaking(Raking):
     def _with_log_odds(self) -> DataFrame:
         cells = self.cells
         for number, (margin, n_bytes) in enumerate(zip(self.margins, self.n_bytes)):
-            factors = margin.selectExpr("level", f"log_factor AS factor_{number}", f"step AS step_{number}")
+            changes = (f"{name} AS {name}_{number}" for name in ("step", "course"))
+            factors = margin.selectExpr("level", f"log_factor AS factor_{number}", *changes)
             cells = cells.withColumn("cell", F.xxhash64(*self.cells.columns))
             cells = join_lookup(cells, factors, {"level": f"level_{number}"}, n_bytes, "cell", same_keys=self.cells)
         terms = [sql.double(float(self.log_start)), *(f"factor_{number}" for number in range(self.n_margins))]

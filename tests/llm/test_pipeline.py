@@ -1,3 +1,4 @@
+import pytest
 import tiktoken
 
 import corpus_pipeline
@@ -48,6 +49,12 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
     assert sorted(LIBRARY.decode(row.ids) for row in encoded.collect()) == sorted(row[1] or "" for row in rows)
 
 
+def test_mixing_rakes_to_a_given_topic(spark):
+    columns = "id AS doc_id", "'two words' AS text", "'en' AS lang", "'web' AS source", "int(id % 10 = 0) AS topic"
+    mixed = corpus_pipeline.mix_sources(spark, spark.range(20_000).selectExpr(*columns), "")
+    assert mixed.selectExpr("avg(topic)").first()[0] == pytest.approx(0.2, abs=0.01)
+
+
 def test_a_table_without_rows(spark, empty_dir):
     result = corpus_pipeline.run(spark, empty_dir)
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "n_tokens", "ids"] and result.count() == 0
