@@ -4,39 +4,55 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and the
 symbol: each frequent token is its own, and a rarer word shares one with words that end alike. Within a symbol, tokens
 divide its probability by their add-one counts, so the model is normalised over a vocabulary of any size.
 
-Counts and training both cover every token. Each task trains on its own documents, and Spark averages the tasks' weights
-a few times on the way. The counts stay a table: only the commonest are broadcast, and the others are joined.
+Counts and training both cover every token. A hash deals the documents into shards, which train apart and are averaged a
+few times on the way. The counts stay a table: only the commonest are broadcast, and the others are joined.
 """
 
+import hashlib
 import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import broadcast_object, to_lists
 from riskloom.functions.frames import local_table
-from riskloom.llm.batches import from_binaries, split_words, starts_of, stretch_sums, text_slices
+from riskloom.llm.batches import (
+    byte_lengths,
+    from_binaries,
+    split_words,
+    starts_of,
+    stretch_sums,
+    text_slices,
+    to_binaries,
+)
 from riskloom.llm.columns import text_or_empty
 from riskloom.llm.log_bilinear import ContrastiveTrainer, LogBilinear
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.workspace import store
 
 END = ""
-LONGEST_BROADCAST_TOKEN = 64
+# A longer token is broadcast as a space and its digest, which no token can equal.
+LONGEST_SPELT_OUT = 64
+# A shard's tokens are shuffled and learnt in runs of whole documents, each of at least this many tokens.
+LEARNT_TOGETHER = 500_000
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_known long, log_counts double, log_rest double, tail array<string>"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the network and its training. The documents are dealt into ``n_averagings`` parts, learnt in turn."""
+    """The size of the network and its training. The documents are dealt into ``n_averagings`` parts, learnt in turn.
+
+    A part is dealt on into shards of about ``shard_tokens``.
+    """
 
     frequent_words: int = 1024
     word_classes: int = 256
@@ -47,6 +63,7 @@ class Settings:
     learning_rate: float = 0.1
     n_averagings: int = 3
     seed: int = 0
+    shard_tokens: int = 2_000_000
     # At most so many counts are broadcast. This changes only the plan.
     broadcast_tokens: int = 250_000
 
@@ -65,16 +82,18 @@ class LanguageModel:
     def fit(cls, docs: DataFrame, settings: Settings = Settings()) -> "LanguageModel":
         """Learn from every ``text``, each repeated row again. A table without rows gives a model that knows nothing.
 
-        The counts are exact. The network's weights depend a little on how the table is partitioned.
+        The counts are exact. The weights depend on the rows and the settings, not on how the table is partitioned.
         """
         texts = docs.select("doc_id", text_or_empty().alias("text"))
         counted = texts.select("text").mapInArrow(
             partial(_count_tokens, settings.word_classes), "token string, word_class long, n long"
         )
         model = cls._untrained(store(counted.groupBy("token", "word_class").agg(F.sum("n").alias("n"))), settings)
+        drawn = texts.select(F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("draw"), "text")
+        n_shards = max(1, math.ceil(model.n_tokens / settings.n_averagings / settings.shard_tokens))
         for part in range(settings.n_averagings):
-            chosen = texts.where(F.pmod(F.xxhash64(F.lit(settings.seed), "doc_id"), settings.n_averagings) == part)
-            model.network.model = _trained(model.network, chosen.select("text"), part)
+            chosen = drawn.where(F.pmod("draw", settings.n_averagings) == part)
+            model.network.model = _trained(model.network, chosen, part, n_shards)
         return model
 
     @classmethod
@@ -146,11 +165,18 @@ class _Network:
         head = head.select(["token", "n"]).take(np.arange(min(len(head), settings.broadcast_tokens)))
         return cls(settings, head, pa.array(frequent["token"].to_pylist(), pa.string()), masses, model)
 
-    def examples(self, distinct: pa.Array, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The context and the symbol of each token."""
-        own = pc.index_in(distinct, self.frequent).fill_null(-1).to_numpy()
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.masses))
+
+    def symbols(self, distinct: pa.Array) -> np.ndarray:
+        """The symbol of each token."""
+        own = pc.index_in(_as_broadcast(distinct), self.frequent).fill_null(-1).to_numpy()
         symbols = np.where(own >= 0, own, len(self.frequent) + _word_classes(distinct, self.settings.word_classes))
-        symbols = symbols.astype(np.min_scalar_type(len(self.masses)))[tokens]
+        return symbols.astype(self.symbol_type)
+
+    def examples(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the symbols of texts of these lengths, the context of each and the symbol itself."""
         columns = [symbols]
         for _ in range(self.settings.context_size):
             columns.append(np.roll(columns[-1], 1))
@@ -166,6 +192,12 @@ def _tokenised(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([words.dictionary, pa.array([END], texts.type)]), tokens, n_words + 1
 
 
+def _as_broadcast(tokens: pa.Array) -> pa.Array:
+    is_long = byte_lengths(tokens) > LONGEST_SPELT_OUT
+    digests = [f" {hashlib.sha256(token.encode()).hexdigest()}" for token in tokens.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests, tokens.type)) if digests else tokens
+
+
 def _word_classes(tokens: pa.Array, n_classes: int) -> np.ndarray:
     """A hash of each token's last three bytes."""
     data, lengths = from_binaries(tokens, "u1")
@@ -183,9 +215,10 @@ def _count_tokens(n_classes: int, batches) -> Iterator[pa.RecordBatch]:
 
 
 def _commonest(counts: DataFrame, n_tokens: int) -> pa.Table:
-    """The commonest short tokens in order, ties going to the smaller. Rare ones are left out before sorting."""
-    short = counts.where(F.octet_length("token") <= LONGEST_BROADCAST_TOKEN)
-    grades = short.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*").alias("size"))
+    """The commonest tokens in order, ties going to the smaller. Rare ones are left out before sorting."""
+    spelling = f"IF(octet_length(token) > {LONGEST_SPELT_OUT}, ' ' || sha2(token, 256), token)"
+    short = counts.withColumn("token", F.expr(spelling))
+    grades = counts.groupBy(F.floor(4 * F.log2("n"))).agg(F.min("n").alias("least"), F.count("*").alias("size"))
     least, n_above = 0, 0
     for grade in sorted(grades.collect(), reverse=True):
         if n_above < n_tokens:
@@ -193,28 +226,54 @@ def _commonest(counts: DataFrame, n_tokens: int) -> pa.Table:
     return short.where(F.col("n") >= least).orderBy(F.desc("n"), "token").limit(n_tokens).toArrow()
 
 
-def _trained(network: _Network, texts: DataFrame, part: int) -> LogBilinear:
-    """The model after every task has learnt its share of the texts, averaged by their numbers of tokens."""
+def _trained(network: _Network, texts: DataFrame, part: int, n_shards: int) -> LogBilinear:
+    """The mean of what the shards learn, weighted by their numbers of tokens. Only symbols are shuffled."""
     shared = broadcast_object(texts.sparkSession, network)
-    learnt = texts.mapInArrow(partial(_train_on_batches, shared, part), "n long, weights array<float>")
+    coded = texts.mapInArrow(partial(_symbol_batches, shared), "draw long, symbols binary")
+    dealt = coded.withColumn("shard", F.pmod(F.xxhash64("draw"), n_shards).cast("int"))
+    shards = dealt.repartitionById(n_shards, "shard").sortWithinPartitions("draw")
+    learnt = shards.mapInArrow(partial(_train_shard, shared, part), "n long, weights array<float>")
     cells = learnt.selectExpr("n", "posexplode(weights) AS (place, weight)")
-    means = cells.groupBy("place").agg(F.expr("sum(n * double(weight)) / sum(n) AS weight")).toArrow().sort_by("place")
+    # Whole numbers add up alike in any order.
+    mean = "double(sum(CAST(n AS DECIMAL(14, 0)) * bigint(weight * pow(2, 32)))) / sum(n) / pow(2, 32) AS weight"
+    means = cells.groupBy("place").agg(F.expr(mean)).toArrow().sort_by("place")
     shared.destroy()
     return network.model.with_weights(means["weight"].to_numpy()) if len(means) else network.model
 
 
-def _train_on_batches(shared: Broadcast, part: int, batches) -> Iterator[pa.RecordBatch]:
+def _symbol_batches(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            distinct, tokens, lengths = _tokenised(batch["text"][rows])
+            symbols = to_binaries(shared.value.symbols(distinct)[tokens], lengths)
+            yield pa.record_batch({"draw": batch["draw"][rows], "symbols": symbols})
+
+
+def _train_shard(shared: Broadcast, part: int, batches) -> Iterator[pa.RecordBatch]:
     network, settings = shared.value, shared.value.settings
-    shares, seed = network.masses / network.masses.sum(), [settings.seed, part, TaskContext.get().partitionId()]
+    if (first := next(batches, None)) is None:
+        return
+    shares, seed = network.masses / network.masses.sum(), [settings.seed, part, first["shard"][0].as_py()]
     trainer = ContrastiveTrainer(
         network.model, shares, settings.n_noise, settings.batch_size, settings.learning_rate, seed
     )
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            trainer.learn(*network.examples(*_tokenised(batch["text"][rows])))
-    if trainer.n_examples:
-        weights = trainer.model.weights
-        yield pa.record_batch({"n": [trainer.n_examples], "weights": to_lists(weights, [len(weights)])})
+    texts = (text for batch in chain([first], batches) for text in batch["symbols"].to_pylist())
+    for run in _runs(texts, LEARNT_TOGETHER * network.symbol_type.itemsize):
+        trainer.learn(*network.examples(*from_binaries(pa.array(run), network.symbol_type)))
+    weights = trainer.model.weights
+    yield pa.record_batch({"n": [trainer.n_examples], "weights": to_lists(weights, [len(weights)])})
+
+
+def _runs(texts: Iterator[bytes], n_bytes: int) -> Iterator[list[bytes]]:
+    """Consecutive texts that reach this size together, wherever the batches were cut."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        if (size := size + len(text)) >= n_bytes:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
 
 
 def _score_batches(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
@@ -223,9 +282,10 @@ def _score_batches(shared: Broadcast, batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
             distinct, tokens, lengths = _tokenised(batch["text"][rows])
-            contexts, symbols = network.examples(distinct, tokens, lengths)
+            contexts, symbols = network.examples(network.symbols(distinct)[tokens], lengths)
             log_rest = network.model.log_probabilities(contexts, symbols) - np.log(network.masses)[symbols]
-            counts = network.head["n"].take(pc.index_in(distinct, network.head["token"])).fill_null(0).to_numpy()
+            places = pc.index_in(_as_broadcast(distinct), network.head["token"])
+            counts = network.head["n"].take(places).fill_null(0).to_numpy()
             in_tail = (counts == 0)[tokens]
             n_tail = stretch_sums(in_tail, lengths)
             yield pa.record_batch(

@@ -94,6 +94,15 @@ def test_word_order_is_learnt_and_joined_counts_give_the_same_scores(spark, limi
     assert_same_rows(scores(5), broadcast)
 
 
+def test_the_model_does_not_depend_on_the_partitions_and_long_tokens_can_be_frequent(spark):
+    rows = [(number % 50 or None, f"{prose(number, 80)} {'x' * 100} " * 2) for number in range(60)]
+    settings = Settings(frequent_words=50, batch_size=256, n_averagings=2, shard_tokens=2000)
+    one, *others = (LanguageModel.fit(documents(spark, rows, n), settings).network for n in (1, 4, 32))
+    assert all(np.array_equal(one.model.weights, other.model.weights) for other in others)
+    frequent, unseen = one.symbols(pa.array(["x" * 100, "x" * 101]))
+    assert frequent < 50 <= unseen
+
+
 def test_a_saved_model_scores_as_before(spark, tmp_path):
     docs = documents(spark, [(number, prose(number, 100)) for number in range(20)], 1)
     model = LanguageModel.fit(docs, Settings(frequent_words=50, n_averagings=1))
