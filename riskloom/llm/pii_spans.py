@@ -1,7 +1,9 @@
 """Spans of personal data in a batch of texts, as (kind, start, end) in code points, the end exclusive."""
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,7 +16,6 @@ Span = tuple[str, int, int]
 BASE_KINDS = ("email", "ip", "card", "phone")
 # A character's tag is 0 outside personal data, and otherwise the place of its kind here, counted from 1.
 KINDS = (*BASE_KINDS, "secret")
-NUMBER_KINDS = ("ip", "card", "phone")
 # The tagger sees a character as the first of these that it matches, counted from 1. Symbol 0 lies beyond the text.
 SYMBOLS = (r"\d", "[a-f]", "[A-F]", "[G-Z]", r"[^\W_]", " ", r"\s", *map(re.escape, ".,@+-()/:_="), "[\"']", ".")
 WINDOW_CORE = 320
@@ -28,6 +29,18 @@ _IP = re.compile(r"[0-9]+((\.[0-9]+){3})?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# What a tagged span must overlap to be of each kind. A number must not be part of a longer one, such as a
+# fraction, a time or an ISBN, a card is not a list of years, and a key is not a plain or shouted word.
+_ON_ITS_OWN = r"(?<!\d)(?<!\d[.,:-])(?:{})(?![.,:-]?\d)"
+_SIGNS = {
+    "email": r"\w@\w",
+    "ip": r"\d\.\d{1,3}\.\d{1,3}\.\d|(?i:\b[\da-f]{1,4}::[\da-f]{1,4}\b|(?:[\da-f]{1,4}:){5})",
+    "card": _ON_ITS_OWN.format(r"\d{14,19}|(?!(?:(?:19|20)\d\d[ -]){3})\d{4}[ -](?:\d{4}[ -]\d{4}|\d{6})[ -]\d{2,7}"),
+    "phone": _ON_ITS_OWN.format(r"(?:\+\d|\(\d{2,5}\)|0\d{1,4}[ /-])[\d ().-]{5,16}\d|\d{3}[ .-]\d{3}[ .-]\d{4}"),
+    "secret": r"(?<![^\W_])(?![A-Z]?[a-z]+\b|[A-Z]+\b|\d+\b)[A-Za-z\d]{20,}+(?![^\W_])",
+}
+_SIGNS = {kind: re.compile(sign) for kind, sign in _SIGNS.items()}
+
 
 def base_spans(text: str) -> list[Span]:
     """What the fixed patterns find: the leftmost matches of each kind that pass its test, in order."""
@@ -45,14 +58,15 @@ def in_order(spans: list) -> list:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+@cache
 def symbol_table() -> np.ndarray:
-    """The symbol of each code point. The last entry, a letter, also stands for all higher ones."""
+    """The symbol of each code point."""
     pattern = re.compile("|".join(f"({symbol})" for symbol in SYMBOLS))
-    return np.array([pattern.match(chr(code)).lastindex for code in range(ord("あ") + 1)], np.uint8)
+    return np.array([pattern.match(chr(code)).lastindex for code in range(sys.maxunicode + 1)], np.uint8)
 
 
 def to_symbols(text: str, table: np.ndarray) -> np.ndarray:
-    return table.take(np.frombuffer(text.encode("utf-32-le"), "<u4"), mode="clip")
+    return table.take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
 
 
 def tag_texts(tagger: Tagger, table: np.ndarray, texts: Sequence[str]) -> list[np.ndarray]:
@@ -77,11 +91,10 @@ def tag_texts(tagger: Tagger, table: np.ndarray, texts: Sequence[str]) -> list[n
 
 
 def tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
-    """Reconcile the tags of a whole text: a tagged stretch is one span of its commonest kind, across any window edges.
+    """Reconcile the tags of a whole text: a tagged stretch is one span, across any window edges.
 
-    A span grows to whole runs of letters and digits, so that no part of a number is left behind. One too short to
-    identify anybody is dropped. One with neither an @ nor three digits is dropped only if it is tagged as a kind of
-    number, or merely repeats one character.
+    A span grows to whole runs of letters and digits, so that no part of a number is left behind. It is kept only if it
+    overlaps the telltale shape of some kind. It then covers all of that shape, and takes the likeliest such kind.
     """
     edges = np.flatnonzero(np.diff(tags > 0, prepend=False, append=False)).tolist()
     stretches = []
@@ -93,12 +106,21 @@ def tagged_spans(text: str, tags: np.ndarray) -> Iterator[Span]:
         while end < len(text) and text[end - 1 : end + 1].isalnum():
             end += 1
         stretches.append((stretches.pop()[0] if stretches and start <= reached else start, end))
+    reached = 0
     for start, end in stretches:
-        found = text[start:end]
-        kind = KINDS[np.bincount(tags[start:end])[1:].argmax()]
-        may_lack_digits = kind not in NUMBER_KINDS and len(set(found.strip())) > 1
-        if len(found) >= 7 and (may_lack_digits or "@" in found or len(_digits(found)) >= 3):
-            yield kind, end - len(found.lstrip()), start + len(found.rstrip())
+        votes = np.bincount(tags[start:end], minlength=len(KINDS) + 1)[1:]
+        start, end = end - len(text[start:end].lstrip()), start + len(text[start:end].rstrip())
+        if end > reached and (span := _confirmed(text, start, end, votes)):
+            reached = span[2]
+            yield span
+
+
+def _confirmed(text: str, start: int, end: int, votes: np.ndarray) -> Span | None:
+    for kind in (KINDS[number] for number in np.argsort(-votes, kind="stable")):
+        for sign in _SIGNS[kind].finditer(text, max(0, start - WINDOW_MARGIN), end + WINDOW_MARGIN):
+            if sign.start() < end and start < sign.end():
+                return kind, min(start, sign.start()), max(end, sign.end())
+    return None
 
 
 def redacted(text: str, spans: Sequence[Span]) -> str:

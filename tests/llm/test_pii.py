@@ -110,6 +110,40 @@ def test_a_word_tagged_as_a_number_is_dropped(kind):
     assert not list(tagged_spans("chapter12", np.full(9, BASE_KINDS.index(kind) + 1)))
 
 
+# Written by hand, apart from the shapes that the tagger trains on.
+HARMLESS = """Years 1990 1991 1992 1993
+pi is 3.14159265358979
+1700000000 and 2023-11-14T22:13:20Z
+ISBN 978-3-16-148410-0
+see https://wiki.example.org/wiki/Special:RecentChanges?limit=500
+ÈÉÈQUEPAÈ!! INTERNATIONALIZATIONS!! DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT
+The light year is 9,460,730,472,580,800 metres, or 9.4607e15.
+Scores were 12 15 19 22 31 44 57 63 in the eight rounds.
+Released as v10.15.7-beta2 on 2020-09-24 at 17:05:59.
+Coordinates 48.858370, 2.294481 lie in the 7th district.
+Call std::vector::push_back(42) twice, then HTTP/1.1 404 follows.
+Rindfleischetikettierungsüberwachungsaufgabenübertragungsgesetz von 1999
+Order 20231114-0042 weighs 1234.5678 kg and costs €1.299,00.
+DOI 10.1000/182.2019.0417, pages 1021-1034.""".splitlines()
+PERSONAL = {
+    "Her number is 202-555-0173, mornings only.": "202-555-0173",
+    "Fax: (030) 555-0142 (office)": "(030) 555-0142",
+    "Charged 5500 0000 0000 0005 twice.": "5500 0000 0000 0005",
+    "Mail zoë_b@poste.example.fr for details.": "zoë_b@poste.example.fr",
+    "Host 2001:db8:85a3:77c1:9d20:8a2e:3701:7334 is down.": "2001:db8:85a3:77c1:9d20:8a2e:3701:7334",
+    "export SESSION=9c1185a5c5e9fc54612808977ee8f548 # rotate": "9c1185a5c5e9fc54612808977ee8f548",
+    "カード ４１１１１１１１１１１１１１１２ です": "４１１１１１１１１１１１１１１２",
+}
+
+
+def test_hand_written_texts_lose_their_personal_data_and_harmless_ones_stay(finder):
+    texts = [*HARMLESS, *PERSONAL]
+    spans = map(tagged_spans, texts, tag_texts(finder.tagger, symbol_table(), texts))
+    found = {text: [text[start:end] for _, start, end in own] for text, own in zip(texts, spans)}
+    assert not any(found[text] for text in HARMLESS)
+    assert all(len(found[text]) == 1 and value in found[text][0] for text, value in PERSONAL.items()), found
+
+
 def test_masking_catches_what_the_patterns_miss_and_leaves_clean_text(spark, finder):
     masked = {
         "Write to jürgen.77@post.example.org or call (555) 010-4477 today.": "Write to [EMAIL] or call [PHONE] today.",
