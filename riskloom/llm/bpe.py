@@ -6,6 +6,7 @@ pre-tokens of a batch share one queue, which makes emptying a bucket a few array
 """
 
 import base64
+import re
 from collections import defaultdict
 from itertools import count, pairwise
 from pathlib import Path
@@ -29,6 +30,16 @@ from riskloom.llm.batches import (
 
 # The pre-tokens of the GPT-2 family: contractions, letters, numbers or symbols after an optional space, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers that were assigned after Unicode 16. The regex package knows them, and tiktoken does not.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile(f"[{re.sub(r'\s*(\w+)\s*', lambda code: chr(int(code[1], 16)), NEWER_CODE_POINTS)}]")
+_NEVER_ASSIGNED = "\uffff"
 ENCODED_BYTES_TOGETHER = 14 << 20
 DECODED_TOGETHER = 1 << 20
 NO_RANK = -1
@@ -140,11 +151,17 @@ class Merger:
         found = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[found] == pairs, self._pair_ranks[found], NO_RANK)
 
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens. Code points that tiktoken doesn't know are matched as unassigned ones, as it does."""
+        if not _NEWER.search(text):
+            return self.pattern.findall(text, concurrent=False)
+        return [text[slice(*found.span())] for found in self.pattern.finditer(_NEWER.sub(_NEVER_ASSIGNED, text))]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], pa.list_(pa.int32()))]
         for rows in text_slices(texts, ENCODED_BYTES_TOGETHER):
             numbers = defaultdict(count().__next__)
-            split = (self.pattern.findall(text.as_py() or "", concurrent=False) for text in texts[rows])
+            split = (self.split(text.as_py() or "") for text in texts[rows])
             by_text = [np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)) for pieces in split]
             merged = self.merge(pa.array(map(str.encode, numbers), pa.binary()))
             ids, n_ids = from_binaries(merged.take(np.concatenate(by_text)), "i4")

@@ -19,7 +19,6 @@ from riskloom.workspace import concurrently, store
 
 REPEAT_WINDOW = 5
 BASE_SYMBOLS = "#*$%&|<>"
-LONGEST_COMMON_WORD = 16
 # Small letters and white space are two classes. These are three more, and all else, mostly punctuation, is the sixth.
 _SMALL_LETTERS, _WHITE_SPACE = r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\x20\x09-\x0D"
 _RARER_CLASSES = {"capitals": r"\p{Lu}\p{Lt}", "digits": r"\p{N}", "symbols": rf"\p{{S}}{BASE_SYMBOLS}"}
@@ -85,9 +84,9 @@ class QualityRules:
         """
         references = references or self.references(docs)
         rows = set_aside(docs, lang=F.col("lang").cast("string"), text=text_or_empty())
-        row_bytes = (ROW_OVERHEAD_BYTES + 4 * LONGEST_COMMON_WORD) * (self.n_common_words + 4)
-        table = references.by_language
-        rows = join_lookup(rows, table, {"lang": "lang"}, table.count() * row_bytes, spread_by="text")
+        table, text_bytes = references.by_language, F.octet_length(F.concat_ws("", "lang", "common_words"))
+        n_bytes = table.select(F.sum(text_bytes + ROW_OVERHEAD_BYTES * (references.n_common_words + 4))).first()[0]
+        rows = join_lookup(rows, table, {"lang": "lang"}, n_bytes or 0, spread_by="text")
         usual_chars = F.coalesce("char_shares", F.lit(references.char_shares).cast("array<double>"))
         rows = _with_measures(rows.withColumn("char_shares", usual_chars), references.n_common_words)
 
@@ -225,7 +224,7 @@ def _usual_words(texts: DataFrame, n_common: int) -> DataFrame:
     counts = store(words.groupBy("lang", "word").agg(F.count("*").alias("n")))
     # Each task keeps only its own commonest words before the shuffle, so a language never fills one task.
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    plain = counts.where(F.col("word").rlike(rf"^[\p{{L}}\p{{M}}]{{1,{LONGEST_COMMON_WORD}}}\z"))
+    plain = counts.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
     common = plain.withColumn("place", place).where(F.col("place") <= n_common).groupBy("lang")
     common = common.agg(F.expr("sort_array(collect_list(struct(word, n))) AS common"), F.sum("n").alias("n_common"))
     return common.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang").selectExpr(

@@ -1,5 +1,6 @@
 """Token ids by a vocabulary file of the tokenizers library."""
 
+import json
 import os
 from array import array
 from collections.abc import Callable
@@ -17,9 +18,17 @@ from riskloom.llm.batches import Memo, byte_lengths, from_binaries, split_words,
 
 REMEMBERED_PIECES = 1_000_000
 _CLOSING_MARKS = ".,;:!?"
-# A tokenizer that encodes this text as it encodes its pieces one by one ends its tokens at white space, which it drops,
-# and between letters and marks, and ignores case.
-_PROBE = " It's  a test,\tof the\n\nNew York; ABC: etc. Mr. Yahoo!\r\n12 345 ...\x0b. kind?\x0cé "
+# These steps end tokens at white space, which they drop, and between letters and marks, and they ignore case.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORDWISE_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -49,8 +58,14 @@ class _Encoder:
 
     @cached_property
     def _encode_slice(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-        probe = pa.array([_PROBE])
-        return self._by_piece if np.array_equal(self._by_piece(probe)[0], self._whole(probe)[0]) else self._whole
+        parts = json.loads(self.definition)
+        is_wordwise = (
+            (parts.get("normalizer") or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+            and (parts.get("pre_tokenizer") or {}).get("pretokenizers") == _WORDWISE_SPLITTERS
+            and all(token["special"] for token in parts.get("added_tokens", ()))
+            and not parts["model"].get("dropout")
+        )
+        return self._by_piece if is_wordwise else self._whole
 
     def _packed_ids(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
@@ -92,8 +107,8 @@ def _two_pieces_each(words: pa.Array) -> pa.Array:
 class TextTokenizer:
     """Encodes whole texts without special tokens, whose spellings are ordinary text. Null counts as empty.
 
-    Where the tokenizer drops white space and case, each worker encodes a word once and remembers it. That gives the
-    same ids several times faster.
+    Where the tokenizer's definition shows that it drops white space and case, each worker encodes a word once and
+    remembers it. That gives the same ids several times faster.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):

@@ -31,8 +31,17 @@ def test_the_queue_gives_whole_buckets_from_the_lowest_rank_on():
     assert not queue.root and not any(queue.leaves.values())
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_classed_as_by_the_library(kind):
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    assert "".join(Merger(single_bytes, kind).split(text)) == library.decode(library.encode_ordinary(text))
+    assert MERGER.encode(pa.array(["\u088f's"]))[0].as_py() == LIBRARY.encode_ordinary("\u088f's")
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n'stall0\x1c\x85"), max_size=60))
+@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n'stall0\x1c\x85"), max_size=60))
 def test_any_text_gets_the_ids_of_the_library_and_comes_back(text):
     coded = MERGER.round_trip(pa.array([text]))[0].as_py()
     assert coded == {"ids": LIBRARY.encode_ordinary(text), "decoded": text.encode()}
