@@ -24,8 +24,7 @@ def stack(df: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> Dat
     keep, items = [sql.quote(name) for name in keep], sql.array(values)
     if len(values) <= FUSED_ITEMS:
         return df.selectExpr(*keep, f"posexplode({items}) AS (column_no, value)")
-    # Any lambda makes Spark compile a projection on its own, in short methods. What follows it is still fused.
-    apart = df.selectExpr(*keep, f"IF(exists(array(true), always -> always), {items}, NULL) AS _items")
+    apart = df.selectExpr(*keep, f"{sql.compiled_apart(items)} AS _items")
     return apart.selectExpr(*keep, "posexplode_outer(_items) AS (column_no, value)")
 
 

@@ -74,6 +74,14 @@ def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
+def compiled_apart(wide: str) -> str:
+    """The same value, in a projection that is compiled on its own and in short methods, as any with a lambda is.
+
+    The operators before and after it are still fused, where one overlong method would undo that for them all.
+    """
+    return f"IF(exists(array(true), always -> always), {wide}, NULL)"
+
+
 def constants(values: Sequence, item_type: str) -> str:
     """An array of finite numbers or of strings as a single constant, so that its length doesn't weigh on the plan."""
     return f"from_json({literal(json.dumps(list(values)))}, 'array<{item_type}>')"

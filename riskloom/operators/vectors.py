@@ -37,6 +37,8 @@ from riskloom.workspace import concurrently, materialize
 
 # Up to this many indicators of one column are compiled one by one. More are a loop over their levels.
 UNROLLED_LEVELS = 32
+# A vector of more items, with their formulas and a model's score, can outgrow the largest method that Java allows.
+FUSED_SPECS = 100
 CENTRING_TOLERANCE = 1e-6
 RARE_LEVELS = "rare_levels"
 STATE_SCHEMA = (
@@ -148,6 +150,8 @@ class VectorModel(Transformer):
             else:
                 items += [spec.expression(source in text_columns) for spec in specs]
         vector = " || ".join([*parts, sql.array(items)])
+        if len(self.specs) > FUSED_SPECS:
+            vector = sql.compiled_apart(vector)
         if self.keeps_rare and self.rare:
             df = self.rare.indicate(df, RARE_LEVELS, self.key)
         elif self.keeps_rare:
