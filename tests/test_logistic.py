@@ -224,7 +224,7 @@ def test_averaged_shards_converge_and_do_not_depend_on_the_layout(toy, monkeypat
 
 def test_bad_settings_and_labels_are_refused(spark):
     with pytest.raises(ValueError, match="Unknown optimizer"):
-        LogisticRegression("y", "lbfgs")
+        LogisticRegression("y", "saga")
     with pytest.raises(ValueError, match="Unknown schedule"):
         Descent(schedule="linear")
     with pytest.raises(ValueError, match="must be 0 or 1"):
