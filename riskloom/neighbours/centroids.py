@@ -30,7 +30,7 @@ class Centroids:
     @classmethod
     def fit(cls, sample: np.ndarray, n_lists: int) -> "Centroids":
         """About ``n_lists`` centroids by Lloyd's k-means. Copies count once, so they cannot draw them all."""
-        low, high = usual_range(sample)
+        low, high = _usual_range(sample)
         absent = low - (high - low)
         placed = np.clip(np.where(np.isnan(sample), absent, sample), -1e100, 1e100)
         distinct = np.sort(np.unique(placed, axis=0, return_index=True)[1])
@@ -56,7 +56,7 @@ class Centroids:
         return _gaps(queries, self.points, distance)
 
 
-def usual_range(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _usual_range(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first and last decile of each item, or 0 for an item that no point has."""
     ordered, counts = np.sort(sample, axis=0), np.count_nonzero(~np.isnan(sample), axis=0)
     return tuple(np.nan_to_num(ordered[counts * tenths // 10, np.arange(len(counts))]) for tenths in (1, 9))

@@ -20,7 +20,7 @@ from riskloom.functions import sql
 from riskloom.functions.arrays import batch_function, broadcast_object, to_lists, to_matrix
 from riskloom.functions.frames import union_all
 from riskloom.neighbours.block import CELL_SIZE, Block, Queries
-from riskloom.neighbours.centroids import Centroids, usual_range
+from riskloom.neighbours.centroids import Centroids
 from riskloom.neighbours.distances import Minkowski, SharedFeatures
 from riskloom.neighbours.index import NeighbourIndex, Space, answers, broadcast_once, query_columns, with_answers
 from riskloom.neighbours.regions import SAMPLE_BYTES, without_surplus_copies
