@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_ACTIONS = 16
 
 _choosing_folder = threading.Lock()
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +41,28 @@ def _folder_for_local_session(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path for intermediate data, under ``scratch/`` in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
+    """An unused path for intermediate data, under ``scratch/`` in the shared folder. It ends with its scratch scope."""
+    folder = f"{shared_folder(spark).rstrip('/')}/scratch/{purpose}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, even a failed one, remove the intermediate folders that it made, and no others.
+
+    Whatever is needed afterwards must by then be collected or written elsewhere. Scopes nest, and each thread has its own.
+    """
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def new_output_folder(spark: SparkSession) -> str:
@@ -62,7 +84,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: slower to write, and far cheaper to read a few columns at a time."""
-    folder = new_folder(df.sparkSession, "table")
+    return _written(df, new_folder(df.sparkSession, "table"))
+
+
+def store_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``compute`` gives, and remove all that it stored on the way."""
+    folder = new_folder(spark, "table")
+    with scratch_scope(spark):
+        return _written(compute(), folder)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
@@ -80,5 +112,5 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Submit independent Spark actions together, so that small ones don't leave the cluster idle in turn."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
