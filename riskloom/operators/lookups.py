@@ -11,6 +11,8 @@ from riskloom.session import limit, shuffle_width
 from riskloom.workspace import materialize
 
 ROW_OVERHEAD_BYTES = 32
+# The size to state for a lookup that must never be broadcast.
+UNBOUNDED_BYTES = 2**63
 # Hot keys are found on a sample in which one task's fair share of the rows comes to about this many.
 SAMPLED_PER_TASK = 200
 
@@ -51,6 +53,12 @@ def join_lookup(
     return joined.drop(*keys, "_salt", "_copy")
 
 
+def join_by_names(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_bytes: int) -> DataFrame:
+    """``join_lookup`` on columns that both sides have. A hot key's rows may be all alike: they are salted by place."""
+    placed = rows.withColumn("_split", F.spark_partition_id())
+    return join_lookup(placed, lookup, dict(zip(keys, keys)), n_bytes, "_split", same_keys=rows).drop("_split")
+
+
 def _hot_keys(rows: DataFrame, probes: Sequence[str]) -> DataFrame:
     """Hashes of the keys that exceed half a task's fair share of rows, so about two per task at the most."""
     n_rows, n_tasks = max(1, rows.count()), shuffle_width(rows.sparkSession)
@@ -111,6 +119,6 @@ class ColumnLookups:
         cells = (", ".join(f"{probe} AS {name}" for probe, name in zip([n, *on[n].values()], names)) for n in on)
         cells = known.selectExpr("_row", f"inline({sql.array(f'struct({cell})' for cell in cells)})")
         lookup = self.table.where(F.col("column_no").isin(*on)).select(*names, measure)
-        found = join_lookup(cells, lookup, dict(zip(names, names)), sum(self.n_bytes[n] for n in on), "_row")
+        found = join_by_names(cells, lookup, names, sum(self.n_bytes[n] for n in on))
         answers = (F.expr(f"max(IF(column_no = {number}, {measure}, NULL)) AS {outputs[number]}") for number in on)
-        return known.join(found.groupBy("_row").agg(*answers), "_row", "left")
+        return join_by_names(known, found.groupBy("_row").agg(*answers), ["_row"], UNBOUNDED_BYTES)
