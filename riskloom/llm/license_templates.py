@@ -4,74 +4,116 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice of one license. Templates of one ``wording`` differ in a word or two; the closest is reported."""
+    """A notice of one license. Templates of one ``wording`` differ in a few words, and are retrieved together.
+
+    ``names`` are the phrases of the text that say which license and version it is. A match has them all, in order.
+    """
 
     license: str
     wording: str
     text: str
+    names: tuple[str, ...] = ()
+
 
+def _templates(license: str, notices: dict[str, str], **fields: str) -> list[Template]:
+    """A template for each wording. In a notice, the names stand between bars."""
+    parts = {wording: notice.format(**fields).split("|") for wording, notice in notices.items()}
+    return [Template(license, wording, "".join(text), tuple(text[1::2])) for wording, text in parts.items()]
 
-# One-line notices as people usually write them, and the standard headers that the licenses themselves propose.
-_GNU_TITLES = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
-_GNU_VERSIONS = [("GPL", "2"), ("GPL", "3"), ("LGPL", "2.1"), ("LGPL", "3"), ("AGPL", "3")]
+
+# The families of licenses by their SPDX identifiers, titles and published versions. Their notices are the lines that
+# people usually write, and the headers and addresses that the licenses themselves propose.
+_GNU = [
+    (f"{family}-{float(version)}", {"family": family, "title": title, "version": version})
+    for family, title, versions in [
+        ("GPL", "General Public", ["1", "2", "3"]),
+        ("LGPL", "Library General Public", ["2"]),
+        ("LGPL", "Lesser General Public", ["2", "2.1", "3"]),
+        ("AGPL", "Affero General Public", ["3"]),
+        ("GFDL", "Free Documentation", ["1.1", "1.2", "1.3"]),
+    ]
+    for version in versions
+]
 _GNU_NOTICES = {
-    "gnu line": "Licensed under the GNU {title} Public License, version {version}.",
+    "gnu line": "under the |GNU {title} License, version {version}|",
+    "gnu title": "|GNU {title} License v{version}|",
+    "gnu initials": "under the |{family}v{version}|",
     "gnu header": (
-        "is free software: you can redistribute it and/or modify it under the terms of the GNU {title} Public License "
-        "as published by the Free Software Foundation, either version {version} of the License"
+        "is free software: you can redistribute it and/or modify it under the terms of the |GNU {title} License| "
+        "as published by the Free Software Foundation, either |version {version}| of the License"
     ),
 }
-_COMMONS_TERMS = {
-    "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
-}
+_COMMONS = [
+    (f"CC-{short}-{version}", {"short": short, "terms": terms, "version": version})
+    for short, terms in [
+        ("BY", "Attribution"),
+        ("BY-SA", "Attribution-ShareAlike"),
+        ("BY-SA", "Attribution-Share Alike"),
+        ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-ND", "Attribution-NoDerivs"),
+        ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-SA", "Attribution-NonCommercial-Share Alike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivs"),
+    ]
+    for version in ["1.0", "2.0", "2.5", "3.0", "4.0"]
+]
 _COMMONS_NOTICES = {
-    "commons line": "Licensed under CC {short} 4.0.",
-    "commons sentence": "licensed under a Creative Commons {terms} 4.0 International License.",
+    "commons line": "|CC {short} {version}|",
+    "commons title": "|Creative Commons {terms} {version}|",
+    "commons address": "|creativecommons.org/licenses/{short}/{version}|",
 }
-
-TEMPLATES = (
-    Template("All-Rights-Reserved", "reserved line", "All rights reserved."),
-    Template("MIT", "mit line", "Released under the MIT License."),
-    Template("MIT", "mit line", "Licensed under the MIT License."),
-    Template(
-        "MIT",
-        "mit header",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    Template("Apache-2.0", "apache line", "Licensed under the Apache License, Version 2.0."),
-    Template(
-        "BSD",
-        "bsd header",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    Template(
-        "ISC",
-        "isc header",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-    ),
-    Template(
-        "MPL-2.0", "mpl header", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
-    ),
-    Template(
-        "Unlicense", "unlicense header", "This is free and unencumbered software released into the public domain."
-    ),
-    Template("CC0-1.0", "commons zero line", "CC0 1.0 Universal"),
+_TITLES = [
+    ("MIT", "MIT License"),
+    ("ISC", "ISC License"),
+    ("Zlib", "zlib License"),
+    ("BSD", "BSD License"),
+    *((f"BSD-{n}-Clause", title) for n in "234" for title in (f"BSD {n}-Clause License", f"{n}-Clause BSD License")),
     *(
-        Template(f"{name}-{float(version)}", wording, notice.format(title=_GNU_TITLES[name], version=version))
-        for name, version in _GNU_VERSIONS
-        for wording, notice in _GNU_NOTICES.items()
-    ),
-    *(
-        Template(f"CC-{short}-4.0", wording, notice.format(short=short, terms=terms))
-        for short, terms in _COMMONS_TERMS.items()
-        for wording, notice in _COMMONS_NOTICES.items()
+        (f"{family}-{version}", title)
+        for family, name, versions in [
+            ("Apache", "Apache", ["1.0", "1.1", "2.0"]),
+            ("Artistic", "Artistic", ["1.0", "2.0"]),
+            ("BSL", "Boost Software", ["1.0"]),
+            ("EPL", "Eclipse Public", ["1.0", "2.0"]),
+            ("MPL", "Mozilla Public", ["1.0", "1.1", "2.0"]),
+        ]
+        for version in versions
+        for title in (f"{name} License, Version {version}", f"{name} License {version}", f"{name} {version} License")
     ),
+]
+_IDENTIFIERS = sorted(
+    {name for name, _ in [*_GNU, *_COMMONS, *_TITLES] if name != "BSD"}
+    | {"0BSD", "BSD-2-Clause-Patent", "BSD-3-Clause-Clear", "CC0-1.0", "CDDL-1.0", "EUPL-1.2", "MIT-0", "Unlicense"}
 )
+_OTHER_NOTICES = {
+    "All-Rights-Reserved": {"reserved line": "All rights reserved."},
+    "BSD": {
+        "bsd header": "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met"
+    },
+    "CC0-1.0": {
+        "commons zero line": "CC0 1.0 Universal",
+        "commons address": "|creativecommons.org/publicdomain/zero/1.0|",
+    },
+    "ISC": {
+        "isc header": "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted"
+    },
+    "MIT": {
+        "mit header": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+        'and associated documentation files (the "Software"), to deal in the Software without restriction'
+    },
+    "MPL-2.0": {"mpl header": "This Source Code Form is subject to the terms of the |Mozilla Public License, v. 2.0|."},
+    "Unlicense": {"unlicense header": "This is free and unencumbered software released into the public domain."},
+}
+_FAMILIES = [
+    *(_templates(name, _GNU_NOTICES, **fields) for name, fields in _GNU),
+    *(_templates(name, _COMMONS_NOTICES, **fields) for name, fields in _COMMONS),
+    *(_templates(name, {"title line": "under the |{title}|"}, title=title) for name, title in _TITLES),
+    *(_templates(name, {"spdx tag": "|SPDX-License-Identifier: {name}|"}, name=name) for name in _IDENTIFIERS),
+    *(_templates(name, notices) for name, notices in _OTHER_NOTICES.items()),
+]
+
+TEMPLATES = tuple(dict.fromkeys(template for family in _FAMILIES for template in family))

@@ -1,9 +1,9 @@
 """Finding license notices in texts, with built-in expressions only.
 
-Texts and templates are cut into overlapping windows of a few shingles. A window retrieves the templates that share one
-of its MinHash bands, from an index that is broadcast. The passage around the window then goes on, and is a match if it
-really contains enough of the template's shingles. So the work hardly depends on the number of templates, and of the
-corpus only those passages are shuffled.
+Texts and templates are cut into overlapping windows of a few shingles. A window retrieves the templates of every
+wording that shares one of its MinHash bands, from an index that is broadcast. The passage around the window then goes
+on, and is a match if it really contains enough of a template's shingles, among them those that name the license and its
+version. So the work hardly depends on the number of templates, and of the corpus only those passages are shuffled.
 """
 
 import math
@@ -11,18 +11,24 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import sql
-from riskloom.llm.columns import computed_once, text_or_empty, window_starts
+from riskloom.functions.frames import local_table
+from riskloom.llm.columns import bring_back, computed_once, set_aside, text_or_empty, window_starts
 from riskloom.llm.license_templates import TEMPLATES, Template
+from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_by_names
+from riskloom.workspace import store
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 4
 WINDOW_STRIDE = 2
 # The index has an entry for each window and band of a template. This many take some 100 MB when broadcast.
 MAX_INDEX_ENTRIES = 2_000_000
+# A match may have this many more words between two names than its template has.
+INSERTED_WORDS = 3
+# What stands between words; ``other`` is all but letters and digits. A version such as 2.1 is one word, and 2.0 is 2.
+_SEPARATOR = r"{other}(?:(?<=[0-9]\.)0(?={other}|$)(?!\.[0-9])|(?!(?<=[0-9]\.)[0-9])){other}*"
 
 
 @dataclass(frozen=True)
@@ -49,36 +55,48 @@ class LicenseScanner:
         """One row for each ``doc_id`` and ``license`` found in it, with the best ``containment`` of a template.
 
         Words are runs of letters and digits, so case, punctuation, line breaks and comment marks don't matter. A text
-        that is null, empty or under three words has no notice. Rows that share an id, null included, are reported as
-        one document. Templates that match equally well are all reported. Other columns are ignored, and a table
-        without rows gives none.
+        that is null, empty or under three words has no notice, and one of any length is read whole. A version that no
+        template has is not reported as another. Rows that share an id, null included, are reported as one document.
+        Other columns are ignored, and a table without rows gives none.
         """
+        return self._matches(docs.select("doc_id", "text"), ["doc_id"])
+
+    def label(self, docs: DataFrame) -> DataFrame:
+        """Add to every row the sorted ``licenses`` that ``scan`` finds in its own text, and their best ``containment``.
+
+        Without any, the first is empty and the second null. Rows that share an id or have none are told apart by
+        their texts. Columns of any name pass through, except those that are named like the added ones.
+        """
+        rows, keys = set_aside(docs, id=F.col("doc_id"), tag=F.xxhash64("text"), text=F.col("text")), ["id", "tag"]
+        gathered = F.expr("sort_array(collect_list(license)) AS licenses"), F.max("containment").alias("containment")
+        found = store(self._matches(rows.select(*keys, "text"), keys).groupBy(keys).agg(*gathered))
+        n_bytes = found.selectExpr(f"sum({ROW_OVERHEAD_BYTES} * (3 + size(licenses)))").first()[0]
+        rows = join_by_names(rows, found, keys, n_bytes or 0)
+        return bring_back(rows.withColumn("licenses", F.coalesce("licenses", F.array())), "licenses", "containment")
+
+    def _matches(self, texts: DataFrame, keys: list[str]) -> DataFrame:
         n_bands = self._band_counts()
-        templates = self._template_table(docs.sparkSession, n_bands)
-        index = self._band_keys(templates.select("template", "reach", "n_bands", "words"), 1, max(n_bands))
-        index = index.where("band < n_bands").select("key", "template", "reach").distinct()
+        templates = self._template_table(texts.sparkSession, n_bands)
+        index = self._band_keys(templates.select("wording", "reach", "n_bands", "words"), 1, max(n_bands))
+        index = index.where("band < n_bands").select("key", "wording", "reach").distinct()
 
-        texts = computed_once(docs.select("doc_id", "text"), words=_words(text_or_empty()))
+        texts = computed_once(texts, words=_words(text_or_empty()))
         hits = self._band_keys(texts, WINDOW_STRIDE, max(n_bands)).join(F.broadcast(index), "key")
-        # Passages begin at multiples of the template's reach, so the many hits of one notice give the same one or two.
+        # Passages begin at multiples of the wording's reach, so the many hits of one notice give the same one or two.
         passage = "array_join(slice(words, int(greatest(0, start DIV reach - 1) * reach) + 1, 3 * reach), ' ')"
-        passages = hits.selectExpr("doc_id", "template", f"{passage} AS passage").distinct()
+        passages = hits.selectExpr(*keys, "wording", f"{passage} AS passage").distinct()
 
-        wanted = templates.select("template", "license", "wording", F.array_distinct(_shingles()).alias("wanted"))
-        passages = computed_once(passages, words=F.split("passage", " "))
-        containment = F.size(F.array_intersect("wanted", _shingles())) / F.size("wanted")
-        compared = computed_once(passages.join(F.broadcast(wanted), "template"), containment=containment)
-
-        best = F.max("containment")
-        matches = compared.where(F.col("containment") >= self.min_containment)
-        matches = matches.groupBy("doc_id", "wording", "license").agg(best.alias("containment")).repartition("doc_id")
-        closest = matches.withColumn("best", best.over(Window.partitionBy("doc_id", "wording")))
-        return closest.where("containment = best").groupBy("doc_id", "license").agg(best.alias("containment"))
+        wanted = templates.select("wording", "license", "naming", F.array_distinct(_shingles()).alias("wanted"))
+        passages = computed_once(computed_once(passages, words=F.split("passage", " ")), present=_shingles())
+        containment = F.size(F.array_intersect("present", "wanted")) / F.size("wanted")
+        compared = computed_once(passages.join(F.broadcast(wanted), "wording"), containment=containment)
+        matches = compared.where(F.when(F.col("containment") >= self.min_containment, F.rlike("passage", "naming")))
+        return matches.groupBy(*keys, "license").agg(F.max("containment").alias("containment"))
 
     def _band_counts(self) -> list[int]:
         counts, n_entries = [], 0
         for template in self.templates:
-            words = re.findall(r"[^\W_]+", template.text.lower())
+            words = _phrase(template.text).split()
             if len(words) < SHINGLE_WORDS:
                 raise ValueError(f"A template needs at least {SHINGLE_WORDS} words: {template.text!r}")
             counts.append(self.bands_needed(len(set(zip(*(words[first:] for first in range(SHINGLE_WORDS)))))))
@@ -88,12 +106,18 @@ class LicenseScanner:
         return counts
 
     def _template_table(self, spark: SparkSession, n_bands: list[int]) -> DataFrame:
-        """``reach`` is how many words a notice may extend from one of its windows, allowing for insertions."""
-        rows = ((number, n_bands[number], *template) for number, template in enumerate(self.templates))
-        values = ", ".join(f"({', '.join(map(sql.literal, row))})" for row in rows)
-        table = spark.sql(f"SELECT * FROM VALUES {values} AS templates(template, n_bands, license, wording, text)")
-        table = computed_once(table, words=_words(F.col("text")))
-        return table.selectExpr("*", f"int(size(words) * 1.5) + {WINDOW_SHINGLES + SHINGLE_WORDS} AS reach")
+        """``reach`` is how many words a wording may extend from one of its windows, allowing for insertions."""
+        phrases: dict[str, list[str]] = {}
+        for template in self.templates:
+            phrases.setdefault(template.wording, []).append(_phrase(template.text))
+        numbers, rows = {wording: number for number, wording in enumerate(phrases)}, []
+        for template, bands in zip(self.templates, n_bands):
+            alike = phrases[template.wording]
+            reach = int(1.5 * max(phrase.count(" ") + 1 for phrase in alike)) + WINDOW_SHINGLES + SHINGLE_WORDS
+            naming = _naming(template, alike)
+            rows.append((numbers[template.wording], bands, reach, template.license, template.text, naming))
+        schema = "wording int, n_bands int, reach int, license string, text string, naming string"
+        return computed_once(local_table(spark, rows, schema), words=_words(F.col("text")))
 
     def _band_keys(self, texts: DataFrame, stride: int, n_bands: int) -> DataFrame:
         """A row for each window and band, with ``start``, ``band`` and ``key``.
@@ -113,8 +137,30 @@ class LicenseScanner:
         return bands.withColumn("key", minima[0] if len(minima) == 1 else F.xxhash64(*minima)).drop(*members)
 
 
+def _naming(template: Template, alike: list[str]) -> str:
+    """The pattern of a passage that has the template's names in order, and about as close together.
+
+    Where a notice of the same wording goes on, as MIT-0 does after MIT, the passage may not go on like that.
+    """
+    own, pattern = _phrase(template.text), ""
+    rest = f" {own} "
+    for name in map(_phrase, template.names):
+        skipped, found, rest = rest.partition(f" {name} ")
+        if not found:
+            raise ValueError(f"The names of a template must stand in its text, in order: {template.text!r}")
+        lead = f"(?: [^ ]+){{0,{len(skipped.split()) + INSERTED_WORDS}}} " if pattern else "(?:^| )"
+        pattern, rest = pattern + lead + re.escape(name), f" {rest}"
+    endings = [re.escape(other.removeprefix(own)) for other in alike if other.startswith(f"{own} ")]
+    return pattern and pattern + "".join(f"(?!{ending}(?: |$))" for ending in endings) + "(?: |$)"
+
+
+def _phrase(text: str) -> str:
+    """The words of a template, as ``_words`` finds them, joined by spaces."""
+    return re.sub(_SEPARATOR.format(other=r"[\W_]"), " ", text.lower()).strip()
+
+
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+    return F.array_remove(F.split(F.lower(text), _SEPARATOR.format(other=r"[^\p{L}\p{N}]")), "")
 
 
 def _shingle_at(start: Column) -> list[Column]:

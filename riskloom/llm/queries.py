@@ -131,16 +131,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the licenses whose notices it holds, comma-joined by name, and the best containment."""
-    docs = read_table(spark, data_dir, "documents")
-    found = LicenseScanner().scan(docs).groupBy(F.col("doc_id").alias("found_in"))
-    found = found.agg(F.sort_array(F.collect_list("license")).alias("names"), F.max("containment").alias("containment"))
-    rows = docs.select("doc_id").join(found, F.expr("doc_id <=> found_in"), "left")
-    return rows.selectExpr(
-        "doc_id",
-        "bigint(coalesce(array_size(names), 0)) AS n_licenses",
-        "concat_ws(',', names) AS licenses",
-        "containment",
-    )
+    rows = LicenseScanner().label(read_table(spark, data_dir, "documents"))
+    names = "bigint(size(licenses)) AS n_licenses", "array_join(licenses, ',') AS licenses"
+    return rows.selectExpr("doc_id", *names, "containment")
 
 
 def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:

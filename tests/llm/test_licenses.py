@@ -1,31 +1,53 @@
 import random
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from riskloom.llm import queries
 from riskloom.llm.license_templates import TEMPLATES, Template
 from riskloom.llm.licenses import LicenseScanner
-from tests.llm.corpus import bag, documents, prose, read_rows, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_survive, bag, documents, prose, read_rows, with_clashing_columns
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+def words_in(text: str | None) -> list[str]:
+    words = re.findall(r"(?:[^\W_]|(?<=[0-9])\.(?=[0-9]))+", (text or "").lower())
+    return [word.removesuffix(".0") for word in words]
+
+
+def shingles(words: list[str]) -> set[tuple]:
     return set(zip(words, words[1:], words[2:]))
 
 
+def ends_of(phrase: list[str], words: list[str]) -> list[int]:
+    return [end for end in range(len(phrase), len(words) + 1) if words[end - len(phrase) : end] == phrase]
+
+
+def is_named(template: Template, words: list[str]) -> bool:
+    """Whether the names follow each other closely, and are not the start of a longer notice of that wording."""
+    own, names = WORDS[template], [words_in(name) for name in template.names]
+    ends = ends_of(names[0], words)
+    for earlier, name in pairwise(names):
+        farthest = ends_of(name, own)[0] - ends_of(earlier, own)[0] + 3
+        ends = [end for end in ends_of(name, words) if any(len(name) <= end - last <= farthest for last in ends)]
+    alike = (WORDS[other] for other in TEMPLATES if other.wording == template.wording)
+    endings = [other[len(own) :] for other in alike if other[: len(own)] == own != other]
+    return any(all(words[end : end + len(ending)] != ending for ending in endings) for end in ends)
+
+
+WORDS = {template: words_in(template.text) for template in TEMPLATES}
+
+
 def by_comparing_all(rows) -> dict[tuple, float]:
-    """Every text against every template, keeping the closest of each wording."""
-    found, wanted = {}, [(template, shingles(template.text)) for template in TEMPLATES]
+    """Every whole text against every template."""
+    found, wanted = {}, [(template, shingles(words)) for template, words in WORDS.items()]
     for doc_id, text in rows:
-        present, by_wording = shingles(text), defaultdict(list)
+        present = shingles(words := words_in(text))
         for template, needed in wanted:
-            by_wording[template.wording].append((len(needed & present) / len(needed), template.license))
-        for scores in by_wording.values():
-            for score, name in scores:
-                if score >= max(0.8, max(scores)[0]):
-                    found[doc_id, name] = max(score, found.get((doc_id, name), 0))
+            score, key = len(needed & present) / len(needed), (doc_id, template.license)
+            if score >= 0.8 and (not template.names or is_named(template, words)):
+                found[key] = max(score, found.get(key, 0))
     return found
 
 
@@ -41,16 +63,53 @@ def test_every_template_is_found_at_every_alignment_as_by_comparing_all(spark):
                 rows.append((len(rows), f"{prose(len(rows), before)} {notice} {prose(-len(rows), after)}"))
     matches = LicenseScanner().scan(with_clashing_columns(documents(spark, rows))).collect()
     assert {(row.doc_id, row.license): row.containment for row in matches} == by_comparing_all(rows)
-    for number, template in enumerate(TEMPLATES):
-        assert [tuple(row)[1:] for row in matches if row.doc_id == 20 * number] == [(template.license, 1.0)]
-
-
-def test_the_query_on_odd_rows(spark, odd_dir):
-    rows = read_rows(odd_dir)
-    found = by_comparing_all(rows)
-    names = [(doc_id, sorted(name for owner, name in found if owner == doc_id)) for doc_id, _ in rows]
+    alone = sorted(tuple(row) for row in matches if row.doc_id % 20 == 0)
+    assert alone == [(20 * number, template.license, 1.0) for number, template in enumerate(TEMPLATES)]
+
+
+def gnu_header(title: str, version: str) -> str:
+    return (
+        " * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU"
+        f" {title} Public\n * License as published by the Free Software Foundation; either\n * version {version} of"
+        " the License, or (at your option) any later version.\n"
+    )
+
+
+def test_notices_as_people_write_them_get_their_own_family_and_version(spark):
+    expected = {
+        gnu_header("Library General", "2"): ["LGPL-2.0"],
+        gnu_header("Lesser General", "2.1"): ["LGPL-2.1"],
+        gnu_header("General", "1"): ["GPL-1.0"],
+        gnu_header("General", "4"): [],
+        gnu_header("General", "2") + gnu_header("Lesser General", "3"): ["GPL-2.0", "LGPL-3.0"],
+        "Licensed under the GNU General Public License, version 1.": ["GPL-1.0"],
+        "Under the terms of the GNU General Public License version 3.0. 1 copy each.": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2.5": [],
+        "Released under the GPLv2.": ["GPL-2.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0"],
+        "SPDX-License-Identifier: BSD-3-Clause-Clear": ["BSD-3-Clause-Clear"],
+        "This project is under the MIT license": ["MIT"],
+        'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"],
+        "Photo: CC BY-NC 3.0": ["CC-BY-NC-3.0"],
+        "under a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 Generic License": ["CC-BY-NC-ND-2.5"],
+        '<a href="https://creativecommons.org/licenses/by-sa/3.0/de/">': ["CC-BY-SA-3.0"],
+        "They studied at MIT, where the general public needs a license under the law.": [],
+    }
+    labelled = LicenseScanner().label(with_clashing_columns(documents(spark, [(None, text) for text in expected])))
+    assert_clashing_columns_survive(labelled)
+    assert dict(labelled.select("text", "licenses").collect()) == expected
+
+
+@pytest.mark.parametrize("lowered", [{}, {"lookupBytes": 0}], ids=["broadcast", "salted"])
+def test_the_query_on_odd_rows(spark, odd_dir, limits, lowered):
+    limits(**lowered)
+    names = [(row[0], sorted(name for _, name in by_comparing_all([row]))) for row in read_rows(odd_dir)]
     result = queries.license_notices(spark, odd_dir)
-    assert found and bag(result.drop("containment")) == Counter((i, len(some), ",".join(some)) for i, some in names)
+    assert any(some for _, some in names)
+    assert bag(result.drop("containment")) == Counter((i, len(some), ",".join(some)) for i, some in names)
 
 
 def test_windows_and_bands_run_inside_one_compiled_loop(spark):
@@ -71,6 +130,8 @@ def test_short_templates_get_more_bands_and_too_short_ones_are_refused(spark):
     assert 1 - 0.75 ** scanner.bands_needed(1) >= 0.9999 and scanner.bands_needed(100) == 1
     with pytest.raises(ValueError, match="at least 3 words"):
         LicenseScanner([Template("X", "x", "Public domain")]).scan(documents(spark, []))
+    with pytest.raises(ValueError, match="must stand in its text"):
+        LicenseScanner([Template("X", "x", "In the public domain", ("private",))]).scan(documents(spark, []))
 
 
 def test_a_table_without_rows(spark, empty_dir):
