@@ -16,6 +16,7 @@ from riskloom.functions.arrays import batch_function
 from riskloom.llm.columns import aside, bring_back, id_or_last, join_numbers, set_aside, text_or_empty
 from riskloom.llm.components import component_roots
 from riskloom.llm.pivots import near_links
+from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_by_names
 from riskloom.workspace import store
 
 SEED = 42
@@ -46,7 +47,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Texts without words have the fingerprint 0 and are linked like any others. Repeated rows and rows that share an id
     each get their own result. A null id never names a group, so a group with no other has a null ``component_id``.
-    A table without rows gives none, and other columns are ignored.
+    Texts of any length are read whole. A table without rows gives none, and other columns are ignored.
     """
     prints = store(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     classes, n_classes = _classes(prints, F.col("doc_id"), max_distance)
@@ -59,16 +60,25 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
     It is the row with the smallest id, and one without an id only if the group has no other. Hashes of the text, and
-    then of the whole row, decide between rows that share that id. A table without rows gives none.
+    then of the whole row, decide between rows that share that id. A table without rows gives none. While the list of
+    dropped rows is small enough to broadcast, no text is shuffled but those of repeated rows.
     """
     identity = {"id": id_or_last(), "content": F.xxhash64(text_or_empty())}
     prints = store(docs.select(*identity.values(), simhash("text", shingle_words)).toDF(*identity, "fingerprint"))
     classes, _ = _classes(prints, F.struct(*identity), max_distance)
-    chosen = classes.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    # Each task drops its own repeated rows before the shuffle, which the join then reuses.
-    rows = set_aside(docs, **identity)
-    place = F.row_number().over(Window.partitionBy(*identity).orderBy(F.xxhash64(F.struct(aside(rows)).cast("string"))))
-    return bring_back(rows.withColumn("place", place).where("place = 1").join(chosen, list(identity), "left_semi"))
+    keys, rows = list(identity), set_aside(docs, **identity)
+    chosen = classes.groupBy("root").agg(F.min("first").alias("first")).selectExpr("first.*", "true AS stays")
+    fates = prints.groupBy(keys).agg(F.count("*").alias("n_rows")).join(chosen.hint("merge"), keys, "left")
+    fates = store(fates.where("stays IS NULL OR n_rows > 1"))
+    n_fates, n_repeated = fates.selectExpr("count(*)", "count(stays)").first()
+    entry_bytes = ROW_OVERHEAD_BYTES + 8 * len(fates.columns)
+    kept = bring_back(join_by_names(rows, fates, keys, n_fates * entry_bytes).where("n_rows IS NULL"))
+    if not n_repeated:
+        return kept
+    # Each task drops its own repeats of a chosen row before the shuffle.
+    repeated = join_by_names(rows, fates.where("stays"), keys, n_repeated * entry_bytes).where("stays")
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64(F.struct(aside(rows)).cast("string"))))
+    return kept.union(bring_back(repeated.withColumn("place", place).where("place = 1")))
 
 
 def _classes(prints: DataFrame, key: Column, max_distance: int) -> tuple[DataFrame, int]:
