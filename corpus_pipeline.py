@@ -9,7 +9,7 @@ Every stage reads texts of any length whole, and gives no rows for a table witho
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.bpe import BytePairEncoding
@@ -23,7 +23,7 @@ from riskloom.llm.tokenizing import vocabulary_file
 from riskloom.session import build_session
 from riskloom.sources.outputs import Output
 from riskloom.sources.tables import read_table, spread
-from riskloom.workspace import store
+from riskloom.workspace import scratch_scope, store_only
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +45,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half the tokens so that large sources, languages and topics weigh less. Null is a level like any other.
 
-    A ``topic`` column is used if there is one. Repeated rows each count, and stay or go together.
+    Topics are learnt unless there is a ``topic`` column. Repeated rows each count, and stay or go together.
     """
-    given = {"given_topic": F.col("topic")} if "topic" in docs.columns else {}
-    rows = with_tokens_and_topic(_working_copy(docs, "doc_id", "text", "source", "lang", **given))
-    if given:
-        rows = rows.withColumn("topic", F.col("given_topic"))
+    given = ["topic"] if "topic" in docs.columns else []
+    rows = with_tokens_and_topic(_working_copy(docs, "doc_id", "text", "source", "lang", *given))
     return bring_back(calibrate(rows, MIXED_TOKEN_SHARE).draw(rows).where("kept"))
 
 
@@ -67,9 +65,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return bring_back(rows, "n_tokens", "ids").drop("text")
 
 
-def _working_copy(docs: DataFrame, *names: str, **further: Column) -> DataFrame:
+def _working_copy(docs: DataFrame, *names: str) -> DataFrame:
     """Just these columns for an operator to add to, so that what it adds replaces none of the table's own."""
-    return set_aside(docs, **{name: F.col(name) for name in names}, **further)
+    return set_aside(docs, **{name: F.col(name) for name in names})
 
 
 STAGES = [
@@ -82,11 +80,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages, applied to the ``documents`` table of the folder. A table without rows gives none."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """All stages, applied to the ``documents`` table of the folder. A table without rows gives none.
+
+    A stage's intermediate tables, and the table that it read, are removed as soon as its result is written.
+    """
+
+    def through(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return store_only(spark, lambda: stage(spark, through(n_stages - 1), sf_dir))
+
+    return through(len(STAGES))
 
 
 def main() -> None:
@@ -96,7 +101,8 @@ def main() -> None:
     options, spark = parser.parse_args(), build_session("corpus-pipeline")
     docs, output = read_table(spark, options.tables, "documents"), Output(spark, options.output)
     for name, stage in STAGES:
-        docs = output.table(name, stage(spark, docs, options.tables))
+        with scratch_scope(spark):
+            docs = output.table(name, stage(spark, docs, options.tables))
 
 
 if __name__ == "__main__":

@@ -16,28 +16,24 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import sql
 from riskloom.functions.frames import local_table
-from riskloom.llm.columns import bring_back, computed_once, set_aside, text_or_empty, words_of
+from riskloom.llm.columns import bring_back, set_aside, text_or_empty, words_of
 from riskloom.llm.raking import TOLERANCE, rake
+from riskloom.llm.topics import TopicClustering
 from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
 from riskloom.workspace import concurrently, store
 
-SHORTEST_TOPIC_WORD = 5
-
 _log = logging.getLogger(__name__)
 
 
-def with_tokens_and_topic(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
-    """Add ``n_tokens``, the number of words, and a coarse ``topic`` for a corpus that has no such labels.
+def with_tokens_and_topic(docs: DataFrame, clustering: TopicClustering = TopicClustering()) -> DataFrame:
+    """Add ``n_tokens``, the number of words, and unless the corpus has a ``topic`` column, one that is learnt from it.
 
-    The topic says on which side of each of a few random hyperplanes the counts of a text's longer words lie, so texts
-    that often use the same words tend to share it. A null or empty text has no tokens and topic 0.
+    Texts of any length are read whole. A null or empty one has no tokens, and its learnt topic is 0.
     """
-    rows = computed_once(set_aside(docs, text=text_or_empty()), words=words_of(F.lower("text")))
-    hashes = F.expr(f"transform(filter(words, w -> octet_length(w) >= {SHORTEST_TOPIC_WORD}), w -> xxhash64(w))")
-    rows = computed_once(rows, n_tokens=F.size("words").cast("long"), hashes=hashes)
-    votes = [f"size(filter(hashes, h -> getbit(h, {bit}) = 1))" for bit in range(topic_bits)]
-    topic = sql.total([f"IF(2 * {ones} > size(hashes), {1 << bit}, 0)" for bit, ones in enumerate(votes)])
-    return bring_back(computed_once(rows, topic=F.expr(topic)), "n_tokens", "topic")
+    added = {"n_tokens": F.size(words_of(text_or_empty())).cast("long")}
+    if "topic" not in docs.columns:
+        added["topic"] = clustering.fit(docs).topic(F.col("text"), F.col("lang"))
+    return bring_back(set_aside(docs, **added), *added)
 
 
 @dataclass(frozen=True)
