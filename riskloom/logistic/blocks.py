@@ -44,10 +44,12 @@ Optimiser = Generator[Request, np.ndarray, None]
 
 @dataclass
 class Blocks:
-    """A cached table with one ``Block`` per row."""
+    """A cached table, from each batch of which ``unpack`` gives blocks of rows."""
 
     table: DataFrame
     n_partitions: int
+    unpack: Callable[[pa.RecordBatch], Iterator]
+    fan_in: int
 
     def run(self, optimisers: Sequence[Optimiser]) -> None:
         """Run the optimisers to their end, serving the next request of each in the same pass."""
@@ -65,17 +67,18 @@ class Blocks:
 
     def sums(self, requests: Sequence[Request]) -> list[np.ndarray]:
         """One Spark job that sums each function over all blocks, through a tree of partial sums if there are many."""
+        unpack = self.unpack
 
         def sum_blocks(batches):
-            blocks = (block for batch in batches for block in _unpack(batch))
+            blocks = (block for batch in batches for block in unpack(batch))
             yield _added((number, request(block)) for block in blocks for number, request in enumerate(requests))
 
         def sum_partials(batches):
             yield _added(partial for batch in batches for partial in _partials(batch))
 
         partials, n_partitions = self.table.mapInArrow(sum_blocks, _SUM_SCHEMA), self.n_partitions
-        while n_partitions > FAN_IN:
-            n_partitions = math.ceil(n_partitions / FAN_IN)
+        while n_partitions > self.fan_in:
+            n_partitions = math.ceil(n_partitions / self.fan_in)
             partials = partials.repartition(n_partitions).mapInArrow(sum_partials, _SUM_SCHEMA)
         totals = [0.0] * len(requests)
         for number, total in partials.collect():
@@ -111,7 +114,7 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
         n_partitions = rows.rdd.getNumPartitions()
         table = rows.drop("key").withColumn("shard", F.lit(0)).mapInArrow(pack_batches, _BLOCK_SCHEMA)
     with cached(table):
-        yield Blocks(table, n_partitions)
+        yield Blocks(table, n_partitions, _unpack, FAN_IN)
 
 
 def _pack(rows: pa.Table | pa.RecordBatch, width: int) -> pa.RecordBatch:

@@ -17,6 +17,7 @@ from riskloom.logistic.blocks import Block, Optimiser, training_blocks
 from riskloom.logistic.descent import Descent, Trace
 from riskloom.logistic.newton import newton
 from riskloom.logistic.objective import MAX_MARGIN, Objective
+from riskloom.logistic.orthant import minimise_together
 from riskloom.logistic.stochastic import averaged_epochs
 from riskloom.logistic.wide import quasi_newton, sparse_rows
 from riskloom.operators.statistics import ClassTallies, class_tallies
@@ -41,9 +42,8 @@ class LogisticRegression(Classifier):
     total weight. 'newton' finds that minimum in a few passes. 'batch', 'mini-batch', 'sgd' and 'adam' descend
     towards it as ``descent`` says. All start from zero, or from ``initial_weights`` with the bias last.
 
-    'lbfgs' finds the minimum without a matrix, always from zero and for the cross-entropy only. It takes over from
-    'newton' where the features are very many, or where ``indicators`` names a column of sparse indicators, each of
-    which then gets a weight too.
+    'lbfgs' finds the minimum without a matrix, always from zero. It takes over from 'newton' where the features are
+    very many, or where ``indicators`` names a column of sparse indicators, each of which then gets a weight too.
     """
 
     label: str
@@ -68,8 +68,6 @@ class LogisticRegression(Classifier):
             raise ValueError("The regularization must not be negative, and its L1 share must lie between 0 and 1.")
         if self.indicators and self.optimizer not in ("newton", "lbfgs"):
             raise ValueError("Sparse indicators can only be trained by 'lbfgs'.")
-        if self.focal_gamma and (self.indicators or self.optimizer == "lbfgs"):
-            raise ValueError("The focal loss needs dense features and another optimizer than 'lbfgs'.")
 
     def _fit(self, df):
         return fit_together([self], df)[0]
@@ -78,7 +76,7 @@ class LogisticRegression(Classifier):
         return fit_folds_together([self], df, n_folds)[0]
 
     def _is_matrix_free(self, is_wide: bool) -> bool:
-        takes_over = self.optimizer == "newton" and is_wide and not self.focal_gamma
+        takes_over = self.optimizer == "newton" and is_wide
         return takes_over or self.optimizer == "lbfgs" or bool(self.indicators)
 
     def _objective(self, tallies: ClassTallies, held_out: int | None) -> Objective:
@@ -146,8 +144,12 @@ def fit_together(
     if matrix_free:
         require_complete_and_centred(rows, tolerance=CENTRING_TOLERANCE if require_centred else math.inf)
         listed = df.selectExpr(*columns, f"{sql.quote(indicators) if indicators else 'array_repeat(0, 0)'} indicators")
-        vectors = sparse_rows(listed, tallies.width, sparse.size_of(df, indicators) if indicators else 0)
-        concurrently(spark, *(partial(quasi_newton, vectors, *run) for run in matrix_free))
+        n_indicators = sparse.size_of(df, indicators) if indicators else 0
+        vectors = sparse_rows(listed, tallies.width, n_indicators)
+        solvers = [partial(quasi_newton, vectors, goal, trace) for goal, trace in matrix_free if not goal.focal_gamma]
+        if focal := [(goal, trace) for goal, trace in matrix_free if goal.focal_gamma]:
+            solvers.append(partial(minimise_together, vectors, tallies.width + n_indicators, focal))
+        concurrently(spark, *solvers)
     return [LogisticModel.from_trace(estimator, trace, tallies.width) for estimator, trace in zip(estimators, traces)]
 
 

@@ -5,7 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from riskloom.logistic import classifier
+from riskloom.functions import sparse
+from riskloom.logistic import classifier, orthant
 from riskloom.logistic.classifier import LogisticRegression
 from riskloom.operators.indicators import OneHotEncoder
 from riskloom.operators.vectors import RARE_LEVELS, ClippedVectorizer
@@ -42,7 +43,8 @@ def test_silenced_levels_are_left_out_of_the_vector_until_it_is_widened(spark, l
     assert column(narrow.widened(narrow.transform(df)), "features") == column(whole.transform(df), "features")
 
 
-def test_sparse_indicators_get_the_weights_that_newton_gives_dense_ones(spark, monkeypatch):
+@pytest.mark.parametrize("focal_gamma", [0.0, 2.0])
+def test_sparse_indicators_get_the_weights_that_newton_gives_dense_ones(spark, monkeypatch, focal_gamma):
     random = np.random.default_rng(0)
     points, levels = random.normal(size=(900, 3)), random.integers(0, 12, 900)
     labels = (random.logistic(size=900) < points[:, 0] + levels % 3 - 2).astype(int)
@@ -50,7 +52,7 @@ def test_sparse_indicators_get_the_weights_that_newton_gives_dense_ones(spark, m
     encoder = OneHotEncoder(["level"]).fit(df)
     sparse_rows = encoder.transform(df)
     dense_rows = encoder.dense(df).selectExpr("id", "y", "fold", "features || indicators AS features")
-    newton = LogisticRegression("y", regularization=0.01, l1_ratio=0.5, balanced=True)
+    newton = LogisticRegression("y", regularization=0.01, l1_ratio=0.5, balanced=True, focal_gamma=focal_gamma)
     expected = newton.fit_folds(dense_rows, 2)
     found = replace(newton, indicators="indicators").fit_folds(sparse_rows, 2)
     for ours, theirs in zip(found.models, expected.models):
@@ -73,7 +75,37 @@ def test_many_dense_features_are_solved_without_a_matrix(spark, limits, monkeypa
     assert column(LogisticRegression("y").fit(df).transform(df), "score") == pytest.approx(expected, abs=1e-3)
 
 
-@pytest.mark.parametrize("choice", [{"optimizer": "adam"}, {"focal_gamma": 2.0}])
+def test_the_focal_loss_on_many_dense_features_needs_no_matrix_either(spark, limits, monkeypatch):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(500, 4)) * [0.01, 1, 100, 0]
+    df = points_table(spark, points, y=(random.logistic(size=500) < points[:, 1] - 1).astype(int)).coalesce(1)
+    estimator = LogisticRegression("y", focal_gamma=2.0)
+    expected = column(estimator.fit(df).transform(df), "score")
+    limits(newtonFeatures=2)
+    monkeypatch.delattr(classifier, "newton")
+    monkeypatch.setattr(orthant, "MERGED_BYTES", 0)
+    assert column(estimator.fit(df.repartition(3)).transform(df), "score") == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_focal_loss_reaches_its_minimum_on_twenty_thousand_levels(spark):
+    shop, label = "IF(id % 2 = 0, id DIV 2, id % 200)", "IF(id % 2 = 1, id % 200 < 60, pmod(xxhash64(id), 100) < 30)"
+    columns = "id", "array(sin(id)) AS features", f"array(int({shop})) AS shops", f"int({label}) AS y"
+    df = sparse.with_size(spark.range(0, 40_000, 1, 2).selectExpr(*columns), "shops", 20_000)
+    model = LogisticRegression("y", regularization=1e-4, focal_gamma=2.0, indicators="shops").fit(df)
+    age, shops, y = df.selectExpr("features[0]", "shops[0]", "y").toPandas().to_numpy().T
+
+    def objective(weights: np.ndarray) -> float:
+        own = 1 / (1 + np.exp((1 - 2 * y) * (weights[0] * age + weights[1 + shops.astype(int)] + weights[-1])))
+        return np.mean(-((1 - own) ** 2) * np.log(own)) + 1e-4 / 2 * weights[:-1] @ weights[:-1]
+
+    found = np.array([*model.weights, *model.indicator_weights, model.bias])
+    assert model.objective == pytest.approx(objective(found)) and len(model.losses) < 40
+    for place in (0, 2, 150, 7_000, 20_001):
+        nudge = 1e-4 * (np.arange(len(found)) == place)
+        assert abs(objective(found + nudge) - objective(found - nudge)) / 2e-4 < 1e-5
+
+
+@pytest.mark.parametrize("choice", [{"optimizer": "adam"}, {"optimizer": "batch"}])
 def test_what_sparse_training_cannot_do_is_refused(choice):
     with pytest.raises(ValueError, match="lbfgs"):
         LogisticRegression("y", indicators="indicators", **choice)
