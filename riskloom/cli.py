@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import fields, is_dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,7 @@ from riskloom.sources.saved_models import SavedLinearModels
 from riskloom.sources.tables import read_transactions
 from riskloom.streaming import monitors
 from riskloom.streaming.sinks import read_arrivals
+from riskloom.workspace import scratch_scope
 
 RECIPES = {"plain": preparation.plain_recipe, "base": preparation.base_recipe, "extended": preparation.extended_recipe}
 SCALERS = {"standard": StandardScaler, "minmax": MinMaxScaler}
@@ -221,6 +223,7 @@ def watch_features(spark, arrivals, output, interval=None):
     monitors.scaler_state(stream, output).start(interval).awaitTermination()
 
 
+STREAMING_COMMANDS = (watch_alerts, watch_models, watch_features)
 COMMANDS: Sequence[Callable] = (
     ingest,
     profile,
@@ -238,9 +241,7 @@ COMMANDS: Sequence[Callable] = (
     score,
     score_deliveries,
     score_saved,
-    watch_alerts,
-    watch_models,
-    watch_features,
+    *STREAMING_COMMANDS,
 )
 
 
@@ -265,4 +266,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     spark = build_session(settings=dict(setting.split("=", 1) for setting in options.pop("conf")))
-    options.pop("command")(spark, **options)
+    command = options.pop("command")
+    # A stream may still be reading its intermediate tables when the wait for it is interrupted.
+    with nullcontext() if command in STREAMING_COMMANDS else scratch_scope(spark):
+        command(spark, **options)

@@ -52,7 +52,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a block, even a failed one, remove the intermediate folders that it made, and no others.
 
-    Whatever is needed afterwards must by then be collected or written elsewhere. Scopes nest, and each thread has its own.
+    What is needed afterwards must by then be collected or written elsewhere. Scopes nest, and reach into the actions
+    that run ``concurrently``, but into no other thread.
     """
     made: list[str] = []
     token = _scoped_folders.set(made)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from riskloom import cli
 from riskloom.workspace import concurrently, new_folder, scratch_scope, shared_folder, store, store_only
 
 
@@ -42,3 +43,14 @@ def test_only_the_result_of_a_computation_is_kept(spark):
     before = scratch(spark)
     result = store_only(spark, lambda: store(store(spark.range(5)).where("id > 0")).where("id < 4"))
     assert len(scratch(spark) - before) == 1 and sorted(row.id for row in result.collect()) == [1, 2, 3]
+
+
+def test_a_batch_command_leaves_its_results_and_no_scratch_tables(spark, tmp_path):
+    rows = spark.range(0, 60, 1, 1).selectExpr("id", "sin(id) AS age", "int(id % 2) AS is_fraud")
+    rows.write.parquet(f"{tmp_path}/t")
+    before = scratch(spark)
+    inputs = [f"--train={tmp_path}/t", f"--test={tmp_path}/t", "--optimizer=lbfgs"]
+    cli.main(["train-logistic", *inputs, f"--output={tmp_path}/out"])
+    assert scratch(spark) == before
+    cli.main(["score", f"--trained={tmp_path}/out", f"--test={tmp_path}/t", f"--output={tmp_path}/again"])
+    assert spark.read.csv(f"{tmp_path}/again/probabilities", header=True).count() == 60
