@@ -25,6 +25,8 @@ from riskloom.sources.outputs import Output
 from riskloom.sources.tables import read_table, spread
 from riskloom.workspace import scratch_scope, store_only
 
+SAVED_TAGGER = "spark.riskloom.personalDataTagger"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Repeated rows share their fate."""
@@ -37,8 +39,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date. No row goes, and null stays null."""
-    masked = spread(docs, "doc_id").withColumn("text", PersonalDataFinder.for_corpus(docs).redact("text"))
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date. No row goes, and null stays null.
+
+    A tagger is trained on the corpus, unless the session's ``SAVED_TAGGER`` setting names the folder of a saved one.
+    """
+    saved = spark.conf.get(SAVED_TAGGER, None)
+    finder = PersonalDataFinder.load(spark, saved) if saved else PersonalDataFinder.for_corpus(docs)
+    masked = spread(docs, "doc_id").withColumn("text", finder.redact("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 

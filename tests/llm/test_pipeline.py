@@ -1,12 +1,24 @@
+from pathlib import Path
+
 import pytest
 import tiktoken
 
 import corpus_pipeline
 from riskloom.llm.bpe import SPLIT_PATTERN, read_ranks
+from riskloom.llm.pii import PersonalDataFinder
 from riskloom.llm.queries import BYTE_VOCABULARY
 from riskloom.llm.tokenizing import vocabulary_file
-from riskloom.workspace import store
-from tests.llm.corpus import assert_clashing_columns_survive, bag, documents, odd_rows, prose, with_clashing_columns
+from riskloom.session import preferring
+from riskloom.workspace import shared_folder, store
+from tests.llm.corpus import (
+    TEXT_WITH_KEY,
+    assert_clashing_columns_survive,
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 RANKS = read_ranks(vocabulary_file(BYTE_VOCABULARY))
 LIBRARY = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
@@ -40,7 +52,8 @@ def test_each_stage_takes_effect(spark):
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
     rows = [(*row, None, None) if number % 4 == 0 else row for number, row in enumerate(odd_rows())]
-    docs = store(with_clashing_columns(documents(spark, rows)))
+    further = (f"'mine' AS {name}" for name in ("ids", "n_tokens", "probability", "n_rows", "stays", "_split"))
+    docs = store(with_clashing_columns(documents(spark, rows)).selectExpr("*", *further))
     *filters, encoded = (store(stage(spark, docs, "")) for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes and bag(result) for result in filters)
     changed = [[row[1] for row in bag(result) - bag(docs)] for result in filters]
@@ -55,6 +68,16 @@ def test_mixing_rakes_to_a_given_topic(spark):
     assert mixed.selectExpr("avg(topic)").first()[0] == pytest.approx(0.2, abs=0.01)
 
 
-def test_a_table_without_rows(spark, empty_dir):
+def test_a_saved_tagger_is_used_instead_of_training_one(spark, tmp_path, monkeypatch):
+    PersonalDataFinder.for_corpus(documents(spark, odd_rows())).save(spark, str(tmp_path / "tagger"))
+    monkeypatch.delattr(PersonalDataFinder, "for_corpus")
+    with preferring(spark, {corpus_pipeline.SAVED_TAGGER: str(tmp_path / "tagger")}):
+        masked = corpus_pipeline.mask_personal_data(spark, documents(spark, [(1, TEXT_WITH_KEY)]), "")
+    assert masked.first().text == 'A made-up token = "[SECRET]" in a text'
+
+
+def test_a_table_without_rows_gives_none_and_only_the_result_stays_on_disk(spark, empty_dir):
+    before = set(Path(shared_folder(spark)).glob("scratch/*"))
     result = corpus_pipeline.run(spark, empty_dir)
     assert result.columns == ["doc_id", "lang", "source", "n_chars", "n_tokens", "ids"] and result.count() == 0
+    assert len(set(Path(shared_folder(spark)).glob("scratch/*")) - before) == 1
