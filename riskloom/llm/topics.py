@@ -1,8 +1,9 @@
 """Topics for a corpus that has no such labels: spherical k-means on hashed TF-IDF vectors (Dhillon and Modha 2001).
 
-Words differ most between languages, so plain clusters would only find those again. Each vector is therefore measured
-from the mean of its language. The texts are read once, and every further pass reads their stored term counts and
-shuffles only sums. All sums are of integers, so the topics don't depend on how the rows are partitioned.
+Vectors differ most by language and by length, so plain clusters would only find those again. Each is therefore measured
+from the mean of its stratum: the texts of its language with about as many different words. The texts are read once, and
+every further pass reads their stored term counts and shuffles only sums. All sums are of integers, so the topics don't
+depend on how the rows are partitioned.
 """
 
 import string
@@ -31,12 +32,12 @@ SEED_PASSES = 3
 
 @dataclass(frozen=True)
 class Vectors:
-    """Sparse rows, none of them empty, each with the number of its language."""
+    """Sparse rows, none of them empty, each with the number of its stratum."""
 
     buckets: np.ndarray
     weights: np.ndarray
     lengths: np.ndarray
-    languages: np.ndarray
+    strata: np.ndarray
 
     def dot(self, dense: np.ndarray) -> np.ndarray:
         """The product of each row with each row of ``dense``."""
@@ -51,7 +52,7 @@ class Vectors:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``means`` has a row for each of ``languages`` and a last one for all others, null included."""
+    """``means`` has a row per doubling of length for each of ``languages``, and then for all others, null included."""
 
     inverse_frequencies: np.ndarray
     languages: Sequence[str]
@@ -76,16 +77,17 @@ class TopicModel:
         weights = items["frequency"] * self.inverse_frequencies[buckets]
         scales = UNIT / np.sqrt(np.add.reduceat(weights * weights, starts_of(lengths)))
         languages = pc.index_in(langs, pa.array(self.languages, langs.type)).fill_null(len(self.languages))
-        return Vectors(buckets, (weights * np.repeat(scales, lengths)).astype(np.int32), lengths, languages.to_numpy())
+        strata = languages.to_numpy() * len(self.inverse_frequencies).bit_length() + np.log2(lengths).astype(np.intp)
+        return Vectors(buckets, (weights * np.repeat(scales, lengths)).astype(np.int32), lengths, strata)
 
     def nearest(self, vectors: Vectors) -> np.ndarray:
         """Each vector's closest centroid, the first on ties."""
-        return (vectors.dot(self.centroids) - (self.means @ self.centroids.T)[vectors.languages]).argmax(axis=1)
+        return (vectors.dot(self.centroids) - (self.means @ self.centroids.T)[vectors.strata]).argmax(axis=1)
 
     def topic_sums(self, vectors: Vectors) -> np.ndarray:
-        """For each topic, the sum of what its vectors differ by from the means of their languages."""
+        """For each topic, the sum of what its vectors differ by from the means of their strata."""
         topics, members = self.nearest(vectors), np.zeros((len(self.centroids), len(self.means)), np.int64)
-        np.add.at(members, (topics, vectors.languages), 1)
+        np.add.at(members, (topics, vectors.strata), 1)
         return vectors.sums(topics, *self.centroids.shape) - members @ self.means
 
     def towards(self, sums: np.ndarray) -> "TopicModel":
@@ -96,7 +98,7 @@ class TopicModel:
 
 @dataclass(frozen=True)
 class TopicClustering:
-    """Words are hashed into ``n_buckets``. The ``n_languages`` commonest have a mean each, and all others share one.
+    """Words are hashed into ``n_buckets``. The ``n_languages`` commonest have their own strata; the others share.
 
     Frequencies, means and each of the ``n_passes`` of k-means cover all documents. Only the centroids that the first
     pass starts from come from a sample, of at most ``seed_docs``.
@@ -104,7 +106,7 @@ class TopicClustering:
 
     n_topics: int = 8
     n_buckets: int = 4096
-    n_languages: int = 127
+    n_languages: int = 31
     n_passes: int = 3
     seed_docs: int = 1024
 
@@ -125,7 +127,7 @@ class TopicClustering:
             rows = store(rows.where("octet_length(terms) > 0"))
             sample = rows.orderBy("draw", "lang").limit(self.seed_docs).toArrow()
             if not sample.num_rows:
-                return TopicModel(np.ones(width), [], np.zeros((1, width), np.int64), np.zeros((1, width), np.int32))
+                return TopicModel(np.ones(width), [], np.zeros((width.bit_length(), width)), np.zeros((1, width)))
             model = self._seeded(self._weighting(rows), sample)
             for _ in range(self.n_passes):
                 model = _improved(model, rows)
@@ -133,25 +135,27 @@ class TopicClustering:
 
     def _weighting(self, rows: DataFrame) -> TopicModel:
         """A model with the corpus's frequencies and means, and no centroids yet."""
-        width, sizes = self.n_buckets, rows.where("lang IS NOT NULL").groupBy("lang").count()
-        n_docs, sizes = rows.count(), dict(sizes.orderBy(F.desc("count"), "lang").take(self.n_languages))
+        sizes = rows.where("lang IS NOT NULL").groupBy("lang").count()
+        languages = [row.lang for row in sizes.orderBy(F.desc("count"), "lang").take(self.n_languages)]
+        width, n_docs, n_strata = self.n_buckets, rows.count(), (len(languages) + 1) * self.n_buckets.bit_length()
         holders = _summed(rows, (width,), lambda terms, _: np.bincount(_unpacked(terms)[0]["bucket"], minlength=width))
         inverse_frequencies = 1 + np.floor(LOG_STEPS * np.log((n_docs + 1) / (holders + 1)))
-        model, shape = TopicModel(inverse_frequencies, list(sizes), np.empty(0), np.empty(0)), (len(sizes) + 1, width)
+        model = TopicModel(inverse_frequencies, languages, np.empty(0), np.empty(0))
 
-        def language_sums(terms: pa.Array, langs: pa.Array) -> np.ndarray:
+        def sums_and_sizes(terms: pa.Array, langs: pa.Array) -> np.ndarray:
             vectors = model.vectors(terms, langs)
-            return vectors.sums(vectors.languages, *shape)
+            n_members = np.bincount(vectors.strata, minlength=n_strata)
+            return np.column_stack([vectors.sums(vectors.strata, n_strata, width), n_members])
 
-        n_members = np.array([*sizes.values(), max(1, n_docs - sum(sizes.values()))])
-        return replace(model, means=_summed(rows, shape, language_sums) // n_members[:, None])
+        totals = _summed(rows, (n_strata, width + 1), sums_and_sizes)
+        return replace(model, means=(totals[:, :-1] // np.maximum(1, totals[:, -1:])).astype(np.uint16))
 
     def _seeded(self, model: TopicModel, sample: pa.Table) -> TopicModel:
         """Cluster the sample too finely, so that no topic is missed, and join the clusters that lose least by it."""
         vectors = model.vectors(sample["terms"].combine_chunks(), sample["lang"].combine_chunks())
         n_seeds = min(sample.num_rows, SEEDS_PER_TOPIC * self.n_topics)
         seeds = vectors.sums(np.minimum(np.arange(sample.num_rows), n_seeds), n_seeds + 1, self.n_buckets)
-        sums = seeds[:n_seeds] - model.means[vectors.languages[:n_seeds]]
+        sums = seeds[:n_seeds] - model.means[vectors.strata[:n_seeds]]
         for _ in range(SEED_PASSES):
             sums = model.towards(sums).topic_sums(vectors).astype(np.float64)
         while len(sums) > self.n_topics:

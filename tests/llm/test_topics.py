@@ -36,6 +36,14 @@ def test_planted_topics_are_recovered_across_languages(spark, subjects):
     assert sum(main.values()) >= 0.98 * 1500
 
 
+def test_prose_without_subjects_is_not_sorted_by_its_length(spark):
+    docs = documents(spark, [(seed, prose(seed, int(20 * 2 ** (seed / 200)))) for seed in range(1200)])
+    rows = labelled(TopicClustering(n_topics=4).fit(docs), docs)
+    lengths, found = np.log([len(row.text) for row in rows]), np.array([row.found for row in rows])
+    explained = np.array([lengths[found == topic].mean() for topic in found])
+    assert explained.var() < 0.1 * lengths.var()
+
+
 def test_partitioning_changes_no_centroid(spark):
     rows = [*planted(200, [0, 1, 2]), *odd_rows()]
     one, many = (TopicClustering(seed_docs=50).fit(documents(spark, rows, n)) for n in (1, 7))
@@ -58,8 +66,9 @@ def test_a_pass_equals_dense_k_means_on_all_rows(spark):
     rarity = 1 + np.floor(10 * np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)))
     vectors = (counts > 0) * np.round(1 + np.log(np.maximum(counts, 1)), 1) * rarity
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    for members in (is_english, ~is_english):
-        vectors[members] -= vectors[members].mean(axis=0)
+    strata = 2 * np.floor(np.log2((counts > 0).sum(axis=1))) + is_english
+    for stratum in set(strata):
+        vectors[strata == stratum] -= vectors[strata == stratum].mean(axis=0)
     closeness = vectors @ before.centroids.T / UNIT
     np.testing.assert_allclose(closeness[np.arange(len(found)), found], closeness.max(axis=1), atol=1e-3)
     sums = np.array([vectors[found == topic].sum(axis=0) for topic in range(3)])
