@@ -3,19 +3,20 @@
 Each part, such as a language, has a tree of its leaves, and a last tree joins their subroots. Only every ``stride``-th
 level is written. Between two of them lie aligned subtrees of at most ``arity**stride`` stored nodes. To extract proofs,
 each subtree becomes one row, regenerates its interior nodes, hands the siblings down and is discarded. So no group
-grows with a part, and the path above a subtree is shuffled once for all its nodes.
+grows with a part, and the path above a subtree is shuffled once for all its nodes. For the proofs of a few rows, only
+the subtrees on their paths are shuffled and regenerated.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import sql
-from riskloom.functions.frames import local_table
-from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_lookup
+from riskloom.functions.frames import local_table, union_all
+from riskloom.operators.lookups import ROW_OVERHEAD_BYTES, join_by_names, join_lookup
 from riskloom.operators.ordering import number_sorted
 from riskloom.sources.outputs import Output
 from riskloom.workspace import store
@@ -110,12 +111,43 @@ class Manifest:
         """A stored level: each ``node`` with its ``tree``, its ``position`` and the ``width`` of that tree's level."""
         return self.spark.read.parquet(f"{self.folder}/level_{number}")
 
-    def proofs(self) -> DataFrame:
+    def proofs(self, of: DataFrame | None = None) -> DataFrame:
         """Every row's key, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
         A proof has a step per level, from the leaf up. Each holds the joined digests ``before`` and ``after`` the node.
+
+        A table ``of`` keys limits this to the rows that have one of them. Null selects the rows without a key, and
+        repeated and unknown keys add nothing.
+        """
+        leaves = self.level(0).select("key", "tree", "position")
+        if of is None:
+            return self._proved(leaves)
+        key = F.col(sql.quote(self.layout.key)).cast(leaves.schema["key"].dataType)
+        wanted = store(of.select(key.alias("key"), F.lit(True).alias("is_wanted")).distinct())
+        chosen = join_by_names(leaves, wanted, ["key"], _measure(wanted, "key")[1])
+        return self._proved(store(chosen.where("is_wanted").drop("is_wanted")))
+
+    def audit(self) -> DataFrame:
+        """Where the written files no longer agree with each other. An intact manifest gives no row.
+
+        Every stored node above the leaves is ``recomputed`` from its stored descendants. Those that differ from the
+        ``stored`` digest are listed by ``level``, ``tree`` and ``position``, with null for a side that is lost. The
+        root in the summary counts as one level above the last.
         """
-        return self._proved(self.level(0).select("key", "tree", "position"))
+        place, last, pairs = ["tree", "position"], len(self.sizes) - 1, []
+        for number in range(last):
+            tree, position = self._parent(number)
+            top = f"bigint({tree}) AS tree", f"{position} AS position", f"row_{self.layout.stride}[0] AS node"
+            pairs.append((self.level(number + 1), _subtrees(self.level(number), self.layout).selectExpr(*top)))
+        published = [(0, 0, self.root)] if self.root else []
+        pairs.append((local_table(self.spark, published, "tree long, position long, node string"), self.level(last)))
+        compared = union_all(
+            stored.selectExpr(*place, "node AS stored")
+            .join(below.selectExpr(*place, "node AS recomputed").hint("merge"), place, "full")
+            .selectExpr(f"{number} AS level", "*")
+            for number, (stored, below) in enumerate(pairs, start=1)
+        )
+        return compared.where("NOT stored <=> recomputed")
 
     def verify(self, docs: DataFrame) -> DataFrame:
         """Check rows against the manifest: the columns of ``proofs``, with ``folded_root`` and ``verified``.
@@ -145,10 +177,11 @@ class Manifest:
     def _proved(self, rows: DataFrame, *keep: str) -> DataFrame:
         beyond = f"CAST(array() AS {PROOF_TYPE}) AS above", "true AS is_top", "string(NULL) AS subroot"
         runs = self.level(len(self.sizes) - 1).selectExpr("tree", "0L AS run", "array(node) AS nodes", *beyond)
-        for number in reversed(range(len(self.sizes) - 1)):
-            runs = self._runs(number, runs)
+        n_rows = rows.count()
+        for number, nodes in reversed(list(enumerate(self._levels_for(rows, n_rows)))):
+            runs = self._runs(number, nodes, runs)
         n_steps = len(self.sizes) * self.layout.stride
-        n_runs = self.sizes[0] // self.layout.arity + self.sizes[1]
+        n_runs = min(self.sizes[0], n_rows * self.layout.span) // self.layout.arity + min(self.sizes[1], n_rows)
         n_bytes = n_runs * n_steps * (ROW_OVERHEAD_BYTES + self.layout.arity * DIGEST_BYTES)
         own_run = {"run_tree": "tree", "run": f"position DIV {self.layout.arity}"}
         rows, runs = rows.withColumn("split", F.spark_partition_id()), runs.withColumnRenamed("tree", "run_tree")
@@ -161,12 +194,31 @@ class Manifest:
             *keep,
         )
 
-    def _runs(self, number: int, upper_runs: DataFrame) -> DataFrame:
+    def _levels_for(self, rows: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+        """The stored levels below the root. One with more subtrees than there are rows is cut to their paths."""
+        places = rows.select("tree", "position")
+        for number, n_subtrees in enumerate(self.sizes[1:]):
+            nodes = self.level(number)
+            touched = places.selectExpr("tree", f"position DIV {self.layout.span} AS subtree")
+            if n_rows < n_subtrees:
+                touched = store(touched.distinct().withColumn("is_touched", F.lit(True)))
+                nodes = nodes.selectExpr("*", f"position DIV {self.layout.span} AS subtree")
+                nodes = join_by_names(nodes, touched, ["tree", "subtree"], 2 * ROW_OVERHEAD_BYTES * n_rows)
+                nodes = nodes.where("is_touched").drop("subtree", "is_touched")
+            yield nodes
+            tree, position = self._parent(number)
+            places = touched.selectExpr(f"bigint({tree}) AS tree", f"{position} AS position")
+
+    def _parent(self, number: int) -> tuple[str, str]:
+        """The expressions for the tree and the position that the top of a level's ``subtree`` has in the next."""
+        return ("0", "tree") if number + 1 == self.junction else ("tree", "subtree")
+
+    def _runs(self, number: int, nodes: DataFrame, upper_runs: DataFrame) -> DataFrame:
         """Each ``run`` of a stored level with its ``nodes`` and the steps ``above`` it, from the next level's runs."""
         arity, is_below_junction = self.layout.arity, number + 1 == self.junction
-        tree, position = ("0", "tree") if is_below_junction else ("tree", "subtree")
+        tree, position = self._parent(number)
         parents = upper_runs.withColumnRenamed("tree", "run_tree").hint("merge")
-        subtrees = _subtrees(self.level(number), self.layout)
+        subtrees = _subtrees(nodes, self.layout)
         subtrees = subtrees.join(parents, F.expr(f"run_tree = {tree} AND run = {position} DIV {arity}")).selectExpr(
             *subtrees.columns,
             f"{self._path(position)} AS path",

@@ -1,9 +1,11 @@
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from riskloom.llm import manifest as merkle
 from riskloom.llm.manifest import Layout, Manifest, fold
 from tests.llm import plain_manifest
 from tests.llm.corpus import as_table, documents, odd_rows, with_clashing_columns
@@ -49,6 +51,42 @@ def test_changed_and_unknown_rows_fail_and_all_others_pass(spark, limits, tmp_pa
         assert plain_manifest.folded(checked.leaf, checked.proof) == manifest.root
 
 
+@pytest.fixture(scope="module")
+def deep(spark, tmp_path_factory) -> Manifest:
+    """Subtrees of 25 nodes, so that a stored level lies between the leaves and the subroots."""
+    folder = str(tmp_path_factory.mktemp("deep") / "manifest")
+    return Manifest.write(documents(spark, [*ROWS, (None, "no key", "de")]), folder, Layout(arity=5, stride=2))
+
+
+def test_a_few_proofs_regenerate_only_the_subtrees_on_their_paths(spark, deep, monkeypatch):
+    n_regenerated, subtrees = [], merkle._subtrees
+
+    def counted(nodes, layout):
+        n_regenerated.append(nodes.count())
+        return subtrees(nodes, layout)
+
+    monkeypatch.setattr(merkle, "_subtrees", counted)
+    keys = [ROWS[0][0], ROWS[522][0], ROWS[522][0], ROWS[700][0], None, 10**12]
+    asked = with_clashing_columns(documents(spark, [(key, "") for key in keys]))
+    everything = plainly_proved([*ROWS, (None, "no key", "de")], arity=5)
+    assert proved(deep.proofs(of=asked)) == {entry: 1 for entry in everything if entry[0] in keys}
+    # Two of the rows lie in full subtrees, and the others in parts of one leaf and of eight.
+    assert n_regenerated[-1] == 2 * 25 + 1 + 8
+
+
+def test_an_audit_finds_altered_and_lost_nodes(deep, tmp_path):
+    assert deep.audit().collect() == []
+    # This damage is made up for the test: one leaf is overwritten, and the last subtree of its part is lost.
+    tree = deep.level(0).where("width = 513").first().tree
+    altered = F.expr(f"IF(tree = {tree} AND position = 60, repeat('0', 64), node)")
+    leaves = deep.level(0).withColumn("node", altered).where(f"tree != {tree} OR position < 500")
+    for number in range(len(deep.sizes)):
+        (deep.level(number) if number else leaves).write.parquet(str(tmp_path / f"level_{number}"))
+    found = sorted(replace(deep, folder=str(tmp_path), root="f" * 64).audit().collect())
+    assert [row[:3] for row in found] == [(1, tree, 2), (1, tree, 20), (len(deep.sizes), 0, 0)]
+    assert [row.recomputed for row in found[1:]] == [None, deep.root]
+
+
 def test_a_lone_leaf_is_the_root_and_nothing_is_overwritten(spark, tmp_path):
     docs = documents(spark, [(1, "only")])
     manifest = Manifest.write(docs, str(tmp_path / "manifest"))
@@ -61,5 +99,5 @@ def test_a_lone_leaf_is_the_root_and_nothing_is_overwritten(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     manifest = Manifest.write(documents(spark, []), str(tmp_path / "manifest"))
-    assert manifest.root is None and manifest.proofs().count() == 0
+    assert manifest.root is None and manifest.proofs().count() == manifest.audit().count() == 0
     assert [row.verified for row in manifest.verify(documents(spark, [(1, "new")])).collect()] == [False]
