@@ -53,7 +53,7 @@ class Centroids:
 
     def gaps(self, queries: np.ndarray, distance: Minkowski) -> Iterator[tuple[slice, np.ndarray]]:
         """Some of the queries at a time, with a number for each list that rises with the distance to its centroid."""
-        return _gaps(queries, self.points, distance)
+        return _gaps(queries, self.points, distance.numeric)
 
 
 def _usual_range(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

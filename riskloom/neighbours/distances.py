@@ -30,6 +30,11 @@ class Minkowski:
 
     power: float
 
+    @property
+    def numeric(self) -> "Minkowski":
+        """The form that reads every item as a number, and so also applies to the mean of several points."""
+        return self
+
     def exact(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (np.abs(a - b) ** self.power).sum(axis=-1) ** (1 / self.power)
 
@@ -111,9 +116,59 @@ class SharedFeatures(Minkowski):
         return (queries @ points.T) / (queries[:, :width] @ points[:, width : 2 * width].T)
 
 
-def distance_named(metric: str, p: float = 2) -> Minkowski:
-    """The distance called 'euclidean', 'manhattan' or 'minkowski', the last with power ``p``."""
+@dataclass(frozen=True)
+class WithLevels(Minkowski):
+    """The distance between one-hot encoded rows, from points whose last ``level_items`` each stand for a whole column.
+
+    Such an item is 0 if none of the column's indicators is set, and otherwise a number up to 1 that names the one that
+    is. Different items are then at most 1 apart, yet differ in one or two indicators, so boxes still give true bounds.
+    """
+
+    level_items: int
+
+    @property
+    def numeric(self):
+        return distance_named("minkowski", self.power)
+
+    def exact(self, a, b):
+        first = a.shape[-1] - self.level_items
+        powers = (np.abs(a[..., :first] - b[..., :first]) ** self.power).sum(axis=-1)
+        return (powers + _differing_indicators(a[..., first:], b[..., first:]).sum(axis=-1)) ** (1 / self.power)
+
+    def frame(self, points):
+        return self.numeric.frame(self._without_levels(points))
+
+    def operands(self, points, frame, as_queries):
+        numbers = self.numeric.operands(self._without_levels(points), frame, as_queries)
+        # Two levels may become one in single precision, which only lowers the floor.
+        return np.hstack([numbers, points[:, -self.level_items :]], dtype=numbers.dtype)
+
+    def floor(self, queries, points):
+        first = queries.shape[1] - self.level_items
+        differing = np.zeros((len(queries), len(points)), queries.dtype)
+        for ours, theirs in zip(queries.T[first:], np.ascontiguousarray(points.T[first:])):
+            differing += _differing_indicators(ours[:, None], theirs)
+        # The sum may be rounded upwards, in single precision too.
+        return (self.numeric.floor(queries[:, :first], points[:, :first]) + differing) * (1 - 2.0**-22)
+
+    def _without_levels(self, points: np.ndarray) -> np.ndarray:
+        return np.pad(points[:, : -self.level_items], [(0, 0), (0, self.level_items)])
+
+
+def _differing_indicators(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return (ours != theirs) * np.add(ours != 0, theirs != 0, dtype=np.int8)
+
+
+def distance_named(metric: str, p: float = 2, level_items: int = 0) -> Minkowski:
+    """The distance called 'euclidean', 'manhattan' or 'minkowski', the last with power ``p``.
+
+    The last ``level_items`` of a point are read as ``WithLevels`` describes.
+    """
     powers = {"euclidean": 2, "manhattan": 1, "minkowski": p}
     if metric not in powers or powers[metric] < 1:
         raise ValueError(f"Use 'euclidean', 'manhattan' or 'minkowski' with p >= 1, not {metric!r} with p = {p}.")
+    if level_items < 0:
+        raise ValueError("The number of level items cannot be negative.")
+    if level_items:
+        return WithLevels(powers[metric], level_items)
     return Euclidean() if powers[metric] == 2 else Minkowski(powers[metric])

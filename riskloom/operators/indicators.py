@@ -49,13 +49,19 @@ class Vocabulary:
             "position", f"concat({feature}, '_', value) AS name", "column_no", f"{feature} AS feature", "value AS level"
         )
 
-    def indicate(self, df: DataFrame, output: str, key: str, drop_first: bool = False) -> DataFrame:
-        """Add each row's sparse indicators. A few levels become part of the plan, and more are joined."""
+    def locate(self, df: DataFrame, key: str) -> tuple[DataFrame, list[str]]:
+        """The rows, and an expression over them for each column's position, which is null for an unknown level.
+
+        A few levels become part of the plan, and more are joined.
+        """
         if sum(self.levels.n_bytes) <= limit(df.sparkSession, "inlinedBytes"):
-            rows, found = df, [self._searched(df, column_no) for column_no in range(len(self.levels.columns))]
-        else:
-            rows = self.levels.attach(df, lambda name: {"value": level_of(df, name)}, "position", key)
-            found = [sql.quote(f"{name}_position") for name in self.levels.columns]
+            return df, [self._searched(df, column_no) for column_no in range(len(self.levels.columns))]
+        rows = self.levels.attach(df, lambda name: {"value": level_of(df, name)}, "position", key)
+        return rows, [sql.quote(f"{name}_position") for name in self.levels.columns]
+
+    def indicate(self, df: DataFrame, output: str, key: str, drop_first: bool = False) -> DataFrame:
+        """Add each row's sparse indicators."""
+        rows, found = self.locate(df, key)
         if drop_first:
             found = [self.without_firsts(position, str(column_no)) for column_no, position in enumerate(found)]
         listed = sql.with_expressions(rows, {output: f"CAST(array_compact({sql.array(found)}) AS ARRAY<INT>)"})
@@ -65,11 +71,12 @@ class Vocabulary:
     def without_firsts(self, position: str, column_no: str) -> str:
         """The expression for where an item moves when each column loses its first level; null for those."""
         n_lost = accumulate(int(count > 0) for count in self.levels.n_entries)
-        first, lost = (per_column(map(str, numbers), column_no) for numbers in (self._firsts, n_lost))
+        first, lost = (per_column(map(str, numbers), column_no) for numbers in (self.firsts, n_lost))
         return f"nullif({position}, {first}) - {lost}"
 
     @property
-    def _firsts(self) -> list[int]:
+    def firsts(self) -> list[int]:
+        """The position of each column's first level, and then the number of all."""
         return [0, *accumulate(self.levels.n_entries)]
 
     @cached_property
@@ -77,7 +84,7 @@ class Vocabulary:
         return self.levels.table.toArrow().sort_by("position")["value"].to_pylist()
 
     def _searched(self, df: DataFrame, column_no: int) -> str:
-        first, end = self._firsts[column_no : column_no + 2]
+        first, end = self.firsts[column_no : column_no + 2]
         known, level = sql.constants(self._in_order[first:end], "string"), level_of(df, self.levels.columns[column_no])
         return f"nullif(int(array_position({known}, {level})), 0) + {first} - 1"
 

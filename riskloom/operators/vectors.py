@@ -25,7 +25,6 @@ from riskloom.operators.statistics import (
     clipped_moments,
     collected_levels,
     exact_share,
-    level_counts,
     level_table,
     moments,
     quantiles,
@@ -189,27 +188,15 @@ class StandardVectorizer(Estimator):
 
 @dataclass
 class UnitRangeVectorizer(Estimator):
-    """Points for neighbour search, in which every item's training range is [0, 1].
-
-    Numbers are filled with their median. A categorical column gives an indicator for each level but its first,
-    all 0 for a null or unseen value.
-    """
+    """Numbers filled with their median, and scaled so that every item's training range is [0, 1]."""
 
     numeric: Sequence[str]
-    categorical: Sequence[str] = ()
 
     def _fit(self, df):
-        ranges, levels = concurrently(
-            df.sparkSession,
-            lambda: quantiles(df, self.numeric, [0, 0.5, 1]),
-            lambda: level_counts(df, self.categorical),
-        )
         specs = []
-        for name, values in ranges.items():
+        for name, values in quantiles(df, self.numeric, [0, 0.5, 1]).items():
             low, median, high = (DEFAULT_NUMBER if value is None else value for value in values)
             specs.append(FeatureSpec(name, name, None, median, mean=low, std=high - low or 1.0))
-        for name, counts in levels.items():
-            specs += [FeatureSpec(indicator_name(name, level), name, level) for level in sorted_levels(counts)[1:]]
         return VectorModel(specs)
 
 

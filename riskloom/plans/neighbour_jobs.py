@@ -30,7 +30,8 @@ def weighted_votes(
     prepared = prepare(unit_range_recipe(train), train, test)
     candidates, held_out = split(prepared.train, settings.HOLDOUT_SHARE)
     queries = tagged({"holdout": held_out} if test is None else {"holdout": held_out, "test": prepared.test})
-    found = replace(estimator, k=max(counts)).fit(candidates).with_neighbours(queries)
+    widest = replace(estimator, k=max(counts), level_items=prepared.vectors.level_items)
+    found = widest.fit(candidates).with_neighbours(queries)
     votes = sql.array(
         f"struct({k} AS k, {winning_label(f'slice(neighbours, 1, {k})', weighted=True)} AS prediction)" for k in counts
     )

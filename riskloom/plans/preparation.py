@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.frames import tagged
 from riskloom.neighbours.imputation import NeighbourImputer
+from riskloom.neighbours.points import PointModel, PointVectorizer
 from riskloom.operators.cleaning import feature_columns, select_features
 from riskloom.operators.encoding import FrequencyEncoder, LabelEncoder, TargetEncoder
 from riskloom.operators.formulas import Formulas
 from riskloom.operators.imputation import Imputer
 from riskloom.operators.ranks import PercentileRanker
-from riskloom.operators.vectors import ClippedVectorizer, FeatureSpec, UnitRangeVectorizer, VectorModel
+from riskloom.operators.vectors import ClippedVectorizer, FeatureSpec, VectorModel
 from riskloom.plans import features
 from riskloom.schema import IDENTIFIERS, KEY, LABEL
 from riskloom.session import limit
@@ -90,7 +91,7 @@ def coded_recipe(train: DataFrame) -> Chain:
 
 def unit_range_recipe(train: DataFrame) -> Chain:
     """For neighbour votes: median filling, one-hot encoding without first levels, and scaling to [0, 1]."""
-    return Chain([UnitRangeVectorizer(*feature_columns(train, NOT_FEATURES))])
+    return Chain([PointVectorizer(*feature_columns(train, NOT_FEATURES))])
 
 
 @dataclass
@@ -102,7 +103,7 @@ class Prepared:
     test: DataFrame | None = None
 
     @property
-    def vectors(self) -> VectorModel:
+    def vectors(self) -> VectorModel | PointModel:
         return self.model.stages[-1]
 
     @property
