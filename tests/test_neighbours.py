@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.neighbours import block, regions, search
+from riskloom.neighbours import block, regions, search, sweep
 from riskloom.neighbours.cells import Cells
 from riskloom.neighbours.classifier import NeighbourClassifier, NeighbourModel
 from riskloom.neighbours.distances import Euclidean, SharedFeatures, distance_named
@@ -120,6 +120,41 @@ def test_dense_vectors_are_searched_in_bounded_waves_that_move_no_candidate(spar
         assert scan and "Exchange" not in above and len(re.findall("Exchange hashpartitioning", plan)) == 1, plan
 
 
+def test_queries_that_reach_most_regions_are_not_copied_to_each(spark, limits, monkeypatch):
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=100_000)
+    monkeypatch.setattr(sweep, "REGIONS_PER_SHELF", 3)
+    monkeypatch.setattr(sweep, "PACKS_PER_CROWD", 4)
+    n_sent, visit = [], regions.Regions.visit
+
+    def count_and_visit(self, visitors, *rest):
+        n_sent.append(visitors.count())
+        return visit(self, visitors, *rest)
+
+    monkeypatch.setattr(regions.Regions, "visit", count_and_visit)
+    points, keys = np.random.default_rng(0).integers(0, 3, (800, 24)) / 7, np.arange(800)
+    points[::9], folds = points[0], keys % 4
+    rows = points_table(spark, points, fold=folds)
+    found = neighbour_index(rows, Euclidean(), 5, group="fold").search(rows, barred_group="fold")
+    assert keys_and_distances(column(found, "neighbours")) == [
+        brute_force.nearest(query, points[folds != fold], keys[folds != fold], 5) for query, fold in zip(points, folds)
+    ]
+    assert sum(n_sent) <= 2 * len(points)
+
+
+def test_a_sweep_finds_the_donors_of_points_with_gaps(spark, limits, monkeypatch):
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
+    monkeypatch.setattr(search, "MOST_TRIPS_PER_ROW", 0)
+    random, keys = np.random.default_rng(0), np.arange(400)
+    points, queries = random.integers(0, 9, (400, 4)) / 7, random.integers(0, 9, (60, 4)) / 7
+    points[random.random(points.shape) < 0.3] = queries[random.random(queries.shape) < 0.3] = np.nan
+    queries[0] = queries[:, 2] = np.nan
+    index = neighbour_index(points_table(spark, points), SharedFeatures(), 5)
+    found, has = column(index.search(points_table(spark, queries), needs="2"), "neighbours"), ~np.isnan(points[:, 2])
+    assert keys_and_distances(found) == [
+        brute_force.nearest(query, points[has], keys[has], 5, shared_only=True) for query in queries
+    ]
+
+
 def test_a_crowd_of_queries_is_shared_among_copies_of_its_region(spark, limits, monkeypatch):
     limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
     monkeypatch.setattr(buckets, "SMALLEST_CROWD", 10)
