@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom.evaluation.metrics import Evaluation
 from riskloom.functions import sql
 from riskloom.functions.frames import tagged, union_all
+from riskloom.session import limit
 from riskloom.stages import Estimator, Transformer
 from riskloom.workspace import concurrently, materialize
 
@@ -51,6 +52,7 @@ class RefittedFoldModels(FoldModels):
     """Any estimator, such as a whole ``Chain``, fitted from scratch without each fold.
 
     It costs a fit per fold, but not even the preparation of a model has then seen the rows that it scores.
+    Each fit may cache its own copy of the rows, so on a large table they take turns.
     """
 
     models: Sequence[Transformer]
@@ -58,6 +60,8 @@ class RefittedFoldModels(FoldModels):
     @classmethod
     def of(cls, estimator: Estimator, df: DataFrame, n_folds: int) -> "RefittedFoldModels":
         fits = (partial(estimator.fit, df.where(f"fold != {fold}").drop("fold")) for fold in range(n_folds))
+        if df.count() > limit(df.sparkSession, "concurrentFitRows"):
+            return cls([fit() for fit in fits])
         return cls(concurrently(df.sparkSession, *fits))
 
     @property

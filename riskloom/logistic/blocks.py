@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ PARTITION_BYTES = 128 << 20
 # No task, and no collect, adds up more partial sums than this.
 FAN_IN = 64
 
+# Indicators, flags and counts repeat a few values, so a block shrinks several times over.
+_CODEC = "zstd"
 _BLOCK_SCHEMA = "signed binary, positive binary, fold binary, shard binary"
 _SUM_SCHEMA = "request int, total binary"
 
@@ -114,7 +117,7 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
         n_partitions = rows.rdd.getNumPartitions()
         table = rows.drop("key").withColumn("shard", F.lit(0)).mapInArrow(pack_batches, _BLOCK_SCHEMA)
     with cached(table):
-        yield Blocks(table, n_partitions, _unpack, FAN_IN)
+        yield Blocks(table, n_partitions, partial(_unpack, width), FAN_IN)
 
 
 def _pack(rows: pa.Table | pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -122,14 +125,15 @@ def _pack(rows: pa.Table | pa.RecordBatch, width: int) -> pa.RecordBatch:
     signed = np.column_stack([to_matrix(rows["features"], width), np.ones(len(positive))])
     signed[~positive] *= -1
     numbers = {name: rows[name].to_numpy().astype(np.int32) for name in ("fold", "shard")}
-    arrays = {"signed": signed, "positive": positive, **numbers}
-    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+    rest = {name: [array.tobytes()] for name, array in {"positive": positive, **numbers}.items()}
+    return pa.record_batch({"signed": [pa.compress(signed.tobytes(), _CODEC, asbytes=True)], **rest})
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
+def _unpack(width: int, batch: pa.RecordBatch) -> Iterator[Block]:
     for signed, positive, *numbers in zip(*batch.columns):
         positive = np.frombuffer(positive.as_buffer(), bool)
-        signed = np.frombuffer(signed.as_buffer()).reshape(len(positive), -1)
+        signed = pa.decompress(signed.as_buffer(), 8 * (width + 1) * len(positive), _CODEC)
+        signed = np.frombuffer(signed).reshape(len(positive), -1)
         yield Block(signed, positive, *(np.frombuffer(column.as_buffer(), np.int32) for column in numbers))
 
 

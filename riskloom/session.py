@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 LIMITS = {
     # Up to this many levels of a table's text columns are collected. Of more, the rare ones stay in a table.
     "collectedLevels": 512,
+    # Folds of a table of up to this many rows are refitted side by side. With more they take turns.
+    "concurrentFitRows": 250_000,
     # Trees on up to this many rows try all values of a node. On more, histograms first rule most of them out.
     "exhaustiveRows": 50_000,
     # Levels or positions up to this size are written into the plan. More are joined.
