@@ -1,13 +1,20 @@
 """What a task holds or reads, and what a job leaves on disk, stays bounded as the tables grow."""
 
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 
 from riskloom.evaluation.validation import RefittedFoldModels
 from riskloom.logistic import blocks
 from riskloom.stages import ChainModel, Estimator
+from riskloom.trees.classifier import DecisionTree, TreeFoldModels
+from riskloom.trees.routing import Router
+from riskloom.workspace import relay
+from tests.frames import column, points_table
 
 
 def labelled_vectors(spark, n_rows: int, width: int):
@@ -34,3 +41,25 @@ def test_cached_training_blocks_are_smaller_than_their_matrices(spark):
         assert cache.table.selectExpr("sum(length(signed))").first()[0] < 5_000 * 50
         (total,) = cache.sums([lambda block: np.abs(block.signed).sum(axis=0)])
     assert total.tolist() == [sum(row % 7 for row in range(5_000))] * 50 + [5_000]
+
+
+def test_trees_too_large_to_broadcast_are_not_joined_level_by_level(spark, limits, monkeypatch):
+    random = np.random.default_rng(0)
+    rows = points_table(spark, random.normal(size=(600, 3)), y=random.integers(0, 2, 600), fold=np.arange(600) % 3)
+    models = DecisionTree("y").fit_folds(rows, 3)
+    expected = [column(models.trees.route(rows, "fold"), name) for name in ("leaf_path", "score")]
+    limits(treeBroadcastNodes=models.trees.nodes.count() - 1)
+    monkeypatch.setattr(Router, "_route_by_joins", lambda *_: pytest.fail("The rows were stored at every level."))
+    large = TreeFoldModels(replace(models.trees), 3)
+    assert [column(large.trees.route(rows, "fold"), "leaf_path"), column(large.out_of_fold(rows), "score")] == expected
+
+
+def test_a_relay_keeps_only_its_latest_table(spark):
+    rows, files = spark.range(3), []
+    with relay(spark) as hand_on:
+        for _ in range(3):
+            rows = hand_on(rows.selectExpr("id + 1 AS id"))
+            files.append(Path(urlparse(rows.inputFiles()[0]).path))
+        assert [file.exists() for file in files] == [False, False, True]
+        assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
+    assert not files[-1].exists()
