@@ -1,6 +1,7 @@
 """What a task holds or reads, and what a job leaves on disk, stays bounded as the tables grow."""
 
 import threading
+import tracemalloc
 from dataclasses import dataclass, replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -13,6 +14,8 @@ from riskloom.logistic import blocks
 from riskloom.stages import ChainModel, Estimator
 from riskloom.trees.classifier import DecisionTree, TreeFoldModels
 from riskloom.trees.routing import Router
+from riskloom.trees.rules import GrowthRules
+from riskloom.trees.subtree import grow_subtree
 from riskloom.workspace import relay
 from tests.frames import column, points_table
 
@@ -22,6 +25,15 @@ def labelled_vectors(spark, n_rows: int, width: int):
     return spark.range(n_rows).selectExpr(*columns)
 
 
+def peak_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_folds_of_a_large_table_are_refitted_in_turn(spark):
     fitting = threading.Lock()
 
@@ -63,3 +75,10 @@ def test_a_relay_keeps_only_its_latest_table(spark):
         assert [file.exists() for file in files] == [False, False, True]
         assert sorted(row.id for row in rows.collect()) == [3, 4, 5]
     assert not files[-1].exists()
+
+
+@pytest.mark.parametrize("rules", [GrowthRules("entropy", max_depth=4), GrowthRules(max_depth=4, max_values=100)])
+def test_growing_a_subtree_takes_less_memory_than_a_copy_of_its_points(rules):
+    random = np.random.default_rng(0)
+    points, labels = random.normal(size=(80, 10_000)).T, random.integers(0, 2, 10_000)
+    assert peak_bytes(lambda: grow_subtree(points, labels, 2, "T", rules, leaf_price=0)) < points.nbytes
