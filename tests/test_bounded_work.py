@@ -7,10 +7,14 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.evaluation.validation import RefittedFoldModels
+from riskloom.functions.arrays import to_lists
 from riskloom.logistic import blocks
+from riskloom.neighbours.block import Block, in_cells
+from riskloom.neighbours.distances import Euclidean, SharedFeatures
 from riskloom.stages import ChainModel, Estimator
 from riskloom.trees.classifier import DecisionTree, TreeFoldModels
 from riskloom.trees.routing import Router
@@ -82,3 +86,12 @@ def test_growing_a_subtree_takes_less_memory_than_a_copy_of_its_points(rules):
     random = np.random.default_rng(0)
     points, labels = random.normal(size=(80, 10_000)).T, random.integers(0, 2, 10_000)
     assert peak_bytes(lambda: grow_subtree(points, labels, 2, "T", rules, leaf_price=0)) < points.nbytes
+
+
+@pytest.mark.parametrize("distance", [Euclidean(), SharedFeatures()])
+def test_preparing_a_region_takes_little_more_memory_than_it_keeps(distance):
+    points, keys, made = np.random.default_rng(0).normal(size=(60_000, 20)), np.arange(60_000), []
+    vectors = to_lists(points.ravel(), np.full(60_000, 20))
+    stored = in_cells(pa.table({"key": keys, "point": vectors, "value": keys * 0.0, "group": keys * 0}), 20, 5)
+    peak = peak_bytes(lambda: made.append(Block(stored, 20, distance)))
+    assert peak - made[0].points.nbytes - made[0].operands.nbytes < 0.75 * points.nbytes
