@@ -18,6 +18,8 @@ from riskloom.workspace import cached
 BLOCK_BYTES = 32 << 20
 FEWEST_BLOCK_ROWS = 1_024
 PARTITION_BYTES = 128 << 20
+# Blocks stay where they were packed unless their partitions would be this many times too large.
+OVERFILL = 2
 # No task, and no collect, adds up more partial sums than this.
 FAN_IN = 64
 
@@ -95,6 +97,7 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
 
     A large table is packed where it lies. It is dealt out by the hash of the key only if there are to be ``n_shards``,
     or if it is so small that its partitions would leave cores idle. Blocks hold whole shards, and change no result.
+    Vectors can be many times wider than the columns that a split was sized by. Then the packed blocks are dealt out.
     """
     spark = rows.sparkSession
 
@@ -114,8 +117,11 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
         dealt = dealt.withColumn("block", F.col("shard") % n_blocks).repartitionById(n_partitions, "block")
         table = dealt.groupBy("block").applyInArrow(pack_group, _BLOCK_SCHEMA)
     else:
-        n_partitions = rows.rdd.getNumPartitions()
         table = rows.drop("key").withColumn("shard", F.lit(0)).mapInArrow(pack_batches, _BLOCK_SCHEMA)
+        if (n_splits := rows.rdd.getNumPartitions()) * OVERFILL < n_partitions:
+            table = table.repartition(n_partitions)
+        else:
+            n_partitions = n_splits
     with cached(table):
         yield Blocks(table, n_partitions, partial(_unpack, width), FAN_IN)
 

@@ -95,3 +95,12 @@ def test_preparing_a_region_takes_little_more_memory_than_it_keeps(distance):
     stored = in_cells(pa.table({"key": keys, "point": vectors, "value": keys * 0.0, "group": keys * 0}), 20, 5)
     peak = peak_bytes(lambda: made.append(Block(stored, 20, distance)))
     assert peak - made[0].points.nbytes - made[0].operands.nbytes < 0.75 * points.nbytes
+
+
+def test_vectors_that_outgrow_their_splits_are_cached_in_bounded_partitions(spark, monkeypatch):
+    n_splits = spark.sparkContext.defaultParallelism
+    n_rows = 60_000 * n_splits
+    monkeypatch.setattr(blocks, "PARTITION_BYTES", 20_000 * 8 * 4)
+    with blocks.training_blocks(labelled_vectors(spark, n_rows, 2), n_rows, 2, None) as cache:
+        assert cache.n_partitions == cache.table.rdd.getNumPartitions() == 3 * n_splits
+        assert cache.sums([lambda block: np.abs(block.signed[:, -1:]).sum(axis=0)]) == [n_rows]
