@@ -15,7 +15,7 @@ from riskloom.functions.arrays import to_matrix
 from riskloom.session import cores, task_count
 from riskloom.workspace import cached
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 FEWEST_BLOCK_ROWS = 1_024
 PARTITION_BYTES = 128 << 20
 # Blocks stay where they were packed unless their partitions would be this many times too large.
@@ -112,7 +112,8 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
     is_tiny = n_rows < FEWEST_BLOCK_ROWS * cores(spark)
     if n_shards or (n_partitions < cores(spark) and (is_tiny or rows.rdd.getNumPartitions() < cores(spark))):
         n_blocks = min(n_shards or math.inf, task_count(spark, n_rows, FEWEST_BLOCK_ROWS, BLOCK_BYTES // row_bytes))
-        n_partitions = min(n_blocks, max(n_partitions, cores(spark)))
+        # Arrow would hand a task all its blocks in one batch, so each block gets a task of its own.
+        n_partitions = n_blocks
         dealt = rows.withColumn("shard", F.expr(f"int(pmod(xxhash64(key), {n_shards or n_blocks}))"))
         dealt = dealt.withColumn("block", F.col("shard") % n_blocks).repartitionById(n_partitions, "block")
         table = dealt.groupBy("block").applyInArrow(pack_group, _BLOCK_SCHEMA)

@@ -104,3 +104,12 @@ def test_vectors_that_outgrow_their_splits_are_cached_in_bounded_partitions(spar
     with blocks.training_blocks(labelled_vectors(spark, n_rows, 2), n_rows, 2, None) as cache:
         assert cache.n_partitions == cache.table.rdd.getNumPartitions() == 3 * n_splits
         assert cache.sums([lambda block: np.abs(block.signed[:, -1:]).sum(axis=0)]) == [n_rows]
+
+
+def test_a_task_holds_one_block_of_shards(spark, monkeypatch):
+    n_blocks = 2 * spark.sparkContext.defaultParallelism
+    n_rows = 500 * n_blocks
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 500 * 8 * 4)
+    with blocks.training_blocks(labelled_vectors(spark, n_rows, 2), n_rows, 2, n_shards=5 * n_blocks) as cache:
+        tasks = [task for (task,) in cache.table.selectExpr("spark_partition_id()").collect()]
+    assert sorted(tasks) == list(range(n_blocks))
