@@ -1,9 +1,11 @@
 """The cheap floors never hide a neighbour, and leave few pairs to be measured."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from riskloom.neighbours.distances import Minkowski
+from riskloom.neighbours.block import Block, Queries
+from riskloom.neighbours.distances import Minkowski, SharedFeatures
 from riskloom.neighbours.screens import screen_for
 
 
@@ -30,3 +32,23 @@ def test_single_precision_rules_out_most_pairs_of_dense_vectors(power, most_left
     floors, powers = floors_and_powers(Minkowski(power), points[:20], points[20:])
     assert floors.dtype == np.float32
     assert np.mean(floors <= np.sort(powers, axis=1)[:, 4:5]) < most_left
+
+
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1e-6, 0), (1, 1e9), (1e50, 0)])
+def test_points_with_gaps_are_screened_in_single_precision(scale, offset):
+    random = np.random.default_rng(0)
+    points = offset + scale * random.standard_cauchy((120, 6))
+    points[random.random(points.shape) < 0.3] = np.nan
+    floors, powers = floors_and_powers(SharedFeatures(), points, points[20:])
+    assert floors.dtype == np.float32 and np.all((floors <= powers) | np.isnan(powers))
+
+
+def test_probed_lists_beyond_the_kth_distance_are_not_compared(monkeypatch):
+    keys = np.arange(40)
+    stored = {"key": keys, "point": list(keys[:, None] * 1.0), "value": keys * 0.0, "group": keys, "cell": keys // 10}
+    block, compared = Block(pa.table(stored), 1, SharedFeatures()), []
+    floor = type(block.screen).floor
+    monkeypatch.setattr(type(block.screen), "floor", lambda *given: compared.append(1) or floor(*given))
+    queries = Queries(np.array([[8.9]]), None, None, np.array([np.inf]))
+    (found,) = block.nearest_in(queries, pa.array([[0, 1, 2, 3]]), 3).to_pylist()
+    assert [each["key"] for each in found] == [9, 8, 10] and len(compared) == 2
