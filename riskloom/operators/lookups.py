@@ -11,8 +11,6 @@ from riskloom.session import limit, shuffle_width
 from riskloom.workspace import materialize
 
 ROW_OVERHEAD_BYTES = 32
-# The size to state for a lookup that must never be broadcast.
-UNBOUNDED_BYTES = 2**63
 # Hot keys are found on a sample in which one task's fair share of the rows comes to about this many.
 SAMPLED_PER_TASK = 200
 
@@ -112,13 +110,21 @@ class ColumnLookups:
         """Look up the long form of several columns in one join, and join the regrouped answers back.
 
         A row is known by a 128-bit digest of its key and of all that it asks, so the key need not be unique.
+        The many copies of a hot row are dealt into shares, each of which asks once.
         """
         asked = [f"{probe} AS _{number}_{name}" for number, keys in on.items() for name, probe in keys.items()]
         known = rows.selectExpr("*", f"unhex(md5(to_json(struct({sql.quote(key)}, {', '.join(asked)})))) AS _row")
         names = ["column_no", *next(iter(on.values()))]
         cells = (", ".join(f"{probe} AS {name}" for probe, name in zip([n, *on[n].values()], names)) for n in on)
-        cells = known.selectExpr("_row", f"inline({sql.array(f'struct({cell})' for cell in cells)})")
+        known = known.join(F.broadcast(_hot_keys(known, ["_row"])), F.expr("xxhash64(_row) = _hot"), "left")
+        asking = known.selectExpr("_row", "_salts", f"{sql.array(f'struct({cell})' for cell in cells)} AS _cells")
+        repeated = materialize(asking.where("_salts IS NOT NULL").dropDuplicates(["_row"]))
+        shares = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))")
+        asking = asking.where("_salts IS NULL").unionByName(repeated).withColumn("_share", shares)
+        cells = asking.selectExpr("_row", "_share", "inline(_cells)")
         lookup = self.table.where(F.col("column_no").isin(*on)).select(*names, measure)
         found = join_by_names(cells, lookup, names, sum(self.n_bytes[n] for n in on))
         answers = (F.expr(f"max(IF(column_no = {number}, {measure}, NULL)) AS {outputs[number]}") for number in on)
-        return join_by_names(known, found.groupBy("_row").agg(*answers), ["_row"], UNBOUNDED_BYTES)
+        answered = found.groupBy("_row", "_share").agg(*answers)
+        dealt = known.withColumn("_share", F.expr("pmod(xxhash64(spark_partition_id()), coalesce(_salts, 1))"))
+        return dealt.drop("_hot", "_salts").join(answered.hint("merge"), ["_row", "_share"], "left")

@@ -96,6 +96,13 @@ def test_large_rank_lookups_take_as_many_shuffles_for_six_columns_as_for_two(spa
     assert few.count(") Exchange") == many.count(") Exchange") == 4
 
 
+def test_copies_of_one_row_all_get_their_ranks_from_large_lookups(spark, limits):
+    rows = spark.range(600).selectExpr("greatest(id, 300) AS id").selectExpr("id", "id % 7 / 2 AS a", "id / 3 AS b")
+    expected = sorted(PercentileRanker(["a", "b"]).fit_transform(rows)[1].collect())
+    limits(lookupBytes=0)
+    assert sorted(PercentileRanker(["a", "b"]).fit_transform(rows)[1].collect()) == expected
+
+
 def test_twenty_thousand_levels_compile(spark, small_dir, tmp_path):
     train, test = read(small_dir, "txn_train"), read(small_dir, "txn_test")[:3]
     train = train.sample(20_000, replace=True, random_state=0).assign(id=range(20_000))
