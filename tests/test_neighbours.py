@@ -141,6 +141,23 @@ def test_queries_that_reach_most_regions_are_not_copied_to_each(spark, limits, m
     assert sum(n_sent) <= 2 * len(points)
 
 
+def test_a_fold_ensemble_on_wide_vectors_takes_no_waves(spark, limits, monkeypatch):
+    random = np.random.default_rng(0)
+    rows = points_table(spark, random.normal(size=(400, 180)), y=random.integers(0, 2, 400), fold=np.arange(400) % 5)
+    new, estimator = points_table(spark, random.normal(size=(300, 180))), NeighbourClassifier("y", weighted=True)
+    expected = column(estimator.fit_folds(rows, 5).ensemble(new, "id"), "score")
+    limits(neighbourBroadcastBytes=0, neighbourTaskBytes=140_000)
+    n_travelling, after_wave = [], RegionIndex._after_wave
+
+    def count_and_travel(self, pending, *rest):
+        n_travelling.append(pending.count())
+        return after_wave(self, pending, *rest)
+
+    monkeypatch.setattr(RegionIndex, "_after_wave", count_and_travel)
+    assert column(estimator.fit_folds(rows, 5).ensemble(new, "id"), "score") == expected
+    assert not any(n_travelling)
+
+
 def test_a_sweep_finds_the_donors_of_points_with_gaps(spark, limits, monkeypatch):
     limits(neighbourBroadcastBytes=0, neighbourTaskBytes=80_000)
     monkeypatch.setattr(search, "MOST_TRIPS_PER_ROW", 0)
