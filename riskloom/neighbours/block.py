@@ -19,6 +19,10 @@ PAIRS_AT_ONCE = 4096
 ITEMS_AT_ONCE = 1 << 16
 # Where a screen leaves more than this share of the pairs, the distance's own floor is cheaper than measuring them.
 MOST_UNSCREENED = 0.1
+# A limit that lets more of a cell's members pass than this many per neighbour is tightened before they are measured.
+MOST_PASSING_PER_NEIGHBOUR = 3
+# How many would pass is estimated from this many.
+TRIED_MEMBERS = 64
 # Distances within this much of each other may tie. Then the lower key comes first.
 TIE_TOLERANCE = 1e-12
 
@@ -108,9 +112,9 @@ class Block:
         with np.errstate(all="ignore"):
             search = _Search(self, queries, k, slack)
             home = self.cells.locate(np.where(np.isnan(queries.points), self.frame.centre, queries.points))
-            search.visit_each(home, np.arange(len(home)))
+            search.visit_each(home, np.arange(len(home)), only_in_reach=True)
             for cell, rows, _ in self.cells.reachable(queries.points, search.budget, search.power, queries.needs):
-                search.visit(cell, rows[home[rows] != cell])
+                search.visit(cell, search.in_reach(cell, rows[home[rows] != cell]))
             search.settle()
             return search.contenders()
 
@@ -169,13 +173,16 @@ class _Search:
     def visit_each(self, cells: np.ndarray, visitors: np.ndarray, only_in_reach: bool = False) -> None:
         """Let each of these queries visit the cell beside it, and settle what they find."""
         for cell, chosen in enumerate(_rows_by_cell(cells) if len(cells) else []):
-            rows = visitors[chosen]
-            if only_in_reach and len(rows):
-                members = self.block.points[self.block.starts[cell] : self.block.starts[cell + 1]]
-                rows = rows[_gaps_to_box(self.queries.points[rows], members, self.power) <= self.budget[rows]]
-            self.visit(cell, rows)
+            self.visit(cell, self.in_reach(cell, visitors[chosen]) if only_in_reach else visitors[chosen])
         self.settle()
 
+    def in_reach(self, cell: int, rows: np.ndarray) -> np.ndarray:
+        """Those of the queries whose gaps to the cell's box, along every item, are within their budget."""
+        if np.isinf(self.budget[rows]).all():
+            return rows
+        members = self.block.points[self.block.starts[cell] : self.block.starts[cell + 1]]
+        return rows[_gaps_to_box(self.queries.points[rows], members, self.power) <= self.budget[rows]]
+
     def visit(self, cell: int, visitors: np.ndarray) -> None:
         """Note the pairs of these queries and the cell's members that their floors don't rule out."""
         block, queries = self.block, self.queries
@@ -210,14 +217,15 @@ class _Search:
         return np.array([rows[at], members.start + member])
 
     def _limits(self, rows: np.ndarray, floor: np.ndarray, first_member: int) -> np.ndarray:
-        """The rows' limits. For a row without one, the k allowed members with the lowest floors provide it."""
-        limit = self.limit[rows]
-        unbounded = np.flatnonzero(np.isinf(limit))
-        if len(unbounded) and floor.shape[1] > self.k:
-            picks = np.argpartition(floor[unbounded], self.k - 1, axis=1)[:, : self.k]
-            reach = self._exact(rows[unbounded, None], first_member + picks)
-            reach[np.isnan(reach) | np.isnan(floor[unbounded[:, None], picks])] = np.inf
-            limit[unbounded] = padded(reach.max(axis=1), self.power)
+        """The rows' limits. Where one lets many members pass, the k allowed ones with the lowest floors tighten it."""
+        limit, tried = self.limit[rows], floor[:, :TRIED_MEMBERS]
+        n_passing = np.count_nonzero(tried <= limit[:, None], axis=1) * floor.shape[1] / tried.shape[1]
+        loose = np.flatnonzero(n_passing > MOST_PASSING_PER_NEIGHBOUR * self.k)
+        if len(loose):
+            picks = np.argpartition(floor[loose], self.k - 1, axis=1)[:, : self.k]
+            reach = self._exact(rows[loose, None], first_member + picks)
+            reach[np.isnan(reach) | np.isnan(floor[loose[:, None], picks])] = np.inf
+            limit[loose] = np.minimum(limit[loose], padded(reach.max(axis=1), self.power))
         return limit
 
     def _exact(self, rows: np.ndarray, members: np.ndarray) -> np.ndarray:
