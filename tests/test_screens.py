@@ -52,3 +52,13 @@ def test_probed_lists_beyond_the_kth_distance_are_not_compared(monkeypatch):
     queries = Queries(np.array([[8.9]]), None, None, np.array([np.inf]))
     (found,) = block.nearest_in(queries, pa.array([[0, 1, 2, 3]]), 3).to_pylist()
     assert [each["key"] for each in found] == [9, 8, 10] and len(compared) == 2
+
+
+def test_the_screen_for_gaps_leaves_out_items_of_negligible_spread():
+    points = np.random.default_rng(0).normal(size=(300, 6)) * [900, 0.1, 0.1, 800, 0.1, 0.1]
+    points[::7, 1] = np.nan
+    screen = screen_for(SharedFeatures(), 6)
+    assert screen.operands(points, screen.frame(points), as_queries=False).shape == (300, 3 * 2)
+    floors, powers = floors_and_powers(SharedFeatures(), points, points)
+    complete = ~np.isnan(points[:, 1])
+    assert np.all(floors <= powers) and floors[:, complete].sum() > 0.99 * powers[:, complete].sum()
