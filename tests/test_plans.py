@@ -10,7 +10,7 @@ from riskloom.functions.frames import stack_numbers
 from riskloom.operators import statistics
 from riskloom.operators.ranks import PercentileRanker
 from riskloom.operators.splits import with_folds
-from riskloom.operators.vectors import VectorModel
+from riskloom.operators.vectors import FeatureSpec, VectorModel
 from riskloom.plans.features import RANKED_COLUMNS
 from riskloom.queries import cleaning, encoding, evaluation, features, neighbours, saved_models, splits
 from riskloom.sources.tables import read_table
@@ -124,3 +124,11 @@ def test_twenty_thousand_levels_compile(spark, small_dir, tmp_path):
     countries = [list(names[(items == 1) & names.str.match("country_[cu]")]) for items in aligned.features]
     assert countries == [["country_c19999"], ["country_unseen"], []]
     assert [np.flatnonzero(items).tolist() for items in vectors.features] == [[19_999], [], [0]]
+
+
+def test_a_vector_of_sixty_items_is_built_outside_the_fused_stage(spark, capsys):
+    model = VectorModel([FeatureSpec(f"item_{number:02}", "id", mean=number) for number in range(60)])
+    vectors = model.transform(spark.range(1))
+    assert vectors.collect()[0].features == [-number for number in range(60)]
+    vectors.explain()
+    assert re.search(r"^Project", capsys.readouterr().out, re.MULTILINE), "One overlong method builds the vector."
