@@ -33,6 +33,7 @@ from riskloom.workspace import scratch_checkpoint, scratch_scope
 
 MOST_QUERIES_PER_TASK = 200_000
 # How many regions a query visits in a wave. Each wave is four times the one before, up to the largest.
+# Once few queries are left, they may share as many trips as the first wave allowed all of them.
 FIRST_WAVE = 8
 LARGEST_WAVE = 64
 # Pairs of a query and a region that a task ranks at a time.
@@ -171,9 +172,9 @@ class RegionIndex(NeighbourIndex):
         while True:
             finished.append(listed.where("size(_next) = 0"))
             improved = self._after_wave(listed.where("size(_next) > 0"), searcher, wave)
-            if listed.where(f"size(_next) > {wave}").isEmpty():
+            if not (n_left := listed.where(f"size(_next) > {wave}").count()):
                 return union_all([*finished, improved])
-            n_visited, wave = n_visited + wave, min(4 * wave, LARGEST_WAVE)
+            n_visited, wave = n_visited + wave, _next_wave(wave, n_left, n_asked)
             listed = scratch_checkpoint(self._with_next_regions(improved, searcher, n_visited, wave + 1))
 
     def _reach_far(self, asked: DataFrame, n_asked: int, searcher: _Searcher, schema: T.StructType) -> bool:
@@ -208,6 +209,11 @@ class RegionIndex(NeighbourIndex):
         return with_answers(pending, self.regions.visit(trips, searcher.abroad, self.space.answer_schema), searcher.k)
 
 
+def _next_wave(wave: int, n_left: int, n_asked: int) -> int:
+    """Even a few queries can make a wave read every region, so it should not take many waves to finish them."""
+    return min(4 * wave, max(LARGEST_WAVE, FIRST_WAVE * n_asked // n_left))
+
+
 def one_row_per_neighbour(found: DataFrame, *keep: str) -> DataFrame:
     """``keep`` with ``neighbour_rank`` (from 1), ``neighbour_key`` and ``distance``."""
     keep = [sql.quote(name) for name in keep]
