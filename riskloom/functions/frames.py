@@ -107,3 +107,9 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     if table.num_rows > max_rows:
         raise ValueError(f"Expected at most {max_rows:,} {what}.")
     return table
+
+
+def largest_partition(df: DataFrame) -> int:
+    """The most rows that any partition holds. No column is computed to find out."""
+    sizes = df.selectExpr("spark_partition_id() AS part").groupBy("part").count()
+    return sizes.selectExpr("coalesce(max(count), 0)").first()[0]

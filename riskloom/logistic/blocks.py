@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import to_matrix
+from riskloom.functions.frames import largest_partition
 from riskloom.session import cores, task_count
 from riskloom.workspace import cached
 
 BLOCK_BYTES = 16 << 20
 FEWEST_BLOCK_ROWS = 1_024
 PARTITION_BYTES = 128 << 20
-# Blocks stay where they were packed unless their partitions would be this many times too large.
+# Blocks stay where they were packed unless one of their partitions would be this many times too large.
 OVERFILL = 2
 # No task, and no collect, adds up more partial sums than this.
 FAN_IN = 64
@@ -119,10 +120,10 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
         table = dealt.groupBy("block").applyInArrow(pack_group, _BLOCK_SCHEMA)
     else:
         table = rows.drop("key").withColumn("shard", F.lit(0)).mapInArrow(pack_batches, _BLOCK_SCHEMA)
-        if (n_splits := rows.rdd.getNumPartitions()) * OVERFILL < n_partitions:
+        if n_partitions > OVERFILL and largest_partition(rows) * row_bytes > OVERFILL * PARTITION_BYTES:
             table = table.repartition(n_partitions)
         else:
-            n_partitions = n_splits
+            n_partitions = rows.rdd.getNumPartitions()
     with cached(table):
         yield Blocks(table, n_partitions, partial(_unpack, width), FAN_IN)
 
