@@ -8,6 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,10 +104,11 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
     spark = rows.sparkSession
 
     def pack_group(members: pa.Table) -> pa.Table:
-        return pa.table(_pack(members.sort_by([("shard", "ascending"), ("key", "ascending")]), width))
+        order = pc.sort_indices(members, [("shard", "ascending"), ("key", "ascending")])
+        return pa.table(_pack(members, width, order.to_numpy()))
 
     def pack_batches(batches):
-        return (_pack(batch, width) for batch in batches)
+        return (_pack(pa.table(batch), width) for batch in batches)
 
     row_bytes = 8 * (width + 2)
     n_partitions = math.ceil(n_rows * row_bytes / PARTITION_BYTES)
@@ -128,13 +130,20 @@ def training_blocks(rows: DataFrame, n_rows: int, width: int, n_shards: int | No
         yield Blocks(table, n_partitions, partial(_unpack, width), FAN_IN)
 
 
-def _pack(rows: pa.Table | pa.RecordBatch, width: int) -> pa.RecordBatch:
-    positive = rows["label"].to_numpy() == 1
-    signed = np.column_stack([to_matrix(rows["features"], width), np.ones(len(positive))])
-    signed[~positive] *= -1
-    numbers = {name: rows[name].to_numpy().astype(np.int32) for name in ("fold", "shard")}
+def _pack(rows: pa.Table, width: int, order: np.ndarray | slice = slice(None)) -> pa.RecordBatch:
+    """The rows in this order as one block. Each batch is copied straight to its places, so only one matrix is made."""
+    places, signed, first = np.empty(len(rows), np.int64), np.ones((len(rows), width + 1)), 0
+    places[order] = np.arange(len(rows))
+    for vectors in rows["features"].chunks:
+        signed[places[first : first + len(vectors)], :width] = to_matrix(vectors, width)
+        first += len(vectors)
+    positive = rows["label"].to_numpy()[order] == 1
+    signed *= np.where(positive, 1.0, -1.0)[:, None]
+    with pa.CompressedOutputStream(compressed := pa.BufferOutputStream(), _CODEC) as stream:
+        stream.write(signed)
+    numbers = {name: rows[name].to_numpy()[order].astype(np.int32) for name in ("fold", "shard")}
     rest = {name: [array.tobytes()] for name, array in {"positive": positive, **numbers}.items()}
-    return pa.record_batch({"signed": [pa.compress(signed.tobytes(), _CODEC, asbytes=True)], **rest})
+    return pa.record_batch({"signed": [compressed.getvalue().to_pybytes()], **rest})
 
 
 def _unpack(width: int, batch: pa.RecordBatch) -> Iterator[Block]:
