@@ -70,16 +70,22 @@ class Sweep:
         known, home = to_matrix(crowd["_known"], self.k), crowd["_region"].to_numpy()
         queries = Queries.read(crowd, self.space.width)
         queries.radius, found = known[:, -1], []
-        for region in map(unpacked, zip(shelf)):
-            block = Block(region, self.space.width, self.space.distance)
-            rows = np.flatnonzero(block.in_reach(queries, self.slack) & (home != region["_region"][0].as_py()))
-            neighbours = block.nearest(queries[rows], self.k, self.slack)
+        for region in shelf:
+            rows, neighbours = self._nearest_in(region, queries, home)
             known[rows] = np.sort(np.hstack([known[rows], _distances(neighbours, self.k)]), axis=1)[:, : self.k]
             so_far = pa.concat_tables([*found, _listed(neighbours, rows)])
             radius = padded(queries.radius, 1)[so_far["place"].to_numpy()]
             found = [so_far.filter(so_far["distance"].to_numpy() <= radius)]
         return found[0]
 
+    def _nearest_in(self, pack: pa.BinaryScalar, queries: Queries, home: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """The queries that reach a region from elsewhere, and what they find. Nothing of the region is kept."""
+        region = unpacked([pack])
+        number, block = region["_region"][0].as_py(), Block(region, self.space.width, self.space.distance)
+        del region
+        rows = np.flatnonzero(block.in_reach(queries, self.slack) & (home != number))
+        return rows, block.nearest(queries[rows], self.k, self.slack)
+
     def merged(self, parts: pa.Table) -> pa.Table:
         """A pack's queries with their k nearest of all that was found, and whatever may tie with the k-th."""
         queries = unpacked(parts["queries"].drop_null()).drop_columns("_known")
@@ -112,15 +118,19 @@ def swept(sweep: Sweep, regions: Regions, packs: DataFrame, n_asked: int, schema
     crowds = crowds.repartitionById(n_crowds, "_crowd").groupBy("_crowd")
     crowds = crowds.agg(F.collect_list("queries").alias("packs"))
     pairs = crowds.crossJoin(_shelves(regions, n_shelves).hint("shuffle_replicate_nl"))
+    # A crowd meets the regions of a shelf in their order, so Python needs its queries only with the first.
+    pairs = pairs.selectExpr("_crowd", "IF(is_first, packs, array()) AS packs", "region")
     found = pairs.mapInArrow(lambda batches: sweep.abroad(batches), _PACK_SCHEMA)
     by_pack = packs.unionByName(found).repartition(n_crowds, "_pack")
     return by_pack.groupBy("_pack").applyInArrow(lambda parts: sweep.merged(parts), schema)
 
 
 def _shelves(regions: Regions, n_shelves: int) -> DataFrame:
-    """One row per ``region``, and one partition per shelf."""
+    """One row per ``region``, and one partition per shelf, whose first row ``is_first``."""
     rows = regions.candidates.packs.rows.withColumnRenamed("pack", "region")
-    return rows.repartitionById(n_shelves, F.expr(f"int(pmod(_region, {n_shelves}))")).select("region")
+    shelves = rows.repartitionById(n_shelves, F.expr(f"int(pmod(_region, {n_shelves}))"))
+    # The lower 33 bits of the id count the rows of a partition.
+    return shelves.selectExpr("region", f"monotonically_increasing_id() % {1 << 33} = 0 AS is_first")
 
 
 def _distances(neighbours: pa.ListArray, k: int) -> np.ndarray:
