@@ -4,13 +4,14 @@ Where a recipe takes ``k``, it fills each missing number from that many neighbou
 Where it takes ``keep_rare``, the levels that clipping would silence become sparse indicators instead.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from riskloom.functions.frames import tagged
+from riskloom.functions.frames import largest_partition, tagged
 from riskloom.neighbours.imputation import NeighbourImputer
 from riskloom.neighbours.points import PointModel, PointVectorizer
 from riskloom.operators.cleaning import feature_columns, select_features
@@ -28,6 +29,8 @@ from riskloom.stages import Chain, ChainModel, Checkpoint, SideBySide
 from riskloom.workspace import concurrently, materialize
 
 NOT_FEATURES = (*IDENTIFIERS, LABEL)
+# Vectors that would exceed this in any partition are dealt out before they are stored, into partitions half as large.
+STORED_PARTITION_BYTES = 512 << 20
 
 
 def plain_recipe(train: DataFrame, k: int | None = 5) -> Chain:
@@ -128,11 +131,15 @@ def prepare(recipe: Chain, train: DataFrame, test: DataFrame | None = None, reus
         model, *tables = recipe.fit_transform(known)
     else:
         model, *tables = recipe.fit_transform_both(known, spread(test.drop(*set(NOT_FEATURES) - {KEY})))
-    most_rows = limit(spark, "storedVectorBytes") / (8 * len(model.stages[-1].names))
+    row_bytes = 8 * len(model.stages[-1].names)
 
     def vectors(rows: DataFrame, source: DataFrame, labels: list[str]) -> DataFrame:
         rows = rows.select(KEY, *model.stages[-1].outputs, *labels)
-        return materialize(rows) if reused and source.count() <= most_rows else rows
+        if not reused or (n_bytes := source.count() * row_bytes) > limit(spark, "storedVectorBytes"):
+            return rows
+        if n_bytes > STORED_PARTITION_BYTES and largest_partition(rows) * row_bytes > STORED_PARTITION_BYTES:
+            rows = rows.repartition(math.ceil(2 * n_bytes / STORED_PARTITION_BYTES))
+        return materialize(rows)
 
     parts = zip(tables, [train, test], [[LABEL], []])
     return Prepared(model, *concurrently(spark, *(partial(vectors, *part) for part in parts)))
